@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.operators.numbering import highest_key, with_consecutive_keys
+from starwright.operators.numbering import highest_key
 from starwright.plans import facts, staging
 from starwright.plans.dimensions import usable_records
 from starwright.plans.feeds import ResponseFeed, SnapshotFeed
@@ -189,5 +189,4 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = staging.snapshot_lines(carts).selectExpr(
         "created_at AS load_ts", "string(cart_id) AS cart_id", "line_no", "product_id", "quantity"
     )
-    last_key = highest_key(items, "cart_item_sk")
-    return with_consecutive_keys(lines, "cart_item_sk", facts.ITEM_ORDER, last_key)
+    return facts.with_item_keys(lines, highest_key(items, "cart_item_sk"))

@@ -12,9 +12,6 @@ from starwright.operators.numbering import with_consecutive_keys
 from starwright.operators.scd import type0_inserts
 from starwright.schema import AMOUNT
 
-# New items take their keys in this order.
-ITEM_ORDER = ("load_ts", "cart_id", "line_no", "product_id", "quantity")
-
 
 def total_carts(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Total staged ``lines`` per load, cart, user and time, at the prices of the same load.
@@ -99,6 +96,13 @@ def lines_of_new_carts(
     return lookup(lines, first_loads, ["cart_id", "created_at"], "left_semi")
 
 
+def with_item_keys(items: DataFrame, last_key: int) -> DataFrame:
+    """Continue ``cart_item_sk`` in order of load, cart, line, product and quantity, nulls last."""
+    order = ("load_ts", "cart_id", "line_no", "product_id", "quantity")
+    nulls_last = [F.asc_nulls_last(name) for name in order]
+    return with_consecutive_keys(items, "cart_item_sk", nulls_last, last_key)
+
+
 def item_changes(
     lines: DataFrame,
     stored_headers: DataFrame,
@@ -122,7 +126,7 @@ def item_changes(
     )
     items = lookup_as_of(items, product_periods, "product_id", "load_ts")
     items = lookup_as_of(items, header_periods, "cart_id", "load_ts")
-    return with_consecutive_keys(items, "cart_item_sk", ITEM_ORDER, last_key).selectExpr(
+    return with_item_keys(items, last_key).selectExpr(
         "*",
         f"cast(quantity * price AS {AMOUNT}) AS total",
         "load_ts AS created_at",

@@ -7,14 +7,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.schema import Table
 from starwright.sources.files import Folder
 from starwright.sources.load_folders import LOAD_COLUMN, LOAD_OF_LABEL, with_load_label
+from starwright.sources.store import read_folders
 
 # JSON text sequences (RFC 7464) put this control character between documents. JSON cannot hold
 # it unescaped, so many multi-line responses can share one file that Spark is able to split.
 RECORD_SEPARATOR = "\x1e"
 _SUBSTITUTE = "\x1a"
 
+_LANDED = Table("landed", {"value": "string", "endpoint": "string", LOAD_COLUMN: "string"})
+
 
 def land_responses(payloads: DataFrame, folder: str) -> None:
     """Write response bodies as JSON files under ``endpoint=<name>/load=<time>``.
@@ -35,10 +39,11 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
 
     A file holds one response, on one line or many, or a sequence of them.
     """
-    files = spark.read.schema(f"value string, endpoint string, {LOAD_COLUMN} string")
-    return files.text(folder, lineSep=RECORD_SEPARATOR).selectExpr(
-        f"{LOAD_OF_LABEL} AS load_ts", "endpoint", "value AS body"
-    )
+    if any(name.startswith("endpoint=") for name in Folder(spark, folder).names()):
+        files = spark.read.schema(_LANDED.ddl).text(folder, lineSep=RECORD_SEPARATOR)
+    else:
+        files = read_folders(spark, _LANDED, [])
+    return files.selectExpr(f"{LOAD_OF_LABEL} AS load_ts", "endpoint", "value AS body")
 
 
 def deliver(rows: DataFrame, folder: str) -> None:
