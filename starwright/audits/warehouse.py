@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starwright.functions.aggregates import sum_or_zero
 from starwright.functions.text import folded
 from starwright.operators.integrity import key_counts, orphans
+from starwright.operators.joins import lookup
 from starwright.operators.sequences import Sequences
 from starwright.operators.unions import union_all
 from starwright.schema import (
@@ -103,8 +104,8 @@ def scd2_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     histories = Sequences.of(versions, "customer_id", ["start_date", "customer_sk"])
     linked = histories.with_neighbour(versions, "next", ["start_date"], 1)
-    counted = histories.with_run(linked, "current_so_far", "is_current")
-    issues = counted.selectExpr(
+    customers = versions.groupBy("customer_id").agg(F.expr("bool_or(is_current) AS has_current"))
+    issues = lookup(linked, customers, "customer_id").selectExpr(
         "customer_sk",
         "customer_id",
         """stack(6,
@@ -113,7 +114,7 @@ def scd2_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             'empty',         end_date <= start_date,
             'flag_mismatch', is_current != (end_date IS NULL),
             'stale_current', is_current AND next IS NOT NULL,
-            'no_current',    next IS NULL AND current_so_far = 0
+            'no_current',    next IS NULL AND NOT has_current
         ) AS (issue, applies)""",
     )
     return issues.where("applies").select("customer_sk", "issue", "customer_id")

@@ -12,6 +12,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_equivalent_sql(name: str) -> bool:
+    """Whether SQL can state the job's result; it cannot for estimates and models."""
+    return name in _FILES
+
+
 def equivalent_sql(name: str) -> str:
     """The complete statement for the job called ``name``."""
     text = _FILES[name].read_text(encoding="utf-8")

@@ -4,3 +4,82 @@ Each takes ``(spark, data_dir)``, reads its input tables from ``data_dir`` and r
 ``root`` names the store to write to; by default that is a new folder in shared scratch space. A
 table that the store lacks starts out as the one in ``data_dir``, which is never modified.
 """
+
+from starwright.jobs.calendar import calendar_gap_fill, calendar_of_cart_days, date_dimension
+from starwright.jobs.history import (
+    customer_history_backfill,
+    customer_history_without_password,
+    scd2_customer_null_safe,
+    scd2_product_history,
+)
+from starwright.jobs.ingest import (
+    customer_attributes,
+    explode_cart_lines,
+    flatten_nested,
+    json_entity_scan,
+    json_list_scan,
+    malformed_carts,
+    row_fingerprint,
+    stage_carts,
+    stage_categories,
+    stage_products,
+    stage_users,
+    staging_full_refresh,
+)
+from starwright.jobs.loads import (
+    cart_totals,
+    category_dimension,
+    fact_cart_item_load,
+    fact_cart_item_new_carts,
+    fact_cart_load,
+    scd1_product,
+    scd1_product_all_columns,
+    scd2_customer,
+    surrogate_keys,
+    warehouse_initial_load,
+    warehouse_refresh,
+)
+from starwright.jobs.marts import sales_mart_refresh, star_fact_export
+from starwright.jobs.migration import warehouse_table_io
+from starwright.jobs.recovery import warehouse_restart
+from starwright.jobs.repairs import fact_cart_restate, fact_item_dedup, late_customer_repair
+
+__all__ = [
+    "calendar_gap_fill",
+    "calendar_of_cart_days",
+    "cart_totals",
+    "category_dimension",
+    "customer_attributes",
+    "customer_history_backfill",
+    "customer_history_without_password",
+    "date_dimension",
+    "explode_cart_lines",
+    "fact_cart_item_load",
+    "fact_cart_item_new_carts",
+    "fact_cart_load",
+    "fact_cart_restate",
+    "fact_item_dedup",
+    "flatten_nested",
+    "json_entity_scan",
+    "json_list_scan",
+    "late_customer_repair",
+    "malformed_carts",
+    "row_fingerprint",
+    "sales_mart_refresh",
+    "scd1_product",
+    "scd1_product_all_columns",
+    "scd2_customer",
+    "scd2_customer_null_safe",
+    "scd2_product_history",
+    "stage_carts",
+    "stage_categories",
+    "stage_products",
+    "stage_users",
+    "staging_full_refresh",
+    "star_fact_export",
+    "surrogate_keys",
+    "warehouse_initial_load",
+    "warehouse_refresh",
+    "warehouse_restart",
+    "warehouse_table_io",
+]

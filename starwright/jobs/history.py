@@ -171,14 +171,15 @@ def customer_history_backfill(
 def scd2_product_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep every title, category and price that a product has had, with its validity period."""
     snapshots = read_table(spark, data_dir, PRODUCT_SNAPSHOTS)
-    records = usable_records(staging.snapshot_products(snapshots)).select(
+    tracked = ["title", "category", "price"]
+    records = usable_records(staging.snapshot_products(snapshots), tracked).select(
         F.expr("id AS product_id"),
         "title",
         "category",
         to_price("price").alias("price"),
         F.expr("created_at AS load_ts"),
     )
-    versions = type2_history(records, "product_id", ["title", "category", "price"])
+    versions = type2_history(records, "product_id", tracked)
     periods = versions.withColumnsRenamed({"start_date": "valid_from", "end_date": "valid_to"})
     return Store(spark, root).save(PRODUCT_HISTORY, Mode.REPLACE, periods)
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators.numbering import highest_key
 from starwright.plans import facts, staging
-from starwright.plans.dimensions import usable_records
 from starwright.plans.feeds import ResponseFeed, SnapshotFeed
 from starwright.plans.loader import Loader
 from starwright.plans.merge import LOADED_TABLES
@@ -26,6 +25,7 @@ from starwright.schema import (
     RUN_LOG,
     TRACED_ITEMS,
     USER_SNAPSHOTS,
+    WAREHOUSE_TABLES,
     Table,
 )
 from starwright.sources.store import Store
@@ -74,7 +74,7 @@ def warehouse_refresh(
     Returns the items that this run appended, each followed through the published warehouse to
     its header, customer version, product and category.
     """
-    store = Store(spark, root).create(LOADED_TABLES, adopt_from=data_dir)
+    store = Store(spark, root).create(WAREHOUSE_TABLES, adopt_from=data_dir)
     loader = Loader(store, rules=rules).run(ResponseFeed(read_table(spark, data_dir, API_PAYLOADS)))
     headers = store.read(FACT_CART).select("cart_sk", "customer_sk", "cart_date", "total_value")
     products = _named_products(store).select("product_sk", "title", "category_name")
@@ -94,7 +94,7 @@ def warehouse_initial_load(
     spark: SparkSession, data_dir: str, root: str | None = None, rules: LoadRules = DEFAULT_RULES
 ) -> DataFrame:
     """Build a warehouse from nothing by replaying the archived loads; returns the run log."""
-    store = Store(spark, root)
+    store = Store(spark, root).create(WAREHOUSE_TABLES)
     Loader(store, rules=rules).run(archive_feed(spark, data_dir, ALL_SNAPSHOTS, write_staging=True))
     applied = store.read(RUN_LOG).where("status = 'applied'")
     return applied.select("load_ts", "table_name", "inserted", "updated", "row_count")
@@ -179,14 +179,10 @@ def fact_cart_item_new_carts(
 def cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the items and value of each cart in each load, at that load's prices."""
     carts, products = read_tables(spark, data_dir, CART_SNAPSHOTS, PRODUCT_SNAPSHOTS)
-    priced = usable_records(staging.snapshot_products(products))
-    return facts.total_carts(staging.snapshot_lines(carts), priced)
+    return facts.total_carts(staging.snapshot_lines(carts), staging.snapshot_products(products))
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all incoming cart lines consecutive, repeatable keys that continue the item fact's."""
     carts, items = read_tables(spark, data_dir, CART_SNAPSHOTS, FACT_CART_ITEM)
-    lines = staging.snapshot_lines(carts).selectExpr(
-        "created_at AS load_ts", "string(cart_id) AS cart_id", "line_no", "product_id", "quantity"
-    )
-    return facts.with_item_keys(lines, highest_key(items, "cart_item_sk"))
+    return facts.keyed_lines(staging.snapshot_lines(carts), highest_key(items, "cart_item_sk"))

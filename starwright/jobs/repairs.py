@@ -44,7 +44,7 @@ def late_customer_repair(spark: SparkSession, data_dir: str, root: str | None =
         F.expr("min(struct(start_date, customer_sk)).customer_sk AS customer_sk")
     )
     unowned = store.read(FACT_CART).where("customer_sk IS NULL").drop("customer_sk")
-    repaired = lookup(unowned.join(owners, "cart_id"), first_versions, "customer_id", "inner")
+    repaired = lookup(unowned.join(owners, "cart_id"), first_versions, "customer_id", required=True)
     headers = _patch_headers(store, repaired.drop("customer_id"), "repaired")
     return headers.select("cart_sk", "cart_id", "customer_sk", "repaired")
 

@@ -6,6 +6,6 @@ first_items AS (
     QUALIFY created_at = min(created_at) OVER (PARTITION BY cart_id)
 )
 SELECT (SELECT coalesce(max(cart_item_sk), 0) FROM old_items)
-    + row_number() OVER (ORDER BY created_at, cart_id, line_no, product_id, quantity)
+    + row_number() OVER (ORDER BY created_at, cart_id, line_no, product_id::BIGINT, quantity)
     AS cart_item_sk, *
 FROM first_items

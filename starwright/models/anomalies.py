@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.money import to_price
 from starwright.operators.joins import lookup
 from starwright.operators.numbering import with_consecutive_keys
 from starwright.plans import staging
-from starwright.plans.dimensions import usable_records
+from starwright.plans.facts import load_prices
 from starwright.reports.star import with_customer_id
 from starwright.schema import (
     CART_SNAPSHOTS,
@@ -62,9 +61,7 @@ def _deviation(habits: DataFrame, name: str) -> str:
 
 def _incoming_lines(carts: DataFrame, snapshots: DataFrame, catalog: DataFrame) -> DataFrame:
     """The lines of distinct cart records, with the load's price or else the stored one."""
-    sent = usable_records(staging.snapshot_products(snapshots)).select(
-        F.expr("created_at AS load_ts"), F.expr("id AS product_id"), to_price("price").alias("price")
-    )
+    sent = load_prices(staging.snapshot_products(snapshots)).withColumnRenamed("created_at", "load_ts")
     stored = catalog.groupBy("product_id").agg(
         F.expr("min_by(price, product_sk) AS stored_price"),
         F.expr("min_by(category_sk, product_sk) AS category_sk"),

@@ -108,6 +108,6 @@ def frequent_itemsets(
         if size == max_size or found[-1].count() <= size:  # the next size needs size + 1 subsets
             break
         sets = found[-1].select("prefix", "item")
-        occurrences = materialize(lookup(candidates, sets, ["prefix", "item"], "left_semi"))
+        occurrences = materialize(lookup(candidates, sets, ["prefix", "item"], required=True))
     larger = union_all(found).selectExpr("concat(prefix, array(item)) AS items", "baskets")
     return Itemsets(sizes.count(), singles.drop("mask"), larger)

@@ -12,28 +12,32 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: str | Sequence[str],
-    how: str = "left",
     where: str | None = None,
+    required: bool = False,
 ) -> DataFrame:
-    """Join ``rows``, which may have hot keys, to a ``table`` that was just grouped by key.
+    """Add the columns of ``table``, which has few rows per key, to ``rows``, which may have many.
 
-    Adaptive execution broadcasts ``table`` if it measures small and otherwise splits the hot
-    partitions of ``rows``. It can only split a join that has shuffles of its own, though, and a
-    plain join would borrow the one of an aggregate or window next to it. Joining on the key's
-    hash as well as the key prevents that.
+    Rows without a match get nulls, or are dropped if one is ``required``. ``where`` is a further
+    SQL condition for a match.
 
-    ``where`` is a further SQL join condition over the columns of both sides.
+    Adaptive execution broadcasts ``table`` if it measures small and otherwise splits the hot
+    partitions of ``rows``. Two things make sure that it can. The key's hash is joined on as well,
+    because a join that borrows the shuffle of a neighbouring aggregate cannot be split. And the
+    join is always an outer one, because Spark underestimates exploded ``rows`` and would
+    broadcast them in an inner join.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    kinds = dict(rows.dtypes)
+    if any(key in keys and kinds[key] != kind for key, kind in table.dtypes):
+        raise TypeError(f"Both sides of a lookup need the same types for {', '.join(keys)}")
     theirs = {key: f"_lookup_{key}" for key in keys}
     terms = [f"{key} = {other}" for key, other in theirs.items()]
     terms.append(f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs.values())})")
     if where:
         terms.append(f"({where})")
-    kinds = dict(rows.dtypes)
-    if any(key in theirs and kinds[key] != kind for key, kind in table.dtypes):
-        raise TypeError(f"Both sides of a lookup need the same types for {', '.join(keys)}")
-    matched = rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(terms)), how)
+    matched = rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(terms)), "left")
+    if required:
+        matched = matched.where(f"coalesce({terms[0]}, false)")
     return matched.drop(*theirs.values())
 
 

@@ -6,22 +6,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField
 
 from starwright.operators.flatten import quoted
 
 
-def settle(records: DataFrame, identity: Sequence[str]) -> DataFrame:
+def _hashable(field: StructField) -> str:
+    """SQL arguments that stand for a field in a hash, which would otherwise skip its nulls."""
+    name = quoted(field.name)
+    value = name if isinstance(field.dataType, AtomicType) else f"to_json({name})"
+    return f"{name} IS NULL, {value}"
+
+
+def settle(
+    records: DataFrame, identity: Sequence[str], keep: Sequence[str] | None = None
+) -> DataFrame:
     """Reduce ``records`` to one row per ``identity``, with ``is_conflict`` set if they differ.
 
-    A group agrees exactly when its lowest and highest record are equal. Both combine on the map
-    side, so an id that is repeated billions of times costs each task one row.
+    A group agrees when the lowest and highest 64-bit hash of its records are equal. That combines
+    on the map side, so an id that is repeated billions of times costs each task one row. All
+    columns are compared, but only those to ``keep`` (by default all) are shuffled and returned.
     """
-    content = ", ".join(quoted(name) for name in records.columns if name not in identity)
-    return (
-        records.groupBy(*identity)
-        .agg(F.expr(f"min(struct({content})) AS _low"), F.expr(f"max(struct({content})) AS _high"))
-        .selectExpr(*identity, "_low.*", "NOT (_low <=> _high) AS is_conflict")
-    )
+    content = [field for field in records.schema if field.name not in identity]
+    kept = ", ".join(quoted(field.name) for field in content if keep is None or field.name in keep)
+    hashed = records.selectExpr("*", f"xxhash64({', '.join(map(_hashable, content))}) AS _hash")
+    groups, is_conflict = hashed.groupBy(*identity), F.expr("min(_hash) != max(_hash) is_conflict")
+    if not kept:
+        return groups.agg(is_conflict)
+    settled = groups.agg(F.expr(f"first(struct({kept})) AS _record"), is_conflict)
+    return settled.select(*identity, "_record.*", "is_conflict")
 
 
 def undisputed(settled: DataFrame, id_column: str = "id") -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.numbering import with_consecutive_keys
@@ -51,6 +51,11 @@ def _differing(matched: DataFrame, tracking: Tracking) -> DataFrame:
     return compared.where(f"NOT ({tracking.state} <=> _before)").drop("_before")
 
 
+def _with_keys(changes: DataFrame, key: str, order_by: Sequence[Column | str], after: int) -> DataFrame:
+    """Number the few ``changes``. Shuffling them first spares the sort's sampling a second merge."""
+    return with_consecutive_keys(changes.hint("rebalance"), key, order_by, after)
+
+
 def type1_changes(
     dimension: DataFrame, records: DataFrame, tracking: Tracking, last_key: int
 ) -> DataFrame:
@@ -69,9 +74,7 @@ def type1_changes(
         "load_ts AS updated_at",
         f"_stored IS NULL AND row_number() {tracking.over_loads} = 1 AS is_new",
     )
-    numbered = with_consecutive_keys(
-        writes, "_drawn_key", [F.desc("is_new"), "load_ts", member], last_key
-    )
+    numbered = _with_keys(writes, "_drawn_key", [F.desc("is_new"), "load_ts", member], last_key)
     return numbered.selectExpr(
         f"coalesce(_stored_key, first(_drawn_key) {tracking.over_loads}) AS {key}",
         "* EXCEPT (_stored_key, _drawn_key)",
@@ -122,7 +125,7 @@ def type2_changes(
         f"lead(load_ts) {tracking.over_loads} AS _closed_at",
         f"if(row_number() {tracking.over_loads} = 1, _stored, NULL) AS _replaced",
     )
-    versions = with_consecutive_keys(opened, key, ["start_date", member], last_key)
+    versions = _with_keys(opened, key, ["start_date", member], last_key)
     version = f"struct({', '.join(fixed)})"
     writes = versions.selectExpr(
         f"""inline(array(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,12 @@ from starwright.plans.rules import CUSTOMER_ATTRIBUTES, DEFAULT_RULES, LoadRules
 RECORD_IDENTITY = ("created_at", "id")
 
 
-def usable_records(staged: DataFrame) -> DataFrame:
-    """One product or user per id and load. Null ids and ids with differing records are left out."""
-    return undisputed(settle(staged, RECORD_IDENTITY))
+def usable_records(staged: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """One product or user per id and load, with the columns to ``keep`` (by default all).
+
+    Null ids and ids with differing records are left out.
+    """
+    return undisputed(settle(staged, RECORD_IDENTITY, keep))
 
 
 def category_keys(categories: DataFrame) -> DataFrame:

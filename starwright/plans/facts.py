@@ -10,20 +10,26 @@ from starwright.functions.money import to_price
 from starwright.operators.joins import lookup, lookup_as_of
 from starwright.operators.numbering import with_consecutive_keys
 from starwright.operators.scd import type0_inserts
+from starwright.plans.dimensions import usable_records
 from starwright.schema import AMOUNT
 
 
+def load_prices(products: DataFrame) -> DataFrame:
+    """The ``price`` of each ``product_id`` that has one distinct staged record in a load."""
+    return usable_records(products, ["price"]).select(
+        "created_at", F.expr("id AS product_id"), to_price("price").alias("price")
+    )
+
+
 def total_carts(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Total staged ``lines`` per load, cart, user and time, at the prices of the same load.
 
-    ``products`` are the usable staged ones; lines of any other product do not count.
+    A line counts only if its product is among the ``load_prices`` of the staged ``products``.
     """
-    prices = products.select(
-        "created_at", F.expr("id AS product_id"), to_price("price").alias("price")
-    )
+    prices = load_prices(products)
     as_text = lines.withColumn("product_id", F.expr("string(product_id)"))
     return (
-        lookup(as_text, prices, ["created_at", "product_id"], "inner")
+        lookup(as_text, prices, ["created_at", "product_id"], required=True)
         .withColumnsRenamed({"created_at": "load_ts", "date": "cart_time"})
         .groupBy("load_ts", "cart_id", "user_id", "cart_time")
         .agg(
@@ -69,15 +75,16 @@ def stored_headers_of(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return found.groupBy("cart_id").agg(F.expr("min(cart_sk) AS cart_sk"))
 
 
-def header_changes(
-    totals: DataFrame, stored_headers: DataFrame, customer_periods: DataFrame, last_key: int
-) -> DataFrame:
-    """Insert a header per unseen cart, bound to the customer version current in its load."""
+def new_carts(totals: DataFrame, stored_headers: DataFrame, last_key: int) -> DataFrame:
+    """The header values and ``cart_sk`` of each cart in ``totals`` that has no header yet."""
     unseen = type0_inserts(stored_headers, one_total_per_cart(totals), ["cart_id"])
-    headers = lookup_as_of(unseen, customer_periods, "customer_id", "load_ts").selectExpr(
-        "* EXCEPT (customer_id)", "true AS is_new"
-    )
-    return with_consecutive_keys(headers, "cart_sk", ["load_ts", "cart_id"], last_key)
+    return with_consecutive_keys(unseen, "cart_sk", ["load_ts", "cart_id"], last_key)
+
+
+def header_changes(carts: DataFrame, customer_periods: DataFrame) -> DataFrame:
+    """Insert a header for each of ``new_carts``, with the customer version current in its load."""
+    headers = lookup_as_of(carts, customer_periods, "customer_id", "load_ts")
+    return headers.selectExpr("* EXCEPT (customer_id)", "true AS is_new")
 
 
 def lines_of_new_carts(
@@ -93,40 +100,31 @@ def lines_of_new_carts(
         .agg(F.expr("min(created_at) AS created_at"))
         .join(known.selectExpr("bigint(cart_id) AS cart_id"), "cart_id", "left_anti")
     )
-    return lookup(lines, first_loads, ["cart_id", "created_at"], "left_semi")
+    return lookup(lines, first_loads, ["cart_id", "created_at"], required=True)
 
 
-def with_item_keys(items: DataFrame, last_key: int) -> DataFrame:
-    """Continue ``cart_item_sk`` in order of load, cart, line, product and quantity, nulls last."""
-    order = ("load_ts", "cart_id", "line_no", "product_id", "quantity")
-    nulls_last = [F.asc_nulls_last(name) for name in order]
+def keyed_lines(lines: DataFrame, last_key: int) -> DataFrame:
+    """Give staged ``lines`` their ``cart_item_sk``, in the order of the other columns."""
+    items = lines.selectExpr(
+        "created_at AS load_ts", "string(cart_id) AS cart_id", "line_no", "product_id", "quantity"
+    )
+    nulls_last = [F.asc_nulls_last(name) for name in items.columns]
     return with_consecutive_keys(items, "cart_item_sk", nulls_last, last_key)
 
 
 def item_changes(
-    lines: DataFrame,
-    stored_headers: DataFrame,
-    new_headers: DataFrame,
-    product_periods: DataFrame,
-    last_key: int,
+    lines: DataFrame, stored_headers: DataFrame, new_headers: DataFrame, product_periods: DataFrame
 ) -> DataFrame:
-    """Insert an item per staged line, with the header, product and price as of its load.
+    """Insert an item for each of ``keyed_lines``, with the header and price as of its load.
 
     A failed lookup leaves a null key and keeps the item.
     """
     header_periods = new_headers.selectExpr(
         "cart_id", "cart_sk", "load_ts AS valid_from", "cast(NULL AS timestamp_ntz) AS valid_to"
     ).unionByName(stored_headers, allowMissingColumns=True)
-    items = lines.selectExpr(
-        "string(cart_id) AS cart_id",
-        "line_no",
-        "string(product_id) AS product_id",
-        "quantity",
-        "created_at AS load_ts",
-    )
+    items = lines.withColumn("product_id", F.expr("string(product_id)"))
     items = lookup_as_of(items, product_periods, "product_id", "load_ts")
-    items = lookup_as_of(items, header_periods, "cart_id", "load_ts")
-    return with_item_keys(items, last_key).selectExpr(
+    return lookup_as_of(items, header_periods, "cart_id", "load_ts").selectExpr(
         "*",
         f"cast(quantity * price AS {AMOUNT}) AS total",
         "load_ts AS created_at",

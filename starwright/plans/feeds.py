@@ -15,7 +15,7 @@ from starwright.operators.unions import union_all
 from starwright.plans import staging
 from starwright.schema import QUARANTINE, STAGING_TABLES, Table
 from starwright.session import JobPool
-from starwright.sources.load_folders import LOAD_COLUMN, LoadFolders, with_load_label
+from starwright.sources.load_folders import LoadFolders, write_by_load
 from starwright.sources.payloads import BROKEN_STATUSES
 from starwright.sources.store import Store, read_folders
 
@@ -54,9 +54,8 @@ def write_screened(
     store: Store, table: Table, payloads: DataFrame
 ) -> tuple[LoadFolders, LoadFolders]:
     """Decode the responses for ``table``; write and return its staged rows and its rejects."""
-    layout = staging.screened(table).extended(**{LOAD_COLUMN: "string"})
-    rows = with_load_label(staging.SCREENS[table](payloads))
-    parent = store.write(layout, rows, ["outcome", LOAD_COLUMN])
+    rows = staging.SCREENS[table](payloads)
+    parent = write_by_load(store, staging.screened(table), rows, within=["outcome"])
     return (
         LoadFolders.under(store.spark, table, f"{parent}/outcome=staged"),
         LoadFolders.under(store.spark, QUARANTINE, f"{parent}/outcome=rejected"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.unions import union_all
 from starwright.plans.feeds import Batch, Feed
-from starwright.plans.merge import LOADED_TABLES, Merge, Tally, Written
+from starwright.plans.merge import LOADED_TABLES, Merge, Tally, Written, change_feed
 from starwright.plans.rules import DEFAULT_RULES, LoadRules
 from starwright.schema import QUARANTINE, RUN_LOG, STAGING_TABLES, Table
 from starwright.session import JobPool
@@ -74,7 +74,8 @@ class Loader:
         self._loads_per_pass = loads_per_pass
         self._after_write = after_write
         self._published: list[Edit] = []
-        store.create([*self.tables, *STAGING_TABLES, QUARANTINE, RUN_LOG])
+        feeds = map(change_feed, self.tables)
+        store.create([*self.tables, *feeds, *STAGING_TABLES, QUARANTINE, RUN_LOG])
 
     def completed(self) -> dict[datetime, str]:
         """The outcome, 'applied' or 'refused', of each load that has been dealt with."""
@@ -218,15 +219,15 @@ def _add_table(
     """Add one table's edit and log row to a publication, and bring ``row_counts`` up to it."""
     load, tally = publication.load, Tally()
     if publication.status == "applied":
-        tally = written.tallies.get(load, tally)
+        tally, folders = written.tallies.get(load, tally), written.folders.of([load])
         if table in STAGING_TABLES:
             mode, row_counts[table.name] = Mode.REPLACE, tally.inserted
         else:
             mode = Mode.PATCH if tally.updated else Mode.APPEND
             row_counts[table.name] += tally.inserted
+            publication.edits.append(Edit(change_feed(table), Mode.APPEND, folders))
         if tally.last_key is not None:
             publication.last_keys[table.name] = tally.last_key
-        folders = written.folders.of([load])
         publication.edits.append(Edit(table, mode, folders, row_counts[table.name]))
         publication.problems += written.problems.get(load, [])
     publication.log_rows.append(

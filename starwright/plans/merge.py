@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.records import settle, undisputed
+from starwright.operators.joins import lookup
+from starwright.operators.records import settle
 from starwright.plans import checks, dimensions, facts, staging
 from starwright.plans.feeds import Batch
 from starwright.plans.rules import LoadRules
@@ -36,6 +37,13 @@ from starwright.sources.store import Store
 # The tables that loads maintain, parents first.
 LOADED_TABLES = (DIM_CATEGORY, DIM_CUSTOMER, DIM_PRODUCT, FACT_CART, TRACED_ITEMS)
 
+_MEMBER_SOURCES = {DIM_PRODUCT: STG_PRODUCTS, DIM_CUSTOMER: STG_USERS}
+
+
+def change_feed(table: Table) -> Table:
+    """Every row that a load wrote to ``table``, as it stood right after that load."""
+    return Table(f"{table.name}_changes", dict(table.columns, load_ts=TIME, is_new="boolean"))
+
 
 class Tally(NamedTuple):
     """What one load wrote to one table."""
@@ -77,21 +85,17 @@ class Merge:
         self._rules = rules
         self._last_keys = last_keys
         self._after_write = after_write
-        self._settled: dict[Table, Future[DataFrame]] = {}
         self._stored: dict[Table, Future[DataFrame]] = {}
         self._written: dict[Table, Future[LoadFolders]] = {}
 
     def run(self) -> tuple[dict[Table, Written], list[LoadFolders]]:
         """Return what was written for each table, and the records that were set aside."""
-        users_of = {STG_PRODUCTS: (DIM_PRODUCT, FACT_CART), STG_USERS: (DIM_CUSTOMER,)}
+        sources = [source for table, source in _MEMBER_SOURCES.items() if table in self._tables]
         with JobPool(self._store.spark) as pool:
-            for source, users in users_of.items():
-                if any(table in self._tables for table in users):
-                    self._settled[source] = pool.submit(self._settle, source)
             for table in self._tables:
                 self._stored[table] = pool.submit(self._read_stored, table)
                 self._written[table] = pool.submit(self._write, table)
-            rejected = [pool.submit(self._write_unusable, source) for source in self._settled]
+            rejected = [pool.submit(self._write_unusable, source) for source in sources]
             tallies = {table: pool.submit(self._tally, table) for table in self._tables}
             problems = {table: pool.submit(self._check, table) for table in self._tables}
         written = {
@@ -100,11 +104,8 @@ class Merge:
         }
         return written, [future.result() for future in rejected]
 
-    def _settle(self, source: Table) -> DataFrame:
-        return materialize(settle(self._batch.rows[source], dimensions.RECORD_IDENTITY))
-
     def _usable(self, source: Table) -> DataFrame:
-        return undisputed(self._settled[source].result())
+        return dimensions.usable_records(self._batch.rows[source])
 
     def _read_stored(self, table: Table) -> DataFrame:
         """The stored rows that the batch can meet."""
@@ -137,18 +138,20 @@ class Merge:
         return dimensions.product_changes(stored, products, categories, last_key, self._rules)
 
     def _plan_headers(self, last_key: int) -> DataFrame:
-        totals = facts.total_carts(self._batch.rows[STG_CARTS], self._usable(STG_PRODUCTS))
+        totals = facts.total_carts(self._batch.rows[STG_CARTS], self._batch.rows[STG_PRODUCTS])
+        carts = facts.new_carts(totals, self._before(FACT_CART), last_key)
         customers = dimensions.customer_periods(
             self._before(DIM_CUSTOMER), self._changes(DIM_CUSTOMER)
         )
-        return facts.header_changes(totals, self._before(FACT_CART), customers, last_key)
+        return facts.header_changes(carts, customers)
 
     def _plan_items(self, last_key: int) -> DataFrame:
         lines, headers = self._batch.rows[STG_CARTS], self._before(FACT_CART)
         if self._rules.new_carts_only:
             lines = facts.lines_of_new_carts(lines, headers, self._before(TRACED_ITEMS))
+        keyed = facts.keyed_lines(lines, last_key)
         products = dimensions.product_periods(self._before(DIM_PRODUCT), self._changes(DIM_PRODUCT))
-        return facts.item_changes(lines, headers, self._changes(FACT_CART), products, last_key)
+        return facts.item_changes(keyed, headers, self._changes(FACT_CART), products)
 
     def _write(self, table: Table) -> LoadFolders:
         plan = {
@@ -158,18 +161,15 @@ class Merge:
             FACT_CART: self._plan_headers,
             TRACED_ITEMS: self._plan_items,
         }[table]
-        layout = table.extended(load_ts=TIME, is_new="boolean")
+        layout = table.extended(**change_feed(table).columns)
         written = LoadFolders.write(self._store, layout, plan(self._last_keys[table.name]))
         self._after_write(table)
         return written
 
     def _write_unusable(self, source: Table) -> LoadFolders:
         """Quarantine records without an id, conflicting ones and products without a category."""
-        conflicts = self._settled[source].result().where("is_conflict")
-        identity = list(dimensions.RECORD_IDENTITY)
-        records = self._batch.rows[source].join(
-            conflicts.select(*identity, "is_conflict"), identity, "left"
-        )
+        staged, identity = self._batch.rows[source], dimensions.RECORD_IDENTITY
+        records = lookup(staged, settle(staged, identity, keep=()).where("is_conflict"), identity)
         lacks_category = "category IS NULL" if source is STG_PRODUCTS else "false"
         rejects = staging.as_rejects(
             records,

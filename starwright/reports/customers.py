@@ -87,7 +87,7 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("min(user_id) AS anchor"), F.expr("max(user_id) AS highest"))
         .where("anchor < highest")
     )
-    links = lookup(contacts, anchors, ["channel", "contact"], "inner")
+    links = lookup(contacts, anchors, ["channel", "contact"], required=True)
     roots = connected_components(links, "user_id", "anchor").toDF("user_id", "root")
     sizes = roots.groupBy(F.expr("root AS group_id")).agg(F.expr("count(*) AS others"))
     members = (

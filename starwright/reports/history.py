@@ -82,7 +82,7 @@ def cart_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     customer_day = ["customer_id", "cart_date"]
     covers = "first_day <= cart_date AND (day_after IS NULL OR cart_date < day_after)"
     valid = (
-        lookup(carts.select(*customer_day).distinct(), spans, "customer_id", "inner", covers)
+        lookup(carts.select(*customer_day).distinct(), spans, "customer_id", where=covers)
         .groupBy(*customer_day)
         .agg(F.expr("max(version).customer_sk AS as_of_sk"))
     )

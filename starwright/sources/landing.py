@@ -7,9 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.schema import Table
+from starwright.schema import TIME, Table
 from starwright.sources.files import Folder
-from starwright.sources.load_folders import LOAD_COLUMN, LOAD_OF_LABEL, with_load_label
+from starwright.sources.load_folders import LOAD_COLUMN
 from starwright.sources.store import read_folders
 
 # JSON text sequences (RFC 7464) put this control character between documents. JSON cannot hold
@@ -17,7 +17,7 @@ from starwright.sources.store import read_folders
 RECORD_SEPARATOR = "\x1e"
 _SUBSTITUTE = "\x1a"
 
-_LANDED = Table("landed", {"value": "string", "endpoint": "string", LOAD_COLUMN: "string"})
+_LANDED = Table("landed", {"value": "string", "endpoint": "string", LOAD_COLUMN: TIME})
 
 
 def land_responses(payloads: DataFrame, folder: str) -> None:
@@ -27,11 +27,10 @@ def land_responses(payloads: DataFrame, folder: str) -> None:
     """
     bodies = payloads.select(
         "endpoint",
-        "load_ts",
+        F.col("load_ts").alias(LOAD_COLUMN),
         F.replace("body", F.lit(RECORD_SEPARATOR), F.lit(_SUBSTITUTE)).alias("body"),
     )
-    writer = with_load_label(bodies).drop("load_ts").write.partitionBy("endpoint", LOAD_COLUMN)
-    writer.text(folder, lineSep=RECORD_SEPARATOR)
+    bodies.write.partitionBy("endpoint", LOAD_COLUMN).text(folder, lineSep=RECORD_SEPARATOR)
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +42,7 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
         files = spark.read.schema(_LANDED.ddl).text(folder, lineSep=RECORD_SEPARATOR)
     else:
         files = read_folders(spark, _LANDED, [])
-    return files.selectExpr(f"{LOAD_OF_LABEL} AS load_ts", "endpoint", "value AS body")
+    return files.selectExpr(f"{LOAD_COLUMN} AS load_ts", "endpoint", "value AS body")
 
 
 def deliver(rows: DataFrame, folder: str) -> None:

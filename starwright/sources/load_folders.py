@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.schema import Table
+from starwright.schema import TIME, Table
 from starwright.sources.files import Folder
 from starwright.sources.store import Store, read_folders
 
+# The partition column. It repeats the load's time, so that a folder can be read on its own.
 LOAD_COLUMN = "load"
 
-# A label is the load's time in 20 digits, down to microseconds, so labels sort like times.
-_LABEL_FORMAT = "%Y%m%d%H%M%S%f"
-LOAD_OF_LABEL = rf"""cast(regexp_replace({LOAD_COLUMN}, r'(\d{{4}})(..)(..)(..)(..)(..)(.*)',
-                                         '$1-$2-$3 $4:$5:$6.$7') AS timestamp_ntz)"""
 
-
-def with_load_label(rows: DataFrame, time_column: str = "load_ts") -> DataFrame:
-    """Add the partition column that names each row's load."""
-    label = f"rpad(translate(string({time_column}), '-: .', ''), 20, '0')"
-    return rows.selectExpr("*", f"{label} AS {LOAD_COLUMN}")
+def write_by_load(
+    store: Store,
+    table: Table,
+    rows: DataFrame,
+    time_column: str = "load_ts",
+    within: Sequence[str] = (),
+) -> str:
+    """Write ``rows`` unpublished, partitioned by the columns ``within`` and then by load."""
+    labelled = rows.selectExpr("*", f"{time_column} AS {LOAD_COLUMN}")
+    return store.write(table.extended(**{LOAD_COLUMN: TIME}), labelled, [*within, LOAD_COLUMN])
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ class LoadFolders:
         """Find the load folders directly under ``parent``."""
         prefix = f"{LOAD_COLUMN}="
         folders = {
-            datetime.strptime(name.removeprefix(prefix), _LABEL_FORMAT): f"{parent}/{name}"
+            datetime.fromisoformat(unquote(name.removeprefix(prefix))): f"{parent}/{name}"
             for name in Folder(spark, parent).names()
             if name.startswith(prefix)
         }
@@ -50,9 +53,7 @@ class LoadFolders:
         cls, store: Store, table: Table, rows: DataFrame, time_column: str = "load_ts"
     ) -> LoadFolders:
         """Write ``rows`` into the store, unpublished."""
-        labelled = table.extended(**{LOAD_COLUMN: "string"})
-        parent = store.write(labelled, with_load_label(rows, time_column), [LOAD_COLUMN])
-        return cls.under(store.spark, table, parent)
+        return cls.under(store.spark, table, write_by_load(store, table, rows, time_column))
 
     def of(self, loads: Iterable[datetime] | None = None) -> list[str]:
         """The folders of ``loads``, or of all loads."""

@@ -9,6 +9,7 @@ There may be many readers but only one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 from copy import deepcopy
@@ -26,6 +27,9 @@ from starwright.sources.files import Folder
 # A table is rewritten once it has more patches than this.
 MAX_PATCHES = 16
 
+# The part of a path that the store chose: a write's id, and any partition folders below it.
+_WRITTEN_FOLDER = r".*/(write-[0-9a-f]{32}.*)"
+
 
 class SchemaMismatch(ValueError):
     """Rows do not have the columns and types that their table declares."""
@@ -65,6 +69,13 @@ def require_schema(rows: DataFrame, table: Table) -> None:
         )
 
 
+def _patch_number(patches: Sequence[str]) -> str:
+    """SQL for the position in ``patches`` of the folder that a row is read from."""
+    names = ", ".join(f"'{re.match(_WRITTEN_FOLDER, folder)[1]}'" for folder in patches)
+    folder = f"url_decode(regexp_extract(_metadata.file_path, '{_WRITTEN_FOLDER}/'))"
+    return f"array_position(array({names}), {folder})"
+
+
 class Store:
     """The tables at ``root`` as last published. Without a root, a new scratch folder is used."""
 
@@ -93,21 +104,28 @@ class Store:
     def create(self, tables: Iterable[Table], adopt_from: str | None = None) -> Store:
         """Declare those ``tables`` that are absent; present ones keep their rows.
 
-        They start empty, or with ``<adopt_from>/<name>.parquet`` as their first folder. Adopted
-        files are read where they lie and are never copied or changed.
+        A new table starts with the rows that ``adopt_from`` has for it, if any. That is another
+        store or a folder of ``<name>.parquet``, whose files are read where they lie.
         """
-        source = adopt_from and Folder(self.spark, adopt_from).uri
-        edits = [
-            Edit(table, Mode.REPLACE, [f"{source}/{table.name}.parquet"])
-            if source
-            else Edit(table, Mode.REPLACE, [], row_count=0)
-            for table in tables
-            if table not in self
-        ]
-        if edits:
-            self.publish(edits)
+        absent = [table for table in tables if table not in self]
+        if not absent:
+            return self
+        source = Store(self.spark, adopt_from) if adopt_from else None
+        edits = []
+        for table in absent:
+            base, patches = source._folders_of(table) if source else ([], [])
+            row_count = None if base or patches else 0
+            edits += [Edit(table, Mode.REPLACE, base), Edit(table, Mode.PATCH, patches, row_count)]
+        self.publish(edits)
         return self
 
+    def _folders_of(self, table: Table) -> tuple[list[str], list[str]]:
+        """A table's base and patch folders. Without a manifest entry, ``<name>.parquet`` counts."""
+        if table not in self:
+            return Folder(self.spark, self.root).existing(f"{table.name}.parquet"), []
+        entry = self._manifest["tables"][table.name]
+        return entry["base"], entry["patches"]
+
     def read(self, table: Table) -> DataFrame:
         """The table's published rows. The frame is not affected by later publications."""
         entry = self._manifest["tables"][table.name]
@@ -115,16 +133,17 @@ class Store:
         if not entry["patches"]:
             return base
         patches = self.spark.read.schema(table.ddl).parquet(*entry["patches"])
-        # Folder names sort in the order of publication.
-        newest = F.expr(f"max_by(struct({', '.join(table.columns)}), _metadata.file_path) AS row")
-        patched = patches.groupBy(*table.key).agg(newest).select("row.*")
         untouched = base.join(patches, list(table.key), "left_anti")
-        return (patches if len(entry["patches"]) == 1 else patched).unionByName(untouched)
+        if len(entry["patches"]) > 1:
+            row, age = f"struct({', '.join(table.columns)})", _patch_number(entry["patches"])
+            newest = patches.groupBy(*table.key).agg(F.expr(f"max_by({row}, {age}) AS row"))
+            patches = newest.select("row.*")
+        return patches.unionByName(untouched)
 
     def write(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``rows`` to a new, unpublished folder and return it."""
         require_schema(rows, table)
-        folder = f"{self.root}/{table.name}/{self._manifest['version']:010d}-{uuid.uuid4().hex}"
+        folder = f"{self.root}/{table.name}/write-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(folder)
         return folder
 

@@ -4,3 +4,21 @@ Each processes what has arrived and returns. Called again with the same ``root``
 its checkpoint there, so a scheduler can run it as often as it likes. No job uses a watermark:
 late data is never dropped, and what must be remembered lives in tables rather than in memory.
 """
+
+from starwright.streaming.carts import stream_daily_demand, stream_new_carts, stream_stage_carts
+from starwright.streaming.products import stream_latest_products
+from starwright.streaming.warehouse import (
+    refresh_announced_loads,
+    stream_scd2_customer,
+    stream_warehouse_refresh,
+)
+
+__all__ = [
+    "refresh_announced_loads",
+    "stream_daily_demand",
+    "stream_latest_products",
+    "stream_new_carts",
+    "stream_scd2_customer",
+    "stream_stage_carts",
+    "stream_warehouse_refresh",
+]

@@ -97,7 +97,7 @@ def add_demand(store: Store, carts: DataFrame) -> None:
         .join(store.read(COUNTED_CARTS), "id", "left_anti")
     )
     added = (
-        lookup(dated, first_loads, ["id", "load_ts"], "left_semi")
+        lookup(dated, first_loads, ["id", "load_ts"], required=True)
         .distinct()
         .selectExpr("id", "cart_date", "inline(products)")
         .where("product_id IS NOT NULL")

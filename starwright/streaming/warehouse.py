@@ -11,9 +11,17 @@ from starwright.functions.dates import is_any_time
 from starwright.jobs.loads import ALL_SNAPSHOTS
 from starwright.plans.feeds import ResponseFeed, SnapshotFeed, load_times
 from starwright.plans.loader import Loader
-from starwright.plans.merge import LOADED_TABLES
+from starwright.plans.merge import LOADED_TABLES, change_feed
 from starwright.plans.rules import DEFAULT_RULES, LoadRules
-from starwright.schema import API_PAYLOADS, DIM_CUSTOMER, RUN_LOG, TIME, USER_SNAPSHOTS, Table
+from starwright.schema import (
+    API_PAYLOADS,
+    DIM_CUSTOMER,
+    RUN_LOG,
+    TIME,
+    USER_SNAPSHOTS,
+    WAREHOUSE_TABLES,
+    Table,
+)
 from starwright.sources.landing import deliver
 from starwright.sources.store import Store
 from starwright.sources.tables import read_tables, small_frame, table_path
@@ -36,7 +44,7 @@ def stream_warehouse_refresh(
     A load must become visible all at once, as ``landing.deliver`` makes it. One that broke off
     is refused, and an unseen one older than the last applied stops the stream with an error.
     """
-    store = Store(spark, root).create(LOADED_TABLES, adopt_from=data_dir)
+    store = Store(spark, root).create(WAREHOUSE_TABLES, adopt_from=data_dir)
     loader = Loader(store, rules=rules)
     responses = read_stream(spark, data_dir, API_PAYLOADS)
     for_each_batch(responses, store, "responses", lambda batch: loader.run(ResponseFeed(batch)))
@@ -57,7 +65,7 @@ def refresh_announced_loads(
     A decoded load is spread over four tables, which cannot appear at the same instant. So the
     stream follows the notices, and rows of a load that is still being written are left alone.
     """
-    store = Store(spark, root).create(LOADED_TABLES, adopt_from=data_dir)
+    store = Store(spark, root).create(WAREHOUSE_TABLES, adopt_from=data_dir)
     loader = Loader(store, rules=rules)
 
     def apply(notices: DataFrame) -> None:
@@ -85,15 +93,15 @@ def stream_scd2_customer(
         users, store, "users", lambda batch: loader.run(SnapshotFeed({USER_SNAPSHOTS: batch}))
     )
     # Each load writes the version that it closes just before the one that it opens.
-    in_turn = "OVER (PARTITION BY customer_id ORDER BY coalesce(end_date, start_date), is_current)"
+    in_turn = "OVER (PARTITION BY customer_id ORDER BY load_ts, is_new)"
     return (
-        loader.written(DIM_CUSTOMER)
+        store.read(change_feed(DIM_CUSTOMER))
         .selectExpr(
             "*",
             f"lag(start_date) {in_turn} AS previous_start",
             f"lead(end_date) {in_turn} AS closed_at",
         )
-        .where("is_current")
+        .where("is_new")
         .selectExpr(
             *("customer_sk", "customer_id", "start_date"),
             *("closed_at AS end_date", "closed_at IS NULL AS is_current", "previous_start"),

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from starwright.session import build_session
+from tests.samples import RoughShop
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +28,31 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """A session in which small data behaves like large: several partitions and no broadcasts."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(scope="session")
+def rough_tables() -> dict[str, list[dict]]:
+    return RoughShop(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def rough_dir(spark, rough_tables, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("rough"), **rough_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

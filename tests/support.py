@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -102,8 +103,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-# Makes small data behave like large: many partitions, and no side small enough to broadcast.
-LIKE_A_CLUSTER = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+def plan_of(frame: DataFrame) -> str:
+    """The text of the frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The plan that adaptive execution ends up with."""
+    frame.collect()
+    return plan_of(frame)
