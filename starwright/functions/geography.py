@@ -8,21 +8,16 @@ from pyspark.sql import functions as F
 _COORDINATES = r"^ *-?\d+(\.\d+)? *, *-?\d+(\.\d+)? *\z"
 
 
-def _floor_within(number: str, limit: int) -> str:
-    """SQL that rounds decimal text down, or gives null beyond ``limit`` either way.
+def map_cell(column: str) -> Column:
+    """A struct of ``lat_cell`` and ``long_cell``, or null unless the text is a place on Earth.
 
-    It works on the digits, since a cast could round a long fraction into the next cell.
+    Every fraction above zero is read as .5, since a cast could round a long one into the next cell.
     """
-    whole = f"try_cast(substring_index(replace({number}, '-'), '.', 1) AS smallint)"
-    outward = rf"({whole} + int({number} RLIKE r'\.0*[1-9]'))"
-    return f"if({outward} <= {limit}, if(contains({number}, '-'), -{outward}, {whole}), NULL)"
-
-
-def map_cell(column: str) -> Column:
-    """A struct of ``lat_cell`` and ``long_cell``, or null unless the text is a place on Earth."""
-    latitude = _floor_within(f"substring_index({column}, ',', 1)", 90)
-    longitude = _floor_within(f"substring_index({column}, ',', -1)", 180)
+    usable = f"if({column} RLIKE r'{_COORDINATES}', {column}, NULL)"
+    numbers = rf"cast(split(regexp_replace({usable}, r'\.0*[1-9]\d*', '.5'), ',') AS array<double>)"
     return F.expr(
-        f"""if({column} RLIKE r'{_COORDINATES}' AND {latitude} + {longitude} IS NOT NULL,
-               named_struct('lat_cell', {latitude}, 'long_cell', {longitude}), NULL)"""
+        f"""transform(array({numbers}), at -> if(
+                abs(at[0]) <= 90 AND abs(at[1]) <= 180,
+                named_struct('lat_cell', int(floor(at[0])), 'long_cell', int(floor(at[1]))),
+                NULL))[0]"""
     )

@@ -15,7 +15,7 @@ from starwright.operators.flatten import flatten
 from starwright.operators.unions import union_all
 from starwright.plans import staging
 from starwright.plans.dimensions import customer_records
-from starwright.plans.feeds import ResponseFeed, write_screened
+from starwright.plans.feeds import response_feed, write_screened
 from starwright.plans.loader import Loader
 from starwright.schema import API_PAYLOADS, QUARANTINE, RUN_LOG, Table
 from starwright.session import scratch_folder
@@ -159,7 +159,7 @@ def staging_full_refresh(spark: SparkSession, data_dir: str, root: str | None =
     Returns each table's size and load time as they stand after each load.
     """
     store = Store(spark, root)
-    Loader(store, tables=()).run(ResponseFeed(read_table(spark, data_dir, API_PAYLOADS)))
+    Loader(store, tables=()).run(response_feed(spark, data_dir))
     last_accepted = """max(if(status = 'applied', load_ts, NULL))
                        OVER (PARTITION BY table_name ORDER BY load_ts)"""
     return (

@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators.numbering import highest_key
 from starwright.plans import facts, staging
-from starwright.plans.feeds import ResponseFeed, SnapshotFeed
+from starwright.plans.feeds import archive_feed, response_feed
 from starwright.plans.loader import Loader
 from starwright.plans.merge import LOADED_TABLES
 from starwright.plans.rules import DEFAULT_RULES, PRODUCT_ATTRIBUTES, LoadRules
 from starwright.schema import (
-    API_PAYLOADS,
+    ALL_SNAPSHOTS,
     CART_SNAPSHOTS,
-    CATEGORY_SNAPSHOTS,
     DIM_CATEGORY,
     DIM_CUSTOMER,
     DIM_PRODUCT,
     FACT_CART,
     FACT_CART_ITEM,
     PRODUCT_SNAPSHOTS,
+    RECORD_SNAPSHOTS,
     RUN_LOG,
     TRACED_ITEMS,
     USER_SNAPSHOTS,
@@ -29,17 +29,7 @@ from starwright.schema import (
     Table,
 )
 from starwright.sources.store import Store
-from starwright.sources.tables import read_table, read_tables
-
-RECORD_SNAPSHOTS = (PRODUCT_SNAPSHOTS, USER_SNAPSHOTS, CART_SNAPSHOTS)
-ALL_SNAPSHOTS = (*RECORD_SNAPSHOTS, CATEGORY_SNAPSHOTS)
-
-
-def archive_feed(
-    spark: SparkSession, data_dir: str, sources: Sequence[Table], write_staging: bool = False
-) -> SnapshotFeed:
-    """The loads in the snapshot tables ``sources``."""
-    return SnapshotFeed(dict(zip(sources, read_tables(spark, data_dir, *sources))), write_staging)
+from starwright.sources.tables import read_tables
 
 
 def _load_snapshots(
@@ -75,7 +65,7 @@ def warehouse_refresh(
     its header, customer version, product and category.
     """
     store = Store(spark, root).create(WAREHOUSE_TABLES, adopt_from=data_dir)
-    loader = Loader(store, rules=rules).run(ResponseFeed(read_table(spark, data_dir, API_PAYLOADS)))
+    loader = Loader(store, rules=rules).run(response_feed(spark, data_dir))
     headers = store.read(FACT_CART).select("cart_sk", "customer_sk", "cart_date", "total_value")
     products = _named_products(store).select("product_sk", "title", "category_name")
     items = loader.written(TRACED_ITEMS).join(headers, "cart_sk", "left")

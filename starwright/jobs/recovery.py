@@ -6,11 +6,11 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.jobs.loads import RECORD_SNAPSHOTS, archive_feed
 from starwright.operators.unions import union_all
+from starwright.plans.feeds import archive_feed
 from starwright.plans.loader import Loader
 from starwright.plans.merge import LOADED_TABLES
-from starwright.schema import AMOUNT, DIM_PRODUCT, FACT_CART, TRACED_ITEMS, Table
+from starwright.schema import AMOUNT, DIM_PRODUCT, FACT_CART, RECORD_SNAPSHOTS, TRACED_ITEMS, Table
 from starwright.sources.store import Store
 
 _AMOUNT_COLUMNS = {DIM_PRODUCT: "price", FACT_CART: "total_value", TRACED_ITEMS: "total"}

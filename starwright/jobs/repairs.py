@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.jobs.loads import cart_totals
-from starwright.operators.joins import lookup
+from starwright.operators.joins import lookup, measured
 from starwright.plans.facts import one_total_per_cart
 from starwright.schema import (
     CART_SNAPSHOTS,
@@ -74,7 +74,7 @@ def fact_item_dedup(spark: SparkSession, data_dir: str, root: str | None = None)
         .where("first_load < last_load")
         .drop("last_load")
     )
-    judged = lookup(items, reloaded_carts, "cart_sk").selectExpr(
+    judged = lookup(items, measured(reloaded_carts).rows, "cart_sk").selectExpr(
         *TRACED_ITEMS.columns, "if(created_at > first_load, 'removed', 'kept') AS fate"
     )
     written = Folder(spark, store.write(TRACED_ITEMS.extended(fate="string"), judged, ["fate"]))

@@ -107,7 +107,7 @@ def cart_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     past_carts = with_customer_id(headers, versions)
     categories = catalog.where("category_sk IS NOT NULL").select("product_sk", "category_sk")
-    past_lines = items.select("cart_sk", "product_sk").distinct().join(categories, "product_sk")
+    past_lines = items.join(categories, "product_sk")
     tastes = past_lines.join(past_carts, "cart_sk").groupBy("customer_id", "category_sk")
     with JobPool(spark) as pool:
         habits, bought = pool.map(

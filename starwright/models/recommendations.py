@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from starwright.operators.joins import lookup
 from starwright.operators.numbering import with_consecutive_keys
-from starwright.reports.star import customer_carts
-from starwright.schema import DIM_PRODUCT, FACT_CART_ITEM
+from starwright.reports.star import with_customer_id
+from starwright.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_CART, FACT_CART_ITEM
 from starwright.session import materialize
 from starwright.sources.tables import read_tables
 
@@ -32,12 +32,14 @@ _PLACES_PER_ROW = 1024
 
 def _purchases(spark: SparkSession, data_dir: str, before: date) -> DataFrame:
     """One row per customer and product bought, with its ``category`` and a recency ``weight``."""
-    items, products = read_tables(spark, data_dir, FACT_CART_ITEM, DIM_PRODUCT)
-    carts = customer_carts(spark, data_dir).where(f"cart_date < date'{before}'")
+    items, headers, versions, products = read_tables(
+        spark, data_dir, FACT_CART_ITEM, FACT_CART, DIM_CUSTOMER, DIM_PRODUCT
+    )
+    dated = items.join(headers.where(f"cart_date < date'{before}'"), "cart_sk")
     half_lives = f"datediff(date'{before}', max(cart_date)) / {HALF_LIFE_DAYS}"
     categories = products.selectExpr("product_sk", "coalesce(string(category_sk), '') AS category")
     return (
-        items.join(carts, "cart_sk")
+        with_customer_id(dated, versions)
         .groupBy("customer_id", "product_sk")
         .agg(F.expr(f"greatest(pow(0.5, {half_lives}), 1e-6) AS weight"))
         .join(categories, "product_sk")
@@ -53,53 +55,59 @@ def _ranked_lists(purchases: DataFrame) -> DataFrame:
     return with_consecutive_keys(listed, "place", ["list", F.desc("popularity"), "product_sk"])
 
 
-def product_recommendations(
-    spark: SparkSession, data_dir: str, picks: int = 10, before: date = date(2024, 2, 1)
-) -> DataFrame:
-    """Each customer's ``picks`` likeliest products among those that only others have bought.
+def _candidates(purchases: DataFrame, ranked: DataFrame, picks: int) -> DataFrame:
+    """Score, for each customer, every product that could be among their best ``picks``.
 
-    Only carts dated ``before`` the given day are used.
+    The first ``picks + owned`` places of a list hold the best ``picks`` that the customer lacks.
+    The score at the last of these places is therefore a floor for all of the customer's lists.
     """
-    purchases = materialize(_purchases(spark, data_dir, before))
-    ranked = _ranked_lists(purchases)
     lists = ranked.groupBy("list").agg(
         F.expr("min(place) AS head"),
         F.expr("max(place) AS tail"),
+        F.expr("max(popularity) AS top_popularity"),
         F.expr("sum(popularity) AS list_popularity"),
     )
-    tastes = materialize(
-        lookup(
-            purchases.selectExpr("customer_id", "explode(array(category, 'all')) AS list")
-            .groupBy("customer_id", "list")
-            .agg(F.expr("count(*) AS owned")),
-            lists,
-            "list",
-        )
-    )
-
-    # The first picks + owned places of a list hold the best picks that the customer lacks.
-    reach = f"least(head + {picks} + owned - 1, tail)"
-    candidates = (
-        tastes.selectExpr("*", f"explode(sequence(head, {reach}, {_PLACES_PER_ROW})) AS start")
-        .selectExpr(
-            "customer_id",
-            f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, {reach}))) AS place",
-        )
-        .join(ranked, "place")
-        .select("customer_id", "product_sk", "category", "popularity")
-        .dropDuplicates(["customer_id", "product_sk"])
-        .join(purchases, ["customer_id", "product_sk"], "left_anti")
+    owned = (
+        purchases.selectExpr("customer_id", "explode(array(category, 'all')) AS list")
+        .groupBy("customer_id", "list")
+        .agg(F.expr("count(*) AS owned"))
     )
-    own = tastes.selectExpr("customer_id", "list AS category", "owned / list_popularity AS own_pull")
-    common = tastes.where("list = 'all'").selectExpr(
-        "customer_id",
-        f"{PRIOR_PURCHASES} / list_popularity AS common_pull",
-        f"owned + {PRIOR_PURCHASES} AS evidence",
+    reaching = lookup(owned, lists, "list").selectExpr("*", f"head + {picks} + owned - 1 AS reach")
+    at_reach = ranked.selectExpr("list", "place AS reach", "popularity AS last_popularity")
+    # List 'all' has the highest figures among a customer's lists: the totals.
+    overall = "OVER (PARTITION BY customer_id)"
+    pull = f"""(if(list = 'all', 0, owned / list_popularity)
+                + {PRIOR_PURCHASES} / max(list_popularity) {overall})
+               / (max(owned) {overall} + {PRIOR_PURCHASES})"""
+    piece_end = f"least(start + {_PLACES_PER_ROW - 1}, reach, tail)"
+    return (
+        lookup(reaching, at_reach, ["list", "reach"])
+        .selectExpr("*", f"{pull} AS pull")
+        .selectExpr("*", f"max(coalesce(last_popularity * pull, 0)) {overall} AS floor")
+        .where("top_popularity * pull >= floor")
+        .selectExpr("*", f"explode(sequence(head, least(reach, tail), {_PLACES_PER_ROW})) AS start")
+        .selectExpr("*", f"explode(sequence(start, {piece_end})) AS place")
+        .transform(lookup, ranked.select("place", "product_sk", "popularity"), "place")
+        .where("coalesce(popularity * pull, 0) >= floor")
+        .selectExpr("customer_id", "product_sk", "popularity * pull AS score")
     )
+
+
+def product_recommendations(
+    spark: SparkSession, data_dir: str, picks: int = 10, before: date = date(2024, 2, 1)
+) -> DataFrame:
+    """Each customer's ``picks`` likeliest products among those that only others have bought.
+
+    Only carts dated ``before`` the given day are used.
+    """
+    purchases = materialize(_purchases(spark, data_dir, before))
+    candidates = _candidates(purchases, _ranked_lists(purchases), picks)
+    # A product can come from both of its lists; its category's gives the full, higher score.
     scored = (
-        candidates.join(own, ["customer_id", "category"], "left")
-        .join(common, "customer_id")
-        .selectExpr("*", "popularity * (coalesce(own_pull, 0) + common_pull) / evidence AS score")
+        candidates.union(purchases.selectExpr("customer_id", "product_sk", "NULL"))
+        .groupBy("customer_id", "product_sk")
+        .agg(F.expr("max(score) AS score"), F.expr("count(score) < count(*) AS is_owned"))
+        .where("NOT is_owned")
     )
     best_first = "OVER (PARTITION BY customer_id ORDER BY score DESC, product_sk)"
     return scored.selectExpr(

@@ -1,11 +1,11 @@
 """Exact frequent itemsets, grown one item at a time.
 
 A set is only ever formed from two frequent sets that share a prefix and a basket. No basket is
-collected or cut short; two measures keep large ones affordable instead:
+cut short; two measures keep large ones affordable instead:
 
-* A set that ``n`` baskets hold occurs outside any ``n - 1`` of them. The largest ``n - 1``
-  baskets therefore propose no sets. They are counted through a bit mask on each item.
-* Every other large basket is cut into tiles of bounded size, which run in different tasks.
+* A large basket is cut into tiles of bounded size, which run in different tasks.
+* A set that ``n`` baskets hold occurs outside any ``n - 1`` of them. So up to ``n - 1`` giant
+  baskets need not propose sets at all, and are counted through a bit mask on each item.
 """
 
 from __future__ import annotations
@@ -16,12 +16,15 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.joins import lookup
+from starwright.functions.aggregates import sum_or_zero
+from starwright.operators.joins import lookup, measured
 from starwright.operators.unions import union_all
-from starwright.session import materialize
+from starwright.session import JobPool, materialize
 
-# A basket with more frequent items than this is large, and is tiled in slices of about this size.
+# Larger baskets are cut into slices of about this many items. A tile is one slice or two.
 SLICE_ITEMS = 256
+# Only baskets with more items than this are worth masking.
+GIANT_ITEMS = 1024
 _MASK_BITS = 63
 
 
@@ -38,23 +41,48 @@ class Itemsets:
     larger: DataFrame
 
 
-def _extensions(occurrences: DataFrame) -> DataFrame:
-    """Within each basket, combine the sets that differ only in their last item."""
-    tiled = occurrences.selectExpr(
-        "*", "pmod(hash(item), slices) AS slice", "explode(sequence(0, slices - 1)) AS facing"
+def _large_baskets(members: DataFrame) -> tuple[DataFrame, int]:
+    """The baskets that may need slicing, with their ``size``, and the number of all baskets.
+
+    Distinct items are counted only for the few baskets that have many rows.
+    """
+    if_long = F.expr(f"if(count > {SLICE_ITEMS}, basket, NULL) AS basket")
+    long = measured(members.groupBy("basket").count().groupBy(if_long).count()).rows
+    sizes = (
+        members.join(long, "basket", "left_semi")
+        .groupBy("basket")
+        .agg(F.expr("count(DISTINCT item) AS size"))
     )
-    left = tiled.selectExpr("* EXCEPT (slice, facing)", "slice AS tile_row", "facing AS tile_column")
-    right = tiled.selectExpr(
-        *("basket", "prefix", "facing AS tile_row", "slice AS tile_column"),
-        *("item AS next_item", "mask AS next_mask"),
+    return measured(sizes).rows, long.agg(sum_or_zero("count")).first()[0]
+
+
+def _tiles(occurrences: DataFrame) -> DataFrame:
+    """Gather the items that extend one ``prefix`` in one basket; any two of them share a tile."""
+    own = "pmod(hash(item), slices)"
+    facing = occurrences.selectExpr("*", "explode(sequence(0, slices - 1)) AS facing")
+    tile = (F.expr(f"least({own}, facing) AS low"), F.expr(f"greatest({own}, facing) AS high"))
+    return facing.groupBy("basket", "slices", "prefix", *tile).agg(
+        F.expr("sort_array(collect_set(item)) AS items")
     )
+
+
+def _extensions(tiles: DataFrame) -> DataFrame:
+    """Combine each two sets that a basket holds and that differ only in their last item."""
     return (
-        left.join(right, ["basket", "prefix", "tile_row", "tile_column"])
-        .where("item < next_item")
-        .selectExpr(
-            *("basket", "slices", "concat(prefix, array(item)) AS prefix"),
-            *("next_item AS item", "mask & next_mask AS mask"),
-        )
+        tiles.selectExpr("*", "posexplode(items) AS (place, first)")
+        .selectExpr("*", "explode(slice(items, place + 2, size(items))) AS item")
+        .where("low = high OR pmod(hash(first), slices) != pmod(hash(item), slices)")
+        .select("basket", "slices", "prefix", "first", "item")
+    )
+
+
+def _plus_giants(counted: DataFrame, masks: DataFrame) -> DataFrame:
+    """Add to each set's ``baskets`` the masked baskets that hold all of its items."""
+    members = counted.selectExpr("*", "explode(concat(prefix, array(first, item))) AS member")
+    return (
+        lookup(members, masks, "member")
+        .groupBy("prefix", "first", "item")
+        .agg(F.expr("max(baskets) + bit_count(bit_and(coalesce(mask, 0))) AS baskets"))
     )
 
 
@@ -65,49 +93,50 @@ def frequent_itemsets(
 
     ``basket`` and ``item`` name integer columns. Nulls and repeated rows are ignored.
     """
-    members = materialize(
-        rows.selectExpr(f"bigint({basket}) AS basket", f"bigint({item}) AS item")
-        .where("basket IS NOT NULL AND item IS NOT NULL")
-        .distinct()
-    )
-    sizes = materialize(members.groupBy("basket").agg(F.expr("count(*) AS size")))
-    large = sizes.where(f"size > {SLICE_ITEMS}")
-    largest = large.orderBy(F.desc("size"), "basket").head(min(min_baskets - 1, _MASK_BITS))
-    masked = f"cast(array({', '.join(str(row.basket) for row in largest)}) AS array<bigint>)"
-    place = f"int(array_position({masked}, basket))"
-    singles = materialize(
-        members.groupBy("item")
-        .agg(
-            F.expr("count(*) AS baskets"),
-            F.expr(f"bit_or(if({place} = 0, 0L, shiftleft(1L, {place} - 1))) AS mask"),
-        )
-        .where(f"baskets >= {min_baskets}")
+    members = rows.selectExpr(f"bigint({basket}) AS basket", f"bigint({item}) AS item").dropna()
+    with JobPool(rows.sparkSession) as pool:
+        mentions = members.groupBy("item").count().where(f"count >= {min_baskets}")
+        common = pool.submit(measured, mentions.select("item"))
+        large, basket_count = _large_baskets(members)
+    largest = large.where(f"size > {GIANT_ITEMS}").orderBy(F.desc("size"), "basket")
+    giants = [row.basket for row in largest.head(min(min_baskets - 1, _MASK_BITS))]
+    bit = f"array_position(cast(array({', '.join(map(str, giants))}) AS array<bigint>), basket) - 1"
+
+    members = members.join(common.result().rows, "item", "left_semi")
+    masks = (
+        members.where(f"{bit} >= 0" if giants else "false")
+        .groupBy(F.expr("item AS member"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int({bit}))) AS mask"))
     )
     occurrences = (
-        members.where(f"{place} = 0")
-        .join(singles.select("item", "mask"), "item")
+        members.where(f"{bit} < 0")
         .join(large, "basket", "left")
         .selectExpr(
-            "basket",
+            *("basket", "item", "cast(array() AS array<bigint>) AS prefix"),
             f"coalesce(int(ceil(size / {SLICE_ITEMS})), 1) AS slices",
-            "cast(array() AS array<bigint>) AS prefix",
-            "item",
-            "mask",
         )
     )
+    tiles = materialize(_tiles(occurrences))
+    if giants:
+        masks = measured(masks).rows
+    singles = (
+        tiles.where("low = high")
+        .selectExpr("explode(items) AS item", "1 AS baskets")
+        .union(masks.selectExpr("member", "bit_count(mask)"))
+        .groupBy("item")
+        .agg(F.expr("sum(baskets) AS baskets"))
+    )
 
-    found = []
+    found, is_frequent, as_set = [], f"baskets >= {min_baskets}", ["prefix", "first", "item"]
     for size in count(2):
-        candidates = _extensions(occurrences)
-        frequent = (
-            candidates.groupBy("prefix", "item", "mask")
-            .agg(F.expr("count(*) + bit_count(mask) AS baskets"))
-            .where(f"baskets >= {min_baskets}")
-        )
-        found.append(frequent if size == max_size else materialize(frequent))
-        if size == max_size or found[-1].count() <= size:  # the next size needs size + 1 subsets
+        candidates = _extensions(tiles)
+        counted = candidates.groupBy(*as_set).agg(F.expr("count(*) AS baskets"))
+        frequent = measured((_plus_giants(counted, masks) if giants else counted).where(is_frequent))
+        found.append(frequent.rows)
+        if size == max_size or frequent.count <= size:  # a larger set has size + 1 such subsets
             break
-        sets = found[-1].select("prefix", "item")
-        occurrences = materialize(lookup(candidates, sets, ["prefix", "item"], required=True))
-    larger = union_all(found).selectExpr("concat(prefix, array(item)) AS items", "baskets")
-    return Itemsets(sizes.count(), singles.drop("mask"), larger)
+        occurrences = candidates.join(frequent.rows, as_set, "left_semi")
+        grown = occurrences.withColumn("prefix", F.expr("concat(prefix, array(first))"))
+        tiles = materialize(_tiles(grown).where("size(items) > 1"))
+    larger = union_all(found).selectExpr("concat(prefix, array(first, item)) AS items", "baskets")
+    return Itemsets(basket_count, singles.where(is_frequent), larger)

@@ -3,10 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.session import materialize
+
+# The largest table that is sent to every executor, in uncompressed bytes.
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+
+class Measured(NamedTuple):
+    """A materialized table and its number of rows."""
+
+    rows: DataFrame
+    count: int
+
+
+def _width(name: str, kind: str) -> str:
+    """SQL for about how many bytes a value takes in memory."""
+    if kind in ("string", "binary"):
+        return f"16 + coalesce(octet_length({name}), 0)"
+    return f"16 + coalesce(4 * length(string({name})), 0)" if "<" in kind else "16"
+
+
+def measured(table: DataFrame) -> Measured:
+    """Materialize a lookup table, and mark it for broadcast if it turns out small.
+
+    Adaptive execution would reach the same choice, but only after it has shuffled the other side.
+    A larger table is joined by shuffle as usual, as is any if the session forbids broadcasts.
+    """
+    row_bytes = " + ".join(_width(*column) for column in table.dtypes)
+    rows = materialize(table)
+    count, size = rows.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
+    is_allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] != "-"
+    return Measured(F.broadcast(rows) if is_allowed and size <= MAX_BROADCAST_BYTES else rows, count)
+
 
 def lookup(
     rows: DataFrame,

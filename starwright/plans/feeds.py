@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starwright import schema
 from starwright.functions.dates import is_any_time
@@ -15,6 +15,7 @@ from starwright.operators.unions import union_all
 from starwright.plans import staging
 from starwright.schema import QUARANTINE, STAGING_TABLES, Table
 from starwright.session import JobPool
+from starwright.sources.landing import read_complete_loads
 from starwright.sources.load_folders import LoadFolders, write_by_load
 from starwright.sources.payloads import BROKEN_STATUSES
 from starwright.sources.store import Store, read_folders
@@ -123,3 +124,16 @@ class SnapshotFeed:
         with JobPool(store.spark) as pool:
             staged = list(pool.map(write, rows))
         return Batch({table: part.read() for table, part in zip(rows, staged)}, staged)
+
+
+def response_feed(spark: SparkSession, data_dir: str) -> ResponseFeed:
+    """The complete loads among the API responses in ``data_dir``."""
+    return ResponseFeed(*read_complete_loads(spark, data_dir, schema.API_PAYLOADS))
+
+
+def archive_feed(
+    spark: SparkSession, data_dir: str, sources: Sequence[Table], write_staging: bool = False
+) -> SnapshotFeed:
+    """The complete loads in the snapshot tables ``sources``."""
+    snapshots = read_complete_loads(spark, data_dir, *sources)
+    return SnapshotFeed(dict(zip(sources, snapshots)), write_staging)

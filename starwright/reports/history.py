@@ -30,6 +30,10 @@ def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _month_number(column: str) -> str:
+    return f"12 * year({column}) + month({column})"
+
+
 def customers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension as it stood at the start of each month in the calendar.
 
@@ -37,29 +41,27 @@ def customers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     versions, calendar = read_tables(spark, data_dir, DIM_CUSTOMER, DIM_DATE)
     instants = calendar.where("day = 1").selectExpr(
-        "date_id AS as_of", "trunc(date_id, 'month') AS month"
+        "date_id AS as_of", f"{_month_number('date_id')} AS month"
     )
-    first, last = instants.agg(F.min("month"), F.max("month")).first()
-    touching = (
+    first, last = instants.selectExpr("coalesce(min(month), 1)", "coalesce(max(month), 0)").first()
+    midnight = "cast(as_of AS timestamp_ntz)"
+    valid = (
         versions.where("customer_id IS NOT NULL")
-        .withColumns(
-            {
-                "first_month": F.greatest(F.expr("trunc(date(start_date), 'month')"), F.lit(first)),
-                "last_month": F.least(F.expr("date(end_date)"), F.lit(last)),
-            }
+        .selectExpr(
+            "*",
+            f"greatest({_month_number('start_date')}, {first}) AS first_month",
+            f"least({_month_number('end_date')}, {last}) AS last_month",
         )
         .where("first_month <= last_month")
-        .selectExpr("*", "explode(sequence(first_month, last_month, INTERVAL 1 MONTH)) AS month")
-    )
-    midnight = "cast(as_of AS timestamp_ntz)"
-    shown = ("customer_sk", "full_name", "email", "full_address")
-    return (
-        touching.join(instants, "month")
-        .where(f"start_date <= {midnight} AND (end_date IS NULL OR end_date > {midnight})")
+        .selectExpr("*", "explode(sequence(first_month, last_month)) AS month")
+        .join(instants.selectExpr("*", f"{midnight} AS midnight"), "month")
+        .where("start_date <= midnight AND (end_date IS NULL OR end_date > midnight)")
         .groupBy("as_of", "customer_id")
-        .agg(F.expr(f"max(struct(start_date, {', '.join(shown)})) AS version"))
-        .select("as_of", "customer_id", *(f"version.{name}" for name in shown))
+        .agg(F.expr("max_by(customer_sk, start_date) AS customer_sk"))
     )
+    shown = ("customer_sk", "full_name", "email", "full_address")
+    described = valid.join(versions.select(*shown), "customer_sk", "left")
+    return described.select("as_of", "customer_id", *shown)
 
 
 def cart_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,14 +79,14 @@ def cart_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         versions.selectExpr("*", "date(start_date) AS first_day", "date(end_date) AS day_after")
         .where("day_after IS NULL OR first_day < day_after")
         .groupBy("customer_id", "first_day", "day_after")
-        .agg(F.expr("max(struct(start_date, customer_sk)) AS version"))
+        .agg(F.expr("max_by(customer_sk, start_date) AS sk"), F.expr("max(start_date) AS start"))
     )
     customer_day = ["customer_id", "cart_date"]
     covers = "first_day <= cart_date AND (day_after IS NULL OR cart_date < day_after)"
     valid = (
         lookup(carts.select(*customer_day).distinct(), spans, "customer_id", where=covers)
         .groupBy(*customer_day)
-        .agg(F.expr("max(version).customer_sk AS as_of_sk"))
+        .agg(F.expr("max_by(sk, start) AS as_of_sk"))
     )
     return lookup(carts, valid, customer_day).selectExpr(
         "*", "coalesce(as_of_sk != loaded_sk, false) AS rebound"

@@ -27,10 +27,10 @@ def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     items, headers, products, categories = read_tables(
         spark, data_dir, FACT_CART_ITEM, FACT_CART, DIM_PRODUCT, DIM_CATEGORY
     )
-    names = products.join(categories, "category_sk").select("product_sk", "category_name")
     months = headers.selectExpr("cart_sk", "year(cart_date) AS year", "month(cart_date) AS month")
     per_cart = (
-        items.join(names, "product_sk", "left")
+        items.join(products.select("product_sk", "category_sk"), "product_sk", "left")
+        .join(categories, "category_sk", "left")
         .groupBy("cart_sk", "category_name")
         .agg(
             F.expr("count(*) AS line_count"),

@@ -28,17 +28,13 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     days, categories, versions, products, headers, items = read_tables(
         spark, data_dir, *WAREHOUSE_TABLES
     )
-    carts = headers.join(
-        versions.select("customer_sk", "customer_id", "full_name", "full_address"),
-        "customer_sk",
-        "left",
-    ).join(days.withColumnRenamed("date_id", "cart_date"), "cart_date", "left")
-    catalog = products.join(categories, "category_sk", "left").select(
-        "product_sk", "product_id", "title", "category_name"
-    )
+    customers = versions.select("customer_sk", "customer_id", "full_name", "full_address")
+    catalog = products.select("product_sk", "product_id", "title", "category_sk")
     return (
-        items.join(catalog, "product_sk", "left")
-        .join(carts, "cart_sk", "left")
+        items.join(headers.join(customers, "customer_sk", "left"), "cart_sk", "left")
+        .join(catalog, "product_sk", "left")
+        .join(categories, "category_sk", "left")
+        .join(days.withColumnRenamed("date_id", "cart_date"), "cart_date", "left")
         .select(
             *("cart_item_sk", "quantity", "price", "total", "cart_id", "cart_date"),
             *("customer_id", "full_name", "full_address"),

@@ -1,22 +1,31 @@
-"""The landing zone, where a fetcher leaves what the jobs pick up."""
+"""The landing zone, where a fetcher leaves what the jobs pick up.
+
+A load must not be applied before all of it is there. A fetcher either lands it with one call to
+``deliver``, or announces it as begun, lands it piece by piece and announces it as complete.
+"""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions.dates import is_any_time
 from starwright.schema import TIME, Table
 from starwright.sources.files import Folder
 from starwright.sources.load_folders import LOAD_COLUMN
 from starwright.sources.store import read_folders
+from starwright.sources.tables import read_tables, small_frame, table_path
 
 # JSON text sequences (RFC 7464) put this control character between documents. JSON cannot hold
 # it unescaped, so many multi-line responses can share one file that Spark is able to split.
 RECORD_SEPARATOR = "\x1e"
 _SUBSTITUTE = "\x1a"
 
+LOAD_NOTICES = Table("load_notices", dict(load_ts=TIME, is_complete="boolean"))
 _LANDED = Table("landed", {"value": "string", "endpoint": "string", LOAD_COLUMN: TIME})
 
 
@@ -45,13 +54,37 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr(f"{LOAD_COLUMN} AS load_ts", "endpoint", "value AS body")
 
 
-def deliver(rows: DataFrame, folder: str) -> None:
-    """Add ``rows`` to a folder that a stream follows, so that they appear all at once.
+def deliver(rows: DataFrame, data_dir: str, table: Table) -> None:
+    """Add ``rows`` to an input table so that they appear all at once.
 
-    They are written under a name that Spark's listing skips and then renamed. A stream therefore
-    never sees part of a load that was delivered in one call.
+    They are written under a name that Spark's listing skips, and then renamed.
     """
-    landing = Folder(rows.sparkSession, folder)
-    name = f"delivery-{uuid.uuid4().hex}"
+    landing, name = Folder(rows.sparkSession, table_path(data_dir, table)), uuid.uuid4().hex
     rows.write.parquet(f"{landing.uri}/_{name}")
-    landing.reveal(f"_{name}", name)
+    landing.reveal(f"_{name}", f"delivery={name}")
+
+
+def announce_loads(
+    spark: SparkSession, data_dir: str, loads: Iterable[datetime], complete: bool
+) -> None:
+    """Give notice that ``loads`` have begun to land in ``data_dir``, or are ``complete``."""
+    notices = [dict(load_ts=load, is_complete=complete) for load in loads]
+    deliver(small_frame(spark, LOAD_NOTICES, notices).coalesce(1), data_dir, LOAD_NOTICES)
+
+
+def announced_loads(spark: SparkSession, data_dir: str) -> dict[datetime, bool]:
+    """The loads that land piece by piece, and whether each is complete yet."""
+    folders = Folder(spark, data_dir).existing(f"{LOAD_NOTICES.name}.parquet")
+    if not folders:
+        return {}
+    notices = read_folders(spark, LOAD_NOTICES, folders)
+    return dict(notices.groupBy("load_ts").agg(F.max("is_complete")).collect())
+
+
+def read_complete_loads(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Read input ``tables`` without the loads that are still landing."""
+    finished = {load for load, complete in announced_loads(spark, data_dir).items() if complete}
+    listed = read_tables(spark, data_dir, *tables)
+    # A load counts as complete only if it was so before its files were listed.
+    unfinished = announced_loads(spark, data_dir).keys() - finished
+    return [rows.where(~is_any_time("load_ts", unfinished)) for rows in listed] if unfinished else listed

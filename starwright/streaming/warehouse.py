@@ -2,32 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.functions.dates import is_any_time
-from starwright.jobs.loads import ALL_SNAPSHOTS
-from starwright.plans.feeds import ResponseFeed, SnapshotFeed, load_times
+from starwright.plans.feeds import Feed, ResponseFeed, SnapshotFeed, load_times
 from starwright.plans.loader import Loader
 from starwright.plans.merge import LOADED_TABLES, change_feed
 from starwright.plans.rules import DEFAULT_RULES, LoadRules
 from starwright.schema import (
+    ALL_SNAPSHOTS,
     API_PAYLOADS,
     DIM_CUSTOMER,
     RUN_LOG,
-    TIME,
     USER_SNAPSHOTS,
     WAREHOUSE_TABLES,
     Table,
 )
-from starwright.sources.landing import deliver
+from starwright.sources.landing import LOAD_NOTICES, announced_loads
 from starwright.sources.store import Store
-from starwright.sources.tables import read_tables, small_frame, table_path
+from starwright.sources.tables import read_table, read_tables
 from starwright.streaming.runner import for_each_batch, read_stream
 
-LOAD_NOTICES = Table("load_notices", dict(load_ts=TIME))
+
+def _follow_loads(
+    loader: Loader, data_dir: str, table: Table, as_feed: Callable[[DataFrame], Feed]
+) -> None:
+    """Stream ``table`` into the loader, passing on a load only when it is complete.
+
+    A load that was delivered at once lies wholly in one batch. One that was announced lands over
+    many, so its rows are passed over until it is declared complete, and are then read together.
+    """
+    spark = loader.store.spark
+
+    def apply_announced() -> None:
+        complete = {load for load, is_done in announced_loads(spark, data_dir).items() if is_done}
+        if due := complete - loader.completed().keys():
+            landed = read_table(spark, data_dir, table)
+            loader.run(as_feed(landed.where(is_any_time("load_ts", due))))
+
+    def apply(batch: DataFrame) -> None:
+        apply_announced()
+        loader.run(as_feed(batch.where(~is_any_time("load_ts", announced_loads(spark, data_dir)))))
+
+    for_each_batch(read_stream(spark, data_dir, table), loader.store, table.name, apply)
+    apply_announced()  # the last notice may have come without any further rows
 
 
 def _warehouse_log(store: Store) -> DataFrame:
@@ -41,26 +61,22 @@ def stream_warehouse_refresh(
 ) -> DataFrame:
     """Apply each load of API responses once, as it lands, and return the run log.
 
-    A load must become visible all at once, as ``landing.deliver`` makes it. One that broke off
-    is refused, and an unseen one older than the last applied stops the stream with an error.
+    A load that is still landing waits, and one that broke off is refused. An unseen load older
+    than the last applied one stops the stream with an error.
     """
     store = Store(spark, root).create(WAREHOUSE_TABLES, adopt_from=data_dir)
-    loader = Loader(store, rules=rules)
-    responses = read_stream(spark, data_dir, API_PAYLOADS)
-    for_each_batch(responses, store, "responses", lambda batch: loader.run(ResponseFeed(batch)))
+    _follow_loads(Loader(store, rules=rules), data_dir, API_PAYLOADS, ResponseFeed)
     return _warehouse_log(store)
 
 
-def announce_loads(spark: SparkSession, root: str, loads: Iterable[datetime]) -> None:
-    """Tell the warehouse at ``root`` that all snapshot tables now hold these ``loads`` in full."""
-    notices = small_frame(spark, LOAD_NOTICES, [dict(load_ts=load) for load in loads])
-    deliver(notices.coalesce(1), table_path(root, LOAD_NOTICES))
-
-
 def refresh_announced_loads(
-    spark: SparkSession, data_dir: str, root: str, rules: LoadRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    notices_dir: str | None = None,
+    rules: LoadRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Apply the decoded loads that ``announce_loads`` has declared complete.
+    """Apply decoded loads as they are announced complete in ``notices_dir`` (or ``data_dir``).
 
     A decoded load is spread over four tables, which cannot appear at the same instant. So the
     stream follows the notices, and rows of a load that is still being written are left alone.
@@ -69,12 +85,13 @@ def refresh_announced_loads(
     loader = Loader(store, rules=rules)
 
     def apply(notices: DataFrame) -> None:
-        is_announced = is_any_time("load_ts", load_times([notices]))
+        is_announced = is_any_time("load_ts", load_times([notices.where("is_complete")]))
         snapshots = zip(ALL_SNAPSHOTS, read_tables(spark, data_dir, *ALL_SNAPSHOTS))
         announced = {table: rows.where(is_announced) for table, rows in snapshots}
         loader.run(SnapshotFeed(announced, write_staging=True))
 
-    for_each_batch(read_stream(spark, root, LOAD_NOTICES), store, "notices", apply)
+    stream = read_stream(spark, notices_dir or data_dir, LOAD_NOTICES)
+    for_each_batch(stream, store, LOAD_NOTICES.name, apply)
     return _warehouse_log(store)
 
 
@@ -83,14 +100,13 @@ def stream_scd2_customer(
 ) -> DataFrame:
     """Maintain customer history from landed user snapshots.
 
-    Returns the versions that this run opened, as they now stand, each with the start of the
-    version that it closed.
+    Returns the versions that the stream has opened, as they now stand, each with the start of
+    the version that it closed.
     """
     store = Store(spark, root).create([DIM_CUSTOMER], adopt_from=data_dir)
     loader = Loader(store, [DIM_CUSTOMER], rules)
-    users = read_stream(spark, data_dir, USER_SNAPSHOTS)
-    for_each_batch(
-        users, store, "users", lambda batch: loader.run(SnapshotFeed({USER_SNAPSHOTS: batch}))
+    _follow_loads(
+        loader, data_dir, USER_SNAPSHOTS, lambda users: SnapshotFeed({USER_SNAPSHOTS: users})
     )
     # Each load writes the version that it closes just before the one that it opens.
     in_turn = "OVER (PARTITION BY customer_id ORDER BY load_ts, is_new)"

@@ -7,8 +7,8 @@ from datetime import date, timedelta
 import pytest
 
 from starwright import jobs
-from starwright.jobs.loads import RECORD_SNAPSHOTS, archive_feed
 from starwright.plans import checks
+from starwright.plans.feeds import archive_feed
 from starwright.plans.loader import IntegrityError, Loader, LoadOrderError
 from starwright.plans.merge import LOADED_TABLES
 from starwright.plans.rules import DEFAULT_RULES, PRODUCT_ATTRIBUTES, LoadRules
@@ -19,6 +19,7 @@ from starwright.schema import (
     DIM_PRODUCT,
     FACT_CART,
     QUARANTINE,
+    RECORD_SNAPSHOTS,
     RUN_LOG,
     STG_CARTS,
     TRACED_ITEMS,

@@ -149,6 +149,7 @@ def test_identity_groups_equal_merged_sets(spark, request, data):
 @pytest.mark.parametrize("slice_items, min_baskets", [(3, 6), (256, 5)])
 def test_itemsets_equal_counting_every_subset(spark, monkeypatch, slice_items, min_baskets):
     monkeypatch.setattr(itemsets, "SLICE_ITEMS", slice_items)
+    monkeypatch.setattr(itemsets, "GIANT_ITEMS", 2 * slice_items)
     draw = random.Random(2)
     baskets = [sorted(draw.sample(range(-2, 11), draw.choice([1, 2, 3, 5, 9]))) for _ in range(60)]
     rows = [(number, item) for number, items in enumerate(baskets) for item in items]

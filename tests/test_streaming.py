@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starwright import streaming
+from starwright import jobs, streaming
 from starwright.equivalent_sql import equivalent_sql
 from starwright.plans.merge import LOADED_TABLES
 from starwright.schema import (
@@ -19,10 +19,9 @@ from starwright.schema import (
     USER_SNAPSHOTS,
     WAREHOUSE_TABLES,
 )
-from starwright.sources.landing import deliver
+from starwright.sources.landing import announce_loads, deliver
 from starwright.sources.store import Store
 from starwright.sources.tables import read_table, table_path
-from starwright.streaming.warehouse import announce_loads
 from tests.row_by_row import RowByRowWarehouse
 from tests.samples import load
 from tests.support import assert_same_rows, run_sql, values_of
@@ -42,7 +41,7 @@ class Landing:
             shutil.copy(table_path(source_dir, stored), folder)
 
     def deliver(self, condition: str) -> None:
-        deliver(self._rows.where(condition), table_path(self.data_dir, self._table))
+        deliver(self._rows.where(condition), self.data_dir, self._table)
 
 
 def crash_after_next_publication(monkeypatch) -> None:
@@ -104,11 +103,25 @@ def test_a_load_that_arrives_out_of_order_stops_the_stream(spark, rough_dir, tmp
     assert_same_rows(Store(spark, landing.root).read(DIM_CUSTOMER), before)
 
 
+@pytest.mark.parametrize("job", [streaming.stream_scd2_customer, jobs.scd2_customer])
+def test_a_load_that_lands_in_pieces_waits_until_it_is_complete(spark, rough_dir, tmp_path, job):
+    landing = Landing(spark, rough_dir, tmp_path, USER_SNAPSHOTS)
+    landing.deliver(f"load_ts < '{load(6)}'")
+    announce_loads(spark, landing.data_dir, [load(6)], complete=False)
+    for piece in IN_ANY_ORDER:
+        landing.deliver(f"load_ts = '{load(6)}' AND {piece}")
+        assert max(values_of(job(spark, landing.data_dir, landing.root), "start_date")) == load(5)
+    announce_loads(spark, landing.data_dir, [load(6)], complete=True)
+    result = job(spark, landing.data_dir, landing.root)
+    assert_same_rows(result, run_sql(rough_dir, equivalent_sql(job.__name__)))
+
+
 def test_only_announced_loads_are_applied(spark, rough_tables, rough_dir, tmp_path):
     root, expected = str(tmp_path), RowByRowWarehouse(rough_tables)
+    announce_loads(spark, root, [load(5)], complete=False)
     for loads in ([load(2), load(1)], [load(3), load(2)]):
-        announce_loads(spark, root, loads)
-        streaming.refresh_announced_loads(spark, rough_dir, root)
+        announce_loads(spark, root, loads, complete=True)
+        streaming.refresh_announced_loads(spark, rough_dir, root, notices_dir=root)
     for number in (1, 2, 3):
         expected.apply(rough_tables, load(number))
     for table in LOADED_TABLES:
