@@ -38,7 +38,7 @@ CAST_ERRORS = Table(
 
 
 def payload_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Judge every response, so that a broken one is never taken for an empty batch.
+    """Check every response, so that a broken one is never taken for an empty batch.
 
     Broken responses are kept with their bodies in ``failed_responses``.
     """
@@ -101,7 +101,8 @@ def staging_cast_errors(spark: SparkSession, data_dir: str, root: str | None = N
     lines = carts.withColumn("time", wall_clock(F.expr(date))).selectExpr(
         "*", f"posexplode_outer({RECORD['products'].elements}) AS (position, line)"
     )
-    of_cart = [*_number_failures(staging.CART_FIELDS, STG_CARTS), _failure("date", "-1", date, "time")]
+    of_cart = _number_failures(staging.CART_FIELDS, STG_CARTS)
+    of_cart.append(_failure("date", "-1", date, "time"))
     once_per_cart = [f"if(position > 0, NULL, {failure})" for failure in of_cart]
     per_line = _number_failures(staging.LINE_FIELDS, STG_CARTS, "products.", "position")
     errors = union_all(

@@ -94,17 +94,19 @@ def snapshot_key_conflicts(
     return findings
 
 
-def _unmatched(entity: str, mentions: DataFrame, records: DataFrame, stored: DataFrame) -> DataFrame:
+def _unmatched(
+    entity: str, mentions: DataFrame, records: DataFrame, stored: DataFrame
+) -> DataFrame:
     """The ids that ``mentions`` has in a load and ``records`` has not; both have id and load."""
-    sightings = mentions.selectExpr("load_ts", "string(id) AS missing_id", "false AS is_record").union(
-        records.selectExpr("load_ts", "string(id)", "true")
-    )
+    mentioned = mentions.selectExpr("load_ts", "string(id) AS missing_id", "false AS is_record")
+    sightings = mentioned.union(records.selectExpr("load_ts", "string(id)", "true"))
     per_load = (
         sightings.where("missing_id IS NOT NULL")
         .groupBy("missing_id", "load_ts")
         .agg(F.expr("count_if(NOT is_record) AS mentions"), F.expr("bool_or(is_record) AS is_sent"))
     )
-    next_sent = "min(if(is_sent, load_ts, NULL)) OVER (PARTITION BY missing_id ORDER BY load_ts DESC)"
+    next_sent = """min(if(is_sent, load_ts, NULL))
+                   OVER (PARTITION BY missing_id ORDER BY load_ts DESC)"""
     known = stored.toDF("missing_id").distinct().selectExpr("*", "true AS is_stored")
     return (
         per_load.selectExpr("*", f"{next_sent} AS arrives_at")

@@ -41,7 +41,8 @@ def _key_rules(tables: Mapping[Table, DataFrame]) -> Iterator[tuple[Table, str,
         yield table, "primary", rows.select(*table.key)
         if table.unique:
             yield table, "unique", rows.select(*table.unique)
-    yield DIM_CUSTOMER, "one_current", tables[DIM_CUSTOMER].where("is_current").select("customer_id")
+    current = tables[DIM_CUSTOMER].where("is_current")
+    yield DIM_CUSTOMER, "one_current", current.select("customer_id")
     names = tables[DIM_CATEGORY].select(folded("category_name").alias("category_name"))
     yield DIM_CATEGORY, "folded_name", names
 
@@ -52,7 +53,8 @@ def unique_key_violations(spark: SparkSession, data_dir: str, root: str | None =
     counted = union_all(
         key_counts(keys, keys.columns).selectExpr(
             *(f"'{table.name}' AS table_name", f"'{rule}' AS rule", "has_null", "occurrences"),
-            f"if(occurrences > 1 OR has_null, to_json(struct({', '.join(keys.columns)})), NULL) key",
+            f"""if(occurrences > 1 OR has_null, to_json(struct({", ".join(keys.columns)})), NULL)
+                AS key""",
         )
         for table, rule, keys in rules
     )
@@ -142,7 +144,8 @@ def header_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def agrees_with(which: str) -> str:
-        return f"coalesce(total_items, 0) = {which}_items AND coalesce(total_value, 0) = {which}_value"
+        return f"""coalesce(total_items, 0) = {which}_items
+                   AND coalesce(total_value, 0) = {which}_value"""
 
     figures = ("line_count", "loads", "line_items", "line_value")
     return (
@@ -151,7 +154,8 @@ def header_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(
             *("cart_sk", "cart_id", "total_items", "total_value"),
             *(f"coalesce({name}, 0) AS {name}" for name in figures),
-            f"""CASE WHEN loads IS NULL THEN 'no_items' WHEN {agrees_with("first")} THEN 'reappended'
+            f"""CASE WHEN loads IS NULL THEN 'no_items'
+                     WHEN {agrees_with("first")} THEN 'reappended'
                      ELSE 'mismatch' END AS status""",
         )
     )

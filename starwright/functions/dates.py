@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def wall_clock(text: Column | str) -> Column:
     return F.nullif(F.regexp_extract(text, _ISO_TIME, 1), F.lit("")).try_cast(TIME)
 
 
-def time_literal(moment: datetime) -> Column:
+def time_literal(moment: date | datetime) -> Column:
     """A zone-free timestamp constant; ``lit`` would attach the machine's zone."""
     return F.lit(moment.isoformat()).cast(TIME)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.scd import type0_inserts
+from starwright.periods import REPORTING_DAY
 from starwright.schema import DIM_DATE, FACT_CART
 from starwright.sources.store import Mode, Store
 from starwright.sources.tables import read_table
@@ -54,7 +55,7 @@ def date_dimension(
     root: str | None = None,
     start: date | None = None,
     end: date | None = None,
-    today: date = date(2024, 3, 1),
+    today: date = REPORTING_DAY,
 ) -> DataFrame:
     """Extend the calendar from ``start`` to ``end``, by default five years around ``today``."""
     start = start or _years_from(today, -YEARS_EITHER_SIDE)

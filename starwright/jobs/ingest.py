@@ -56,7 +56,8 @@ def read_entities(responses: DataFrame) -> DataFrame:
         )
         records = explode_records(responses.where(f"endpoint = '{endpoint}'"))
         identifier = f"{RECORD['id'].scalar('string')} AS id"
-        return records.where(RECORD.is_object).selectExpr("load_ts", "endpoint", identifier, *fields)
+        objects = records.where(RECORD.is_object)
+        return objects.selectExpr("load_ts", "endpoint", identifier, *fields)
 
     return union_all(map(entity, _ENTITIES))
 
@@ -96,7 +97,9 @@ def _stage_all_loads(
     traced = dict(payload_id="bigint", record_no="int", **table.columns)
     rows = Table(f"{table.name}_by_load", traced)
     rejects = Table(f"{table.name}_rejects", QUARANTINE.columns)
-    store.publish([Edit(rows, Mode.REPLACE, staged.of()), Edit(rejects, Mode.REPLACE, rejected.of())])
+    store.publish(
+        [Edit(rows, Mode.REPLACE, staged.of()), Edit(rejects, Mode.REPLACE, rejected.of())]
+    )
     return store, rows, rejects
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import sum_or_zero
 from starwright.functions.dates import time_literal
+from starwright.periods import LAST_MONTH_START
 from starwright.schema import AMOUNT, DIM_PRODUCT, FACT_CART, FACT_CART_ITEM, Table
 from starwright.sources.store import Edit, Mode, Store
 from starwright.sources.tables import read_tables
@@ -82,7 +83,7 @@ def _first_load_sales(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def refresh_sales_mart(store: Store, data_dir: str, before: datetime | None = None) -> None:
+def refresh_sales_mart(store: Store, data_dir: str, before: date | None = None) -> None:
     """Add the items that were loaded since the last refresh, and ``before`` a time if given.
 
     A cart counts in exactly one refresh, that of its first load, so all figures can simply be
@@ -94,7 +95,9 @@ def refresh_sales_mart(store: Store, data_dir: str, before: datetime | None = No
     store.create([SALES_MART])
     covered, loaded_at = store.mark(_COVERED), F.col("created_at")
     is_old = loaded_at <= time_literal(datetime.fromisoformat(covered)) if covered else F.lit(False)
-    fresh = items.where(~is_old & (loaded_at < time_literal(before)) if before else ~is_old)
+    fresh = items.where(~is_old)
+    if before:
+        fresh = fresh.where(loaded_at < time_literal(before))
     latest = fresh.agg(F.max("created_at")).first()[0]
     if latest is None:
         return
@@ -119,7 +122,7 @@ def sales_mart_refresh(
     spark: SparkSession,
     data_dir: str,
     root: str | None = None,
-    first_build_before: datetime = datetime(2024, 2, 1),
+    first_build_before: date = LAST_MONTH_START,
 ) -> DataFrame:
     """Maintain daily sales by category: late carts join their day, re-appended lines are ignored.
 

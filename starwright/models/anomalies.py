@@ -61,7 +61,8 @@ def _deviation(habits: DataFrame, name: str) -> str:
 
 def _incoming_lines(carts: DataFrame, snapshots: DataFrame, catalog: DataFrame) -> DataFrame:
     """The lines of distinct cart records, with the load's price or else the stored one."""
-    sent = load_prices(staging.snapshot_products(snapshots)).withColumnRenamed("created_at", "load_ts")
+    prices = load_prices(staging.snapshot_products(snapshots))
+    sent = prices.withColumnRenamed("created_at", "load_ts")
     stored = catalog.groupBy("product_id").agg(
         F.expr("min_by(price, product_sk) AS stored_price"),
         F.expr("min_by(category_sk, product_sk) AS category_sk"),

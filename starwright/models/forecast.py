@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.periods import HISTORY_START, LAST_MONTH_START
 from starwright.schema import DIM_PRODUCT, FACT_CART, FACT_CART_ITEM
 from starwright.session import materialize
 from starwright.sources.tables import read_tables
@@ -33,8 +34,8 @@ def _daily_demand(spark: SparkSession, data_dir: str, first: date, last: date) -
 def demand_forecast(
     spark: SparkSession,
     data_dir: str,
-    learn_from: date = date(2023, 3, 1),
-    first_day: date = date(2024, 2, 1),
+    learn_from: date = HISTORY_START,
+    first_day: date = LAST_MONTH_START,
     days: int = 28,
 ) -> DataFrame:
     """Forecast each category's carts for ``days`` days from ``first_day``, beside the actuals.
@@ -52,7 +53,8 @@ def demand_forecast(
     level_days = min(LEVEL_DAYS, (first_day - learn_from).days)
     level = f"sum(if(age <= {level_days}, demand, 0)) / {level_days}"
     per_weekday = ", ".join(
-        f"{level} * 7 * sum(if(weekday(cart_date) = {weekday}, demand, 0)) / sum(demand) / sum(faded)"
+        f"""({level}) / sum(faded)
+            * 7 * sum(if(weekday(cart_date) = {weekday}, demand, 0)) / sum(demand)"""
         for weekday in range(7)
     )
     carts_per_share = past.selectExpr(f"array({per_weekday})").scalar()

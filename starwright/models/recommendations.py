@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.joins import lookup
 from starwright.operators.numbering import with_consecutive_keys
+from starwright.periods import LAST_MONTH_START
 from starwright.reports.star import with_customer_id
 from starwright.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_CART, FACT_CART_ITEM
 from starwright.session import materialize
@@ -94,7 +95,7 @@ def _candidates(purchases: DataFrame, ranked: DataFrame, picks: int) -> DataFram
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, picks: int = 10, before: date = date(2024, 2, 1)
+    spark: SparkSession, data_dir: str, picks: int = 10, before: date = LAST_MONTH_START
 ) -> DataFrame:
     """Each customer's ``picks`` likeliest products among those that only others have bought.
 

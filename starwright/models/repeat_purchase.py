@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.periods import LAST_MONTH_START
 from starwright.reports.star import customer_carts
 from starwright.session import materialize
 
@@ -43,7 +44,7 @@ def _histories(carts: DataFrame, first_day: date, days: int) -> DataFrame:
 
 
 def repeat_purchase_scores(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 2, 1), days: int = 29
+    spark: SparkSession, data_dir: str, first_day: date = LAST_MONTH_START, days: int = 29
 ) -> DataFrame:
     """The probability that each known buyer buys in the ``days`` days from ``first_day``."""
     histories = materialize(_histories(customer_carts(spark, data_dir), first_day, days))

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.periods import REPORTING_DAY
 from starwright.reports.customers import customer_activity
 from starwright.session import materialize
 
@@ -16,7 +17,7 @@ _MEASURES = [f"ln(1 + greatest(double({name}), 0))" for name in ("recency_days",
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, segments: int = 5, today: date = date(2024, 3, 1)
+    spark: SparkSession, data_dir: str, segments: int = 5, today: date = REPORTING_DAY
 ) -> DataFrame:
     """Assign each customer to one of ``segments`` groups of similar buying behaviour.
 

@@ -131,7 +131,9 @@ def frequent_itemsets(
     for size in count(2):
         candidates = _extensions(tiles)
         counted = candidates.groupBy(*as_set).agg(F.expr("count(*) AS baskets"))
-        frequent = measured((_plus_giants(counted, masks) if giants else counted).where(is_frequent))
+        if giants:
+            counted = _plus_giants(counted, masks)
+        frequent = measured(counted.where(is_frequent))
         found.append(frequent.rows)
         if size == max_size or frequent.count <= size:  # a larger set has size + 1 such subsets
             break

@@ -38,7 +38,9 @@ def measured(table: DataFrame) -> Measured:
     rows = materialize(table)
     count, size = rows.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
     is_allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] != "-"
-    return Measured(F.broadcast(rows) if is_allowed and size <= MAX_BROADCAST_BYTES else rows, count)
+    if is_allowed and size <= MAX_BROADCAST_BYTES:
+        rows = F.broadcast(rows)
+    return Measured(rows, count)
 
 
 def lookup(

@@ -51,8 +51,13 @@ def _differing(matched: DataFrame, tracking: Tracking) -> DataFrame:
     return compared.where(f"NOT ({tracking.state} <=> _before)").drop("_before")
 
 
-def _with_keys(changes: DataFrame, key: str, order_by: Sequence[Column | str], after: int) -> DataFrame:
-    """Number the few ``changes``. Shuffling them first spares the sort's sampling a second merge."""
+def _with_keys(
+    changes: DataFrame, key: str, order_by: Sequence[Column | str], after: int
+) -> DataFrame:
+    """Number the few ``changes``.
+
+    They are shuffled first, or the sort would run the whole merge once more just to sample them.
+    """
     return with_consecutive_keys(changes.hint("rebalance"), key, order_by, after)
 
 

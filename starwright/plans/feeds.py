@@ -84,7 +84,8 @@ class ResponseFeed:
         )
         refused = frozenset(load_times([rejects.where(f"reason IN {BROKEN_STATUSES}")]))
         accepted = [load for load in loads if load not in refused]
-        return Batch({part.table: part.read(accepted) for part in staged}, staged, rejected, refused)
+        rows = {part.table: part.read(accepted) for part in staged}
+        return Batch(rows, staged, rejected, refused)
 
 
 _SNAPSHOT_STAGING = {

@@ -199,7 +199,8 @@ def _count_staged(batch: Batch) -> dict[Table, Written]:
     if not batch.staged:
         return {}
     labelled = union_all(
-        part.read().selectExpr(f"'{part.table.name}' AS name", "created_at") for part in batch.staged
+        part.read().selectExpr(f"'{part.table.name}' AS name", "created_at")
+        for part in batch.staged
     )
     counts = labelled.groupBy("name", "created_at").count().collect()
     parts = {part.table.name: part for part in batch.staged}

@@ -96,7 +96,9 @@ def _lost_a_number(fields: Mapping[str, JsonValue], table: Table) -> str:
     )
 
 
-def _screen_objects(payloads: DataFrame, table: Table, fields: Mapping[str, JsonValue]) -> DataFrame:
+def _screen_objects(
+    payloads: DataFrame, table: Table, fields: Mapping[str, JsonValue]
+) -> DataFrame:
     reason = f"CASE {_UNUSABLE_RECORD} WHEN {_lost_a_number(fields, table)} THEN 'bad_value' END"
     rows = (
         _records(payloads, table)
@@ -189,7 +191,8 @@ def as_rejects(rows: DataFrame, **columns: str) -> DataFrame:
 def stray_responses(payloads: DataFrame) -> DataFrame:
     """Rejects for the responses of endpoints that have no staging table."""
     strays = decode(payloads.where(f"endpoint NOT IN {tuple(ENDPOINTS.values())}"))
-    return as_rejects(strays, reason="if(status = 'ok', 'unknown_endpoint', status)", content="body")
+    reason = "if(status = 'ok', 'unknown_endpoint', status)"
+    return as_rejects(strays, reason=reason, content="body")
 
 
 # Flattening makes a null struct look like a struct of nulls. ``null_structs`` keeps the two

@@ -1,8 +1,4 @@
-"""Read-only reports. Each takes ``(spark, data_dir)``: a store's root or a folder of tables.
-
-Facts are aggregated before they are joined wherever the report allows it, and no join carries a
-broadcast hint: Spark broadcasts a side only when its measured size is below the threshold.
-"""
+"""Read-only reports. Each takes ``(spark, data_dir)``: a store's root or a folder of tables."""
 
 from starwright.reports.customers import cohort_retention, customer_identity_groups, customer_value
 from starwright.reports.estimates import (

@@ -12,6 +12,7 @@ from starwright.functions.text import folded
 from starwright.operators.components import connected_components
 from starwright.operators.joins import lookup
 from starwright.operators.numbering import with_quantile_scores
+from starwright.periods import REPORTING_DAY
 from starwright.reports.star import customer_carts
 from starwright.schema import USER_SNAPSHOTS
 from starwright.session import materialize
@@ -32,7 +33,7 @@ def customer_activity(spark: SparkSession, data_dir: str, today: date) -> DataFr
     )
 
 
-def customer_value(spark: SparkSession, data_dir: str, today: date = date(2024, 3, 1)) -> DataFrame:
+def customer_value(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """Score customers from 1 to 5 by recency, frequency and spending; ties score alike."""
     activity = materialize(customer_activity(spark, data_dir, today))
     merits = {"recency_score": "-recency_days", "frequency_score": "carts", "spend_score": "spend"}

@@ -87,4 +87,4 @@ def read_complete_loads(spark: SparkSession, data_dir: str, *tables: Table) -> l
     listed = read_tables(spark, data_dir, *tables)
     # A load counts as complete only if it was so before its files were listed.
     unfinished = announced_loads(spark, data_dir).keys() - finished
-    return [rows.where(~is_any_time("load_ts", unfinished)) for rows in listed] if unfinished else listed
+    return [rows.where(~is_any_time("load_ts", unfinished)) for rows in listed]

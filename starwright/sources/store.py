@@ -177,7 +177,8 @@ class Store:
         with JobPool(self.spark) as pool:
             folders = [pool.submit(self.write, table, rows) for table, _, rows in writes]
         edits = [
-            Edit(table, mode, [folder.result()]) for (table, mode, _), folder in zip(writes, folders)
+            Edit(table, mode, [folder.result()])
+            for (table, mode, _), folder in zip(writes, folders)
         ]
         self.publish(edits, **marks)
         for edit in edits:
@@ -189,3 +190,18 @@ class Store:
         if len(self._manifest["tables"][table.name]["patches"]) > MAX_PATCHES:
             folder = self.write(table, self.read(table))
             self.publish([Edit(table, Mode.REPLACE, [folder], self.row_count(table))])
+
+    def unused_folders(self) -> list[str]:
+        """The written folders that no published table uses: superseded or abandoned ones.
+
+        They may be removed once no older reader, and no writer, is still at work.
+        """
+        tables = self._manifest["tables"]
+        listed = (path for entry in tables.values() for path in entry["base"] + entry["patches"])
+        used = {step for path in listed for step in path.split("/")}
+        return [
+            f"{self.root}/{table}/{name}"
+            for table in tables
+            for name in Folder(self.spark, f"{self.root}/{table}").names()
+            if name not in used
+        ]

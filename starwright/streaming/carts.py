@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.aggregates import lowest, sum_or_zero
+from starwright.functions.aggregates import lowest
 from starwright.functions.dates import wall_clock
 from starwright.operators.joins import lookup
 from starwright.plans import staging
@@ -69,7 +69,8 @@ def pass_on_new_carts(store: Store, carts: DataFrame, headers: DataFrame) -> Non
     unseen = sightings.join(store.read(NEW_CARTS), "cart_id", "left_anti").join(
         stored, F.expr("string(cart_id) = stored_id"), "left_anti"
     )
-    store.save(NEW_CARTS, Mode.APPEND, unseen.select("cart_id", "first.*").select(*NEW_CARTS.columns))
+    passed = unseen.select("cart_id", "first.*").select(*NEW_CARTS.columns)
+    store.save(NEW_CARTS, Mode.APPEND, passed)
 
 
 def stream_new_carts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -77,7 +78,7 @@ def stream_new_carts(spark: SparkSession, data_dir: str, root: str | None = None
     store = Store(spark, root).create([NEW_CARTS])
     headers = read_table(spark, data_dir, FACT_CART)
     carts = read_stream(spark, data_dir, CART_SNAPSHOTS)
-    for_each_batch(carts, store, "new_carts", lambda batch: pass_on_new_carts(store, batch, headers))
+    for_each_batch(carts, store, "new_carts", lambda rows: pass_on_new_carts(store, rows, headers))
     return store.read(NEW_CARTS)
 
 
@@ -102,12 +103,12 @@ def add_demand(store: Store, carts: DataFrame) -> None:
         .selectExpr("id", "cart_date", "inline(products)")
         .where("product_id IS NOT NULL")
         .groupBy(*DAILY_DEMAND.key)
-        .agg(F.expr("count(DISTINCT id) AS more_carts"), sum_or_zero("quantity").alias("more_units"))
+        .agg(F.count_distinct("id").alias("more_carts"), F.sum("quantity").alias("more_units"))
     )
     totals = added.join(store.read(DAILY_DEMAND), list(DAILY_DEMAND.key), "left").selectExpr(
         *DAILY_DEMAND.key,
         "coalesce(carts, 0) + more_carts AS carts",
-        "coalesce(units, 0) + more_units AS units",
+        "coalesce(units, 0) + coalesce(more_units, 0) AS units",
     )
     store.save_together(
         [(COUNTED_CARTS, Mode.APPEND, first_loads), (DAILY_DEMAND, Mode.PATCH, totals)]

@@ -37,7 +37,9 @@ def upsert_latest(store: Store, records: DataFrame) -> None:
         .groupBy("product_id")
         .agg(F.expr(f"max({_RECORD}) AS newest"), F.expr("min(last_seen) AS earliest"))
     )
-    stored = store.read(LATEST_PRODUCTS).selectExpr("product_id", "first_seen", f"{_RECORD} AS held")
+    stored = store.read(LATEST_PRODUCTS).selectExpr(
+        "product_id", "first_seen", f"{_RECORD} AS held"
+    )
     changed = (
         arrived.join(stored, "product_id", "left")
         .where("held IS NULL OR newest > held OR earliest < first_seen")

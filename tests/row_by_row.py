@@ -155,7 +155,8 @@ class RowByRowWarehouse:
             if not changed:
                 return
             current.update(end_date=now, is_current=False)
-        self._insert("dim_customer", customer | dict(start_date=now, end_date=None, is_current=True))
+        period = dict(start_date=now, end_date=None, is_current=True)
+        self._insert("dim_customer", customer | period)
 
     def _merge_product(self, record: dict, now: datetime) -> None:
         if record["category"] is None:

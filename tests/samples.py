@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
 
-from tests.row_by_row import customer_of, product_of
+from tests.row_by_row import customer_of, product_of, times
 
 _payload_ids = count(1)
 
@@ -188,7 +188,7 @@ class RoughShop:
                 for _ in range(self._random.randrange(8))
             ]
             for line in lines:
-                line["total"] = line["quantity"] and line["price"] and line["quantity"] * line["price"]
+                line["total"] = times(line["quantity"], line["price"])
             for repeat in range(self._random.choice([1, 1, 1, 2, 3])):
                 stamp = dict(created_at=min(loaded_at + timedelta(days=20 * repeat), load(0)))
                 items += [line | stamp | dict(cart_sk=one(key)) for line in lines]

@@ -25,7 +25,8 @@ def results(request, spark, cluster, folders):
     def run(job: str, data: str) -> list[dict]:
         return rows_of(COMMANDS[job](sessions[data], folders[data]))
 
-    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    tests = request.session.items
+    selected = (test.callspec.params for test in tests if test.module is request.module)
     with JobPool(spark, max_workers=6) as pool:
         yield {(case["job"], case["data"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)

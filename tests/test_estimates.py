@@ -84,12 +84,14 @@ def test_hot_keys(spark, data_dir):
         """SELECT *, count(*) AS occurrences,
                sum(count(*)) OVER (PARTITION BY load_ts, entity) AS total
            FROM (SELECT load_ts, 'user' AS entity, user_id AS hot_id FROM cart_snapshots
-                 UNION ALL SELECT load_ts, 'product', unnest(products).product_id FROM cart_snapshots)
+                 UNION ALL
+                 SELECT load_ts, 'product', unnest(products).product_id FROM cart_snapshots)
            WHERE hot_id IS NOT NULL GROUP BY load_ts, entity, hot_id""",
     )
     exact = by_key(counted, *key)
     found = by_key(rows_of(reports.approx_hot_keys(spark, data_dir)), *key)
-    assert {id for id, row in exact.items() if row["occurrences"] * 100 >= row["total"]} <= set(found)
+    hot = {id for id, row in exact.items() if row["occurrences"] * 100 >= row["total"]}
+    assert hot <= set(found)
     for id, row in found.items():
         assert row["total"] == exact[id]["total"] <= 200 * exact[id]["occurrences"]
         assert abs(row["occurrences"] - exact[id]["occurrences"]) <= 0.002 * row["total"]

@@ -201,7 +201,8 @@ def test_loads_within_one_second_keep_their_order(spark, tmp_path):
     moments = [load(1) + timedelta(microseconds=n) for n in (0, 5, 500_000, 550_000)]
     users = [user(1, phone=str(n), load_ts=moment) for n, moment in enumerate(moments)]
     versions = load_users(spark, tmp_path, [user(1, at=0), *users]).read(DIM_CUSTOMER)
-    assert values_of(versions, "start_date", "end_date")[1:] == list(zip(moments, [*moments[1:], None]))
+    periods = values_of(versions, "start_date", "end_date")
+    assert periods[1:] == list(zip(moments, [*moments[1:], None]))
 
 
 def test_passwords_can_be_left_out(spark, tmp_path):
@@ -215,7 +216,8 @@ def test_passwords_can_be_left_out(spark, tmp_path):
 
 
 def test_a_new_row_never_takes_the_key_that_an_orphan_points_to(spark, tmp_path):
-    orphan = dict(product_sk=1, product_id="9", category_sk=1, created_at=load(0), updated_at=load(0))
+    stamps = dict(created_at=load(0), updated_at=load(0))
+    orphan = dict(product_sk=1, product_id="9", category_sk=1) | stamps
     data_dir = write_tables(tmp_path, dim_product=[orphan], product_snapshots=[product("1")])
     products = jobs.scd1_product(spark, data_dir)
     assert values_of(products, "product_id", "category_name") == [("1", "bags"), ("9", None)]

@@ -20,7 +20,7 @@ from starwright.jobs.repairs import REMOVED_ITEMS
 from starwright.schema import DIM_DATE, FACT_CART_ITEM, USER_SNAPSHOTS, WAREHOUSE_TABLES
 from starwright.sources.store import SchemaMismatch, Store
 from starwright.sources.tables import read_table
-from tests.samples import load
+from tests.samples import calendar_day, load
 from tests.support import assert_same_rows, rows_of, run_sql, values_of, write_tables
 
 
@@ -30,7 +30,7 @@ def root(tmp_path) -> str:
 
 
 def test_the_calendar_only_ever_gains_days(spark, tmp_path, root):
-    holiday = dict(date_id=date(2024, 2, 29), day=29, month=2, year=2024, quarter=1, is_weekend=True)
+    holiday = calendar_day(date(2024, 2, 29)) | dict(is_weekend=True)
     data_dir = write_tables(tmp_path / "in", dim_date=[holiday])
 
     def added(**options) -> list[date]:
@@ -112,7 +112,7 @@ def test_loads_can_be_spliced_in_at_the_start_middle_and_end(spark, rough_dir):
         assert by_key[old["customer_sk"]] | period == old | period
 
 
-def test_every_old_customer_key_maps_to_the_version_that_covers_it(spark, rough_tables, rough_dir, root):
+def test_every_old_customer_key_maps_to_its_merged_version(spark, rough_tables, rough_dir, root):
     merged = rows_of(jobs.customer_history_without_password(spark, rough_dir, root))
     key_map = dict(Store(spark, root).read(history.CUSTOMER_KEY_MAP).collect())
     old = {row["customer_sk"]: row for row in rough_tables["dim_customer"] if row["customer_id"]}

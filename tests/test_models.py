@@ -105,7 +105,8 @@ def test_recommendations_equal_scoring_every_product(spark, request, data):
     weights, category = defaultdict(dict), {}
     for row in purchases(data_dir):
         if (age := (FEBRUARY - row["cart_date"]).days) > 0:
-            weights[row["customer_id"]][row["product_sk"]] = max(0.5 ** (age / HALF_LIFE_DAYS), 1e-6)
+            weight = max(0.5 ** (age / HALF_LIFE_DAYS), 1e-6)
+            weights[row["customer_id"]][row["product_sk"]] = weight
             category[row["product_sk"]] = row["category_sk"]
     popularity, of_category = Counter(), Counter()
     for bought in weights.values():
@@ -152,7 +153,8 @@ def test_odd_products_get_their_latest_label_and_a_prediction(spark, rough_dir):
 
 def test_a_single_label_is_always_predicted(spark, tmp_path):
     products = [product("1"), product("2", category=" ", title=None, description=None)]
-    predicted = models.category_prediction(spark, write_tables(tmp_path, product_snapshots=products))
+    data_dir = write_tables(tmp_path, product_snapshots=products)
+    predicted = models.category_prediction(spark, data_dir)
     assert values_of(predicted, "split", "predicted") == [("train", "bags"), ("unlabelled", "bags")]
 
 
@@ -186,7 +188,7 @@ def test_repeat_purchase_scores_beat_the_base_rate(spark, medium_dir):
            WHERE customer_id IS NOT NULL GROUP BY ALL HAVING earlier_carts > 0""",
     )
     assert_same_rows(only(rows, "customer_id", "earlier_carts", "bought"), stated)
-    bought, chance = (np.array([row[name] for row in rows], float) for name in ("bought", "probability"))
+    bought, chance = np.array([[row["bought"], row["probability"]] for row in rows], float).T
     assert ((chance - bought) ** 2).mean() <= 0.8 * bought.var()
 
 
@@ -203,7 +205,7 @@ def test_predictions_do_not_depend_on_the_predicted_period(
 ):
     earlier = [row for row in rough_tables["fact_cart"] if (row["cart_date"] or MARCH) < FEBRUARY]
     blind_dir = write_tables(tmp_path, **rough_tables | dict(fact_cart=earlier))
-    sighted, blind = (values_of(model(spark, folder), *columns) for folder in (rough_dir, blind_dir))
+    sighted, blind = (values_of(model(spark, data), *columns) for data in (rough_dir, blind_dir))
     assert sighted == blind != []
 
 
@@ -214,7 +216,8 @@ def test_a_cart_is_unusual_only_for_the_customer_who_never_buys_like_that(spark,
     for key in range(200):
         buyer = 1 + key % 2
         units = usual_units[buyer] + key % 3
-        headers.append(dict(cart_sk=key, customer_sk=buyer, total_items=units, total_value=5 * units))
+        totals = dict(total_items=units, total_value=5 * units)
+        headers.append(dict(cart_sk=key, customer_sk=buyer) | totals)
         items.append(dict(cart_item_sk=key, cart_sk=key, product_sk=buyer, created_at=load(0)))
     data_dir = write_tables(
         tmp_path,
@@ -236,7 +239,8 @@ def test_a_cart_is_unusual_only_for_the_customer_who_never_buys_like_that(spark,
             cart(7, products=None),
         ],
     )
-    ranked = values_of(models.cart_anomaly_scores(spark, data_dir), "review_rank", "cart_id", "reason")
+    scores = models.cart_anomaly_scores(spark, data_dir)
+    ranked = values_of(scores, "review_rank", "cart_id", "reason")
     assert [rank for rank, _, _ in ranked] == [1, 2, 3, 4, 5, 6]
     assert {cart_id: reason for _, cart_id, reason in ranked[:4]} == {
         3: "quantity",

@@ -91,7 +91,8 @@ def test_running_totals_are_exact_across_blocks(cluster):
 
 def test_a_lookup_into_an_aggregate_splits_a_hot_key(cluster):
     rows = cluster.range(60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 1, id) AS k", "id")
-    found = lookup(rows, rows.groupBy("k").count(), "k").groupBy("k").agg(F.max("count"), F.sum("id"))
+    counted = lookup(rows, rows.groupBy("k").count(), "k")
+    found = counted.groupBy("k").agg(F.max("count"), F.sum("id"))
     eager_splitting = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -109,7 +110,11 @@ def test_a_lookup_refuses_keys_of_different_types(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [audits.scd2_interval_audit, reports.customer_change_log, jobs.customer_history_without_password],
+    [
+        audits.scd2_interval_audit,
+        reports.customer_change_log,
+        jobs.customer_history_without_password,
+    ],
 )
 def test_long_histories_give_the_same_results(cluster, rough_dir, monkeypatch, job):
     monkeypatch.setattr(sequences, "MAX_WINDOW_ROWS", 2)
@@ -126,7 +131,8 @@ def test_components_of_a_shuffled_chain_a_hub_and_a_cycle(cluster, monkeypatch):
         *[(nodes[270], nodes[270]), (nodes[280], nodes[281]), (nodes[281], nodes[280])],
     ]
     found = components.connected_components(pairs_frame(cluster, [*links, (1, None)]), "a", "b")
-    expected = sorted((node, root) for node, root in lowest_connected(links).items() if node != root)
+    roots = lowest_connected(links)
+    expected = sorted((node, root) for node, root in roots.items() if node != root)
     assert values_of(found, "node", "root") == expected
 
 

@@ -65,7 +65,8 @@ def test_a_product_is_rejected_exactly_when_a_number_does_not_convert(spark, lan
     bad = ['"n/a"', '"12,50"', '""', '"NaN"', '"Infinity"', '"1d"', "1e999", "true", "[1]", "{}"]
     prices = [f'{{"id": {n}, "price": {raw}}}' for n, raw in enumerate([*good, *bad])]
     counts = [f'{{"rating": {{"count": {raw}}}}}' for raw in ("2147483648", "1.5", '"many"')]
-    staged = jobs.stage_products(spark, landed(payload("products", f"[{','.join(prices + counts)}]")))
+    body = f"[{','.join(prices + counts)}]"
+    staged = jobs.stage_products(spark, landed(payload("products", body)))
     assert [price for _, price in values_of(staged, "id", "price")] == list(good.values())
 
 

@@ -38,6 +38,7 @@ def test_appends_patches_and_replacements(spark, store):
     assert published(store.create([NOTES])) == [(1, "a"), (2, "z"), (3, "c"), (4, "d")]
     store.save(NOTES, Mode.REPLACE, notes(spark, e=5))
     assert published(store) == [(5, "e")]
+    assert len(store.unused_folders()) == 4
     assert values_of(early_reader, "note") == ["a", "b"]
 
 

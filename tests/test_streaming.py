@@ -88,7 +88,8 @@ def test_each_response_is_staged_once_and_rejects_are_kept(spark, rough_dir, tmp
         landing.deliver(condition)
         lines = streaming.stream_stage_carts(spark, landing.data_dir, landing.root)
     assert_same_rows(lines, run_sql(rough_dir, equivalent_sql("stream_stage_carts")))
-    rejects = spark.read.parquet(f"{landing.root}/streamed_cart_lines").where("outcome = 'rejected'")
+    written = spark.read.parquet(f"{landing.root}/streamed_cart_lines")
+    rejects = written.where("outcome = 'rejected'")
     assert set(values_of(rejects, "reason")) >= {"not_array", "malformed_cart", "bad_value"}
 
 
