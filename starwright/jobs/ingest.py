@@ -20,7 +20,7 @@ from starwright.plans.loader import Loader
 from starwright.schema import API_PAYLOADS, QUARANTINE, RUN_LOG, Table
 from starwright.session import scratch_folder
 from starwright.sources.landing import land_responses, read_responses
-from starwright.sources.payloads import RECORD, decode, explode_records
+from starwright.sources.payloads import RECORD, broken_responses, explode_records
 from starwright.sources.store import Edit, Mode, Store
 from starwright.sources.tables import read_table
 
@@ -33,6 +33,8 @@ _ENTITIES = {
 }
 _JSON_KEYS = {"user_id": "userId", "product_id": "productId"}
 
+UNDECODABLE_RESPONSES = Table("undecodable_responses", QUARANTINE.columns)
+
 
 def read_entities(responses: DataFrame) -> DataFrame:
     """One typed, nested row per product, user or cart in ``responses``.
@@ -62,29 +64,30 @@ def read_entities(responses: DataFrame) -> DataFrame:
     return union_all(map(entity, _ENTITIES))
 
 
-def _landed(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame:
-    """Land the responses of ``endpoints`` as JSON files, read them back and report broken ones."""
-    folder = scratch_folder(spark)
-    payloads = read_table(spark, data_dir, API_PAYLOADS)
+def _landed(store: Store, data_dir: str, *endpoints: str) -> DataFrame:
+    """Land the responses of ``endpoints`` as JSON files in the store's root and read them back.
+
+    Those that cannot be decoded are written to ``undecodable_responses`` and counted in the log.
+    """
+    folder = store.new_folder("landed_responses")
+    payloads = read_table(store.spark, data_dir, API_PAYLOADS)
     land_responses(payloads.where(F.col("endpoint").isin(*endpoints)), folder)
-    responses = read_responses(spark, folder)
-    verdicts = decode(responses).groupBy("load_ts", "endpoint", "status").count()
-    for load, endpoint, status, count in sorted(verdicts.collect()):
-        if status != "ok":
-            log.warning("Load %s has %d %s response(s) that are %s", load, count, endpoint, status)
+    responses = read_responses(store.spark, folder)
+    broken = staging.as_rejects(broken_responses(responses), reason="status", content="body")
+    report = store.save(UNDECODABLE_RESPONSES, Mode.REPLACE, broken)
+    if count := report.count():
+        log.warning("%d response(s) cannot be decoded; see %s", count, UNDECODABLE_RESPONSES.name)
     return responses
 
 
-def json_entity_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_entity_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land product, user and cart responses as JSON files and read them as nested records."""
-    return read_entities(_landed(spark, data_dir, *_ENTITIES))
+    return read_entities(_landed(Store(spark, root), data_dir, *_ENTITIES))
 
 
-def json_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_list_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the category lists, bare JSON arrays of strings, as files and read their names."""
-    names = staging.screen_categories(
-        _landed(spark, data_dir, "categories").selectExpr("*", "bigint(NULL) AS payload_id")
-    )
+    names = staging.screen_categories(_landed(Store(spark, root), data_dir, "categories"))
     return names.where("outcome = 'staged'").select("load_ts", "record_no", "category_name")
 
 

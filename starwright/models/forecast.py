@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, timedelta
+from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,8 @@ from starwright.schema import DIM_PRODUCT, FACT_CART, FACT_CART_ITEM
 from starwright.session import materialize
 from starwright.sources.tables import read_tables
 
-# The shop's level is its mean over this many last days: whole weeks, so no weekday is favoured.
-LEVEL_DAYS = 28
+# The shop's present level is taken from this many last days.
+LEVEL_DAYS = 21
 # A day's demand counts half as much towards its category's share after this many days.
 SHARE_HALF_LIFE_DAYS = 45
 
@@ -31,6 +33,22 @@ def _daily_demand(spark: SparkSession, data_dir: str, first: date, last: date) -
     )
 
 
+def _expected_week(totals: Mapping[date, int], first_day: date) -> list[float]:
+    """The whole shop's expected demand on each weekday, from its daily ``totals``.
+
+    Medians keep a single freak day, such as a sale or an outage, out of both rhythm and level.
+    """
+    known_days = (first_day - min(totals, default=first_day)).days
+    newest_first = [first_day - timedelta(age) for age in range(1, known_days + 1)]
+    usual = [
+        median([totals.get(day, 0) for day in newest_first if day.weekday() == weekday] or [0])
+        for weekday in range(7)
+    ]
+    recent = (day for day in newest_first[:LEVEL_DAYS] if usual[day.weekday()])
+    level = median([totals.get(day, 0) / usual[day.weekday()] for day in recent] or [1])
+    return [float(level * demand) for demand in usual]
+
+
 def demand_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -40,29 +58,22 @@ def demand_forecast(
 ) -> DataFrame:
     """Forecast each category's carts for ``days`` days from ``first_day``, beside the actuals.
 
-    The forecast is the shop's recent level, times the category's share of demand, times the
-    weekday's factor. Pooling level and weekdays over all categories keeps small ones steady.
+    The forecast is the category's recent share of the demand that the whole shop expects on that
+    weekday. Pooling level and rhythm over all categories keeps small ones steady.
     """
     last_day = first_day + timedelta(days - 1)
     demand = materialize(_daily_demand(spark, data_dir, learn_from, last_day))
+    half_lives = f"datediff(date'{first_day}', cart_date) / {SHARE_HALF_LIFE_DAYS}"
     past = demand.where(f"cart_date < date'{first_day}'").selectExpr(
-        "*",
-        f"datediff(date'{first_day}', cart_date) AS age",
-        f"demand * pow(0.5, age / {SHARE_HALF_LIFE_DAYS}) AS faded",
-    )
-    level_days = min(LEVEL_DAYS, (first_day - learn_from).days)
-    level = f"sum(if(age <= {level_days}, demand, 0)) / {level_days}"
-    per_weekday = ", ".join(
-        f"""({level}) / sum(faded)
-            * 7 * sum(if(weekday(cart_date) = {weekday}, demand, 0)) / sum(demand)"""
-        for weekday in range(7)
+        "*", f"demand * pow(0.5, {half_lives}) AS faded"
     )
-    carts_per_share = past.selectExpr(f"array({per_weekday})").scalar()
+    per_day = past.groupBy("cart_date").sum("demand", "faded").collect()
+    week = _expected_week({day: total for day, total, _ in per_day}, first_day)
     forecasts = (
         past.groupBy("category_sk")
-        .agg(F.expr("sum(faded) AS share"))
+        .agg((F.sum("faded") / sum(faded for _, _, faded in per_day)).alias("share"))
         .selectExpr("*", f"explode(sequence(date'{first_day}', date'{last_day}')) AS cart_date")
-        .withColumn("forecast", F.col("share") * carts_per_share[F.weekday("cart_date")])
+        .withColumn("forecast", F.col("share") * F.lit(week)[F.weekday("cart_date")])
     )
     return forecasts.join(demand, ["category_sk", "cart_date"], "left").selectExpr(
         "category_sk", "cart_date AS forecast_date", "coalesce(demand, 0) AS actual", "forecast"

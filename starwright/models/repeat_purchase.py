@@ -16,9 +16,13 @@ from starwright.session import materialize
 # The model learns from this many periods that precede the predicted one.
 TRAINING_PERIODS = 3
 
-_FEATURES = """array(
-    ln(earlier_carts), ln(recency), ln(tenure), log1p(last_month), log1p(last_quarter),
-    log1p(recency * earlier_carts / (tenure - recency + 30)))"""
+_FEATURES = [
+    *("ln(earlier_carts)", "ln(recency)", "ln(tenure)", "log1p(last_month)", "log1p(last_quarter)"),
+    # The carts that the customer would have bought since their last, at their usual pace.
+    "log1p(recency * earlier_carts / (tenure - recency + 30))",
+    # Each older period gets an intercept of its own, so a past season does not set today's rate.
+    *(f"double(periods_back = {period})" for period in range(2, TRAINING_PERIODS + 1)),
+]
 
 
 def _histories(carts: DataFrame, first_day: date, days: int) -> DataFrame:
@@ -48,9 +52,8 @@ def repeat_purchase_scores(
 ) -> DataFrame:
     """The probability that each known buyer buys in the ``days`` days from ``first_day``."""
     histories = materialize(_histories(customer_carts(spark, data_dir), first_day, days))
-    examples = histories.withColumns(
-        {"features": array_to_vector(F.expr(_FEATURES)), "label": F.expr("double(bought)")}
-    )
+    features = array_to_vector(F.array(*map(F.expr, _FEATURES)))
+    examples = histories.withColumns({"features": features, "label": F.expr("double(bought)")})
     training, present = examples.where("periods_back > 0"), examples.where("periods_back = 0")
     shown = ("customer_id", "earlier_carts", "bought")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import lowest
 from starwright.functions.money import to_price
-from starwright.operators.joins import lookup, lookup_as_of
+from starwright.operators.joins import lookup, lookup_as_of, measured
 from starwright.operators.numbering import with_consecutive_keys
 from starwright.operators.scd import type0_inserts
 from starwright.plans.dimensions import usable_records
@@ -91,9 +91,11 @@ def lines_of_new_carts(
     lines: DataFrame, stored_headers: DataFrame, stored_items: DataFrame
 ) -> DataFrame:
     """Keep the lines of carts without stored items, from the first load that has any."""
-    filled = stored_headers.join(stored_items.select("cart_sk").distinct(), "cart_sk", "left_semi")
+    filled = lookup(
+        stored_items.select("cart_sk"), measured(stored_headers).rows, "cart_sk", required=True
+    )
     headerless = stored_items.where("cart_sk IS NULL AND cart_id IS NOT NULL")
-    known = filled.select("cart_id").union(headerless.select("cart_id").distinct())
+    known = filled.select("cart_id").union(headerless.select("cart_id")).distinct()
     first_loads = (
         lines.where("cart_id IS NOT NULL")
         .groupBy("cart_id")

@@ -158,9 +158,7 @@ def screen_carts(payloads: DataFrame) -> DataFrame:
 def screen_categories(payloads: DataFrame) -> DataFrame:
     """One row per listed category, exactly as sent. Other values give their JSON text."""
     names = decode(payloads.where(f"endpoint = '{ENDPOINTS[STG_CATEGORIES]}'")).selectExpr(
-        "payload_id",
-        "load_ts",
-        "endpoint",
+        "*",
         "nullif(status, 'ok') AS reason",
         "if(status = 'ok', NULL, body) AS content",
         "if(status = 'ok', from_json(body, 'array<string>'), NULL) AS names",

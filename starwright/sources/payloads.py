@@ -43,6 +43,13 @@ def decode(payloads: DataFrame) -> DataFrame:
     )
 
 
+def broken_responses(payloads: DataFrame) -> DataFrame:
+    """The payloads whose ``status`` is not 'ok'."""
+    # A plain filter would be pushed below the parse and repeat it for each use of its result.
+    unless_ok = "explode(array_remove(array(status), 'ok')) AS status"
+    return decode(payloads).selectExpr("* EXCEPT (status, records)", unless_ok)
+
+
 def explode_records(payloads: DataFrame) -> DataFrame:
     """One row per element of each body, as ``record_no`` and ``record``, with the ``status``.
 

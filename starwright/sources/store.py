@@ -140,10 +140,14 @@ class Store:
             patches = newest.select("row.*")
         return patches.unionByName(untouched)
 
+    def new_folder(self, name: str) -> str:
+        """Name a folder that no other write uses."""
+        return f"{self.root}/{name}/write-{uuid.uuid4().hex}"
+
     def write(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``rows`` to a new, unpublished folder and return it."""
         require_schema(rows, table)
-        folder = f"{self.root}/{table.name}/write-{uuid.uuid4().hex}"
+        folder = self.new_folder(table.name)
         rows.write.partitionBy(*partition_by).parquet(folder)
         return folder
 

@@ -178,6 +178,20 @@ def test_the_forecast_beats_repeating_the_last_week(spark, request, data):
     assert error < 0.9 * baseline_error
 
 
+def test_the_forecast_follows_the_weekly_rhythm_and_ignores_a_freak_day(spark, tmp_path):
+    days = [FEBRUARY - timedelta(age) for age in range(1, 71)]
+    dates = [day for day in days for _ in range(1 + day.weekday())] + [days[3]] * 500
+    data_dir = write_tables(
+        tmp_path,
+        dim_product=[dict(product_sk=1, category_sk=1)],
+        fact_cart=[dict(cart_sk=key, cart_date=day) for key, day in enumerate(dates)],
+        fact_cart_item=[dict(cart_sk=key, product_sk=1) for key in range(len(dates))] * 2,
+    )
+    forecasts = values_of(models.demand_forecast(spark, data_dir), "forecast_date", "forecast")
+    assert len(forecasts) == 28
+    assert all(forecast == pytest.approx(1 + day.weekday()) for day, forecast in forecasts)
+
+
 def test_repeat_purchase_scores_beat_the_base_rate(spark, medium_dir):
     rows = rows_of(models.repeat_purchase_scores(spark, medium_dir))
     stated = run_sql(

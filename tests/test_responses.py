@@ -269,7 +269,7 @@ def test_entity_scan_equals_plain_json_decoding(spark, request, data, caplog):
             decoded = filter(None, map(READERS[response["endpoint"]], records))
             expected += [blank | origin | record for record in decoded]
     assert_same_rows(jobs.json_entity_scan(spark, data_dir), expected)
-    assert "response(s) that are not_json" in caplog.text
+    assert "response(s) cannot be decoded" in caplog.text
 
 
 def test_a_separator_inside_a_broken_body_does_not_split_it(spark, landed):
