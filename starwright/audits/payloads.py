@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import wall_clock
-from starwright.functions.json_values import JsonValue
 from starwright.operators.joins import lookup
 from starwright.operators.unions import union_all
 from starwright.plans import staging
-from starwright.schema import API_PAYLOADS, STG_CARTS, STG_PRODUCTS, STG_USERS, TIME, Table
+from starwright.schema import API_PAYLOADS, STG_CARTS, TIME, Table
 from starwright.sources.files import Folder
-from starwright.sources.payloads import RECORD, decode, explode_records
+from starwright.sources.payloads import decode, explode_lines, explode_records, sent_value
 from starwright.sources.store import Edit, Mode, Store
 from starwright.sources.tables import read_table
 
@@ -64,54 +63,38 @@ def payload_validation(spark: SparkSession, data_dir: str, root: str | None = No
     )
 
 
-def _failure(field: str, line_no: str, raw: str, converted: str) -> str:
-    """SQL for a struct whose ``raw_value`` is null unless the value was sent and is unusable."""
-    return f"""named_struct('field', '{field}', 'line_no', {line_no},
-                            'raw_value', if({converted} IS NULL, {raw}, NULL))"""
-
-
-def _number_failures(
-    fields: Mapping[str, JsonValue], table: Table, parent: str = "", line_no: str = "-1"
-) -> list[str]:
-    return [
-        _failure(value.path.replace("$.", parent), line_no, value.raw, value.scalar(kind))
-        for name, value in fields.items()
-        if (kind := table.columns[name]) != "string"
-    ]
-
-
-def _listed(rows: DataFrame, failures: list[str]) -> DataFrame:
-    checked = rows.selectExpr(
-        "payload_id", "record_no", "endpoint", f"inline(array({', '.join(failures)}))"
+def _conversion_failures(payloads: DataFrame, table: Table) -> DataFrame:
+    """The values that were sent for the numbers and times of ``table`` but do not convert."""
+    records = explode_records(payloads, staging.ENDPOINTS[table])
+    converted = {
+        path: sent_value(path, table.columns[name])
+        for name, path in staging.FIELD_PATHS[table].items()
+        if table.columns[name] != "string"
+    }
+    if table is STG_CARTS:
+        records = explode_lines(records.withColumn("time", wall_clock("sent.date")))
+        converted["date"] = "time"
+    else:
+        records = records.selectExpr("*", "int(NULL) AS line_no")
+    attempts = ", ".join(
+        f"'{path}', if({value} IS NULL, sent.{path}, NULL)" for path, value in converted.items()
+    )
+    of_line = "startswith(field, 'products.')"
+    return (
+        records.selectExpr("*", f"stack({len(converted)}, {attempts}) AS (field, raw_value)")
+        .where(f"raw_value IS NOT NULL AND ({of_line} OR coalesce(line_no, 0) = 0)")
+        .withColumn("line_no", F.expr(f"if({of_line}, line_no, -1)"))
+        .select(*CAST_ERRORS.columns)
     )
-    return checked.where("raw_value IS NOT NULL")
 
 
 def staging_cast_errors(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """List each source value that does not convert to its staging type, with its place.
 
-    ``line_no`` is -1 unless the value belongs to a cart line.
+    ``line_no`` is -1 unless the value belongs to a cart line. A cart's own values appear once.
     """
     payloads = read_table(spark, data_dir, API_PAYLOADS)
-    products, users, carts = (
-        explode_records(payloads.where(f"endpoint = '{staging.ENDPOINTS[table]}'"))
-        for table in (STG_PRODUCTS, STG_USERS, STG_CARTS)
-    )
-    date = RECORD["date"].raw
-    lines = carts.withColumn("time", wall_clock(F.expr(date))).selectExpr(
-        "*", f"posexplode_outer({RECORD['products'].elements}) AS (position, line)"
-    )
-    of_cart = _number_failures(staging.CART_FIELDS, STG_CARTS)
-    of_cart.append(_failure("date", "-1", date, "time"))
-    once_per_cart = [f"if(position > 0, NULL, {failure})" for failure in of_cart]
-    per_line = _number_failures(staging.LINE_FIELDS, STG_CARTS, "products.", "position")
-    errors = union_all(
-        [
-            _listed(products, _number_failures(staging.PRODUCT_FIELDS, STG_PRODUCTS)),
-            _listed(users, _number_failures(staging.USER_FIELDS, STG_USERS)),
-            _listed(lines, once_per_cart + per_line),
-        ]
-    )
+    errors = union_all(_conversion_failures(payloads, table) for table in staging.FIELD_PATHS)
     return Store(spark, root).save(CAST_ERRORS, Mode.REPLACE, errors)
 
 

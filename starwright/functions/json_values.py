@@ -1,77 +1,32 @@
-"""Typed access to parsed JSON, where a bad value is null and harms nothing around it."""
+"""SQL that types JSON values, where a bad value is null and harms nothing around it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-
-from pyspark.sql.types import ArrayType, DataType, StructType
-
 # Plain decimal notation. A cast alone would also take "NaN", "Infinity", "1d" and hex floats.
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
-@dataclass(frozen=True)
-class JsonValue:
-    """A place inside a ``variant`` column. Its members are SQL expressions that read it."""
-
-    column: str
-    path: str = "$"
-
-    def __getitem__(self, dotted_keys: str) -> JsonValue:
-        return JsonValue(self.column, f"{self.path}.{dotted_keys}")
+def json_kind(variant: str) -> str:
+    """The JSON type of a ``variant``, with 'missing' for both an absent key and a JSON null."""
+    return f"""
+        CASE regexp_extract(schema_of_variant({variant}), '^[A-Z]+', 0)
+            WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+            WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'BIGINT' THEN 'number' WHEN 'DECIMAL' THEN 'number' WHEN 'DOUBLE' THEN 'number'
+            ELSE 'missing'
+        END"""
 
-    def _get(self, sql_type: str) -> str:
-        return f"try_variant_get({self.column}, '{self.path}', '{sql_type}')"
 
-    @property
-    def raw(self) -> str:
-        """The value's text without quotes; null if it is missing or a JSON null."""
-        return self._get("string")
+def json_text(text: str, variant: str) -> str:
+    """A value's ``text``, or null for a list or object. ``variant`` is read only when in doubt."""
+    looks_nested = f"(startswith({text}, '{{') OR startswith({text}, '['))"
+    return f"if({looks_nested} AND schema_of_variant({variant}) != 'STRING', NULL, {text})"
 
-    @property
-    def elements(self) -> str:
-        """The elements of a list; null for anything else."""
-        return self._get("array<variant>")
 
-    @property
-    def is_object(self) -> str:
-        return f"({self._get('struct<>')} IS NOT NULL)"
-
-    @property
-    def kind(self) -> str:
-        """The JSON type, with 'missing' for both an absent key and a JSON null."""
-        return f"""
-            CASE regexp_extract(schema_of_variant({self._get("variant")}), '^[A-Z]+', 0)
-                WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
-                WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
-                WHEN 'BIGINT' THEN 'number' WHEN 'DECIMAL' THEN 'number' WHEN 'DOUBLE' THEN 'number'
-                ELSE 'missing'
-            END"""
-
-    def scalar(self, sql_type: str) -> str:
-        """The value as text, a double or an integer type. Numbers may be quoted."""
-        if sql_type == "string":
-            is_nested = f"{self.is_object} OR {self.elements} IS NOT NULL"
-            return f"if(left({self.raw}, 1) IN ('{{', '[') AND ({is_nested}), NULL, {self.raw})"
-        converted = f"try_cast({self.raw} AS {sql_type})"
-        if sql_type == "double":
-            is_finite = f"abs({converted}) < double('Infinity')"
-            return f"if({self.raw} RLIKE r'{_DECIMAL_NUMBER}' AND {is_finite}, {converted}, NULL)"
+def json_number(text: str, sql_type: str) -> str:
+    """A value's ``text`` as a double or an integer type, so that numbers may come quoted."""
+    converted = f"try_cast({text} AS {sql_type})"
+    if sql_type != "double":
         return converted
-
-    def typed(self, kind: DataType, json_keys: Mapping[str, str]) -> str:
-        """The value as any nesting of structs, arrays and scalars.
-
-        ``json_keys`` gives the JSON key of each struct field that is spelled differently there.
-        """
-        if isinstance(kind, StructType):
-            fields = ", ".join(
-                f"'{name}', {self[json_keys.get(name, name)].typed(kind[name].dataType, json_keys)}"
-                for name in kind.names
-            )
-            return f"if({self.is_object}, named_struct({fields}), NULL)"
-        if isinstance(kind, ArrayType):
-            element = JsonValue("element").typed(kind.elementType, json_keys)
-            return f"transform({self.elements}, element -> {element})"
-        return self.scalar(kind.simpleString())
+    is_finite = f"abs({converted}) < double('Infinity')"
+    return f"if({text} RLIKE r'{_DECIMAL_NUMBER}' AND {is_finite}, {converted}, NULL)"

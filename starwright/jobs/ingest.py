@@ -6,11 +6,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from starwright import schema
 from starwright.functions.hashing import fingerprint
-from starwright.functions.json_values import JsonValue
+from starwright.functions.json_values import json_kind, json_number
 from starwright.operators.flatten import flatten
 from starwright.operators.unions import union_all
 from starwright.plans import staging
@@ -18,9 +18,8 @@ from starwright.plans.dimensions import customer_records
 from starwright.plans.feeds import response_feed, write_screened
 from starwright.plans.loader import Loader
 from starwright.schema import API_PAYLOADS, QUARANTINE, RUN_LOG, Table
-from starwright.session import scratch_folder
 from starwright.sources.landing import land_responses, read_responses
-from starwright.sources.payloads import RECORD, broken_responses, explode_records
+from starwright.sources.payloads import broken_responses, explode_records, sent_value
 from starwright.sources.store import Edit, Mode, Store
 from starwright.sources.tables import read_table
 
@@ -36,6 +35,21 @@ _JSON_KEYS = {"user_id": "userId", "product_id": "productId"}
 UNDECODABLE_RESPONSES = Table("undecodable_responses", QUARANTINE.columns)
 
 
+def _converted(text: str, kind: DataType) -> str:
+    """SQL that gives the sent ``text``, a leaf or a nest of them, its declared type."""
+    if isinstance(kind, StructType):
+        fields = ", ".join(
+            f"'{name}', {_converted(f'{text}.{_JSON_KEYS.get(name, name)}', kind[name].dataType)}"
+            for name in kind.names
+        )
+        return f"if({text} IS NULL, NULL, named_struct({fields}))"
+    if isinstance(kind, ArrayType):
+        return f"transform({text}, element -> {_converted('element', kind.elementType)})"
+    if isinstance(kind, StringType):
+        return sent_value(text.removeprefix("sent."), "string")
+    return json_number(text, kind.simpleString())
+
+
 def read_entities(responses: DataFrame) -> DataFrame:
     """One typed, nested row per product, user or cart in ``responses``.
 
@@ -51,15 +65,16 @@ def read_entities(responses: DataFrame) -> DataFrame:
 
     def entity(endpoint: str) -> DataFrame:
         fields = (
-            f"{RECORD[_JSON_KEYS.get(name, name)].typed(DataType.fromDDL(kind), _JSON_KEYS)} {name}"
+            f"{_converted(f'sent.{_JSON_KEYS.get(name, name)}', DataType.fromDDL(kind))} AS {name}"
             if owner == endpoint
-            else f"cast(NULL AS {kind}) {name}"
+            else f"cast(NULL AS {kind}) AS {name}"
             for name, (owner, kind) in owned.items()
         )
-        records = explode_records(responses.where(f"endpoint = '{endpoint}'"))
-        identifier = f"{RECORD['id'].scalar('string')} AS id"
-        objects = records.where(RECORD.is_object)
-        return objects.selectExpr("load_ts", "endpoint", identifier, *fields)
+        return (
+            explode_records(responses, endpoint)
+            .where("sent IS NOT NULL")
+            .selectExpr("load_ts", "endpoint", f"{sent_value('id', 'string')} AS id", *fields)
+        )
 
     return union_all(map(entity, _ENTITIES))
 
@@ -149,13 +164,13 @@ def malformed_carts(spark: SparkSession, data_dir: str, root: str | None = None)
     """List the carts that staging rejects because ``products`` is no list, and what it is."""
     _, rejects = _stage_and_report_carts(spark, data_dir, root)
     carts = rejects.where("reason = 'malformed_cart'")
-    cart = JsonValue("cart")
+    found = json_kind("variant_get(cart, '$.products')")
     return carts.selectExpr("*", "try_parse_json(content) AS cart").selectExpr(
         "payload_id",
         "record_no",
         "load_ts",
-        f"{cart['id'].raw} AS cart_id",
-        f"{cart['products'].kind} AS found",
+        "variant_get(cart, '$.id', 'string') AS cart_id",
+        f"{found} AS found",
     )
 
 

@@ -7,15 +7,12 @@ reject carries the columns of the quarantine table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from starwright.functions.dates import wall_clock
-from starwright.functions.json_values import JsonValue
 from starwright.operators.flatten import flatten
 from starwright.schema import QUARANTINE, STG_CARTS, STG_CATEGORIES, STG_PRODUCTS, STG_USERS, Table
-from starwright.sources.payloads import RECORD, decode, explode_records
+from starwright.sources.payloads import decode, explode_lines, explode_records, sent_value
 
 ENDPOINTS = {
     STG_PRODUCTS: "products",
@@ -24,40 +21,42 @@ ENDPOINTS = {
     STG_CATEGORIES: "categories",
 }
 
-LINE = JsonValue("line")
-
-# Where each staging column lies in the source's JSON.
-PRODUCT_FIELDS = {
-    "id": RECORD["id"],
-    "title": RECORD["title"],
-    "price": RECORD["price"],
-    "description": RECORD["description"],
-    "category": RECORD["category"],
-    "image": RECORD["image"],
-    "rating_rate": RECORD["rating.rate"],
-    "rating_count": RECORD["rating.count"],
-}
-USER_FIELDS = {
-    "id": RECORD["id"],
-    "email": RECORD["email"],
-    "username": RECORD["username"],
-    "password": RECORD["password"],
-    "name_first": RECORD["name.firstname"],
-    "name_last": RECORD["name.lastname"],
-    "address_city": RECORD["address.city"],
-    "address_street": RECORD["address.street"],
-    "address_number": RECORD["address.number"],
-    "address_zipcode": RECORD["address.zipcode"],
-    "address_geolocation_lat": RECORD["address.geolocation.lat"],
-    "address_geolocation_long": RECORD["address.geolocation.long"],
-    "phone": RECORD["phone"],
+# The path of each staging column in the source's JSON.
+FIELD_PATHS = {
+    STG_PRODUCTS: {
+        "id": "id",
+        "title": "title",
+        "price": "price",
+        "description": "description",
+        "category": "category",
+        "image": "image",
+        "rating_rate": "rating.rate",
+        "rating_count": "rating.count",
+    },
+    STG_USERS: {
+        "id": "id",
+        "email": "email",
+        "username": "username",
+        "password": "password",
+        "name_first": "name.firstname",
+        "name_last": "name.lastname",
+        "address_city": "address.city",
+        "address_street": "address.street",
+        "address_number": "address.number",
+        "address_zipcode": "address.zipcode",
+        "address_geolocation_lat": "address.geolocation.lat",
+        "address_geolocation_long": "address.geolocation.long",
+        "phone": "phone",
+    },
+    STG_CARTS: {
+        "cart_id": "id",
+        "user_id": "userId",
+        "product_id": "products.productId",
+        "quantity": "products.quantity",
+    },
 }
-CART_FIELDS = {"cart_id": RECORD["id"], "user_id": RECORD["userId"]}
-LINE_FIELDS = {"product_id": LINE["productId"], "quantity": LINE["quantity"]}
 
-_UNUSABLE_RECORD = f"""
-    WHEN status != 'ok' THEN status
-    WHEN NOT {RECORD.is_object} THEN 'not_an_object'"""
+_UNUSABLE_RECORD = "WHEN status != 'ok' THEN status WHEN sent IS NULL THEN 'not_an_object'"
 _CONTENT = "if(reason IS NULL, NULL, coalesce(body, to_json(record))) AS content"
 
 
@@ -66,57 +65,60 @@ def screened(table: Table) -> Table:
     return table.extended(**QUARANTINE.columns, outcome="string")
 
 
-def _as_screened(rows: DataFrame, table: Table) -> DataFrame:
-    derived = {"created_at": "load_ts", "outcome": "if(reason IS NULL, 'staged', 'rejected')"}
-    present = {name: name for name in rows.columns} | derived
+def _shaped(rows: DataFrame, table: Table, **columns: str) -> DataFrame:
+    """Select the columns of ``table``: from the SQL in ``columns``, from ``rows``, or as null."""
+    known = {name: name for name in rows.columns} | columns
     return rows.selectExpr(
         *(
-            f"cast({present.get(name, 'NULL')} AS {kind}) AS {name}"
-            for name, kind in screened(table).columns.items()
+            f"cast({known.get(name, 'NULL')} AS {kind}) AS {name}"
+            for name, kind in table.columns.items()
         )
     )
 
 
-def _records(payloads: DataFrame, table: Table) -> DataFrame:
-    """The elements of the bodies for ``table``, and one row for each broken body."""
-    exploded = explode_records(payloads.where(f"endpoint = '{ENDPOINTS[table]}'"))
-    return exploded.where("record_no IS NOT NULL OR status != 'ok'")
+def _as_screened(rows: DataFrame, table: Table) -> DataFrame:
+    outcome = "if(reason IS NULL, 'staged', 'rejected')"
+    return _shaped(rows, screened(table), created_at="load_ts", outcome=outcome)
 
 
-def _typed(fields: Mapping[str, JsonValue], table: Table) -> list[str]:
-    return [f"{value.scalar(table.columns[name])} AS {name}" for name, value in fields.items()]
+def as_rejects(rows: DataFrame, **columns: str) -> DataFrame:
+    """Shape ``rows`` for the quarantine table. ``columns`` are SQL; unknown ones are null."""
+    return _shaped(rows, QUARANTINE, **columns)
 
 
-def _lost_a_number(fields: Mapping[str, JsonValue], table: Table) -> str:
-    """SQL that is true if the source sent a numeric field but it did not convert."""
-    return " OR ".join(
-        f"({name} IS NULL AND {value.raw} IS NOT NULL)"
-        for name, value in fields.items()
-        if table.columns[name] != "string"
+def _records(payloads: DataFrame, table: Table) -> DataFrame:
+    """The elements of the bodies for ``table``, and one row for each broken body."""
+    records = explode_records(payloads, ENDPOINTS[table])
+    return records.where("record_no IS NOT NULL OR status != 'ok'")
+
+
+def _typed(records: DataFrame, table: Table) -> DataFrame:
+    """Add the staging columns, and ``is_bad`` if a number was sent but does not convert."""
+    paths, kinds = FIELD_PATHS[table], table.columns
+    values = (f"{sent_value(path, kinds[name])} AS {name}" for name, path in paths.items())
+    lost_numbers = (
+        f"({name} IS NULL AND sent.{path} IS NOT NULL)"
+        for name, path in paths.items()
+        if kinds[name] != "string"
     )
+    typed = records.selectExpr("*", *values)
+    return typed.selectExpr("*", f"{' OR '.join(lost_numbers)} AS is_bad")
 
 
-def _screen_objects(
-    payloads: DataFrame, table: Table, fields: Mapping[str, JsonValue]
-) -> DataFrame:
-    reason = f"CASE {_UNUSABLE_RECORD} WHEN {_lost_a_number(fields, table)} THEN 'bad_value' END"
-    rows = (
-        _records(payloads, table)
-        .selectExpr("*", *_typed(fields, table))
-        .selectExpr("*", f"{reason} AS reason")
-        .selectExpr("*", _CONTENT)
-    )
-    return _as_screened(rows, table)
+def _screen_objects(payloads: DataFrame, table: Table) -> DataFrame:
+    reason = f"CASE {_UNUSABLE_RECORD} WHEN is_bad THEN 'bad_value' END AS reason"
+    rows = _typed(_records(payloads, table), table).selectExpr("*", reason)
+    return _as_screened(rows.selectExpr("*", _CONTENT), table)
 
 
 def screen_products(payloads: DataFrame) -> DataFrame:
     """One row per product. A number that does not convert rejects its product."""
-    return _screen_objects(payloads, STG_PRODUCTS, PRODUCT_FIELDS)
+    return _screen_objects(payloads, STG_PRODUCTS)
 
 
 def screen_users(payloads: DataFrame) -> DataFrame:
     """One row per user. An id or house number that does not convert rejects its user."""
-    return _screen_objects(payloads, STG_USERS, USER_FIELDS)
+    return _screen_objects(payloads, STG_USERS)
 
 
 def screen_carts(payloads: DataFrame) -> DataFrame:
@@ -125,32 +127,18 @@ def screen_carts(payloads: DataFrame) -> DataFrame:
     A cart whose ``products`` is no list is rejected as 'malformed_cart'. A line is rejected if
     one of its integers, or of its cart's, does not convert. An unreadable date is only null.
     """
-    reason = f"CASE {_UNUSABLE_RECORD} WHEN lines IS NULL THEN 'malformed_cart' END"
+    reason = f"CASE {_UNUSABLE_RECORD} WHEN sent.products IS NULL THEN 'malformed_cart' END"
     carts = (
         _records(payloads, STG_CARTS)
-        .selectExpr(
-            "*",
-            *_typed(CART_FIELDS, STG_CARTS),
-            f"{RECORD['date'].raw} AS date",
-            f"{RECORD['products'].elements} AS lines",
-        )
-        .withColumn("date", wall_clock("date"))
+        .withColumn("date", wall_clock("sent.date"))
         .selectExpr("*", f"{reason} AS reason")
         .selectExpr("*", _CONTENT)
     )
-    lines = (
-        carts.selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_no, line)")
-        .where("line_no IS NOT NULL OR reason IS NOT NULL")
-        .selectExpr("*", *_typed(LINE_FIELDS, STG_CARTS))
-        .selectExpr("*", f"{_lost_a_number(CART_FIELDS | LINE_FIELDS, STG_CARTS)} AS is_bad")
-    )
-    line_with_cart = f"""to_json(named_struct(
-        'id', {RECORD["id"].raw}, 'userId', {RECORD["userId"].raw},
-        'date', {RECORD["date"].raw}, 'products', array(line)))"""
-    rows = lines.selectExpr(
+    lines = explode_lines(carts).where("line_no IS NOT NULL OR reason IS NOT NULL")
+    rows = _typed(lines, STG_CARTS).selectExpr(
         "* EXCEPT (reason, content)",
         "coalesce(reason, if(is_bad, 'bad_value', NULL)) AS reason",
-        f"coalesce(content, if(is_bad, {line_with_cart}, NULL)) AS content",
+        "coalesce(content, if(is_bad, to_json(sent), NULL)) AS content",
     )
     return _as_screened(rows, STG_CARTS)
 
@@ -175,17 +163,6 @@ SCREENS = {
 }
 
 
-def as_rejects(rows: DataFrame, **columns: str) -> DataFrame:
-    """Shape ``rows`` for the quarantine table. ``columns`` are SQL; unknown ones are null."""
-    known = {name: name for name in rows.columns} | columns
-    return rows.selectExpr(
-        *(
-            f"cast({known.get(name, 'NULL')} AS {kind}) AS {name}"
-            for name, kind in QUARANTINE.columns.items()
-        )
-    )
-
-
 def stray_responses(payloads: DataFrame) -> DataFrame:
     """Rejects for the responses of endpoints that have no staging table."""
     strays = decode(payloads.where(f"endpoint NOT IN {tuple(ENDPOINTS.values())}"))

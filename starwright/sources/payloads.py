@@ -8,11 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starwright.functions.json_values import JsonValue
+from starwright.functions.json_values import json_number, json_text
 
 BROKEN_STATUSES = ("not_array", "blank", "not_json")
 
-RECORD = JsonValue("record")
+# The records of each endpoint. Every leaf is read as text and converted afterwards.
+RECORD_SHAPES = {
+    "products": """struct<id string, title string, price string, description string,
+        category string, image string, rating struct<rate string, count string>>""",
+    "users": """struct<id string, email string, username string, password string, phone string,
+        name struct<firstname string, lastname string>,
+        address struct<city string, street string, number string, zipcode string,
+            geolocation struct<lat string, long string>>>""",
+    "carts": """struct<id string, userId string, date string,
+        products array<struct<productId string, quantity string>>>""",
+}
 
 
 def decode(payloads: DataFrame) -> DataFrame:
@@ -30,8 +40,8 @@ def decode(payloads: DataFrame) -> DataFrame:
     )
     opened = paired.selectExpr(
         "* EXCEPT (_pair)",
-        f"{JsonValue('_pair', '$[1]').raw} <=> string(xxhash64(body)) AS _is_json",
-        f"{JsonValue('_pair', '$[0]').elements} AS _elements",
+        "try_variant_get(_pair, '$[1]', 'string') <=> string(xxhash64(body)) AS _is_json",
+        "try_variant_get(_pair, '$[0]', 'array<variant>') AS _elements",
     )
     return opened.selectExpr(
         "* EXCEPT (_is_json, _elements)",
@@ -50,15 +60,39 @@ def broken_responses(payloads: DataFrame) -> DataFrame:
     return decode(payloads).selectExpr("* EXCEPT (status, records)", unless_ok)
 
 
-def explode_records(payloads: DataFrame) -> DataFrame:
-    """One row per element of each body, as ``record_no`` and ``record``, with the ``status``.
+def explode_records(payloads: DataFrame, endpoint: str) -> DataFrame:
+    """One row per element of each body of ``endpoint``, with the body's ``status``.
 
-    A body without elements keeps one row with a null ``record_no``, and only broken bodies keep
-    their ``body``. Sound records and rejects thus come from a single parse.
+    ``record_no`` is the element's position, ``record`` the element itself, and ``sent`` its text
+    in the declared shape: null unless it is an object. A body without elements keeps one row with
+    a null position, and only broken bodies keep their ``body``. Sound records and rejects thus
+    come from a single parse.
     """
-    decoded = decode(payloads).selectExpr(
-        "* EXCEPT (body)", "if(status = 'ok', NULL, body) AS body"
+    return (
+        decode(payloads.where(f"endpoint = '{endpoint}'"))
+        .selectExpr("* EXCEPT (body)", "if(status = 'ok', NULL, body) AS body")
+        .selectExpr("*", f"try_cast(records AS array<{RECORD_SHAPES[endpoint]}>) AS sent")
+        .selectExpr(
+            "* EXCEPT (records, sent)",
+            "posexplode_outer(arrays_zip(records, sent)) AS (record_no, _both)",
+        )
+        .selectExpr("* EXCEPT (_both)", "_both.records AS record", "_both.sent")
     )
-    return decoded.selectExpr(
-        "* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)"
+
+
+def explode_lines(carts: DataFrame) -> DataFrame:
+    """One row per line of cart records, in which ``sent.products`` is just that line.
+
+    A cart without lines keeps one row with a null ``line_no``.
+    """
+    lines = carts.selectExpr("*", "posexplode_outer(sent.products) AS (line_no, _line)")
+    return lines.selectExpr(
+        "* EXCEPT (sent, _line)", "struct(sent.id, sent.userId, sent.date, _line AS products) sent"
     )
+
+
+def sent_value(path: str, sql_type: str) -> str:
+    """SQL for the value at a dotted ``path`` of an exploded record; null unless it converts."""
+    if sql_type == "string":
+        return json_text(f"sent.{path}", f"variant_get(record, '$.{path}')")
+    return json_number(f"sent.{path}", sql_type)
