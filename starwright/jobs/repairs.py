@@ -74,7 +74,7 @@ def fact_item_dedup(spark: SparkSession, data_dir: str, root: str | None = None)
         .where("first_load < last_load")
         .drop("last_load")
     )
-    judged = lookup(items, measured(reloaded_carts).rows, "cart_sk").selectExpr(
+    judged = lookup(items, measured(reloaded_carts).for_join, "cart_sk").selectExpr(
         *TRACED_ITEMS.columns, "if(created_at > first_load, 'removed', 'kept') AS fate"
     )
     written = Folder(spark, store.write(TRACED_ITEMS.extended(fate="string"), judged, ["fate"]))

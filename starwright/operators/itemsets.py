@@ -10,14 +10,15 @@ cut short; two measures keep large ones affordable instead:
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import sum_or_zero
-from starwright.operators.joins import lookup, measured
+from starwright.operators.joins import Measured, lookup, measured
 from starwright.operators.unions import union_all
 from starwright.session import JobPool, materialize
 
@@ -27,6 +28,9 @@ SLICE_ITEMS = 256
 GIANT_ITEMS = 1024
 _MASK_BITS = 63
 
+# A candidate set: the items of a frequent prefix, and two more.
+_SET = ["first", "item", "prefix"]
+
 
 @dataclass(frozen=True)
 class Itemsets:
@@ -41,19 +45,26 @@ class Itemsets:
     larger: DataFrame
 
 
-def _large_baskets(members: DataFrame) -> tuple[DataFrame, int]:
+def _large_baskets(members: DataFrame) -> tuple[Measured, int]:
     """The baskets that may need slicing, with their ``size``, and the number of all baskets.
 
     Distinct items are counted only for the few baskets that have many rows.
     """
     if_long = F.expr(f"if(count > {SLICE_ITEMS}, basket, NULL) AS basket")
-    long = measured(members.groupBy("basket").count().groupBy(if_long).count()).rows
+    long = measured(members.groupBy("basket").count().groupBy(if_long).count())
     sizes = (
-        members.join(long, "basket", "left_semi")
+        members.join(long.for_join, "basket", "left_semi")
         .groupBy("basket")
         .agg(F.expr("count(DISTINCT item) AS size"))
     )
-    return measured(sizes).rows, long.agg(sum_or_zero("count")).first()[0]
+    return measured(sizes), long.rows.agg(sum_or_zero("count")).first()[0]
+
+
+def _masks(members: DataFrame, giants: Sequence[int]) -> Measured:
+    """For each item of the ``giants``, a ``mask`` with one bit per giant that holds it."""
+    bit = F.array_position(F.lit(giants).cast("array<bigint>"), F.col("basket")) - 1
+    bits = members.where(F.col("basket").isin(giants)).withColumn("bit", bit)
+    return measured(bits.groupBy("item").agg(F.expr("bit_or(shiftleft(1L, int(bit))) AS mask")))
 
 
 def _tiles(occurrences: DataFrame) -> DataFrame:
@@ -76,16 +87,40 @@ def _extensions(tiles: DataFrame) -> DataFrame:
     )
 
 
-def _plus_giants(counted: DataFrame, masks: DataFrame) -> DataFrame:
+def _plus_giants(counted: DataFrame, masks: Measured) -> DataFrame:
     """Add to each set's ``baskets`` the masked baskets that hold all of its items."""
     members = counted.selectExpr("*", "explode(concat(prefix, array(first, item))) AS member")
     return (
-        lookup(members, masks, "member")
-        .groupBy("prefix", "first", "item")
+        lookup(members, masks.for_join.withColumnRenamed("item", "member"), "member")
+        .groupBy(*_SET)
         .agg(F.expr("max(baskets) + bit_count(bit_and(coalesce(mask, 0))) AS baskets"))
     )
 
 
+def _grow(tiles: DataFrame, masks: Measured | None, min_baskets: int) -> Iterator[DataFrame]:
+    """Yield the frequent sets of size 2, 3 and so on, for as long as there can be any."""
+    for size in count(2):
+        candidates = _extensions(tiles)
+        counted = candidates.groupBy(*_SET).agg(F.expr("count(*) AS baskets"))
+        if masks:
+            counted = _plus_giants(counted, masks)
+        frequent = measured(counted.where(f"baskets >= {min_baskets}"))
+        yield frequent.rows.selectExpr("concat(prefix, array(first, item)) AS items", "baskets")
+        if frequent.count <= size:  # a larger set has size + 1 subsets of this size
+            return
+        occurrences = candidates.join(frequent.for_join, _SET, "left_semi")
+        grown = occurrences.withColumn("prefix", F.expr("concat(prefix, array(first))"))
+        tiles = materialize(_tiles(grown).where("size(items) > 1"))
+
+
+def _singles(tiles: DataFrame, masks: Measured | None) -> DataFrame:
+    """Count each item's ``baskets`` in the first tiles, those with an empty prefix."""
+    held = tiles.where("low = high").selectExpr("explode(items) AS item", "1 AS baskets")
+    if masks:
+        held = held.union(masks.rows.selectExpr("item", "bit_count(mask)"))
+    return held.groupBy("item").agg(F.expr("sum(baskets) AS baskets"))
+
+
 def frequent_itemsets(
     rows: DataFrame, basket: str, item: str, min_baskets: int, max_size: int | None = None
 ) -> Itemsets:
@@ -96,49 +131,20 @@ def frequent_itemsets(
     members = rows.selectExpr(f"bigint({basket}) AS basket", f"bigint({item}) AS item").dropna()
     with JobPool(rows.sparkSession) as pool:
         mentions = members.groupBy("item").count().where(f"count >= {min_baskets}")
-        common = pool.submit(measured, mentions.select("item"))
+        common_items = pool.submit(measured, mentions.select("item"))
         large, basket_count = _large_baskets(members)
-    largest = large.where(f"size > {GIANT_ITEMS}").orderBy(F.desc("size"), "basket")
-    giants = [row.basket for row in largest.head(min(min_baskets - 1, _MASK_BITS))]
-    bit = f"array_position(cast(array({', '.join(map(str, giants))}) AS array<bigint>), basket) - 1"
+    members = members.join(common_items.result().for_join, "item", "left_semi")
 
-    members = members.join(common.result().rows, "item", "left_semi")
-    masks = (
-        members.where(f"{bit} >= 0" if giants else "false")
-        .groupBy(F.expr("item AS member"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, int({bit}))) AS mask"))
-    )
+    largest = large.rows.where(f"size > {GIANT_ITEMS}").orderBy(F.desc("size"), "basket")
+    giants = [row.basket for row in largest.head(min(min_baskets - 1, _MASK_BITS))]
+    masks = _masks(members, giants) if giants else None
     occurrences = (
-        members.where(f"{bit} < 0")
-        .join(large, "basket", "left")
-        .selectExpr(
-            *("basket", "item", "cast(array() AS array<bigint>) AS prefix"),
-            f"coalesce(int(ceil(size / {SLICE_ITEMS})), 1) AS slices",
-        )
+        members.where(~F.col("basket").isin(giants))
+        .join(large.for_join, "basket", "left")
+        .withColumn("slices", F.expr(f"coalesce(int(ceil(size / {SLICE_ITEMS})), 1)"))
+        .withColumn("prefix", F.array().cast("array<bigint>"))
     )
     tiles = materialize(_tiles(occurrences))
-    if giants:
-        masks = measured(masks).rows
-    singles = (
-        tiles.where("low = high")
-        .selectExpr("explode(items) AS item", "1 AS baskets")
-        .union(masks.selectExpr("member", "bit_count(mask)"))
-        .groupBy("item")
-        .agg(F.expr("sum(baskets) AS baskets"))
-    )
-
-    found, is_frequent, as_set = [], f"baskets >= {min_baskets}", ["prefix", "first", "item"]
-    for size in count(2):
-        candidates = _extensions(tiles)
-        counted = candidates.groupBy(*as_set).agg(F.expr("count(*) AS baskets"))
-        if giants:
-            counted = _plus_giants(counted, masks)
-        frequent = measured(counted.where(is_frequent))
-        found.append(frequent.rows)
-        if size == max_size or frequent.count <= size:  # a larger set has size + 1 such subsets
-            break
-        occurrences = candidates.join(frequent.rows, as_set, "left_semi")
-        grown = occurrences.withColumn("prefix", F.expr("concat(prefix, array(first))"))
-        tiles = materialize(_tiles(grown).where("size(items) > 1"))
-    larger = union_all(found).selectExpr("concat(prefix, array(first, item)) AS items", "baskets")
-    return Itemsets(basket_count, singles.where(is_frequent), larger)
+    singles = _singles(tiles, masks).where(f"baskets >= {min_baskets}")
+    by_size = islice(_grow(tiles, masks, min_baskets), max_size and max_size - 1)
+    return Itemsets(basket_count, singles, union_all(by_size))

@@ -15,10 +15,16 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 class Measured(NamedTuple):
-    """A materialized table and its number of rows."""
+    """A materialized table whose size is known."""
 
     rows: DataFrame
     count: int
+    is_small: bool
+
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small enough."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
 
 def _width(name: str, kind: str) -> str:
@@ -29,7 +35,7 @@ def _width(name: str, kind: str) -> str:
 
 
 def measured(table: DataFrame) -> Measured:
-    """Materialize a lookup table, and mark it for broadcast if it turns out small.
+    """Materialize a lookup table and measure it, so that it can be broadcast if it is small.
 
     Adaptive execution would reach the same choice, but only after it has shuffled the other side.
     A larger table is joined by shuffle as usual, as is any if the session forbids broadcasts.
@@ -38,9 +44,7 @@ def measured(table: DataFrame) -> Measured:
     rows = materialize(table)
     count, size = rows.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
     is_allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] != "-"
-    if is_allowed and size <= MAX_BROADCAST_BYTES:
-        rows = F.broadcast(rows)
-    return Measured(rows, count)
+    return Measured(rows, count, is_allowed and size <= MAX_BROADCAST_BYTES)
 
 
 def lookup(

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from starwright.functions.hashing import change_hash
 from starwright.functions.money import price_text, to_price
 from starwright.functions.text import folded, joined
-from starwright.operators.joins import lookup
+from starwright.operators.joins import lookup, measured
 from starwright.operators.numbering import with_consecutive_keys
 from starwright.operators.records import settle, undisputed
 from starwright.operators.scd import Tracking, type0_inserts, type1_changes, type2_changes
+from starwright.plans import staging
 from starwright.plans.rules import CUSTOMER_ATTRIBUTES, DEFAULT_RULES, LoadRules
+from starwright.schema import Table
 
 # A staged product or user is identified by its id within its load.
 RECORD_IDENTITY = ("created_at", "id")
@@ -28,6 +30,21 @@ def usable_records(staged: DataFrame, keep: Sequence[str] | None = None) -> Data
     return undisputed(settle(staged, RECORD_IDENTITY, keep))
 
 
+def unusable_records(staged: DataFrame, table: Table) -> DataFrame:
+    """Rejects for the records without an id, conflicting ones, and products without a category."""
+    conflicts = settle(staged, RECORD_IDENTITY, keep=()).where("is_conflict")
+    lacks_category = "category IS NULL" if "category" in table.columns else "false"
+    rejects = staging.as_rejects(
+        lookup(staged, measured(conflicts).for_join, RECORD_IDENTITY),
+        load_ts="created_at",
+        endpoint=f"'{staging.ENDPOINTS[table]}'",
+        reason=f"""CASE WHEN id IS NULL THEN 'null_id' WHEN is_conflict THEN 'conflict'
+                        WHEN {lacks_category} THEN 'null_category' END""",
+        content=f"to_json(struct({', '.join(table.columns)}))",
+    )
+    return rejects.where("reason IS NOT NULL")
+
+
 def category_keys(categories: DataFrame) -> DataFrame:
     """The ``category_sk`` that stands for each ``category_key``: the lowest of its spellings."""
     by_key = categories.groupBy(folded("category_name").alias("category_key"))

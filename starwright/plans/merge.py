@@ -12,9 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.joins import lookup
-from starwright.operators.records import settle
-from starwright.plans import checks, dimensions, facts, staging
+from starwright.plans import checks, dimensions, facts
 from starwright.plans.feeds import Batch
 from starwright.plans.rules import LoadRules
 from starwright.schema import (
@@ -167,19 +165,8 @@ class Merge:
         return written
 
     def _write_unusable(self, source: Table) -> LoadFolders:
-        """Quarantine records without an id, conflicting ones and products without a category."""
-        staged, identity = self._batch.rows[source], dimensions.RECORD_IDENTITY
-        records = lookup(staged, settle(staged, identity, keep=()).where("is_conflict"), identity)
-        lacks_category = "category IS NULL" if source is STG_PRODUCTS else "false"
-        rejects = staging.as_rejects(
-            records,
-            load_ts="created_at",
-            endpoint=f"'{staging.ENDPOINTS[source]}'",
-            reason=f"""CASE WHEN id IS NULL THEN 'null_id' WHEN is_conflict THEN 'conflict'
-                            WHEN {lacks_category} THEN 'null_category' END""",
-            content=f"to_json(struct({', '.join(source.columns)}))",
-        )
-        return LoadFolders.write(self._store, QUARANTINE, rejects.where("reason IS NOT NULL"))
+        rejects = dimensions.unusable_records(self._batch.rows[source], source)
+        return LoadFolders.write(self._store, QUARANTINE, rejects)
 
     def _tally(self, table: Table) -> dict[datetime, Tally]:
         per_load = self._changes(table).groupBy("load_ts")
