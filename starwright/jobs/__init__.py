@@ -42,7 +42,13 @@ from starwright.jobs.loads import (
 from starwright.jobs.marts import sales_mart_refresh, star_fact_export
 from starwright.jobs.migration import warehouse_table_io
 from starwright.jobs.recovery import warehouse_restart
-from starwright.jobs.repairs import fact_cart_restate, fact_item_dedup, late_customer_repair
+from starwright.jobs.repairs import (
+    duplicate_category_merge,
+    fact_cart_restate,
+    fact_item_dedup,
+    late_customer_repair,
+    scd2_interval_repair,
+)
 
 __all__ = [
     "calendar_gap_fill",
@@ -53,6 +59,7 @@ __all__ = [
     "customer_history_backfill",
     "customer_history_without_password",
     "date_dimension",
+    "duplicate_category_merge",
     "explode_cart_lines",
     "fact_cart_item_load",
     "fact_cart_item_new_carts",
@@ -70,6 +77,7 @@ __all__ = [
     "scd1_product_all_columns",
     "scd2_customer",
     "scd2_customer_null_safe",
+    "scd2_interval_repair",
     "scd2_product_history",
     "stage_carts",
     "stage_categories",

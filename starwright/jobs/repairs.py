@@ -1,16 +1,21 @@
-"""Corrections to the facts, which loads only ever insert into."""
+"""Corrections to stored tables, for the faults that loads leave behind and audits find."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions.text import folded
 from starwright.jobs.loads import cart_totals
 from starwright.operators.joins import lookup, measured
+from starwright.operators.sequences import Sequences
+from starwright.plans.dimensions import category_keys
 from starwright.plans.facts import one_total_per_cart
 from starwright.schema import (
     CART_SNAPSHOTS,
+    DIM_CATEGORY,
     DIM_CUSTOMER,
+    DIM_PRODUCT,
     FACT_CART,
     FACT_CART_ITEM,
     TRACED_ITEMS,
@@ -23,11 +28,11 @@ from starwright.sources.tables import read_tables
 REMOVED_ITEMS = Table("removed_cart_items", TRACED_ITEMS.columns, key=TRACED_ITEMS.key)
 
 
-def _patch_headers(store: Store, changed: DataFrame, flag: str) -> DataFrame:
-    """Write just the ``changed`` headers, and return the whole fact with those flagged."""
-    patch = store.save(FACT_CART, Mode.PATCH, changed).selectExpr("cart_sk", "true AS patched")
-    headers = store.read(FACT_CART).join(patch, "cart_sk", "left")
-    return headers.selectExpr(*FACT_CART.columns, f"patched IS NOT NULL AS {flag}")
+def _patch(store: Store, table: Table, changed: DataFrame, flag: str) -> DataFrame:
+    """Write just the ``changed`` rows, and return the whole table with those flagged."""
+    patch = store.save(table, Mode.PATCH, changed).selectExpr(table.surrogate, "true AS patched")
+    rows = store.read(table).join(patch, table.surrogate, "left")
+    return rows.selectExpr(*table.columns, f"patched IS NOT NULL AS {flag}")
 
 
 def late_customer_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -45,7 +50,7 @@ def late_customer_repair(spark: SparkSession, data_dir: str, root: str | None =
     )
     unowned = store.read(FACT_CART).where("customer_sk IS NULL").drop("customer_sk")
     repaired = lookup(unowned.join(owners, "cart_id"), first_versions, "customer_id", required=True)
-    headers = _patch_headers(store, repaired.drop("customer_id"), "repaired")
+    headers = _patch(store, FACT_CART, repaired.drop("customer_id"), "repaired")
     return headers.select("cart_sk", "cart_id", "customer_sk", "repaired")
 
 
@@ -60,7 +65,7 @@ def fact_cart_restate(spark: SparkSession, data_dir: str, root: str | None = Non
         .where(f"NOT (latest <=> {figures})")
         .select("cart_sk", "cart_id", "customer_sk", "latest.*")
     )
-    return _patch_headers(store, restated, "restated")
+    return _patch(store, FACT_CART, restated, "restated")
 
 
 def fact_item_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -85,3 +90,55 @@ def fact_item_dedup(spark: SparkSession, data_dir: str, root: str | None = None)
         ]
     )
     return store.read(FACT_CART_ITEM)
+
+
+def scd2_interval_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Make each customer's versions join up and end in one current row.
+
+    Start dates are trusted, being load times. Keys and attributes never change.
+    """
+    store = Store(spark, root).create([DIM_CUSTOMER], adopt_from=data_dir)
+    versions = store.read(DIM_CUSTOMER).where("customer_id IS NOT NULL")
+    histories = Sequences.of(versions, "customer_id", ["start_date", "customer_sk"])
+    mended = (
+        histories.with_neighbour(versions, "next", ["start_date"], 1)
+        .where("NOT (end_date <=> next.start_date AND is_current = (next IS NULL))")
+        .withColumns({"end_date": F.col("next.start_date"), "is_current": F.isnull("next")})
+        .drop("next")
+    )
+    return _patch(store, DIM_CUSTOMER, mended, "repaired").select(
+        "customer_sk", "customer_id", "start_date", "end_date", "is_current", "repaired"
+    )
+
+
+def duplicate_category_merge(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Fold categories that differ only in case or outer spaces, so reports do not split them.
+
+    The lowest key of each name survives, as it does in loads, and nameless rows go. Returns each
+    product with its category, and whether it was ``moved``.
+    """
+    store = Store(spark, root).create([DIM_CATEGORY, DIM_PRODUCT], adopt_from=data_dir)
+    stored, products = store.read(DIM_CATEGORY), store.read(DIM_PRODUCT)
+    survivors = category_keys(stored).withColumnRenamed("category_sk", "surviving_sk")
+    keyed = stored.withColumn("category_key", folded("category_name"))
+    categories = measured(keyed.join(survivors, "category_key", "left"))
+    survives = F.expr("category_sk <=> surviving_sk")
+    retired = categories.for_join.where(~survives).select("category_sk", "surviving_sk")
+    moved = products.join(retired, "category_sk").withColumn("category_sk", F.col("surviving_sk"))
+    store.save_together(
+        [
+            (DIM_CATEGORY, Mode.REPLACE, categories.rows.where(survives).select(*stored.columns)),
+            (DIM_PRODUCT, Mode.PATCH, moved.select(*products.columns)),
+        ]
+    )
+    return (
+        store.read(DIM_PRODUCT)
+        .join(moved.selectExpr("product_sk", "true AS was_moved"), "product_sk", "left")
+        .join(store.read(DIM_CATEGORY), "category_sk", "left")
+        .selectExpr(
+            *("product_sk", "product_id", "category_sk", "category_name"),
+            "was_moved IS NOT NULL AS moved",
+        )
+    )

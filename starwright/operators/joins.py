@@ -70,13 +70,13 @@ def lookup(
     if any(key in keys and kinds[key] != kind for key, kind in table.dtypes):
         raise TypeError(f"Both sides of a lookup need the same types for {', '.join(keys)}")
     theirs = {key: f"_lookup_{key}" for key in keys}
-    terms = [f"{key} = {other}" for key, other in theirs.items()]
-    terms.append(f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs.values())})")
+    terms = [f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs.values())})"]
+    terms += [f"{key} = {other}" for key, other in theirs.items()]
     if where:
         terms.append(f"({where})")
     matched = rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(terms)), "left")
     if required:
-        matched = matched.where(f"coalesce({terms[0]}, false)")
+        matched = matched.where(f"coalesce({terms[1]}, false)")
     return matched.drop(*theirs.values())
 
 

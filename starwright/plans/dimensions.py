@@ -19,7 +19,7 @@ from starwright.plans.rules import CUSTOMER_ATTRIBUTES, DEFAULT_RULES, LoadRules
 from starwright.schema import Table
 
 # A staged product or user is identified by its id within its load.
-RECORD_IDENTITY = ("created_at", "id")
+RECORD_IDENTITY = ("id", "created_at")
 
 
 def usable_records(staged: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:

@@ -102,6 +102,14 @@ class Loader:
                 self.store.compact_if_due(table)
         return self
 
+    def refuse(self, load: datetime, reason: str) -> None:
+        """Give up on a load that keeps failing, so that later ones can go ahead."""
+        if load in self.completed():
+            raise ValueError(f"Load {load} is complete already")
+        entry = dict(load_ts=load, status="refused", detail=reason)
+        rows = self._log_frame([entry], datetime.now(timezone.utc))
+        self.store.save(RUN_LOG, Mode.APPEND, rows, loads=self._outcomes_with(load, "refused"))
+
     def written(self, table: Table) -> DataFrame:
         """The rows that this loader has published to ``table``, without scanning older ones."""
         edits = (edit for edit in self._published if edit.table.name == table.name)
@@ -171,7 +179,7 @@ class Loader:
                 raise IntegrityError(f"Load {load}: {'; '.join(publication.problems)}")
             self.store.publish(
                 [*publication.edits, Edit(RUN_LOG, Mode.APPEND, run_log.of([load]))],
-                loads=self.store.mark("loads", {}) | {load.isoformat(): publication.status},
+                loads=self._outcomes_with(load, publication.status),
                 last_keys=publication.last_keys,
                 loaded_tables=self._names,
             )
@@ -180,6 +188,9 @@ class Loader:
             level = logging.INFO if publication.status == "applied" else logging.WARNING
             log.log(level, "Load %s finished: %s, inserted %s", load, publication.status, inserted)
 
+    def _outcomes_with(self, load: datetime, status: str) -> dict[str, str]:
+        return self.store.mark("loads", {}) | {load.isoformat(): status}
+
     def _report_failure(
         self, loads: Sequence[datetime], started_at: datetime, error: Exception
     ) -> None:

@@ -9,6 +9,7 @@ There may be many readers but only one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterable, Sequence
@@ -24,6 +25,8 @@ from starwright.schema import Table
 from starwright.session import JobPool, scratch_folder
 from starwright.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 # A table is rewritten once it has more patches than this.
 MAX_PATCHES = 16
 
@@ -115,6 +118,8 @@ class Store:
         for table in absent:
             base, patches = source._folders_of(table) if source else ([], [])
             row_count = None if base or patches else 0
+            if source and row_count == 0:
+                log.warning("%s has no %s, so the table starts empty", source.root, table.name)
             edits += [Edit(table, Mode.REPLACE, base), Edit(table, Mode.PATCH, patches, row_count)]
         self.publish(edits)
         return self

@@ -38,7 +38,7 @@ def stream_stage_carts(spark: SparkSession, data_dir: str, root: str | None = No
     """
     store = Store(spark, root)
     folder = f"{store.root}/streamed_cart_lines"
-    rows = staging.screen_carts(read_stream(spark, data_dir, API_PAYLOADS))
+    rows = staging.screen_carts(read_stream(spark, data_dir, API_PAYLOADS, whole_deliveries=False))
     writer = rows.writeStream.format("parquet").partitionBy("outcome").option("path", folder)
     drain(writer, store, "cart_lines")
     written = read_folders(spark, staging.screened(STG_CARTS), [folder])

@@ -57,6 +57,6 @@ def stream_latest_products(
 ) -> DataFrame:
     """Keep one row per product, from its newest record, with when it was first and last seen."""
     store = Store(spark, root).create([LATEST_PRODUCTS])
-    records = read_stream(spark, data_dir, PRODUCT_SNAPSHOTS)
+    records = read_stream(spark, data_dir, PRODUCT_SNAPSHOTS, whole_deliveries=False)
     for_each_batch(records, store, "latest_products", lambda batch: upsert_latest(store, batch))
     return store.read(LATEST_PRODUCTS)

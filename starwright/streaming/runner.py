@@ -10,13 +10,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from starwright.schema import Table
 from starwright.sources.store import Store
 
+# A backlog that may be cut anywhere is worked off, and checkpointed, in steps of this size.
+MAX_BATCH_BYTES = 2**40
 
-def read_stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+
+def read_stream(
+    spark: SparkSession, data_dir: str, table: Table, whole_deliveries: bool = True
+) -> DataFrame:
     """Follow the Parquet files of ``table``, with its declared schema.
 
-    Batches have no file limit, so files that were delivered together are processed together.
+    With ``whole_deliveries`` batches have no size limit, so files that appeared together, such as
+    those of one load, are processed together.
     """
     reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", "true")
+    if not whole_deliveries:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # As a glob, the name may be a single file or a folder, or not be there yet.
     return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
 

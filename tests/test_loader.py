@@ -196,6 +196,10 @@ def test_a_load_that_breaks_a_key_is_not_published_but_earlier_ones_are(spark, t
     assert versions == [(7, "2", True), (8, "1", True)]
     assert values_of(store.read(RUN_LOG), "load_ts", "status")[-1] == (load(2), "failed")
 
+    Loader(store, [DIM_CUSTOMER]).refuse(load(2), "clashes with a stored version")
+    store = load_users(spark, tmp_path, [user(1), user(2, at=2), user(3, at=3)])
+    assert values_of(store.read(DIM_CUSTOMER), "customer_sk", "customer_id")[-1] == (9, "3")
+
 
 def test_loads_within_one_second_keep_their_order(spark, tmp_path):
     moments = [load(1) + timedelta(microseconds=n) for n in (0, 5, 500_000, 550_000)]

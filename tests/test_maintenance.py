@@ -51,7 +51,13 @@ def test_filled_calendar_gaps_stay_filled(spark, rough_dir, root):
 
 
 @pytest.mark.parametrize(
-    "job, flag", [(jobs.late_customer_repair, "repaired"), (jobs.fact_cart_restate, "restated")]
+    "job, flag",
+    [
+        (jobs.late_customer_repair, "repaired"),
+        (jobs.fact_cart_restate, "restated"),
+        (jobs.scd2_interval_repair, "repaired"),
+        (jobs.duplicate_category_merge, "moved"),
+    ],
 )
 def test_a_second_repair_changes_nothing(spark, rough_dir, root, job, flag):
     first = rows_of(job(spark, rough_dir, root))
@@ -59,6 +65,11 @@ def test_a_second_repair_changes_nothing(spark, rough_dir, root, job, flag):
     assert_same_rows(job(spark, rough_dir, root), [row | {flag: False} for row in first])
 
 
+def test_repaired_histories_pass_the_audit(spark, rough_dir, root):
+    jobs.scd2_interval_repair(spark, rough_dir, root)
+    assert audits.scd2_interval_audit(spark, root).isEmpty()
+
+
 def test_kept_and_removed_items_together_are_the_input(spark, rough_tables, rough_dir, root):
     jobs.fact_item_dedup(spark, rough_dir, root)
     kept = jobs.fact_item_dedup(spark, rough_dir, root)

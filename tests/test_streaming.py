@@ -22,6 +22,7 @@ from starwright.schema import (
 from starwright.sources.landing import announce_loads, deliver
 from starwright.sources.store import Store
 from starwright.sources.tables import read_table, table_path
+from starwright.streaming import runner
 from tests.row_by_row import RowByRowWarehouse
 from tests.samples import load
 from tests.support import assert_same_rows, run_sql, values_of
@@ -93,6 +94,23 @@ def test_each_response_is_staged_once_and_rejects_are_kept(spark, rough_dir, tmp
     assert set(values_of(rejects, "reason")) >= {"not_array", "malformed_cart", "bad_value"}
 
 
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (streaming.stream_latest_products, PRODUCT_SNAPSHOTS),
+        (streaming.stream_stage_carts, API_PAYLOADS),
+    ],
+)
+def test_a_backlog_is_worked_off_in_steps(spark, rough_dir, tmp_path, monkeypatch, job, table):
+    monkeypatch.setattr(runner, "MAX_BATCH_BYTES", 1)
+    landing = Landing(spark, rough_dir, tmp_path, table)
+    for condition in IN_ANY_ORDER:
+        landing.deliver(condition)
+    result = job(spark, landing.data_dir, landing.root)
+    assert_same_rows(result, run_sql(rough_dir, equivalent_sql(job.__name__)))
+    assert len(list(Path(landing.root).glob("_checkpoints/*/commits/[0-9]"))) == 3
+
+
 def test_a_load_that_arrives_out_of_order_stops_the_stream(spark, rough_dir, tmp_path):
     landing = Landing(spark, rough_dir, tmp_path, USER_SNAPSHOTS)
     landing.deliver(IN_LOAD_ORDER[1])
