@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import is_any_time, time_literal
 from starwright.functions.money import to_price
-from starwright.operators.joins import lookup
+from starwright.operators.joins import lookup, measured
 from starwright.operators.numbering import highest_key, with_consecutive_keys
 from starwright.operators.scd import type2_history
 from starwright.operators.sequences import Sequences
@@ -88,9 +88,8 @@ def _respliced(
         .where(f"NOT ({_STATE} <=> known)")
         .drop("known")
     )
-    later = users.where(is_any_time("load_ts", later_loads)).join(
-        late.selectExpr("bigint(customer_id) AS id"), "id", "left_semi"
-    )
+    late_ids = measured(late.selectExpr("bigint(customer_id) AS id"))
+    later = lookup(users.where(is_any_time("load_ts", later_loads)), late_ids, "id", required=True)
     following = (
         _sightings(later)
         .groupBy("customer_id")

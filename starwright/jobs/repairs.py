@@ -79,7 +79,7 @@ def fact_item_dedup(spark: SparkSession, data_dir: str, root: str | None = None)
         .where("first_load < last_load")
         .drop("last_load")
     )
-    judged = lookup(items, measured(reloaded_carts).for_join, "cart_sk").selectExpr(
+    judged = lookup(items, measured(reloaded_carts), "cart_sk").selectExpr(
         *TRACED_ITEMS.columns, "if(created_at > first_load, 'removed', 'kept') AS fate"
     )
     written = Folder(spark, store.write(TRACED_ITEMS.extended(fate="string"), judged, ["fate"]))
@@ -123,13 +123,13 @@ def duplicate_category_merge(
     stored, products = store.read(DIM_CATEGORY), store.read(DIM_PRODUCT)
     survivors = category_keys(stored).withColumnRenamed("category_sk", "surviving_sk")
     keyed = stored.withColumn("category_key", folded("category_name"))
-    categories = measured(keyed.join(survivors, "category_key", "left"))
+    categories = keyed.join(survivors, "category_key", "left")
     survives = F.expr("category_sk <=> surviving_sk")
-    retired = categories.for_join.where(~survives).select("category_sk", "surviving_sk")
+    retired = categories.where(~survives).select("category_sk", "surviving_sk")
     moved = products.join(retired, "category_sk").withColumn("category_sk", F.col("surviving_sk"))
     store.save_together(
         [
-            (DIM_CATEGORY, Mode.REPLACE, categories.rows.where(survives).select(*stored.columns)),
+            (DIM_CATEGORY, Mode.REPLACE, categories.where(survives).select(*stored.columns)),
             (DIM_PRODUCT, Mode.PATCH, moved.select(*products.columns)),
         ]
     )

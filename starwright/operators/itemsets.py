@@ -53,7 +53,7 @@ def _large_baskets(members: DataFrame) -> tuple[Measured, int]:
     if_long = F.expr(f"if(count > {SLICE_ITEMS}, basket, NULL) AS basket")
     long = measured(members.groupBy("basket").count().groupBy(if_long).count())
     sizes = (
-        members.join(long.for_join, "basket", "left_semi")
+        lookup(members, long, "basket", required=True)
         .groupBy("basket")
         .agg(F.expr("count(DISTINCT item) AS size"))
     )
@@ -61,10 +61,11 @@ def _large_baskets(members: DataFrame) -> tuple[Measured, int]:
 
 
 def _masks(members: DataFrame, giants: Sequence[int]) -> Measured:
-    """For each item of the ``giants``, a ``mask`` with one bit per giant that holds it."""
+    """For each ``member`` of the ``giants``, a ``mask`` with one bit per giant that holds it."""
     bit = F.array_position(F.lit(giants).cast("array<bigint>"), F.col("basket")) - 1
     bits = members.where(F.col("basket").isin(giants)).withColumn("bit", bit)
-    return measured(bits.groupBy("item").agg(F.expr("bit_or(shiftleft(1L, int(bit))) AS mask")))
+    per_item = bits.groupBy(F.expr("item AS member"))
+    return measured(per_item.agg(F.expr("bit_or(shiftleft(1L, int(bit))) AS mask")))
 
 
 def _tiles(occurrences: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def _plus_giants(counted: DataFrame, masks: Measured) -> DataFrame:
     """Add to each set's ``baskets`` the masked baskets that hold all of its items."""
     members = counted.selectExpr("*", "explode(concat(prefix, array(first, item))) AS member")
     return (
-        lookup(members, masks.for_join.withColumnRenamed("item", "member"), "member")
+        lookup(members, masks, "member")
         .groupBy(*_SET)
         .agg(F.expr("max(baskets) + bit_count(bit_and(coalesce(mask, 0))) AS baskets"))
     )
@@ -108,7 +109,7 @@ def _grow(tiles: DataFrame, masks: Measured | None, min_baskets: int) -> Iterato
         yield frequent.rows.selectExpr("concat(prefix, array(first, item)) AS items", "baskets")
         if frequent.count <= size:  # a larger set has size + 1 subsets of this size
             return
-        occurrences = candidates.join(frequent.for_join, _SET, "left_semi")
+        occurrences = lookup(candidates, frequent, _SET, required=True)
         grown = occurrences.withColumn("prefix", F.expr("concat(prefix, array(first))"))
         tiles = materialize(_tiles(grown).where("size(items) > 1"))
 
@@ -117,7 +118,7 @@ def _singles(tiles: DataFrame, masks: Measured | None) -> DataFrame:
     """Count each item's ``baskets`` in the first tiles, those with an empty prefix."""
     held = tiles.where("low = high").selectExpr("explode(items) AS item", "1 AS baskets")
     if masks:
-        held = held.union(masks.rows.selectExpr("item", "bit_count(mask)"))
+        held = held.union(masks.rows.selectExpr("member", "bit_count(mask)"))
     return held.groupBy("item").agg(F.expr("sum(baskets) AS baskets"))
 
 
@@ -133,14 +134,13 @@ def frequent_itemsets(
         mentions = members.groupBy("item").count().where(f"count >= {min_baskets}")
         common_items = pool.submit(measured, mentions.select("item"))
         large, basket_count = _large_baskets(members)
-    members = members.join(common_items.result().for_join, "item", "left_semi")
+    members = lookup(members, common_items.result(), "item", required=True)
 
     largest = large.rows.where(f"size > {GIANT_ITEMS}").orderBy(F.desc("size"), "basket")
     giants = [row.basket for row in largest.head(min(min_baskets - 1, _MASK_BITS))]
     masks = _masks(members, giants) if giants else None
     occurrences = (
-        members.where(~F.col("basket").isin(giants))
-        .join(large.for_join, "basket", "left")
+        lookup(members.where(~F.col("basket").isin(giants)), large, "basket")
         .withColumn("slices", F.expr(f"coalesce(int(ceil(size / {SLICE_ITEMS})), 1)"))
         .withColumn("prefix", F.array().cast("array<bigint>"))
     )

@@ -21,11 +21,6 @@ class Measured(NamedTuple):
     count: int
     is_small: bool
 
-    @property
-    def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast if they are small enough."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
-
 
 def _width(name: str, kind: str) -> str:
     """SQL for about how many bytes a value takes in memory."""
@@ -49,7 +44,7 @@ def measured(table: DataFrame) -> Measured:
 
 def lookup(
     rows: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Measured,
     on: str | Sequence[str],
     where: str | None = None,
     required: bool = False,
@@ -59,24 +54,27 @@ def lookup(
     Rows without a match get nulls, or are dropped if one is ``required``. ``where`` is a further
     SQL condition for a match.
 
-    Adaptive execution broadcasts ``table`` if it measures small and otherwise splits the hot
-    partitions of ``rows``. Two things make sure that it can. The key's hash is joined on as well,
-    because a join that borrows the shuffle of a neighbouring aggregate cannot be split. And the
+    A table that measures small is broadcast, and otherwise adaptive execution splits the hot
+    partitions of ``rows``. Two things make sure of that. The key's hash is joined on as well,
+    because a join that shares its shuffle with a neighbouring aggregate cannot be split. And the
     join is always an outer one, because Spark underestimates exploded ``rows`` and would
     broadcast them in an inner join.
     """
+    is_small = isinstance(table, Measured) and table.is_small
+    if isinstance(table, Measured):
+        table = F.broadcast(table.rows) if is_small else table.rows
     keys = [on] if isinstance(on, str) else list(on)
     kinds = dict(rows.dtypes)
     if any(key in keys and kinds[key] != kind for key, kind in table.dtypes):
         raise TypeError(f"Both sides of a lookup need the same types for {', '.join(keys)}")
+
     theirs = {key: f"_lookup_{key}" for key in keys}
-    terms = [f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs.values())})"]
-    terms += [f"{key} = {other}" for key, other in theirs.items()]
-    if where:
-        terms.append(f"({where})")
-    matched = rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(terms)), "left")
+    same_key = " AND ".join(f"{key} = {other}" for key, other in theirs.items())
+    same_hash = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs.values())})"
+    condition = f"{'true' if is_small else same_hash} AND {same_key} AND ({where or 'true'})"
+    matched = rows.join(table.withColumnsRenamed(theirs), F.expr(condition), "left")
     if required:
-        matched = matched.where(f"coalesce({terms[1]}, false)")
+        matched = matched.where(f"coalesce({same_key}, false)")
     return matched.drop(*theirs.values())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from starwright.operators.numbering import with_consecutive_keys, with_running_total
 
 # The most rows of one key that a single task is asked to sort.
-MAX_WINDOW_ROWS = 1_000_000
+MAX_WINDOW_ROWS = 200_000
 
 
 @dataclass(frozen=True)

@@ -35,7 +35,7 @@ def unusable_records(staged: DataFrame, table: Table) -> DataFrame:
     conflicts = settle(staged, RECORD_IDENTITY, keep=()).where("is_conflict")
     lacks_category = "category IS NULL" if "category" in table.columns else "false"
     rejects = staging.as_rejects(
-        lookup(staged, measured(conflicts).for_join, RECORD_IDENTITY),
+        lookup(staged, measured(conflicts), RECORD_IDENTITY),
         load_ts="created_at",
         endpoint=f"'{staging.ENDPOINTS[table]}'",
         reason=f"""CASE WHEN id IS NULL THEN 'null_id' WHEN is_conflict THEN 'conflict'

@@ -91,9 +91,8 @@ def lines_of_new_carts(
     lines: DataFrame, stored_headers: DataFrame, stored_items: DataFrame
 ) -> DataFrame:
     """Keep the lines of carts without stored items, from the first load that has any."""
-    filled = lookup(
-        stored_items.select("cart_sk"), measured(stored_headers).for_join, "cart_sk", required=True
-    )
+    item_carts = stored_items.select("cart_sk")
+    filled = lookup(item_carts, measured(stored_headers), "cart_sk", required=True)
     headerless = stored_items.where("cart_sk IS NULL AND cart_id IS NOT NULL")
     known = filled.select("cart_id").union(headerless.select("cart_id")).distinct()
     first_loads = (

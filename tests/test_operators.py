@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starwright import audits, jobs, reports
 from starwright.equivalent_sql import equivalent_sql
-from starwright.operators import components, itemsets, sequences
+from starwright.operators import components, itemsets, joins, sequences
 from starwright.operators.flatten import flatten
 from starwright.operators.joins import lookup
 from starwright.operators.numbering import with_consecutive_keys, with_running_total
@@ -103,6 +103,16 @@ def test_a_lookup_into_an_aggregate_splits_a_hot_key(cluster):
         assert "skew=true" in final_plan(found)
 
 
+@pytest.mark.parametrize("limit, is_broadcast", [(10**6, True), (10**4, False)])
+def test_a_measured_table_is_broadcast_only_if_small(spark, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        table = joins.measured(spark.range(10).selectExpr("id", "repeat('x', 5000) AS text"))
+        found = lookup(spark.range(5, 50), table, "id", required=True)
+        assert ("Broadcast" in final_plan(found)) == is_broadcast
+    assert values_of(found, "id") == [5, 6, 7, 8, 9]
+
+
 def test_a_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError):
         lookup(spark.sql("SELECT 1 AS k"), spark.sql("SELECT 1L AS k"), "k")
