@@ -74,7 +74,11 @@ def snapshot_key_conflicts(
     def findings_in(entity: str) -> DataFrame:
         groups = count_variants(snapshots[entity], ["load_ts", "id"])
         return groups.where("records > 1 OR id IS NULL").selectExpr(
-            *(f"'{entity}' AS entity", "load_ts", "string(id) AS record_id", "records", "variants"),
+            f"'{entity}' AS entity",
+            "load_ts",
+            "string(id) AS record_id",
+            "records",
+            "variants",
             """CASE WHEN id IS NULL THEN 'null_id' WHEN variants = 1 THEN 'repeat'
                     ELSE 'conflict' END AS kind""",
         )
@@ -113,8 +117,12 @@ def _unmatched(
         .where("NOT is_sent")
         .join(known, "missing_id", "left")
         .selectExpr(
-            *("load_ts", f"'{entity}' AS entity", "missing_id", "mentions"),
-            *("is_stored IS NOT NULL AS in_warehouse", "arrives_at"),
+            "load_ts",
+            f"'{entity}' AS entity",
+            "missing_id",
+            "mentions",
+            "is_stored IS NOT NULL AS in_warehouse",
+            "arrives_at",
         )
     )
 
@@ -150,7 +158,11 @@ def category_list_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
         )
         .join(known.selectExpr("*", "true AS is_stored"), "category_key", "left")
         .selectExpr(
-            *("load_ts", "category_key", "listed", "products", "spellings"),
+            "load_ts",
+            "category_key",
+            "listed",
+            "products",
+            "spellings",
             "is_stored IS NOT NULL AS in_warehouse",
         )
     )
@@ -168,7 +180,9 @@ def _absent(entity: str, members: DataFrame, snapshots: DataFrame) -> DataFrame:
         .join(last_sightings, "member_id", "left")
         .join(loads, "load_ts", "left")
         .selectExpr(
-            *(f"'{entity}' AS entity", "member_id", "load_ts AS last_seen"),
+            f"'{entity}' AS entity",
+            "member_id",
+            "load_ts AS last_seen",
             f"coalesce(later_loads, {load_count}) AS loads_missed",
         )
         .where("loads_missed > 0")
@@ -229,7 +243,12 @@ def product_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         f"if({field} <=> lag({field}) {by_load}, NULL, '{field}')" for field in _PRODUCT_FIELDS
     )
     compared = lookup(settled, loads, "load_ts").selectExpr(
-        *("id", "load_ts", "price", "is_conflict", "previous_load", "next_load"),
+        "id",
+        "load_ts",
+        "price",
+        "is_conflict",
+        "previous_load",
+        "next_load",
         f"lag(load_ts) {by_load} <=> previous_load AS was_there",
         f"lead(load_ts) {by_load} <=> next_load AS stays",
         f"lag(price) {by_load} AS price_before",
@@ -263,7 +282,9 @@ def cart_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     revision = ["cart_id", "load_ts", "previous_load_ts", "user_changed"]
     signed_lines = revised.selectExpr(
-        *("cart_id", "load_ts", "previous.load_ts AS previous_load_ts"),
+        "cart_id",
+        "load_ts",
+        "previous.load_ts AS previous_load_ts",
         "NOT (user_id <=> previous.user_id) AS user_changed",
         "stack(2, 1, lines, -1, previous.lines) AS (sign, side)",
     ).selectExpr(*revision, "sign", "posexplode_outer(side) AS (position, line)")

@@ -52,7 +52,10 @@ def unique_key_violations(spark: SparkSession, data_dir: str, root: str | None =
     rules = list(_key_rules(_warehouse(spark, data_dir)))
     counted = union_all(
         key_counts(keys, keys.columns).selectExpr(
-            *(f"'{table.name}' AS table_name", f"'{rule}' AS rule", "has_null", "occurrences"),
+            f"'{table.name}' AS table_name",
+            f"'{rule}' AS rule",
+            "has_null",
+            "occurrences",
             f"""if(occurrences > 1 OR has_null, to_json(struct({", ".join(keys.columns)})), NULL)
                 AS key""",
         )
@@ -152,7 +155,10 @@ def header_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         headers.join(per_cart, "cart_sk", "left")
         .where(f"loads IS NULL OR NOT ({agrees_with('line')})")
         .selectExpr(
-            *("cart_sk", "cart_id", "total_items", "total_value"),
+            "cart_sk",
+            "cart_id",
+            "total_items",
+            "total_value",
             *(f"coalesce({name}, 0) AS {name}" for name in figures),
             f"""CASE WHEN loads IS NULL THEN 'no_items'
                      WHEN {agrees_with("first")} THEN 'reappended'

@@ -157,8 +157,14 @@ def customer_history_backfill(
         store.read(CUSTOMER_HISTORY)
         .join(earlier, identity, "left")
         .selectExpr(
-            *("customer_sk", *identity, "end_date", "is_current"),
-            *("full_name", "email", "phone", "full_address"),
+            "customer_sk",
+            *identity,
+            "end_date",
+            "is_current",
+            "full_name",
+            "email",
+            "phone",
+            "full_address",
             """CASE WHEN existed IS NULL THEN 'added'
                     WHEN end_date <=> earlier_end THEN 'kept'
                     ELSE 'shortened'
@@ -208,8 +214,13 @@ def customer_history_without_password(
         F.expr("int(count(*)) AS versions"),
     )
     history = merged.selectExpr(
-        *("first_sk AS customer_sk", "customer_id", *shared, "first_start AS start_date"),
-        *("last.end_date", "last.is_current", "versions"),
+        "first_sk AS customer_sk",
+        "customer_id",
+        *shared,
+        "first_start AS start_date",
+        "last.end_date",
+        "last.is_current",
+        "versions",
     )
     survivors = runs.where("starts_run").selectExpr(
         "customer_id", "run", "customer_sk AS surviving_sk"

@@ -73,9 +73,19 @@ def warehouse_refresh(
         _with_customer(items, store)
         .join(products, "product_sk", "left")
         .select(
-            *("created_at", "cart_id", "line_no", "product_id", "quantity", "price", "total"),
-            *("cart_date", "total_value", "customer_id", "customer_start"),
-            *("title", "category_name"),
+            "created_at",
+            "cart_id",
+            "line_no",
+            "product_id",
+            "quantity",
+            "price",
+            "total",
+            "cart_date",
+            "total_value",
+            "customer_id",
+            "customer_start",
+            "title",
+            "category_name",
         )
     )
 
@@ -108,9 +118,18 @@ def scd1_product(
         _named_products(loader.store)
         .where("product_id IS NOT NULL")
         .select(
-            *("product_sk", "product_id", "title", "price", "description", "image_url"),
-            *("rating_rate", "rating_count", "category_name"),
-            *("data_hash", "created_at", "updated_at"),
+            "product_sk",
+            "product_id",
+            "title",
+            "price",
+            "description",
+            "image_url",
+            "rating_rate",
+            "rating_count",
+            "category_name",
+            "data_hash",
+            "created_at",
+            "updated_at",
         )
     )
 
@@ -141,8 +160,13 @@ def fact_cart_load(
     tables = [DIM_CUSTOMER, FACT_CART]
     loader = _load_snapshots(spark, data_dir, root, RECORD_SNAPSHOTS, tables, rules)
     return _with_customer(loader.written(FACT_CART), loader.store).select(
-        *("cart_sk", "cart_id", "customer_id", "customer_start"),
-        *("cart_date", "total_items", "total_value"),
+        "cart_sk",
+        "cart_id",
+        "customer_id",
+        "customer_start",
+        "cart_date",
+        "total_items",
+        "total_value",
     )
 
 
@@ -152,10 +176,16 @@ def fact_cart_item_load(
     """Append every cart line of every load, with its header, product and dimension price."""
     loader = _load_snapshots(spark, data_dir, root, RECORD_SNAPSHOTS, LOADED_TABLES, rules)
     return loader.written(TRACED_ITEMS).selectExpr(
-        *("cart_item_sk", "created_at", "cart_id", "line_no", "product_id"),
+        "cart_item_sk",
+        "created_at",
+        "cart_id",
+        "line_no",
+        "product_id",
         "cart_sk IS NOT NULL AS has_header",
         "product_sk IS NOT NULL AS has_product",
-        *("quantity", "price", "total"),
+        "quantity",
+        "price",
+        "total",
     )
 
 

@@ -138,7 +138,10 @@ def duplicate_category_merge(
         .join(moved.selectExpr("product_sk", "true AS was_moved"), "product_sk", "left")
         .join(store.read(DIM_CATEGORY), "category_sk", "left")
         .selectExpr(
-            *("product_sk", "product_id", "category_sk", "category_name"),
+            "product_sk",
+            "product_id",
+            "category_sk",
+            "category_name",
             "was_moved IS NOT NULL AS moved",
         )
     )

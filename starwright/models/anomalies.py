@@ -68,8 +68,12 @@ def _incoming_lines(carts: DataFrame, snapshots: DataFrame, catalog: DataFrame)
         F.expr("min_by(category_sk, product_sk) AS category_sk"),
     )
     lines = staging.snapshot_lines(carts.where("id IS NOT NULL").distinct()).selectExpr(
-        *("created_at AS load_ts", "cart_id", "user_id", "string(user_id) AS customer_id"),
-        *("string(product_id) AS product_id", "quantity"),
+        "created_at AS load_ts",
+        "cart_id",
+        "user_id",
+        "string(user_id) AS customer_id",
+        "string(product_id) AS product_id",
+        "quantity",
     )
     priced = lookup(lookup(lines, sent, ["load_ts", "product_id"]), stored, "product_id")
     return priced.withColumn("price", F.coalesce("price", "stored_price"))
@@ -104,7 +108,12 @@ def cart_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     incoming, snapshots, headers, items, versions, catalog = read_tables(
         spark,
         data_dir,
-        *(CART_SNAPSHOTS, PRODUCT_SNAPSHOTS, FACT_CART, FACT_CART_ITEM, DIM_CUSTOMER, DIM_PRODUCT),
+        CART_SNAPSHOTS,
+        PRODUCT_SNAPSHOTS,
+        FACT_CART,
+        FACT_CART_ITEM,
+        DIM_CUSTOMER,
+        DIM_PRODUCT,
     )
     past_carts = with_customer_id(headers, versions)
     categories = catalog.where("category_sk IS NOT NULL").select("product_sk", "category_sk")
@@ -127,11 +136,17 @@ def cart_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     signals = lookup(carts, habits, "customer_id").selectExpr(
-        *("load_ts", "cart_id", "user_id", "coalesce(known_carts, 0) AS known_carts"),
-        *("line_count", "units", "value"),
+        "load_ts",
+        "cart_id",
+        "user_id",
+        "coalesce(known_carts, 0) AS known_carts",
+        "line_count",
+        "units",
+        "value",
         f"{_deviation(habits, 'units')} AS units_deviation",
         f"{_deviation(habits, 'value')} AS value_deviation",
-        *("unfamiliarity", "faulty_lines"),
+        "unfamiliarity",
+        "faulty_lines",
     )
     strengths = {
         "quantity": "abs(units_deviation)",

@@ -17,7 +17,11 @@ from starwright.session import materialize
 TRAINING_PERIODS = 3
 
 _FEATURES = [
-    *("ln(earlier_carts)", "ln(recency)", "ln(tenure)", "log1p(last_month)", "log1p(last_quarter)"),
+    "ln(earlier_carts)",
+    "ln(recency)",
+    "ln(tenure)",
+    "log1p(last_month)",
+    "log1p(last_quarter)",
     # The carts that the customer would have bought since their last, at their usual pace.
     "log1p(recency * earlier_carts / (tenure - recency + 30))",
     # Each older period gets an intercept of its own, so a past season does not set today's rate.

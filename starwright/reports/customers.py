@@ -58,8 +58,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("count(*) AS active_customers"), sum_or_zero("revenue").alias("revenue"))
         .selectExpr("*", "max(active_customers) OVER (PARTITION BY cohort_month) AS cohort_size")
         .selectExpr(
-            *("cohort_month", "months_since", "active_customers", "cohort_size"),
-            *("active_customers / cohort_size AS retention", "revenue"),
+            "cohort_month",
+            "months_since",
+            "active_customers",
+            "cohort_size",
+            "active_customers / cohort_size AS retention",
+            "revenue",
         )
     )
 

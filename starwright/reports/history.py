@@ -23,7 +23,9 @@ def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("*", f"stack({len(CUSTOMER_ATTRIBUTES)}, {pairs}) AS (attribute, old, new)")
         .where("NOT (old <=> new)")
         .selectExpr(
-            *("customer_id", "start_date AS changed_at", "attribute"),
+            "customer_id",
+            "start_date AS changed_at",
+            "attribute",
             "if(attribute = 'password', NULL, old) AS old_value",
             "if(attribute = 'password', NULL, new) AS new_value",
         )

@@ -32,7 +32,11 @@ def top_products_per_category(spark: SparkSession, data_dir: str, top: int = 10)
         "category_sk",
         """row_number() OVER (PARTITION BY cart_month, category_sk
                               ORDER BY revenue DESC, product_sk) AS sales_rank""",
-        *("product_sk", "product_id", "title", "units", "revenue"),
+        "product_sk",
+        "product_id",
+        "title",
+        "units",
+        "revenue",
     )
     return ranked.where(f"sales_rank <= {top}")
 
@@ -46,7 +50,9 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ranked = with_running_total(catalog, "greatest(revenue, 0)", [F.desc("revenue"), "product_sk"])
     return ranked.selectExpr(
-        *("product_sk", "product_id", "revenue"),
+        "product_sk",
+        "product_id",
+        "revenue",
         "if(revenue > 0, double(running_total) / double(grand_total), NULL) AS cumulative_share",
         """CASE WHEN revenue <= 0 THEN 'none'
                 WHEN (running_total - revenue) * 100 < grand_total * 80 THEN 'A'
@@ -89,7 +95,11 @@ def product_pairs(spark: SparkSession, data_dir: str, min_carts: int = 5) -> Dat
         pairs.join(found.singles.toDF("product_a", "carts_a"), "product_a")
         .join(found.singles.toDF("product_b", "carts_b"), "product_b")
         .selectExpr(
-            *("product_a", "product_b", "pair_carts", "carts_a", "carts_b"),
+            "product_a",
+            "product_b",
+            "pair_carts",
+            "carts_a",
+            "carts_b",
             f"double(pair_carts) * {found.basket_count} / (double(carts_a) * carts_b) AS lift",
         )
     )

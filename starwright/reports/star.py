@@ -36,8 +36,20 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(categories, "category_sk", "left")
         .join(days.withColumnRenamed("date_id", "cart_date"), "cart_date", "left")
         .select(
-            *("cart_item_sk", "quantity", "price", "total", "cart_id", "cart_date"),
-            *("customer_id", "full_name", "full_address"),
-            *("product_id", "title", "category_name", "year", "quarter", "is_weekend"),
+            "cart_item_sk",
+            "quantity",
+            "price",
+            "total",
+            "cart_id",
+            "cart_date",
+            "customer_id",
+            "full_name",
+            "full_address",
+            "product_id",
+            "title",
+            "category_name",
+            "year",
+            "quarter",
+            "is_weekend",
         )
     )

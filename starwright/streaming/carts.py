@@ -43,8 +43,15 @@ def stream_stage_carts(spark: SparkSession, data_dir: str, root: str | None = No
     drain(writer, store, "cart_lines")
     written = read_folders(spark, staging.screened(STG_CARTS), [folder])
     return written.where("outcome = 'staged'").select(
-        *("payload_id", "record_no", "line_no", "cart_id", "user_id", "date"),
-        *("product_id", "quantity", "created_at"),
+        "payload_id",
+        "record_no",
+        "line_no",
+        "cart_id",
+        "user_id",
+        "date",
+        "product_id",
+        "quantity",
+        "created_at",
     )
 
 

@@ -119,8 +119,16 @@ def stream_scd2_customer(
         )
         .where("is_new")
         .selectExpr(
-            *("customer_sk", "customer_id", "start_date"),
-            *("closed_at AS end_date", "closed_at IS NULL AS is_current", "previous_start"),
-            *("full_name", "email", "phone", "full_address", "data_hash"),
+            "customer_sk",
+            "customer_id",
+            "start_date",
+            "closed_at AS end_date",
+            "closed_at IS NULL AS is_current",
+            "previous_start",
+            "full_name",
+            "email",
+            "phone",
+            "full_address",
+            "data_hash",
         )
     )
