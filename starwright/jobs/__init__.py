@@ -16,8 +16,6 @@ from starwright.jobs.ingest import (
     customer_attributes,
     explode_cart_lines,
     flatten_nested,
-    json_entity_scan,
-    json_list_scan,
     malformed_carts,
     row_fingerprint,
     stage_carts,
@@ -49,6 +47,7 @@ from starwright.jobs.repairs import (
     late_customer_repair,
     scd2_interval_repair,
 )
+from starwright.jobs.scans import json_entity_scan, json_list_scan
 
 __all__ = [
     "calendar_gap_fill",

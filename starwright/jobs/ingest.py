@@ -1,4 +1,4 @@
-"""From landed JSON to typed records and staging tables."""
+"""From responses and nested records to flat, typed rows and staging tables."""
 
 from __future__ import annotations
 
@@ -6,110 +6,26 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from starwright import schema
 from starwright.functions.hashing import fingerprint
-from starwright.functions.json_values import json_kind, json_number
+from starwright.functions.json_values import json_kind
 from starwright.operators.flatten import flatten
-from starwright.operators.unions import union_all
 from starwright.plans import staging
 from starwright.plans.dimensions import customer_records
 from starwright.plans.feeds import response_feed, write_screened
 from starwright.plans.loader import Loader
 from starwright.schema import API_PAYLOADS, QUARANTINE, RUN_LOG, Table
-from starwright.sources.landing import land_responses, read_responses
-from starwright.sources.payloads import broken_responses, explode_records, sent_value
 from starwright.sources.store import Edit, Mode, Store
 from starwright.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-_ENTITIES = {
-    "products": schema.PRODUCT_SNAPSHOTS,
-    "users": schema.USER_SNAPSHOTS,
-    "carts": schema.CART_SNAPSHOTS,
-}
-_JSON_KEYS = {"user_id": "userId", "product_id": "productId"}
-
-UNDECODABLE_RESPONSES = Table("undecodable_responses", QUARANTINE.columns)
-
-
-def _converted(text: str, kind: DataType) -> str:
-    """SQL that gives the sent ``text``, a leaf or a nest of them, its declared type."""
-    if isinstance(kind, StructType):
-        fields = ", ".join(
-            f"'{name}', {_converted(f'{text}.{_JSON_KEYS.get(name, name)}', kind[name].dataType)}"
-            for name in kind.names
-        )
-        return f"if({text} IS NULL, NULL, named_struct({fields}))"
-    if isinstance(kind, ArrayType):
-        return f"transform({text}, element -> {_converted('element', kind.elementType)})"
-    if isinstance(kind, StringType):
-        return sent_value(text.removeprefix("sent."), "string")
-    return json_number(text, kind.simpleString())
-
-
-def read_entities(responses: DataFrame) -> DataFrame:
-    """One typed, nested row per product, user or cart in ``responses``.
-
-    Each entity is read by its declared schema and leaves the others' columns null. A field of the
-    wrong shape or type is null, and everything around it stays intact.
-    """
-    owned = {
-        name: (endpoint, kind)
-        for endpoint, table in _ENTITIES.items()
-        for name, kind in table.columns.items()
-        if name not in ("id", "load_ts")
-    }
-
-    def entity(endpoint: str) -> DataFrame:
-        fields = (
-            f"{_converted(f'sent.{_JSON_KEYS.get(name, name)}', DataType.fromDDL(kind))} AS {name}"
-            if owner == endpoint
-            else f"cast(NULL AS {kind}) AS {name}"
-            for name, (owner, kind) in owned.items()
-        )
-        return (
-            explode_records(responses, endpoint)
-            .where("sent IS NOT NULL")
-            .selectExpr("load_ts", "endpoint", f"{sent_value('id', 'string')} AS id", *fields)
-        )
-
-    return union_all(map(entity, _ENTITIES))
-
-
-def _landed(store: Store, data_dir: str, *endpoints: str) -> DataFrame:
-    """Land the responses of ``endpoints`` as JSON files in the store's root and read them back.
-
-    Those that cannot be decoded are written to ``undecodable_responses`` and counted in the log.
-    """
-    folder = store.new_folder("landed_responses")
-    payloads = read_table(store.spark, data_dir, API_PAYLOADS)
-    land_responses(payloads.where(F.col("endpoint").isin(*endpoints)), folder)
-    responses = read_responses(store.spark, folder)
-    broken = staging.as_rejects(broken_responses(responses), reason="status", content="body")
-    report = store.save(UNDECODABLE_RESPONSES, Mode.REPLACE, broken)
-    if count := report.count():
-        log.warning("%d response(s) cannot be decoded; see %s", count, UNDECODABLE_RESPONSES.name)
-    return responses
-
-
-def json_entity_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Land product, user and cart responses as JSON files and read them as nested records."""
-    return read_entities(_landed(Store(spark, root), data_dir, *_ENTITIES))
-
-
-def json_list_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Land the category lists, bare JSON arrays of strings, as files and read their names."""
-    names = staging.screen_categories(_landed(Store(spark, root), data_dir, "categories"))
-    return names.where("outcome = 'staged'").select("load_ts", "record_no", "category_name")
-
 
 def _stage_all_loads(
     spark: SparkSession, data_dir: str, root: str | None, table: Table
-) -> tuple[Store, Table, Table]:
-    """Publish ``<table>_by_load`` and ``<table>_rejects``, each with one folder per load."""
+) -> tuple[DataFrame, DataFrame]:
+    """Publish and return ``<table>_by_load`` and ``<table>_rejects``, with a folder per load."""
     store = Store(spark, root)
     staged, rejected = write_screened(store, table, read_table(spark, data_dir, API_PAYLOADS))
     traced = dict(payload_id="bigint", record_no="int", **table.columns)
@@ -118,33 +34,32 @@ def _stage_all_loads(
     store.publish(
         [Edit(rows, Mode.REPLACE, staged.of()), Edit(rejects, Mode.REPLACE, rejected.of())]
     )
-    return store, rows, rejects
+    return store.read(rows), store.read(rejects)
 
 
 def stage_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Turn the product responses of all loads into flat, typed rows and quarantine the rest."""
-    store, rows, _ = _stage_all_loads(spark, data_dir, root, schema.STG_PRODUCTS)
-    return store.read(rows).select(*schema.STG_PRODUCTS.columns)
+    products, _ = _stage_all_loads(spark, data_dir, root, schema.STG_PRODUCTS)
+    return products.select(*schema.STG_PRODUCTS.columns)
 
 
 def stage_users(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Turn the user responses of all loads into flat, typed rows and quarantine the rest."""
-    store, rows, _ = _stage_all_loads(spark, data_dir, root, schema.STG_USERS)
-    return store.read(rows).select(*schema.STG_USERS.columns)
+    users, _ = _stage_all_loads(spark, data_dir, root, schema.STG_USERS)
+    return users.select(*schema.STG_USERS.columns)
 
 
 def stage_categories(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stage the source's category lists exactly as sent, with each name's place."""
-    store, rows, _ = _stage_all_loads(spark, data_dir, root, schema.STG_CATEGORIES)
-    return store.read(rows)
+    names, _ = _stage_all_loads(spark, data_dir, root, schema.STG_CATEGORIES)
+    return names
 
 
 def _stage_and_report_carts(
     spark: SparkSession, data_dir: str, root: str | None
 ) -> tuple[DataFrame, DataFrame]:
     """Stage all carts, log each load's figures and return the lines and the rejects."""
-    store, *tables = _stage_all_loads(spark, data_dir, root, schema.STG_CARTS)
-    lines, rejects = map(store.read, tables)
+    lines, rejects = _stage_all_loads(spark, data_dir, root, schema.STG_CARTS)
     outcomes = lines.selectExpr("created_at AS load_ts", "'staged' AS reason").union(
         rejects.select("load_ts", "reason")
     )

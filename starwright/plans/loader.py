@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starwright.operators.unions import union_all
-from starwright.plans.feeds import Batch, Feed
-from starwright.plans.merge import LOADED_TABLES, Merge, Tally, Written, change_feed
+from starwright.plans.feeds import Feed
+from starwright.plans.merge import LOADED_TABLES, Merge, change_feed
+from starwright.plans.publication import Publication, Sizes, publications
 from starwright.plans.rules import DEFAULT_RULES, LoadRules
 from starwright.schema import QUARANTINE, RUN_LOG, STAGING_TABLES, Table
 from starwright.session import JobPool
@@ -31,18 +29,6 @@ class IntegrityError(RuntimeError):
     """A load's rows break a key constraint."""
 
 
-@dataclass
-class _Publication:
-    """Everything that becomes visible when one load completes."""
-
-    load: datetime
-    status: str
-    last_keys: dict[str, int]
-    edits: list[Edit] = field(default_factory=list)
-    log_rows: list[dict] = field(default_factory=list)
-    problems: list[str] = field(default_factory=list)
-
-
 class Loader:
     """Keeps ``tables`` of a store up to date with a feed.
 
@@ -124,69 +110,33 @@ class Loader:
             raise LoadOrderError(f"Load {loads[0]} arrived after load {max(applied)} was applied")
 
         with JobPool(self.store.spark) as pool:
-            measured = pool.submit(self._measure)
+            measuring = pool.submit(Sizes.of, self.store, [*STAGING_TABLES, *self.tables])
             batch = feed.stage(self.store, loads)
-            staged = pool.submit(_count_staged, batch)
-            row_counts, last_keys = measured.result()
-            merge = Merge(self.store, batch, self.tables, self._rules, last_keys, self._after_write)
-            merged, unusable = merge.run()
+        sizes = measuring.result()
+        merged = Merge(
+            self.store, batch, self.tables, self._rules, sizes.last_keys, self._after_write
+        ).run()
 
-        publications = []
-        for load in loads:
-            status = "refused" if load in batch.refused else "applied"
-            publication = _Publication(load, status, dict(last_keys))
-            for table, written in (staged.result() | merged).items():
-                _add_table(publication, table, written, row_counts)
-            rejects = [path for part in (*batch.rejected, *unusable) for path in part.of([load])]
-            publication.edits.append(Edit(QUARANTINE, Mode.APPEND, rejects))
-            publications.append(publication)
-            last_keys = publication.last_keys
-        self._publish(publications, started_at)
-
-    def _measure(self) -> tuple[dict[str, int], dict[str, int]]:
-        """Each table's size and last key. Tables are scanned only if the store lacks these.
-
-        Keys that children refer to count as used, so a new row never adopts an orphan.
-        """
-        counts = {t.name: self.store.row_count(t) for t in (*STAGING_TABLES, *self.tables)}
-        last_keys = dict.fromkeys(self._names, 0) | self.store.mark("last_keys", {})
-        keys_known = self.store.mark("last_keys") is not None
-
-        def scan(table: Table) -> tuple[int, dict[str, int | None]]:
-            owners = (table, *table.parents) if table.key else ()
-            highest = (F.max(owner.surrogate) for owner in owners)
-            count, *keys = self.store.read(table).agg(F.expr("count(*)"), *highest).first()
-            return count, {owner.name: key for owner, key in zip(owners, keys)}
-
-        unknown = [
-            table
-            for table in (*STAGING_TABLES, *self.tables)
-            if counts[table.name] is None or (counts[table.name] and not keys_known)
-        ]
-        with JobPool(self.store.spark) as pool:
-            for table, (count, keys) in zip(unknown, pool.map(scan, unknown)):
-                counts[table.name] = count
-                for name, key in keys.items():
-                    last_keys[name] = max(last_keys[name], key or 0)
-        return counts, last_keys
-
-    def _publish(self, publications: Sequence[_Publication], started_at: datetime) -> None:
-        entries = [row for publication in publications for row in publication.log_rows]
+        due = list(publications(merged, loads, sizes))
+        entries = [entry for publication in due for entry in publication.log_entries()]
         run_log = LoadFolders.write(self.store, RUN_LOG, self._log_frame(entries, started_at))
-        for publication in publications:
-            load = publication.load
-            if publication.problems:
-                raise IntegrityError(f"Load {load}: {'; '.join(publication.problems)}")
-            self.store.publish(
-                [*publication.edits, Edit(RUN_LOG, Mode.APPEND, run_log.of([load]))],
-                loads=self._outcomes_with(load, publication.status),
-                last_keys=publication.last_keys,
-                loaded_tables=self._names,
-            )
-            self._published += publication.edits
-            inserted = {row["table_name"]: row["inserted"] for row in publication.log_rows}
-            level = logging.INFO if publication.status == "applied" else logging.WARNING
-            log.log(level, "Load %s finished: %s, inserted %s", load, publication.status, inserted)
+        for publication in due:
+            self._publish(publication, run_log)
+
+    def _publish(self, publication: Publication, run_log: LoadFolders) -> None:
+        load, status = publication.load, publication.status
+        if publication.problems:
+            raise IntegrityError(f"Load {load}: {'; '.join(publication.problems)}")
+        self.store.publish(
+            [*publication.edits, Edit(RUN_LOG, Mode.APPEND, run_log.of([load]))],
+            loads=self._outcomes_with(load, status),
+            last_keys=publication.sizes.last_keys,
+            loaded_tables=self._names,
+        )
+        self._published += publication.edits
+        inserted = {table.name: tally.inserted for table, tally in publication.tallies.items()}
+        level = logging.INFO if status == "applied" else logging.WARNING
+        log.log(level, "Load %s finished: %s, inserted %s", load, status, inserted)
 
     def _outcomes_with(self, load: datetime, status: str) -> dict[str, str]:
         return self.store.mark("loads", {}) | {load.isoformat(): status}
@@ -203,52 +153,3 @@ class Loader:
         times = dict(started_at=started_at, finished_at=datetime.now(timezone.utc))
         rows = small_frame(self.store.spark, RUN_LOG, [entry | times for entry in entries])
         return rows.coalesce(1)
-
-
-def _count_staged(batch: Batch) -> dict[Table, Written]:
-    """Count the rows that were written for each staging table and load."""
-    if not batch.staged:
-        return {}
-    labelled = union_all(
-        part.read().selectExpr(f"'{part.table.name}' AS name", "created_at")
-        for part in batch.staged
-    )
-    counts = labelled.groupBy("name", "created_at").count().collect()
-    parts = {part.table.name: part for part in batch.staged}
-    return {
-        table: Written(
-            parts[table.name],
-            {load: Tally(count) for name, load, count in counts if name == table.name},
-        )
-        for table in STAGING_TABLES
-        if table.name in parts
-    }
-
-
-def _add_table(
-    publication: _Publication, table: Table, written: Written, row_counts: dict[str, int]
-) -> None:
-    """Add one table's edit and log row to a publication, and bring ``row_counts`` up to it."""
-    load, tally = publication.load, Tally()
-    if publication.status == "applied":
-        tally, folders = written.tallies.get(load, tally), written.folders.of([load])
-        if table in STAGING_TABLES:
-            mode, row_counts[table.name] = Mode.REPLACE, tally.inserted
-        else:
-            mode = Mode.PATCH if tally.updated else Mode.APPEND
-            row_counts[table.name] += tally.inserted
-            publication.edits.append(Edit(change_feed(table), Mode.APPEND, folders))
-        if tally.last_key is not None:
-            publication.last_keys[table.name] = tally.last_key
-        publication.edits.append(Edit(table, mode, folders, row_counts[table.name]))
-        publication.problems += written.problems.get(load, [])
-    publication.log_rows.append(
-        dict(
-            load_ts=load,
-            table_name=table.name,
-            status=publication.status,
-            inserted=tally.inserted,
-            updated=tally.updated,
-            row_count=row_counts[table.name],
-        )
-    )

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.operators.unions import union_all
 from starwright.plans import checks, dimensions, facts
 from starwright.plans.feeds import Batch
 from starwright.plans.rules import LoadRules
@@ -21,6 +22,7 @@ from starwright.schema import (
     DIM_PRODUCT,
     FACT_CART,
     QUARANTINE,
+    STAGING_TABLES,
     STG_CARTS,
     STG_PRODUCTS,
     STG_USERS,
@@ -59,6 +61,38 @@ class Written:
     tallies: Mapping[datetime, Tally]
     problems: Mapping[datetime, Sequence[str]] = field(default_factory=dict)
 
+    def tally(self, load: datetime) -> Tally:
+        return self.tallies.get(load, Tally())
+
+
+@dataclass(frozen=True)
+class Merged:
+    """All that a batch wrote: staging and warehouse ``tables``, and rows for quarantine."""
+
+    tables: Mapping[Table, Written]
+    rejected: Sequence[LoadFolders]
+    refused: frozenset[datetime]
+
+
+def _count_staged(batch: Batch) -> dict[Table, Written]:
+    """Count the rows that were written for each staging table and load."""
+    if not batch.staged:
+        return {}
+    labelled = union_all(
+        part.read().selectExpr(f"'{part.table.name}' AS name", "created_at")
+        for part in batch.staged
+    )
+    counts = labelled.groupBy("name", "created_at").count().collect()
+    parts = {part.table.name: part for part in batch.staged}
+    return {
+        table: Written(
+            parts[table.name],
+            {load: Tally(count) for name, load, count in counts if name == table.name},
+        )
+        for table in STAGING_TABLES
+        if table.name in parts
+    }
+
 
 class Merge:
     """One batch on its way into ``tables``.
@@ -86,27 +120,29 @@ class Merge:
         self._stored: dict[Table, Future[DataFrame]] = {}
         self._written: dict[Table, Future[LoadFolders]] = {}
 
-    def run(self) -> tuple[dict[Table, Written], list[LoadFolders]]:
-        """Return what was written for each table, and the records that were set aside."""
+    def run(self) -> Merged:
+        """Run all steps. If one fails, the others are waited for and its error is raised."""
         sources = [source for table, source in _MEMBER_SOURCES.items() if table in self._tables]
         with JobPool(self._store.spark) as pool:
             for table in self._tables:
                 self._stored[table] = pool.submit(self._read_stored, table)
                 self._written[table] = pool.submit(self._write, table)
-            rejected = [pool.submit(self._write_unusable, source) for source in sources]
+            unusable = [pool.submit(self._write_unusable, source) for source in sources]
+            staged = pool.submit(_count_staged, self._batch)
             tallies = {table: pool.submit(self._tally, table) for table in self._tables}
             problems = {table: pool.submit(self._check, table) for table in self._tables}
         written = {
             table: Written(future.result(), tallies[table].result(), problems[table].result())
             for table, future in self._written.items()
         }
-        return written, [future.result() for future in rejected]
+        rejected = [*self._batch.rejected, *(future.result() for future in unusable)]
+        return Merged(staged.result() | written, rejected, self._batch.refused)
 
     def _usable(self, source: Table) -> DataFrame:
         return dimensions.usable_records(self._batch.rows[source])
 
     def _read_stored(self, table: Table) -> DataFrame:
-        """The stored rows that the batch can meet."""
+        """A table's stored rows; of the headers, only the keys of those that the batch names."""
         rows = self._store.read(table)
         if table is FACT_CART:
             return materialize(facts.stored_headers_of(self._batch.rows[STG_CARTS], rows))

@@ -10,7 +10,7 @@ import pytest
 
 from starwright import audits, jobs
 from starwright.audits.payloads import FAILED_RESPONSES
-from starwright.jobs.ingest import read_entities
+from starwright.jobs.scans import read_entities
 from starwright.schema import QUARANTINE, STG_PRODUCTS, STG_USERS
 from starwright.sources.landing import read_responses
 from starwright.sources.store import Store
