@@ -42,6 +42,16 @@ def measured(table: DataFrame) -> Measured:
     return Measured(rows, count, is_allowed and size <= MAX_BROADCAST_BYTES)
 
 
+def narrowed(table: DataFrame, batch: Measured, on: Sequence[str]) -> DataFrame:
+    """Cut a large ``table`` down to the keys of a small ``batch`` that is about to be joined to it.
+
+    The table is then only scanned instead of shuffled. For a large batch it is left as it is.
+    """
+    if not batch.is_small:
+        return table
+    return table.join(F.broadcast(batch.rows.select(*on)), list(on), "left_semi")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame | Measured,

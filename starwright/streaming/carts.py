@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import lowest
 from starwright.functions.dates import wall_clock
-from starwright.operators.joins import lookup
+from starwright.operators.joins import lookup, measured, narrowed
 from starwright.plans import staging
 from starwright.schema import API_PAYLOADS, CART_SNAPSHOTS, FACT_CART, STG_CARTS, TIME, Table
-from starwright.session import materialize
 from starwright.sources.store import Mode, Store, read_folders
 from starwright.sources.tables import read_table
 from starwright.streaming.runner import drain, for_each_batch, read_stream
@@ -60,7 +59,7 @@ def pass_on_new_carts(store: Store, carts: DataFrame, headers: DataFrame) -> Non
 
     The written table is itself the memory of what was seen, so a retry appends nothing.
     """
-    sightings = (
+    sightings = measured(
         carts.where(_HAS_ID_AND_LINES)
         .selectExpr(
             "id AS cart_id",
@@ -71,11 +70,11 @@ def pass_on_new_carts(store: Store, carts: DataFrame, headers: DataFrame) -> Non
         )
         .groupBy("cart_id")
         .agg(lowest("load_ts", "user_id", "line_count", "units").alias("first"))
+        .selectExpr("*", "string(cart_id) AS text_id")
     )
-    stored = headers.selectExpr("cart_id AS stored_id")
-    unseen = sightings.join(store.read(NEW_CARTS), "cart_id", "left_anti").join(
-        stored, F.expr("string(cart_id) = stored_id"), "left_anti"
-    )
+    seen = narrowed(store.read(NEW_CARTS), sightings, ["cart_id"])
+    stored = narrowed(headers.selectExpr("cart_id AS text_id"), sightings, ["text_id"])
+    unseen = sightings.rows.join(seen, "cart_id", "left_anti").join(stored, "text_id", "left_anti")
     passed = unseen.select("cart_id", "first.*").select(*NEW_CARTS.columns)
     store.save(NEW_CARTS, Mode.APPEND, passed)
 
@@ -99,12 +98,10 @@ def add_demand(store: Store, carts: DataFrame) -> None:
         .withColumn("cart_date", wall_clock("date").cast("date"))
         .where("cart_date IS NOT NULL")
     )
-    first_loads = materialize(
-        dated.groupBy("id")
-        .agg(F.expr("min(load_ts) AS load_ts"))
-        .join(store.read(COUNTED_CARTS), "id", "left_anti")
-    )
-    added = (
+    arrivals = measured(dated.groupBy("id").agg(F.expr("min(load_ts) AS load_ts")))
+    counted = narrowed(store.read(COUNTED_CARTS), arrivals, ["id"])
+    first_loads = arrivals.rows.join(counted, "id", "left_anti")
+    added = measured(
         lookup(dated, first_loads, ["id", "load_ts"], required=True)
         .distinct()
         .selectExpr("id", "cart_date", "inline(products)")
@@ -112,7 +109,8 @@ def add_demand(store: Store, carts: DataFrame) -> None:
         .groupBy(*DAILY_DEMAND.key)
         .agg(F.count_distinct("id").alias("more_carts"), F.sum("quantity").alias("more_units"))
     )
-    totals = added.join(store.read(DAILY_DEMAND), list(DAILY_DEMAND.key), "left").selectExpr(
+    so_far = narrowed(store.read(DAILY_DEMAND), added, DAILY_DEMAND.key)
+    totals = added.rows.join(so_far, list(DAILY_DEMAND.key), "left").selectExpr(
         *DAILY_DEMAND.key,
         "coalesce(carts, 0) + more_carts AS carts",
         "coalesce(units, 0) + coalesce(more_units, 0) AS units",

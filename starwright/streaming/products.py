@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.operators.joins import measured, narrowed
 from starwright.schema import PRODUCT_SNAPSHOTS, TIME, Table
 from starwright.sources.store import Mode, Store
 from starwright.streaming.runner import for_each_batch, read_stream
@@ -31,17 +32,17 @@ def upsert_latest(store: Store, records: DataFrame) -> None:
 
     The merge takes a maximum and a minimum, so neither order nor repeats affect it.
     """
-    arrived = (
+    arrived = measured(
         records.where("id IS NOT NULL")
         .withColumnsRenamed({"id": "product_id", "load_ts": "last_seen"})
         .groupBy("product_id")
         .agg(F.expr(f"max({_RECORD}) AS newest"), F.expr("min(last_seen) AS earliest"))
     )
-    stored = store.read(LATEST_PRODUCTS).selectExpr(
+    stored = narrowed(store.read(LATEST_PRODUCTS), arrived, LATEST_PRODUCTS.key).selectExpr(
         "product_id", "first_seen", f"{_RECORD} AS held"
     )
     changed = (
-        arrived.join(stored, "product_id", "left")
+        arrived.rows.join(stored, "product_id", "left")
         .where("held IS NULL OR newest > held OR earliest < first_seen")
         .selectExpr(
             "product_id",
