@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import wall_clock
 from starwright.operators.joins import lookup
+from starwright.operators.json_paths import count_json_paths
 from starwright.operators.unions import union_all
 from starwright.plans import staging
 from starwright.schema import API_PAYLOADS, STG_CARTS, TIME, Table
@@ -98,59 +94,9 @@ def staging_cast_errors(spark: SparkSession, data_dir: str, root: str | None = N
     return Store(spark, root).save(CAST_ERRORS, Mode.REPLACE, errors)
 
 
-def _count_keys(payloads: DataFrame) -> DataFrame:
-    """Count the keys in each Arrow batch of responses by load, endpoint, path and JSON type.
-
-    The walk has no depth limit, which column expressions cannot offer.
-    """
-
-    # Nested so that executors need not have this package installed.
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-
-        def refuse(constant: str) -> None:
-            raise ValueError(f"{constant} is not JSON")
-
-        for batch in batches:
-            seen: Counter = Counter()
-            for load, endpoint, body in zip(*(column.to_pylist() for column in batch.columns)):
-                try:
-                    records = json.loads(body, parse_int=float, parse_constant=refuse)
-                except (ValueError, RecursionError):
-                    continue
-                pending = [("", record) for record in records] if type(records) is list else []
-                while pending:
-                    prefix, node = pending.pop()
-                    if type(node) is not dict:
-                        continue
-                    for key, value in node.items():
-                        path = prefix + key
-                        seen[load, endpoint, path, type(value)] += 1
-                        if type(value) is dict:
-                            pending.append((path + ".", value))
-                        elif type(value) is list:
-                            pending.extend((path + "[].", element) for element in value)
-            if seen:
-                loads, endpoints, paths, types = zip(*seen)
-                yield pa.record_batch(
-                    {
-                        "load_ts": loads,
-                        "endpoint": endpoints,
-                        "path": [path.encode(errors="replace").decode() for path in paths],
-                        "kind": [kinds.get(kind, "null") for kind in types],
-                        "occurrences": list(seen.values()),
-                    }
-                )
-
-    result = f"load_ts {TIME}, endpoint string, path string, kind string, occurrences bigint"
-    return payloads.select("load_ts", "endpoint", "body").mapInArrow(count, result)
-
-
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fields and JSON types that each load really sends, and when each first came."""
-    counted = _count_keys(read_table(spark, data_dir, API_PAYLOADS))
-    return (
-        counted.groupBy("load_ts", "endpoint", "path", "kind")
-        .agg(F.expr("sum(occurrences) AS occurrences"))
-        .selectExpr("*", "min(load_ts) OVER (PARTITION BY endpoint, path, kind) AS first_seen")
+    payloads = read_table(spark, data_dir, API_PAYLOADS)
+    return count_json_paths(payloads, "body", by=["load_ts", "endpoint"]).selectExpr(
+        "*", "min(load_ts) OVER (PARTITION BY endpoint, path, kind) AS first_seen"
     )
