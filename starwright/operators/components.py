@@ -35,7 +35,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
 
 
-def _shortcut(edges: DataFrame) -> DataFrame:
+def _shortcut(edges: DataFrame, chunks: int) -> DataFrame:
     """Replace each chunk of edges by links to the lowest node that the chunk connects to."""
     chunk_size = EDGES_PER_CHUNK
 
@@ -64,7 +64,7 @@ def _shortcut(edges: DataFrame) -> DataFrame:
         if held:
             yield stars(held)
 
-    return edges.distinct().mapInArrow(by_chunk, "high bigint, low bigint")
+    return edges.distinct().coalesce(chunks).mapInArrow(by_chunk, "high bigint, low bigint")
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
@@ -82,7 +82,10 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     edges = links.where(f"{one} != {other}").selectExpr(
         f"bigint(greatest({one}, {other})) AS high", f"bigint(least({one}, {other})) AS low"
     )
-    edges = materialize(_shortcut(edges))
-    while not _is_forest_of_stars(edges):
-        edges = materialize(_shortcut(_small_star(_large_star(edges))))
+    edges = materialize(edges)
+    # Full chunks shortcut the most, and a graph that fits in a single one is done at once.
+    chunks = edges.count() // EDGES_PER_CHUNK + 1
+    edges = materialize(_shortcut(edges, chunks))
+    while chunks > 1 and not _is_forest_of_stars(edges):
+        edges = materialize(_shortcut(_small_star(_large_star(edges)), chunks))
     return edges.selectExpr("high AS node", "low AS root")
