@@ -7,6 +7,7 @@ that conflicts with nothing therefore stays exactly as written. Everything is a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import astuple, dataclass
 from functools import reduce
 
@@ -22,6 +23,15 @@ def _code(character: str) -> str:
     return f"{_ESCAPE}x{ord(character):02x}"
 
 
+def _turn(role: Column, text: Column) -> Column:
+    return F.struct(role.alias("role"), text.alias("text"))
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _replaced(text: Column, replacements: list[tuple[str, str]]) -> Column:
     return reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), replacements, text)
 
@@ -73,22 +83,23 @@ class ChatTemplate:
             text = F.substr(body, F.length(role) + len(self.separator) + 1)
             return F.when(
                 chunk.startswith(opening) & body.contains(separator) & ~body.contains(self.opening),
-                F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text")),
+                _turn(self.unescape(role), self.unescape(text)),
             )
 
-        # Split before each closing marker but the last, which has to end the text.
-        ending = self.closing + "\n"
-        inner = F.concat(F.lit("\n"), F.left(formatted, F.length(formatted) - len(ending)))
-        turns = F.transform(F.split(inner, rf"\Q{self.closing}\E"), turn_of)
-        broken = F.array_repeat(F.lit(None), (formatted != "").cast("int"))
-        return F.when(formatted.endswith(ending), turns).otherwise(broken)
+        def turns_of(chunks: Column) -> Column:
+            turns = F.transform(F.slice(chunks, 1, F.size(chunks) - 1), turn_of)
+            is_closed = F.element_at(chunks, -1) == "\n"
+            return F.when(is_closed, turns).otherwise(F.array_append(turns, None))
+
+        chunks = F.split(F.concat(F.lit("\n"), formatted), rf"\Q{self.closing}\E")
+        return _given(chunks, turns_of)
 
 
 def _escaped_until_identical(role: Column, text: Column, template: ChatTemplate) -> Column:
     """The least escaped ``role`` and ``text`` whose rendering parses back into the source."""
-    source, attempts = F.array(F.struct(role.alias("role"), text.alias("text"))), []
+    source, attempts = F.array(_turn(role, text)), []
     for in_role, in_text in template.escape_levels():
-        turn = F.struct(_escaped(role, in_role).alias("role"), _escaped(text, in_text).alias("text"))
+        turn = _turn(_escaped(role, in_role), _escaped(text, in_text))
         attempts.append(F.when(template.parse(template.render(turn)) == source, turn))
     return F.coalesce(*attempts, F.raise_error(f"{template} is ambiguous"))
 
@@ -133,14 +144,10 @@ def format_conversations(
     for prefix, size in (("", F.length), ("byte_", F.octet_length)):
         end = F.sum(size(rendered)).over(so_far) - size(F.lit(template.closing + "\n"))
         span += [(end - size(text)).alias(f"{prefix}start"), size(text).alias(f"{prefix}length")]
-    placed = escaped.select(
-        "conv_id",
-        "part",
-        F.struct(
-            "place", rendered.alias("text"), F.when(F.col("is_trained"), F.struct(*span)).alias("span")
-        ).alias("turn"),
-    )
-    parts = placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    masked = F.when(F.col("is_trained"), F.struct(*span))
+    turn = F.struct("place", rendered.alias("text"), masked.alias("span"))
+    placed = escaped.withColumn("turn", turn).groupBy("conv_id", "part")
+    parts = placed.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     return parts.select(
         "conv_id",
         "part",
@@ -149,13 +156,11 @@ def format_conversations(
     )
 
 
-def masked_texts(formatted: Column, mask: Column, template: ChatTemplate = ChatTemplate()) -> Column:
+def masked_texts(formatted: Column, mask: Column, template: ChatTemplate) -> Column:
     """The unescaped text under each span of a loss mask."""
 
     def cut(content: Column, span: Column) -> Column:
         piece = F.substring(content, (span["byte_start"] + 1).cast("int"), span["byte_length"])
         return template.unescape(piece.cast("string"))
 
-    # The outer transform binds the bytes once, instead of copying them for every span.
-    once = F.array(formatted.cast("binary"))
-    return F.transform(once, lambda content: F.transform(mask, lambda span: cut(content, span)))[0]
+    return _given(formatted.cast("binary"), lambda raw: F.transform(mask, lambda s: cut(raw, s)))
