@@ -21,7 +21,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import SparkSession, datasource
+from pyspark.sql import DataFrame, SparkSession, datasource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -269,3 +269,13 @@ def register_warc(spark: SparkSession) -> None:
     """Make ``format("warc")`` available, and switch on the filter pushdown that it needs."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
+
+
+def read_warc(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Scan archives in a session that has ``register_warc``. Call it for each use within a query.
+
+    Spark 4.1 keeps the filters that were last pushed to a Python source, and applies them to any
+    later query that pushes none. The filter added here always holds, and makes each query start
+    afresh. Two uses of one scan within a single query would still share their filters.
+    """
+    return spark.read.format("warc").options(**options).load(path).where("content_length >= 0")

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.llm.warc import read_warc
 from starwright.operators.joins import lookup, measured
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -16,7 +17,8 @@ _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConte
 def _record_id(page: Column, date: str) -> Column:
     """A name-based UUID, so that a revisit can name its response without looking it up."""
     name = F.md5(F.concat(F.lit(date), F.col("digest"), F.to_json(page)))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def archive_pages(
@@ -80,7 +82,7 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def of_type(record_type: str, *columns: str) -> DataFrame:
-        records = spark.read.format("warc").load(folder).where(F.col("record_type") == record_type)
+        records = read_warc(spark, folder).where(F.col("record_type") == record_type)
         return records.selectExpr(
             "bigint(headers['Page-ID']) AS page_id",
             "target_uri AS url",
