@@ -65,8 +65,8 @@ def lowest_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _binomial(trials: int, chance: float) -> np.ndarray:
-    hits = range(trials + 1)
-    return np.array([comb(trials, hit) * chance**hit * (1 - chance) ** (trials - hit) for hit in hits])
+    outcomes = enumerate(range(trials, -1, -1))
+    return np.array([comb(trials, yes) * chance**yes * (1 - chance) ** no for yes, no in outcomes])
 
 
 def runs_for_recall(threshold: float, recall: float) -> int:

@@ -49,7 +49,8 @@ def _ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
         hashes = mixed(hashes[:-1]) + padded[ahead:]
     sizes = np.maximum(lengths - n + 1, lengths > 0)
     firsts = offsets_of(lengths + n - 1)[:-1]
-    hashes, offsets = mixed(hashes[np.repeat(firsts, sizes) + places_within(sizes)]), offsets_of(sizes)
+    hashes = mixed(hashes[np.repeat(firsts, sizes) + places_within(sizes)])
+    offsets = offsets_of(sizes)
     for own in np.split(hashes, offsets[1:-1]):
         own.sort()
     is_new = (hashes != np.roll(hashes, 1)) | (places_within(sizes) == 0)
@@ -67,7 +68,7 @@ def _summaries(texts: DataFrame, n: int) -> DataFrame:
             summary = {"fingerprint": pa.array(digests, pa.binary()), **embed(ngrams, bounds)}
             rows = pa.array(np.cumsum(is_filled) - 1, mask=~is_filled)
             columns = {name: values.take(rows) for name, values in summary.items()}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "version": batch["version"], **columns})
+            yield pa.record_batch({name: batch[name] for name in ("doc_id", "version")} | columns)
 
     columns = "fingerprint binary, tokens array<int>, sketch array<bigint>"
     rows = texts.mapInArrow(summarise, f"doc_id bigint, version bigint, {columns}")
@@ -209,7 +210,7 @@ def jaccard_classes(
         .select("fingerprint", "copies", "first.*")
     )
 
-    grouped = candidate_groups(sets.select("id", "tokens", "sketch"), threshold, recall, small_bucket)
+    grouped = candidate_groups(sets, threshold, recall, small_bucket)
     wanted = measured(grouped.join(sets.select("id", "version", "copies"), "id"))
     named = texts.withColumnRenamed("doc_id", "id")
     members = lookup(named, wanted, ["id", "version"], required=True).dropDuplicates(["id"])

@@ -43,6 +43,7 @@ MAX_COMMON_WORDS = 2**22
 
 _END = 0x9E3779B97F4A7C14  # the key of the end token; words have even keys, longer n-grams odd ones
 _FETCH_BYTES = 16 * 2**20
+_SHARD = "shard bigint, blocks binary, words array<bigint>, counts array<bigint>, tokens bigint"
 _SCORED = (
     "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double, "
     "rare array<bigint>"
@@ -137,8 +138,7 @@ def train_ngram_model(docs: DataFrame, order: int = 2, text_column: str = "text"
     counted = texts.mapInArrow(
         count, "shard bigint, once array<bigint>, keys array<bigint>, counts array<bigint>"
     )
-    columns = "shard bigint, blocks binary, words array<bigint>, counts array<bigint>, tokens bigint"
-    shards = materialize(counted.groupBy("shard").applyInArrow(build, columns))
+    shards = materialize(counted.groupBy("shard").applyInArrow(build, _SHARD))
     totals = shards.selectExpr("sum(tokens)", "sum(size(words))", "sum(length(blocks))").first()
     return NgramModel(shards, shard_count, order, *(total or 0 for total in totals))
 

@@ -163,9 +163,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             next_id += int(bins[-1]) + 1
 
     draw = F.xxhash64("doc_id", "start", "ids_crc32")
-    dealt = pieces.select(
-        F.pmod(draw, F.lit(workers)).alias("worker"), draw.alias("draw"), F.struct("*").alias("piece")
-    )
+    dealt = pieces.select(draw.alias("draw"), F.struct("*").alias("piece"))
+    dealt = dealt.withColumn("worker", F.pmod("draw", F.lit(workers)))
     added = StructType.fromDDL("sequence_id bigint, offset bigint")
     return dealt.groupBy("worker").applyInArrow(pack, StructType([*pieces.schema, *added]))
 

@@ -74,7 +74,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """
     template, formatted = ChatTemplate(), F.col("formatted")
     parts = format_conversations(turns, template).withColumn("turns", template.parse(formatted))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.expr(r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))")
     read_back = F.struct(
         F.isnull("part").alias("is_last"),
         "part",

@@ -44,7 +44,7 @@ BASE_RULES = (
 # The base rules, then the publicly documented formats of common tokens and keys.
 DEFAULT_RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]+-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\w+/=\s]+-----END [A-Z ]+-----"),
     Rule("web_token", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", min_bytes=40),
     Rule("github_token", "gh[oprsu]_[A-Za-z0-9]+", min_bytes=40),
     Rule("slack_token", "xox[abprs]-[A-Za-z0-9-]+", min_bytes=20),

@@ -187,7 +187,8 @@ class _Encoder:
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[offsets] = is_bound[spaces[np.diff(spaces, prepend=-4) > 3]] = True
         bounds = np.flatnonzero(is_bound)
-        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
+        buffers = map(pa.py_buffer, (bounds, data))
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers)
         return Words.of(words, bounds.searchsorted(offsets))
 
 
