@@ -1,8 +1,8 @@
 """Turn raw documents into packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its result
-is written as Parquet to shared storage and read again, so a lost executor never costs more than
-part of one stage. All stages but the last return the columns of ``documents``.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its
+result is written as Parquet to shared storage and read again, so a lost executor never costs more
+than part of one stage. All stages but the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
