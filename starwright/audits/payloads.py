@@ -96,7 +96,8 @@ def staging_cast_errors(spark: SparkSession, data_dir: str, root: str | None = N
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fields and JSON types that each load really sends, and when each first came."""
-    payloads = read_table(spark, data_dir, API_PAYLOADS)
-    return count_json_paths(payloads, "body", by=["load_ts", "endpoint"]).selectExpr(
+    decoded = decode(read_table(spark, data_dir, API_PAYLOADS), to_any_depth=True)
+    records = decoded.selectExpr("load_ts", "endpoint", "explode_outer(records) AS record")
+    return count_json_paths(records, "record", by=["load_ts", "endpoint"]).selectExpr(
         "*", "min(load_ts) OVER (PARTITION BY endpoint, path, kind) AS first_seen"
     )

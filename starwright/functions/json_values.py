@@ -7,13 +7,14 @@ _DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def json_kind(variant: str) -> str:
-    """The JSON type of a ``variant``, with 'missing' for both an absent key and a JSON null."""
+    """The JSON type of a ``variant``; 'null' also stands for an absent key."""
     return f"""
-        CASE regexp_extract(schema_of_variant({variant}), '^[A-Z]+', 0)
-            WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
-            WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
-            WHEN 'BIGINT' THEN 'number' WHEN 'DECIMAL' THEN 'number' WHEN 'DOUBLE' THEN 'number'
-            ELSE 'missing'
+        CASE WHEN try_cast({variant} AS array<variant>) IS NOT NULL THEN 'array'
+             WHEN try_cast({variant} AS map<string, variant>) IS NOT NULL THEN 'object'
+             WHEN {variant} IS NULL OR is_variant_null({variant}) THEN 'null'
+             WHEN schema_of_variant({variant}) = 'STRING' THEN 'string'
+             WHEN schema_of_variant({variant}) = 'BOOLEAN' THEN 'boolean'
+             ELSE 'number'
         END"""
 
 

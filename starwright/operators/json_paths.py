@@ -1,71 +1,58 @@
-"""A census of the keys in JSON documents, to any depth."""
+"""A census of the keys in JSON objects, to any depth."""
 
 from __future__ import annotations
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.functions.json_values import json_kind
+from starwright.operators.unions import union_all
+from starwright.session import materialize
 
-def count_json_paths(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    """Per group of ``by``, the ``occurrences`` of each ``path`` with each ``kind`` of value.
+# One pass opens this many levels; further passes follow only what is nested deeper.
+LEVELS_PER_PASS = 4
+_OBJECT = "map<string, variant>"
 
-    ``column`` holds JSON arrays of objects; anything else is skipped. A path joins keys with dots,
-    and objects in a list continue it after ``[]``. Column expressions cannot recurse, so the walk
-    runs in Python, and each Arrow batch returns only its counts.
-    """
-    kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
 
-    # The helpers are nested so that executors need not have this package installed.
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
+def _opened(visits: DataFrame, by: Sequence[str], keep_parents: bool) -> DataFrame:
+    """The visits to the keys in each visit's value. A kept parent has no value any more."""
+    objects = f"""CASE WHEN value IS NULL THEN array(NULL)
+                       WHEN kind = 'object' THEN array(NULL, try_cast(value AS {_OBJECT}))
+                       WHEN kind = 'array' THEN array(NULL) || try_cast(value AS array<{_OBJECT}>)
+                       ELSE array(NULL) END"""
+    prefix = "coalesce(path || if(kind = 'array', '[].', '.'), '')"
+    return (
+        visits.selectExpr(*by, "path", "kind", f"posexplode({objects}) AS (place, object)")
+        .selectExpr(*by, "path", "kind", "place", "explode_outer(object) AS (key, value)")
+        .where(f"key IS NOT NULL OR (place = 0 AND {keep_parents})")
+        .selectExpr(
+            *by,
+            f"if(place = 0, path, {prefix} || key) AS path",
+            f"if(place = 0, kind, {json_kind('value')}) AS kind",
+            "value",
+        )
+    )
 
-    def visits(text: str) -> Iterator[tuple[str, str, type]]:
-        try:
-            records = json.loads(text, parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return
-        pending = [("", record) for record in records] if type(records) is list else []
-        while pending:
-            prefix, node = pending.pop()
-            if type(node) is not dict:
-                continue
-            for key, value in node.items():
-                kind = type(value)
-                yield prefix, key, kind
-                if kind is dict:
-                    pending.append((f"{prefix}{key}.", value))
-                elif kind is list:
-                    inside = f"{prefix}{key}[]."
-                    pending += [(inside, element) for element in value]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: dict[tuple, Counter] = defaultdict(Counter)
-            for text, *group in zip(*(values.to_pylist() for values in batch.columns)):
-                seen[tuple(group)].update(visits(text))
-            counts = [
-                dict(
-                    zip(by, group),
-                    path=(prefix + key).encode(errors="replace").decode(),
-                    kind=kinds.get(kind, "null"),
-                    occurrences=occurrences,
-                )
-                for group, paths in seen.items()
-                for (prefix, key, kind), occurrences in paths.items()
-            ]
-            added = [("path", pa.string()), ("kind", pa.string()), ("occurrences", pa.int64())]
-            yield pa.RecordBatch.from_pylist(counts, pa.schema([*batch.schema.remove(0), *added]))
+def count_json_paths(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """Per group of ``by``, the ``occurrences`` of each ``path`` with each ``kind`` of value.
 
-    groups = rows.select(*by).schema.toDDL()
-    return (
-        rows.where(f"{column} IS NOT NULL")
-        .select(column, *by)
-        .mapInArrow(count, f"{groups}, path string, kind string, occurrences bigint")
-        .groupBy(*by, "path", "kind")
-        .agg(F.expr("sum(occurrences) AS occurrences"))
-    )
+    ``column`` holds variants, of which only objects count. A path joins keys with dots, and
+    objects in a list continue it after ``[]``.
+    """
+    visits = rows.selectExpr(*by, "string(NULL) AS path", "'object' AS kind", f"{column} AS value")
+    is_unopened, passes = "value IS NOT NULL AND kind IN ('object', 'array')", []
+    while True:
+        for level in range(LEVELS_PER_PASS):
+            visits = _opened(visits, by, keep_parents=level > 0)
+        counted = visits.groupBy(*by, "path", "kind").agg(
+            F.expr("count(*) AS occurrences"), F.expr(f"bool_or({is_unopened}) AS goes_deeper")
+        )
+        passes.append(materialize(counted))
+        if passes[-1].where("goes_deeper").isEmpty():
+            break
+        visits = materialize(visits.where(is_unopened))
+    totals = union_all(passes).groupBy(*by, "path", "kind")
+    return totals.agg(F.expr("sum(occurrences) AS occurrences"))

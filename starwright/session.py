@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 # Results do not depend on these settings; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
@@ -28,10 +29,19 @@ def build_session(
     app_name: str = "starwright", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``settings``."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    merged = {DUPLICATE_KEYS_SETTING: "true", **RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def allow_duplicate_json_keys(spark: SparkSession) -> None:
+    """Let the last of an object's repeated keys count, unless the session has chosen otherwise.
+
+    Standard JSON may repeat a key, and Spark offers no way to say so for a single expression.
+    """
+    if spark.conf.get(DUPLICATE_KEYS_SETTING, None) is None:
+        spark.conf.set(DUPLICATE_KEYS_SETTING, "true")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 

@@ -7,11 +7,22 @@ from a string that looks like one, and lets one mistyped field fail on its own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-
+from pyspark.sql import functions as F
+
+from starwright.functions.json_syntax import (
+    is_json,
+    parsed,
+    with_long_integers_quoted,
+    without_deepest_values,
+)
 from starwright.functions.json_values import json_number, json_text
+from starwright.session import allow_duplicate_json_keys
 
 BROKEN_STATUSES = ("not_array", "blank", "not_json")
 
+# A longer body is parsed element by element, with the same result.
+MAX_WHOLE_BYTES = 8 * 2**20
+
 # The records of each endpoint. Every leaf is read as text and converted afterwards.
 RECORD_SHAPES = {
     "products": """struct<id string, title string, price string, description string,
@@ -25,31 +36,38 @@ RECORD_SHAPES = {
 }
 
 
-def decode(payloads: DataFrame) -> DataFrame:
+def decode(payloads: DataFrame, to_any_depth: bool = False) -> DataFrame:
     """Add each body's ``status`` and, if that is 'ok', its elements as ``records``.
 
     The other statuses are 'not_array' for any other JSON value, 'blank' for white space alone
-    and 'not_json'.
+    and 'not_json'. Only syntax decides the status, never a size.
+
+    Values nested some thousand levels deep lose their content, or raise an error if the records
+    are wanted ``to_any_depth``. So does a single element that is too large for a variant.
     """
-    # JSON allows an object to repeat a key. Spark takes the last one only with this setting.
-    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after one value and ignores what follows. So the body is parsed as the
-    # first half of a pair, and is whole only if its own hash turns up as the second half.
+    allow_duplicate_json_keys(payloads.sparkSession)
+    # An ordinary page is parsed whole. That parser stops after one value and ignores what follows,
+    # so the body is made the first half of a pair, whose second half must be the body's own hash.
+    pair = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
     paired = payloads.selectExpr(
-        "*", "try_parse_json(concat('[', body, ',', xxhash64(body), ']')) AS _pair"
+        "*", f"if(octet_length(body) <= {MAX_WHOLE_BYTES}, {pair}, NULL) AS _pair"
     )
+    is_pair = "try_variant_get(_pair, '$[1]', 'string') <=> string(xxhash64(body))"
     opened = paired.selectExpr(
         "* EXCEPT (_pair)",
-        "try_variant_get(_pair, '$[1]', 'string') <=> string(xxhash64(body)) AS _is_json",
+        rf"""CASE WHEN {is_pair} OR {is_json("body")}
+                      THEN if(startswith(ltrim(' \t\r\n', body), '['), 'ok', 'not_array')
+                  WHEN body RLIKE r'[^ \t\r\n]' THEN 'not_json'
+                  ELSE 'blank'
+             END AS status""",
         "try_variant_get(_pair, '$[0]', 'array<variant>') AS _elements",
     )
+    texts = ["body"] if to_any_depth else ["body", without_deepest_values("body")]
+    one_by_one = ", ".join(parsed(text, "array<variant>") for text in texts)
+    beyond_limits = "raise_error('A record of a sound response is too large or deep to decode')"
     return opened.selectExpr(
-        "* EXCEPT (_is_json, _elements)",
-        r"""CASE WHEN _is_json THEN if(_elements IS NULL, 'not_array', 'ok')
-                 WHEN body RLIKE r'[^ \t\r\n]' THEN 'not_json'
-                 ELSE 'blank'
-            END AS status""",
-        "if(_is_json, _elements, NULL) AS records",
+        "* EXCEPT (_elements)",
+        f"if(status = 'ok', coalesce(_elements, {one_by_one}, {beyond_limits}), NULL) AS records",
     )
 
 
@@ -68,9 +86,10 @@ def explode_records(payloads: DataFrame, endpoint: str) -> DataFrame:
     a null position, and only broken bodies keep their ``body``. Sound records and rejects thus
     come from a single parse.
     """
+    own = payloads.where(f"endpoint = '{endpoint}'").withColumnRenamed("body", "_as_sent")
     return (
-        decode(payloads.where(f"endpoint = '{endpoint}'"))
-        .selectExpr("* EXCEPT (body)", "if(status = 'ok', NULL, body) AS body")
+        decode(own.withColumn("body", F.expr(with_long_integers_quoted("_as_sent"))))
+        .selectExpr("* EXCEPT (body, _as_sent)", "if(status = 'ok', NULL, _as_sent) AS body")
         .selectExpr("*", f"try_cast(records AS array<{RECORD_SHAPES[endpoint]}>) AS sent")
         .selectExpr(
             "* EXCEPT (records, sent)",
