@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,14 +12,17 @@ from starwright.session import materialize
 
 # The largest table that is sent to every executor, in uncompressed bytes.
 MAX_BROADCAST_BYTES = 32 * 2**20
+# The keys of a larger batch are sent as a Bloom filter of at most this many 64-bit words.
+FILTER_WORDS = 2**20
 
 
 class Measured(NamedTuple):
-    """A materialized table whose size is known."""
+    """A materialized table whose size is known, and the range of values in some columns."""
 
     rows: DataFrame
     count: int
     is_small: bool
+    ranges: Mapping[str, Sequence[str]]
 
 
 def _width(name: str, kind: str) -> str:
@@ -29,27 +32,44 @@ def _width(name: str, kind: str) -> str:
     return f"16 + coalesce(4 * length(string({name})), 0)" if "<" in kind else "16"
 
 
-def measured(table: DataFrame) -> Measured:
+def _may_broadcast(table: DataFrame) -> bool:
+    return table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] != "-"
+
+
+def measured(table: DataFrame, ranged: Sequence[str] = ()) -> Measured:
     """Materialize a lookup table and measure it, so that it can be broadcast if it is small.
 
     Adaptive execution would reach the same choice, but only after it has shuffled the other side.
     A larger table is joined by shuffle as usual, as is any if the session forbids broadcasts.
+    The lowest and highest values of the columns ``ranged`` are noted for ``narrowed``.
     """
     row_bytes = " + ".join(_width(*column) for column in table.dtypes)
     rows = materialize(table)
-    count, size = rows.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
-    is_allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] != "-"
-    return Measured(rows, count, is_allowed and size <= MAX_BROADCAST_BYTES)
+    bounds = (f"cast(array(min({name}), max({name})) AS array<string>)" for name in ranged)
+    count, size, *bounds = rows.selectExpr("count(*)", f"sum({row_bytes})", *bounds).first()
+    is_small = _may_broadcast(table) and (size or 0) <= MAX_BROADCAST_BYTES
+    return Measured(rows, count, is_small, dict(zip(ranged, bounds)))
 
 
 def narrowed(table: DataFrame, batch: Measured, on: Sequence[str]) -> DataFrame:
-    """Cut a large ``table`` down to the keys of a small ``batch`` that is about to be joined to it.
+    """Drop, without a shuffle, most rows of a large ``table`` whose key is not in ``batch``.
 
-    The table is then only scanned instead of shuffled. For a large batch it is left as it is.
+    The batch's ranges reach the scan and skip whole files. Its keys are then broadcast, as they
+    are if it is small and otherwise as a Bloom filter of bounded size.
     """
-    if not batch.is_small:
+    for name in batch.ranges.keys() & set(on):
+        bounds = (F.lit(text).cast(table.schema[name].dataType) for text in batch.ranges[name])
+        table = table.where(F.col(name).between(*bounds))
+    if batch.is_small:
+        return table.join(F.broadcast(batch.rows.select(*on)), list(on), "left_semi")
+    if not _may_broadcast(table):
         return table
-    return table.join(F.broadcast(batch.rows.select(*on)), list(on), "left_semi")
+    key = f"xxhash64({', '.join(on)})"
+    word = f"pmod({key} >> 18, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int({key} >> {shift} & 63))" for shift in (0, 6, 12))
+    words = batch.rows.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    is_listed = F.expr(f"_word = {word} AND (_bits | {bits}) = _bits")
+    return table.join(F.broadcast(words), is_listed, "left_semi")
 
 
 def lookup(
