@@ -1,21 +1,20 @@
-"""Product categories from product text, by naive Bayes."""
+"""Product categories from product text, by complement naive Bayes (Rennie et al., 2003).
+
+The model is a table of word counts per label, so neither labels nor words are bounded.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.text import folded
+from starwright.operators.joins import lookup, measured
 from starwright.operators.numbering import with_consecutive_keys
 from starwright.schema import PRODUCT_SNAPSHOTS
+from starwright.session import materialize
 from starwright.sources.tables import read_table
 
-# Words are hashed, which keeps the model's size independent of the vocabulary.
-HASHED_WORDS = 2**15
-
 
 def _split_products(snapshots: DataFrame) -> DataFrame:
     """Each product's latest ``text`` and ``label``; a fifth of the labelled ones are held out."""
@@ -37,23 +36,37 @@ def _split_products(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _best_labels(words: DataFrame) -> DataFrame:
+    """Each product's label, among those that share a word with it, whose rivals fit it worst."""
+    counts = materialize(words.where("split = 'train'").groupBy("word", "label").count())
+    total, vocabulary = counts.selectExpr("coalesce(sum(count), 0)", "count(DISTINCT word)").first()
+    of_word = counts.groupBy("word").agg(F.expr("sum(count) AS word_total"))
+    of_label = counts.groupBy("label").agg(F.expr("sum(count) AS label_total"))
+    weights = lookup(lookup(counts, of_word, "word"), of_label, "label").selectExpr(
+        "word",
+        "label",
+        "ln((word_total + 1) / (word_total - count + 1)) AS evidence",
+        f"ln({total + vocabulary} - label_total) AS per_word",
+    )
+    # Decimals add up to the same score in any order.
+    score = "sum(cast(evidence AS decimal(18, 9))) + max(word_count * per_word) AS score"
+    matches = lookup(words.drop("label"), measured(weights), "word", required=True)
+    scores = matches.groupBy("product_id", "label").agg(F.expr(score))
+    return scores.groupBy("product_id").agg(F.expr("max(struct(score, label)).label AS predicted"))
+
+
 def category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a category for every product, including those that loads drop for lacking one.
 
     The model learns from the 'train' rows only, so the 'test' rows show how far to trust it.
     """
     products = _split_products(read_table(spark, data_dir, PRODUCT_SNAPSHOTS))
-    training = products.where("split = 'train'")
-    shown = ("product_id", "label", "split")
-    if training.isEmpty():
-        return products.selectExpr(*shown, "string(NULL) AS predicted")
-
-    indexer = StringIndexer(inputCol="label", outputCol="label_no").fit(training)
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
-        NaiveBayes(labelCol="label_no", modelType="complement"),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
-    ]
-    model = Pipeline(stages=stages).fit(indexer.transform(training))
-    return model.transform(products).select(*shown, "predicted")
+    found = r"array_distinct(regexp_extract_all(lower(text), r'[\p{L}\p{N}]+', 0)) AS words"
+    words = products.selectExpr("*", found).selectExpr(
+        "product_id", "label", "split", "size(words) AS word_count", "explode(words) AS word"
+    )
+    labels = products.where("split = 'train'").groupBy("label").count()
+    commonest = labels.agg(F.expr("max(struct(count, label)).label")).first()[0]
+    predicted = F.coalesce("predicted", F.lit(commonest)).alias("predicted")
+    chosen = products.join(_best_labels(words), "product_id", "left")
+    return chosen.select("product_id", "label", "split", predicted)

@@ -13,9 +13,6 @@ from starwright.periods import LAST_MONTH_START
 from starwright.reports.star import customer_carts
 from starwright.session import materialize
 
-# The model learns from this many periods that precede the predicted one.
-TRAINING_PERIODS = 3
-
 _FEATURES = [
     "ln(earlier_carts)",
     "ln(recency)",
@@ -24,12 +21,10 @@ _FEATURES = [
     "log1p(last_quarter)",
     # The carts that the customer would have bought since their last, at their usual pace.
     "log1p(recency * earlier_carts / (tenure - recency + 30))",
-    # Each older period gets an intercept of its own, so a past season does not set today's rate.
-    *(f"double(periods_back = {period})" for period in range(2, TRAINING_PERIODS + 1)),
 ]
 
 
-def _histories(carts: DataFrame, first_day: date, days: int) -> DataFrame:
+def _histories(carts: DataFrame, first_day: date, days: int, periods: int) -> DataFrame:
     """Describe each customer at the start of each period, and say whether they ``bought`` in it.
 
     ``periods_back`` is 0 for the period from ``first_day``. Earlier periods end before that day,
@@ -37,7 +32,7 @@ def _histories(carts: DataFrame, first_day: date, days: int) -> DataFrame:
     """
     daily = (
         carts.where(f"cart_date < date'{first_day + timedelta(days)}'")
-        .selectExpr("*", f"explode(sequence(0, {TRAINING_PERIODS})) AS periods_back")
+        .selectExpr("*", f"explode(sequence(0, {periods})) AS periods_back")
         .selectExpr("*", f"datediff(date'{first_day}', cart_date) - periods_back * {days} AS age")
     )
     described = daily.groupBy("customer_id", "periods_back").agg(
@@ -52,11 +47,22 @@ def _histories(carts: DataFrame, first_day: date, days: int) -> DataFrame:
 
 
 def repeat_purchase_scores(
-    spark: SparkSession, data_dir: str, first_day: date = LAST_MONTH_START, days: int = 29
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = LAST_MONTH_START,
+    days: int = 29,
+    training_periods: int = 3,
 ) -> DataFrame:
-    """The probability that each known buyer buys in the ``days`` days from ``first_day``."""
-    histories = materialize(_histories(customer_carts(spark, data_dir), first_day, days))
-    features = array_to_vector(F.array(*map(F.expr, _FEATURES)))
+    """The probability that each known buyer buys in the ``days`` days from ``first_day``.
+
+    The model learns from one row per customer for each of the ``training_periods`` periods of that
+    length before it.
+    """
+    carts = customer_carts(spark, data_dir)
+    histories = materialize(_histories(carts, first_day, days, training_periods))
+    # Each older period gets an intercept of its own, so a past season does not set today's rate.
+    intercepts = [f"double(periods_back = {period})" for period in range(2, training_periods + 1)]
+    features = array_to_vector(F.array(*map(F.expr, _FEATURES + intercepts)))
     examples = histories.withColumns({"features": features, "label": F.expr("double(bought)")})
     training, present = examples.where("periods_back > 0"), examples.where("periods_back = 0")
     shown = ("customer_id", "earlier_carts", "bought")

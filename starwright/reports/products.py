@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import sum_or_zero
 from starwright.operators.itemsets import frequent_itemsets
+from starwright.operators.joins import lookup, measured
 from starwright.operators.numbering import with_running_total
 from starwright.schema import AMOUNT, DIM_PRODUCT, FACT_CART, FACT_CART_ITEM
 from starwright.sources.tables import read_table, read_tables
@@ -91,18 +92,12 @@ def product_pairs(spark: SparkSession, data_dir: str, min_carts: int = 5) -> Dat
     pairs = found.larger.selectExpr(
         "items[0] AS product_a", "items[1] AS product_b", "baskets AS pair_carts"
     )
-    return (
-        pairs.join(found.singles.toDF("product_a", "carts_a"), "product_a")
-        .join(found.singles.toDF("product_b", "carts_b"), "product_b")
-        .selectExpr(
-            "product_a",
-            "product_b",
-            "pair_carts",
-            "carts_a",
-            "carts_b",
-            f"double(pair_carts) * {found.basket_count} / (double(carts_a) * carts_b) AS lift",
-        )
-    )
+    singles = measured(found.singles)
+    for side in "ab":
+        named = singles._replace(rows=singles.rows.toDF(f"product_{side}", f"carts_{side}"))
+        pairs = lookup(pairs, named, f"product_{side}")
+    lift = f"double(pair_carts) * {found.basket_count} / (double(carts_a) * carts_b) AS lift"
+    return pairs.selectExpr("*", lift)
 
 
 def product_bundles(spark: SparkSession, data_dir: str, min_carts: int = 20) -> DataFrame:
