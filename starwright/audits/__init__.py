@@ -11,6 +11,7 @@ from starwright.audits.snapshots import (
     snapshot_key_conflicts,
     snapshot_orphans,
 )
+from starwright.audits.source import load_schedule_audit, source_warehouse_reconciliation
 from starwright.audits.warehouse import (
     foreign_key_violations,
     header_line_reconciliation,
@@ -25,6 +26,7 @@ __all__ = [
     "foreign_key_violations",
     "header_line_reconciliation",
     "late_cart_report",
+    "load_schedule_audit",
     "payload_schema_drift",
     "payload_validation",
     "product_snapshot_diff",
@@ -32,6 +34,7 @@ __all__ = [
     "snapshot_column_profile",
     "snapshot_key_conflicts",
     "snapshot_orphans",
+    "source_warehouse_reconciliation",
     "staging_cast_errors",
     "unique_key_violations",
 ]

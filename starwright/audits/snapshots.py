@@ -1,5 +1,6 @@
 """Audits of decoded loads: against themselves, each other and the warehouse.
 
+The warehouse is the live one at ``root`` if that is given, and otherwise the one in ``data_dir``.
 Windows here run over settled or aggregated rows, so a group has at most one row per load.
 """
 
@@ -127,10 +128,10 @@ def _unmatched(
     )
 
 
-def snapshot_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_orphans(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Find users and products that carts name but their load lacks, and where they turn up."""
     products, users, carts, customers, catalog = read_tables(
-        spark, data_dir, *ENTITIES.values(), DIM_CUSTOMER, DIM_PRODUCT
+        spark, data_dir, *ENTITIES.values(), DIM_CUSTOMER, DIM_PRODUCT, root=root
     )
     buyers = carts.selectExpr("load_ts", "user_id AS id")
     bought = carts.selectExpr("load_ts", "explode(products.product_id) AS id")
@@ -139,10 +140,12 @@ def snapshot_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def category_list_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_list_reconciliation(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Compare each load's category list with what its products use and the warehouse holds."""
     listed, products, stored = read_tables(
-        spark, data_dir, CATEGORY_SNAPSHOTS, PRODUCT_SNAPSHOTS, DIM_CATEGORY
+        spark, data_dir, CATEGORY_SNAPSHOTS, PRODUCT_SNAPSHOTS, DIM_CATEGORY, root=root
     )
     names = products.selectExpr("load_ts", "category AS name", "id", "false AS is_listed").union(
         listed.selectExpr("load_ts", "category_name", "NULL", "true")
@@ -189,10 +192,10 @@ def _absent(entity: str, members: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def absent_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def absent_members(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """List stored customers and products that the source no longer sends; loads keep them open."""
     customers, catalog, users, products = read_tables(
-        spark, data_dir, DIM_CUSTOMER, DIM_PRODUCT, USER_SNAPSHOTS, PRODUCT_SNAPSHOTS
+        spark, data_dir, DIM_CUSTOMER, DIM_PRODUCT, USER_SNAPSHOTS, PRODUCT_SNAPSHOTS, root=root
     )
     current = customers.where("is_current").select("customer_id")
     with JobPool(spark) as pool:
@@ -211,9 +214,9 @@ def snapshot_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def late_cart_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_cart_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Count each load's new carts by how many days after their date they arrived."""
-    carts, headers = read_tables(spark, data_dir, CART_SNAPSHOTS, FACT_CART)
+    carts, headers = read_tables(spark, data_dir, CART_SNAPSHOTS, FACT_CART, root=root)
     arrivals = (
         carts.where("id IS NOT NULL")
         .withColumn("delay", F.datediff("load_ts", wall_clock("date")))

@@ -5,7 +5,9 @@ Each takes ``(spark, data_dir)``, reads its input tables from ``data_dir`` and r
 table that the store lacks starts out as the one in ``data_dir``, which is never modified.
 """
 
+from starwright.jobs.archive import snapshot_archive
 from starwright.jobs.calendar import calendar_gap_fill, calendar_of_cart_days, date_dimension
+from starwright.jobs.exports import star_fact_export, star_schema_export
 from starwright.jobs.history import (
     customer_history_backfill,
     customer_history_without_password,
@@ -30,6 +32,7 @@ from starwright.jobs.loads import (
     fact_cart_item_load,
     fact_cart_item_new_carts,
     fact_cart_load,
+    load_step_log,
     scd1_product,
     scd1_product_all_columns,
     scd2_customer,
@@ -37,9 +40,10 @@ from starwright.jobs.loads import (
     warehouse_initial_load,
     warehouse_refresh,
 )
-from starwright.jobs.marts import sales_mart_refresh, star_fact_export
+from starwright.jobs.marts import sales_mart_refresh
 from starwright.jobs.migration import warehouse_table_io
-from starwright.jobs.recovery import warehouse_restart
+from starwright.jobs.paging import split_unpaged_responses
+from starwright.jobs.recovery import refuse, warehouse_restart
 from starwright.jobs.repairs import (
     duplicate_category_merge,
     fact_cart_restate,
@@ -69,7 +73,9 @@ __all__ = [
     "json_entity_scan",
     "json_list_scan",
     "late_customer_repair",
+    "load_step_log",
     "malformed_carts",
+    "refuse",
     "row_fingerprint",
     "sales_mart_refresh",
     "scd1_product",
@@ -78,12 +84,15 @@ __all__ = [
     "scd2_customer_null_safe",
     "scd2_interval_repair",
     "scd2_product_history",
+    "snapshot_archive",
+    "split_unpaged_responses",
     "stage_carts",
     "stage_categories",
     "stage_products",
     "stage_users",
     "staging_full_refresh",
     "star_fact_export",
+    "star_schema_export",
     "surrogate_keys",
     "warehouse_initial_load",
     "warehouse_refresh",

@@ -27,7 +27,8 @@ def _stage_all_loads(
 ) -> tuple[DataFrame, DataFrame]:
     """Publish and return ``<table>_by_load`` and ``<table>_rejects``, with a folder per load."""
     store = Store(spark, root)
-    staged, rejected = write_screened(store, table, read_table(spark, data_dir, API_PAYLOADS))
+    payloads = read_table(spark, data_dir, API_PAYLOADS, root)
+    staged, rejected, _ = write_screened(store, table, payloads)
     traced = dict(payload_id="bigint", record_no="int", **table.columns)
     rows = Table(f"{table.name}_by_load", traced)
     rejects = Table(f"{table.name}_rejects", QUARANTINE.columns)
@@ -85,7 +86,7 @@ def malformed_carts(spark: SparkSession, data_dir: str, root: str | None = None)
         "record_no",
         "load_ts",
         "variant_get(cart, '$.id', 'string') AS cart_id",
-        f"{found} AS found",
+        f"replace({found}, 'null', 'missing') AS found",
     )
 
 
@@ -95,12 +96,12 @@ def staging_full_refresh(spark: SparkSession, data_dir: str, root: str | None =
     Returns each table's size and load time as they stand after each load.
     """
     store = Store(spark, root)
-    Loader(store, tables=()).run(response_feed(spark, data_dir))
+    Loader(store, tables=()).run(response_feed(spark, data_dir, root))
     last_accepted = """max(if(status = 'applied', load_ts, NULL))
                        OVER (PARTITION BY table_name ORDER BY load_ts)"""
     return (
         store.read(RUN_LOG)
-        .where("status != 'failed'")
+        .where("table_name IS NOT NULL")
         .selectExpr(
             "load_ts",
             "table_name",

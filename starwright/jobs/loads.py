@@ -23,6 +23,7 @@ from starwright.schema import (
     PRODUCT_SNAPSHOTS,
     RECORD_SNAPSHOTS,
     RUN_LOG,
+    STEP_LOG,
     TRACED_ITEMS,
     USER_SNAPSHOTS,
     WAREHOUSE_TABLES,
@@ -41,7 +42,7 @@ def _load_snapshots(
     rules: LoadRules = DEFAULT_RULES,
 ) -> Loader:
     store = Store(spark, root).create(tables, adopt_from=data_dir)
-    return Loader(store, tables, rules).run(archive_feed(spark, data_dir, sources))
+    return Loader(store, tables, rules).run(archive_feed(spark, data_dir, sources, root))
 
 
 def _named_products(store: Store) -> DataFrame:
@@ -65,7 +66,7 @@ def warehouse_refresh(
     its header, customer version, product and category.
     """
     store = Store(spark, root).create(WAREHOUSE_TABLES, adopt_from=data_dir)
-    loader = Loader(store, rules=rules).run(response_feed(spark, data_dir))
+    loader = Loader(store, rules=rules).run(response_feed(spark, data_dir, root))
     headers = store.read(FACT_CART).select("cart_sk", "customer_sk", "cart_date", "total_value")
     products = _named_products(store).select("product_sk", "title", "category_name")
     items = loader.written(TRACED_ITEMS).join(headers, "cart_sk", "left")
@@ -90,12 +91,31 @@ def warehouse_refresh(
     )
 
 
+def load_step_log(
+    spark: SparkSession, data_dir: str, root: str | None = None, rules: LoadRules = DEFAULT_RULES
+) -> DataFrame:
+    """Make the scheduled run, and return what each step of each load read and wrote.
+
+    A load that was tried more than once shows its latest attempt. The table ``step_log`` keeps
+    all attempts, with the start and end of each step.
+    """
+    store = Store(spark, root).create(WAREHOUSE_TABLES, adopt_from=data_dir)
+    Loader(store, rules=rules).run(response_feed(spark, data_dir, root))
+    return (
+        store.read(STEP_LOG)
+        .selectExpr("*", "max(run_at) OVER (PARTITION BY load_ts) AS last_run")
+        .where("run_at = last_run")
+        .select("load_ts", "step", "step_no", "status", "rows_in", "rows_out", "error")
+    )
+
+
 def warehouse_initial_load(
     spark: SparkSession, data_dir: str, root: str | None = None, rules: LoadRules = DEFAULT_RULES
 ) -> DataFrame:
     """Build a warehouse from nothing by replaying the archived loads; returns the run log."""
     store = Store(spark, root).create(WAREHOUSE_TABLES)
-    Loader(store, rules=rules).run(archive_feed(spark, data_dir, ALL_SNAPSHOTS, write_staging=True))
+    feed = archive_feed(spark, data_dir, ALL_SNAPSHOTS, root, write_staging=True)
+    Loader(store, rules=rules).run(feed)
     applied = store.read(RUN_LOG).where("status = 'applied'")
     return applied.select("load_ts", "table_name", "inserted", "updated", "row_count")
 

@@ -1,4 +1,4 @@
-"""Tables that are derived from the warehouse for its readers."""
+"""A daily sales table that is kept up to date from newly loaded items."""
 
 from __future__ import annotations
 
@@ -9,26 +9,12 @@ from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import sum_or_zero
 from starwright.functions.dates import time_literal
+from starwright.operators.joins import measured, narrowed
 from starwright.periods import LAST_MONTH_START
 from starwright.schema import AMOUNT, DIM_PRODUCT, FACT_CART, FACT_CART_ITEM, Table
-from starwright.sources.store import Edit, Mode, Store
+from starwright.sources.store import Mode, Store
 from starwright.sources.tables import read_tables
 
-STAR_FACT = Table(
-    "star_fact",
-    dict(
-        cart_item_sk="bigint",
-        cart_sk="bigint",
-        product_sk="bigint",
-        customer_sk="bigint",
-        category_sk="bigint",
-        date_sk="int",
-        cart_month="date",
-        quantity="int",
-        line_total=AMOUNT,
-    ),
-    key=("cart_item_sk",),
-)
 SALES_MART = Table(
     "sales_mart",
     dict(
@@ -39,34 +25,12 @@ SALES_MART = Table(
         units="bigint",
         revenue=AMOUNT,
     ),
+    key=("cart_date", "category_sk"),
 )
 
 _COVERED = "sales_mart_covers"
 
 
-def star_fact_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the item fact with direct keys to all four dimensions, in a folder per month.
-
-    Each task writes its own files, so a busy month is not funnelled through one writer.
-    """
-    items, headers, products = read_tables(spark, data_dir, FACT_CART_ITEM, FACT_CART, DIM_PRODUCT)
-    dated = headers.selectExpr(
-        "cart_sk",
-        "customer_sk",
-        "year(cart_date) * 10000 + month(cart_date) * 100 + day(cart_date) AS date_sk",
-        "trunc(cart_date, 'month') AS cart_month",
-    )
-    rows = (
-        items.withColumnRenamed("total", "line_total")
-        .join(products.select("product_sk", "category_sk"), "product_sk", "left")
-        .join(dated, "cart_sk", "left")
-        .select(*STAR_FACT.columns)
-    )
-    store = Store(spark, root)
-    store.publish([Edit(STAR_FACT, Mode.REPLACE, [store.write(STAR_FACT, rows, ["cart_month"])])])
-    return store.read(STAR_FACT)
-
-
 def _first_load_sales(items: DataFrame, products: DataFrame) -> DataFrame:
     """Sales per cart and category, from each cart's earliest load among ``items``."""
     return (
@@ -83,14 +47,33 @@ def _first_load_sales(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def added_sales(
+    fresh: DataFrame, old: DataFrame, headers: DataFrame, products: DataFrame
+) -> DataFrame:
+    """What the ``fresh`` items of carts without ``old`` ones add to each day and category.
+
+    Old items and headers are cut down to the fresh carts before anything of them is shuffled.
+    """
+    carts = measured(_first_load_sales(fresh, products), ranged=["cart_sk"])
+    counted = narrowed(old.select("cart_sk"), carts, ["cart_sk"]).distinct()
+    days = narrowed(headers.select("cart_sk", "cart_date").dropna(), carts, ["cart_sk"])
+    sales = carts.rows.join(counted, "cart_sk", "left_anti").join(days, "cart_sk")
+    return _summed(sales.selectExpr("*", "1L AS cart_count"))
+
+
+def _summed(sales: DataFrame) -> DataFrame:
+    figures = (name for name in SALES_MART.columns if name not in SALES_MART.key)
+    return sales.groupBy(*SALES_MART.key).agg(*(sum_or_zero(name).alias(name) for name in figures))
+
+
 def refresh_sales_mart(store: Store, data_dir: str, before: date | None = None) -> None:
     """Add the items that were loaded since the last refresh, and ``before`` a time if given.
 
     A cart counts in exactly one refresh, that of its first load, so all figures can simply be
-    added to the stored ones. The latest covered load is published along with them.
+    added to the stored ones. Only the touched days are written, along with the latest covered load.
     """
     items, headers, products = read_tables(
-        store.spark, data_dir, FACT_CART_ITEM, FACT_CART, DIM_PRODUCT
+        store.spark, data_dir, FACT_CART_ITEM, FACT_CART, DIM_PRODUCT, root=store.root
     )
     store.create([SALES_MART])
     covered, loaded_at = store.mark(_COVERED), F.col("created_at")
@@ -101,21 +84,10 @@ def refresh_sales_mart(store: Store, data_dir: str, before: date | None = None)
     latest = fresh.agg(F.max("created_at")).first()[0]
     if latest is None:
         return
-    counted_carts = items.where(is_old).select("cart_sk").distinct()
-    sales = (
-        _first_load_sales(fresh, products)
-        .join(counted_carts, "cart_sk", "left_anti")
-        .join(headers.where("cart_date IS NOT NULL").select("cart_sk", "cart_date"), "cart_sk")
-        .selectExpr("*", "1L AS cart_count")
-        .select(*SALES_MART.columns)
-    )
-    figures = ("line_count", "cart_count", "units", "revenue")
-    mart = (
-        sales.union(store.read(SALES_MART))
-        .groupBy("cart_date", "category_sk")
-        .agg(*(sum_or_zero(name).alias(name) for name in figures))
-    )
-    store.save(SALES_MART, Mode.REPLACE, mart, **{_COVERED: latest.isoformat()})
+    added = measured(added_sales(fresh, items.where(is_old), headers, products), ["cart_date"])
+    so_far = narrowed(store.read(SALES_MART), added, ["cart_date"])
+    touched_days = _summed(added.rows.unionByName(so_far))
+    store.save(SALES_MART, Mode.PATCH, touched_days, **{_COVERED: latest.isoformat()})
 
 
 def sales_mart_refresh(

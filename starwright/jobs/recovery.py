@@ -1,21 +1,38 @@
-"""A recovery drill: stop a load halfway, restart, and see what readers get at each point."""
+"""Recovery: giving up on a load, and a drill that stops one halfway and restarts."""
 
 from __future__ import annotations
 
 from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators.unions import union_all
 from starwright.plans.feeds import archive_feed
-from starwright.plans.loader import Loader
+from starwright.plans.loader import Loader, give_up
 from starwright.plans.merge import LOADED_TABLES
-from starwright.schema import AMOUNT, DIM_PRODUCT, FACT_CART, RECORD_SNAPSHOTS, TRACED_ITEMS, Table
+from starwright.schema import (
+    AMOUNT,
+    DIM_PRODUCT,
+    FACT_CART,
+    RECORD_SNAPSHOTS,
+    RUN_LOG,
+    TRACED_ITEMS,
+    Table,
+)
 from starwright.sources.store import Store
 
 _AMOUNT_COLUMNS = {DIM_PRODUCT: "price", FACT_CART: "total_value", TRACED_ITEMS: "total"}
 
 
+def refuse(spark: SparkSession, data_dir: str, load: datetime, reason: str) -> DataFrame:
+    """Give up on a load of the warehouse at ``data_dir``, so that later loads can go ahead."""
+    store = Store(spark, data_dir)
+    if RUN_LOG not in store:
+        raise ValueError(f"No load has ever been tried at {data_dir}")
+    return give_up(store, load, reason)
+
+
 class DrillStop(RuntimeError):
     """The deliberate failure of a recovery drill."""
 
@@ -44,7 +61,7 @@ def warehouse_restart(spark: SparkSession, data_dir: str, root: str | None = Non
     Every run and every reader opens the store anew, so nothing but written state carries over.
     """
     root = Store(spark, root).create(LOADED_TABLES, adopt_from=data_dir).root
-    feed = archive_feed(spark, data_dir, RECORD_SNAPSHOTS)
+    feed = archive_feed(spark, data_dir, RECORD_SNAPSHOTS, root)
     loads = feed.loads()
 
     def seen_when(phase: str) -> DataFrame:

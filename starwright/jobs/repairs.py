@@ -10,7 +10,8 @@ from starwright.jobs.loads import cart_totals
 from starwright.operators.joins import lookup, measured
 from starwright.operators.sequences import Sequences
 from starwright.plans.dimensions import category_keys
-from starwright.plans.facts import one_total_per_cart
+from starwright.plans.facts import one_total_per_cart, overflow_rejects
+from starwright.plans.publication import last_keys_before_removal
 from starwright.schema import (
     CART_SNAPSHOTS,
     DIM_CATEGORY,
@@ -18,19 +19,26 @@ from starwright.schema import (
     DIM_PRODUCT,
     FACT_CART,
     FACT_CART_ITEM,
+    QUARANTINE,
     TRACED_ITEMS,
     Table,
 )
+from starwright.session import materialize
 from starwright.sources.files import Folder
-from starwright.sources.store import Edit, Mode, Store
+from starwright.sources.store import Edit, Mode, Store, read_folders
 from starwright.sources.tables import read_tables
 
 REMOVED_ITEMS = Table("removed_cart_items", TRACED_ITEMS.columns, key=TRACED_ITEMS.key)
 
 
-def _patch(store: Store, table: Table, changed: DataFrame, flag: str) -> DataFrame:
+def _patch(
+    store: Store, table: Table, changed: DataFrame, flag: str, rejects: DataFrame | None = None
+) -> DataFrame:
     """Write just the ``changed`` rows, and return the whole table with those flagged."""
-    patch = store.save(table, Mode.PATCH, changed).selectExpr(table.surrogate, "true AS patched")
+    quarantined = [] if rejects is None else [(QUARANTINE, Mode.APPEND, rejects)]
+    edit, *_ = store.save_together([(table, Mode.PATCH, changed), *quarantined])
+    patch = read_folders(store.spark, table, edit.folders)
+    patch = patch.selectExpr(table.surrogate, "true AS patched")
     rows = store.read(table).join(patch, table.surrogate, "left")
     return rows.selectExpr(*table.columns, f"patched IS NOT NULL AS {flag}")
 
@@ -38,7 +46,7 @@ def _patch(store: Store, table: Table, changed: DataFrame, flag: str) -> DataFra
 def late_customer_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Give headers that were loaded before their user was known that user's first version."""
     store = Store(spark, root).create([FACT_CART], adopt_from=data_dir)
-    carts, versions = read_tables(spark, data_dir, CART_SNAPSHOTS, DIM_CUSTOMER)
+    carts, versions = read_tables(spark, data_dir, CART_SNAPSHOTS, DIM_CUSTOMER, root=root)
     owners = (
         carts.where("user_id IS NOT NULL")
         .groupBy("id")
@@ -59,13 +67,15 @@ def fact_cart_restate(spark: SparkSession, data_dir: str, root: str | None = Non
     store = Store(spark, root).create([FACT_CART], adopt_from=data_dir)
     figures = "struct(cart_date, total_items, total_value)"
     latest = one_total_per_cart(cart_totals(spark, data_dir), from_latest_load=True)
-    restated = (
+    latest = latest.selectExpr("cart_id", "load_ts", "excess_items", f"{figures} AS latest")
+    restated = materialize(
         store.read(FACT_CART)
-        .join(latest.selectExpr("cart_id", f"{figures} AS latest"), "cart_id")
+        .join(latest, "cart_id")
         .where(f"NOT (latest <=> {figures})")
-        .select("cart_sk", "cart_id", "customer_sk", "latest.*")
+        .select("cart_sk", "cart_id", "customer_sk", "latest.*", "load_ts", "excess_items")
     )
-    return _patch(store, FACT_CART, restated, "restated")
+    headers = restated.select(*FACT_CART.columns)
+    return _patch(store, FACT_CART, headers, "restated", overflow_rejects(restated))
 
 
 def fact_item_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -87,7 +97,8 @@ def fact_item_dedup(spark: SparkSession, data_dir: str, root: str | None = None)
         [
             Edit(TRACED_ITEMS, Mode.REPLACE, written.existing("fate=kept")),
             Edit(REMOVED_ITEMS, Mode.APPEND, written.existing("fate=removed")),
-        ]
+        ],
+        last_keys=last_keys_before_removal(store, TRACED_ITEMS),
     )
     return store.read(FACT_CART_ITEM)
 
@@ -131,7 +142,8 @@ def duplicate_category_merge(
         [
             (DIM_CATEGORY, Mode.REPLACE, categories.where(survives).select(*stored.columns)),
             (DIM_PRODUCT, Mode.PATCH, moved.select(*products.columns)),
-        ]
+        ],
+        last_keys=last_keys_before_removal(store, DIM_CATEGORY),
     )
     return (
         store.read(DIM_PRODUCT)

@@ -94,7 +94,7 @@ def _with_unfamiliarity(lines: DataFrame, bought: DataFrame) -> DataFrame:
     )
 
 
-def cart_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def cart_anomaly_scores(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Score every incoming cart with lines, per load and user, and rank them all for review.
 
     Four signals make the ``score``, and ``reason`` names the strongest:
@@ -103,7 +103,8 @@ def cart_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     * ``unfamiliarity``: how far the cart's categories lie outside the customer's taste.
     * ``faulty_lines``: lines without a known price or a positive quantity.
 
-    A customer with little history is judged mostly by everyone's habits.
+    A customer with little history is judged mostly by everyone's habits. History comes from the
+    live warehouse at ``root`` if that is given.
     """
     incoming, snapshots, headers, items, versions, catalog = read_tables(
         spark,
@@ -114,6 +115,7 @@ def cart_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         FACT_CART_ITEM,
         DIM_CUSTOMER,
         DIM_PRODUCT,
+        root=root,
     )
     past_carts = with_customer_id(headers, versions)
     categories = catalog.where("category_sk IS NOT NULL").select("product_sk", "category_sk")

@@ -29,14 +29,14 @@ def violations(
     parents: Mapping[Table, DataFrame],
     last_key: int,
 ) -> DataFrame:
-    """Count the ``violations`` of each ``rule`` per ``load_ts``; no rows mean that all is well.
+    """One row for each time that a ``rule`` is broken, with the ``load_ts`` that is to blame.
 
     ``parents`` are the parent tables including their new rows. New keys must lie above
     ``last_key``, which proves them apart from the stored ones without reading those.
     """
     key = table.surrogate
     inserted = changes.where("is_new")
-    offenders = {
+    found = {
         "primary key": _occurrences(inserted, table.key).where(
             f"occurrences > 1 OR {key} IS NULL OR {key} <= {last_key}"
         )
@@ -46,8 +46,8 @@ def violations(
             inserted.select(*table.unique, "load_ts"), allowMissingColumns=True
         )
         counted = _occurrences(taken.dropna(subset=table.unique), table.unique)
-        offenders["unique key"] = counted.where("occurrences > 1 AND load_ts IS NOT NULL")
+        found["unique key"] = counted.where("occurrences > 1 AND load_ts IS NOT NULL")
     for parent, rows in parents.items():
-        offenders[f"foreign key {parent.surrogate}"] = orphans(changes, rows, parent.surrogate)
-    labelled = (rows.selectExpr("load_ts", f"'{rule}' AS rule") for rule, rows in offenders.items())
-    return union_all(labelled).groupBy("load_ts", "rule").agg(F.expr("count(*) AS violations"))
+        found[f"foreign key {parent.surrogate}"] = orphans(changes, rows, parent.surrogate)
+    labelled = (rows.selectExpr("load_ts", f"'{rule}' AS rule") for rule, rows in found.items())
+    return union_all(labelled)

@@ -91,19 +91,15 @@ def customer_changes(
     tracked = CUSTOMER_ATTRIBUTES if rules.null_safe_customers else ("data_hash",)
     tracking = Tracking("customer_id", "customer_sk", tracked)
     records = customer_records(users, rules)
+    if not rules.keep_passwords:
+        stored = staging.without_passwords(stored)
     return type2_changes(stored, records, tracking, last_key, rules.null_safe_customers)
 
 
-def product_changes(
-    stored: DataFrame,
-    products: DataFrame,
-    categories: DataFrame,
-    last_key: int,
-    rules: LoadRules = DEFAULT_RULES,
-) -> DataFrame:
-    """Insert and overwrite products for usable staged ``products`` that have a category."""
+def product_records(products: DataFrame) -> DataFrame:
+    """Derive the product attributes, their hash and the ``category_key`` from staged products."""
     price = to_price("price")
-    records = products.where("category IS NOT NULL").select(
+    return products.select(
         F.expr("id AS product_id"),
         "title",
         price.alias("price"),
@@ -115,6 +111,17 @@ def product_changes(
         folded("category").alias("category_key"),
         F.expr("created_at AS load_ts"),
     )
+
+
+def product_changes(
+    stored: DataFrame,
+    products: DataFrame,
+    categories: DataFrame,
+    last_key: int,
+    rules: LoadRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Insert and overwrite products for usable staged ``products`` that have a category."""
+    records = product_records(products.where("category IS NOT NULL"))
     categorised = lookup(records, category_keys(categories), "category_key").drop("category_key")
     tracking = Tracking("product_id", "product_sk", rules.tracked_product_columns)
     return type1_changes(stored, categorised, tracking, last_key)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import lowest
 from starwright.functions.money import to_price
-from starwright.operators.joins import lookup, lookup_as_of, measured
+from starwright.operators.joins import Measured, lookup, lookup_as_of, measured, narrowed
 from starwright.operators.numbering import with_consecutive_keys
 from starwright.operators.scd import type0_inserts
 from starwright.plans.dimensions import usable_records
+from starwright.plans.staging import as_rejects
 from starwright.schema import AMOUNT
 
 
@@ -43,7 +44,7 @@ def one_total_per_cart(totals: DataFrame, from_latest_load: bool = False) -> Dat
     """Choose each cart's header values from its first load, or its latest.
 
     If the cart comes with several users or times there, the lowest day, user, value and item
-    count decide. Ids become text, and an item count beyond 32 bits becomes null.
+    count decide. Ids become text. An item count beyond 32 bits moves to ``excess_items``.
     """
     candidates = totals.where("cart_id IS NOT NULL").selectExpr(
         "*",
@@ -59,19 +60,38 @@ def one_total_per_cart(totals: DataFrame, from_latest_load: bool = False) -> Dat
             "string(chosen.user_id) AS customer_id",
             "chosen.cart_date",
             "try_cast(chosen.total_items AS int) AS total_items",
+            "nullif(chosen.total_items, try_cast(chosen.total_items AS int)) AS excess_items",
             "chosen.total_value",
             "chosen.load_ts",
         )
     )
 
 
-def stored_headers_of(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The ``cart_id`` and ``cart_sk`` of the stored headers that staged ``lines`` name.
+def overflow_rejects(headers: DataFrame) -> DataFrame:
+    """Quarantine rows that keep the true item count of the headers whose column cannot hold it."""
+    return as_rejects(
+        headers.where("excess_items IS NOT NULL"),
+        endpoint="'carts'",
+        reason="'total_items_overflow'",
+        content="to_json(struct(cart_id, excess_items AS total_items))",
+    )
+
+
+def named_carts(lines: DataFrame) -> Measured:
+    """Each ``cart_id`` of staged ``lines``, as text, and the first load that has it."""
+    first_loads = lines.where("cart_id IS NOT NULL").groupBy("cart_id")
+    first_loads = first_loads.agg(F.expr("min(created_at) AS created_at"))
+    return measured(first_loads.withColumn("cart_id", F.expr("string(cart_id)")), ["cart_id"])
+
 
-    This is all that a load needs of the header fact, so that fact is scanned just once.
+def stored_headers_of(carts: Measured, headers: DataFrame) -> DataFrame:
+    """The ``cart_id`` and ``cart_sk`` of the stored headers of the ``named_carts``.
+
+    This is all that a load needs of the header fact, which is scanned once and not shuffled.
     """
-    named = lines.select("cart_id").distinct().selectExpr("string(cart_id) AS cart_id")
-    found = headers.join(named, "cart_id", "left_semi")
+    found = narrowed(headers, carts, ["cart_id"])
+    if not carts.is_small:
+        found = found.join(carts.rows, "cart_id", "left_semi")
     return found.groupBy("cart_id").agg(F.expr("min(cart_sk) AS cart_sk"))
 
 
@@ -87,20 +107,10 @@ def header_changes(carts: DataFrame, customer_periods: DataFrame) -> DataFrame:
     return headers.selectExpr("* EXCEPT (customer_id)", "true AS is_new")
 
 
-def lines_of_new_carts(
-    lines: DataFrame, stored_headers: DataFrame, stored_items: DataFrame
-) -> DataFrame:
-    """Keep the lines of carts without stored items, from the first load that has any."""
-    item_carts = stored_items.select("cart_sk")
-    filled = lookup(item_carts, measured(stored_headers), "cart_sk", required=True)
-    headerless = stored_items.where("cart_sk IS NULL AND cart_id IS NOT NULL")
-    known = filled.select("cart_id").union(headerless.select("cart_id")).distinct()
-    first_loads = (
-        lines.where("cart_id IS NOT NULL")
-        .groupBy("cart_id")
-        .agg(F.expr("min(created_at) AS created_at"))
-        .join(known.selectExpr("bigint(cart_id) AS cart_id"), "cart_id", "left_anti")
-    )
+def lines_of_new_carts(lines: DataFrame, carts: Measured, filled_carts: DataFrame) -> DataFrame:
+    """Keep the lines of the ``named_carts`` without stored items, from each one's first load."""
+    unfilled = carts.rows.join(narrowed(filled_carts, carts, ["cart_id"]), "cart_id", "left_anti")
+    first_loads = unfilled.withColumn("cart_id", F.expr("bigint(cart_id)"))
     return lookup(lines, first_loads, ["cart_id", "created_at"], required=True)
 
 

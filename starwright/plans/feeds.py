@@ -2,46 +2,76 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Protocol
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwright import schema
 from starwright.functions.dates import is_any_time
 from starwright.operators.unions import union_all
 from starwright.plans import staging
-from starwright.schema import QUARANTINE, STAGING_TABLES, Table
+from starwright.plans.rules import LoadRules
+from starwright.plans.steps import VALIDATE, Flow, Steps
+from starwright.schema import API_PAYLOADS, QUARANTINE, STAGING_TABLES, STG_USERS, Table
 from starwright.session import JobPool
-from starwright.sources.landing import read_complete_loads
 from starwright.sources.load_folders import LoadFolders, write_by_load
 from starwright.sources.payloads import BROKEN_STATUSES
 from starwright.sources.store import Store, read_folders
+from starwright.sources.tables import read_tables
+
+Flows = Mapping[datetime, Mapping[str, Flow]]
 
 
 @dataclass(frozen=True)
 class Batch:
     """Loads that are staged but not yet published.
 
-    ``rows`` holds the accepted loads per staging table. ``staged`` and ``rejected`` are the
-    folders that were written for staging and quarantine.
+    ``rows`` holds the accepted loads per staging table, and ``count`` finds what each step so far
+    read and wrote of each load. ``staged`` and ``rejected`` are the folders that were written for
+    staging and quarantine.
     """
 
     rows: Mapping[Table, DataFrame]
+    count: Callable[[], Flows]
     staged: Sequence[LoadFolders] = ()
     rejected: Sequence[LoadFolders] = ()
     refused: frozenset[datetime] = frozenset()
 
 
-class Feed(Protocol):
-    """Input that consists of whole loads."""
+def _rows_per_load(tables: Mapping[Table, DataFrame], time: str) -> dict[datetime, dict[str, int]]:
+    named = (rows.selectExpr(time, f"'{table.name}' AS name") for table, rows in tables.items())
+    counts = defaultdict(dict)
+    for load, name, count in union_all(named).groupBy(time, "name").count().collect():
+        counts[load][name] = count
+    return dict(sorted(counts.items()))
+
+
+class Feed(ABC):
+    """Input tables that consist of whole loads."""
+
+    def __init__(self, sources: Mapping[Table, DataFrame]):
+        self.sources = sources
+
+    @cached_property
+    def sizes(self) -> dict[datetime, dict[str, int]]:
+        """Each load's number of rows, by the name of the input table."""
+        return _rows_per_load(self.sources, "load_ts")
 
     def loads(self) -> list[datetime]:
         """The times of all loads, in order."""
+        return list(self.sizes)
 
-    def stage(self, store: Store, loads: Sequence[datetime]) -> Batch:
+    @abstractmethod
+    def stage(
+        self, store: Store, loads: Sequence[datetime], rules: LoadRules, steps: Steps
+    ) -> Batch:
         """Stage ``loads`` without publishing anything."""
 
 
@@ -51,44 +81,81 @@ def load_times(frames: Iterable[DataFrame]) -> list[datetime]:
     return sorted(row.load_ts for row in times.collect())
 
 
+class Screened(NamedTuple):
+    """The written rows of one endpoint, by outcome."""
+
+    staged: LoadFolders
+    rejected: LoadFolders
+    empty: LoadFolders
+
+
 def write_screened(
-    store: Store, table: Table, payloads: DataFrame
-) -> tuple[LoadFolders, LoadFolders]:
-    """Decode the responses for ``table``; write and return its staged rows and its rejects."""
+    store: Store, table: Table, payloads: DataFrame, keep_passwords: bool = True
+) -> Screened:
+    """Decode the responses for ``table``, and write its staged rows and its rejects."""
     rows = staging.SCREENS[table](payloads)
+    if table is STG_USERS and not keep_passwords:
+        rows = staging.without_passwords(rows)
     parent = write_by_load(store, staging.screened(table), rows, within=["outcome"])
-    return (
+    return Screened(
         LoadFolders.under(store.spark, table, f"{parent}/outcome=staged"),
         LoadFolders.under(store.spark, QUARANTINE, f"{parent}/outcome=rejected"),
+        LoadFolders.under(store.spark, table, f"{parent}/outcome=empty"),
     )
 
 
-@dataclass(frozen=True)
-class ResponseFeed:
+class ResponseFeed(Feed):
     """Landed API responses. A load with any body that is not a JSON array is refused whole."""
 
-    payloads: DataFrame
-
-    def loads(self) -> list[datetime]:
-        return load_times([self.payloads])
-
-    def stage(self, store: Store, loads: Sequence[datetime]) -> Batch:
-        payloads = self.payloads.where(is_any_time("load_ts", loads))
-        with JobPool(store.spark) as pool:
-            written = pool.map(lambda table: write_screened(store, table, payloads), STAGING_TABLES)
-            strays = LoadFolders.write(store, QUARANTINE, staging.stray_responses(payloads))
-            staged, rejected = zip(*written)
-        rejected = (*rejected, strays)
-        rejects = read_folders(
-            store.spark, QUARANTINE, [folder for part in rejected for folder in part.of()]
+    def __init__(self, payloads: DataFrame):
+        super().__init__({API_PAYLOADS: payloads})
+
+    def _flows(self, parts: Sequence[LoadFolders], loads: Sequence[datetime]) -> Flows:
+        """Count bodies, records and staged rows in one scan of all that was written."""
+        folders = [folder for part in parts for folder in part.of()]
+        written = read_folders(parts[0].spark, QUARANTINE, folders)
+        counted = written.groupBy("load_ts", "endpoint").agg(
+            F.expr(f"count_if(reason IN {BROKEN_STATUSES})"),
+            F.expr("count_if(record_no IS NOT NULL AND coalesce(line_no, 0) = 0)"),
+            F.expr("count_if(reason IS NULL)"),
         )
-        refused = frozenset(load_times([rejects.where(f"reason IN {BROKEN_STATUSES}")]))
-        accepted = [load for load in loads if load not in refused]
+        step_of = {endpoint: table.name for table, endpoint in staging.ENDPOINTS.items()}
+        flows, broken = defaultdict(dict), defaultdict(int)
+        for load, endpoint, bodies, records, staged in counted.collect():
+            broken[load] += bodies
+            if endpoint in step_of:
+                flows[load][step_of[endpoint]] = Flow(records, staged)
+        for load in loads:
+            bodies = self.sizes[load][API_PAYLOADS.name]
+            flows[load][VALIDATE] = Flow(bodies, bodies - broken[load])
+        return flows
+
+    def stage(
+        self, store: Store, loads: Sequence[datetime], rules: LoadRules, steps: Steps
+    ) -> Batch:
+        payloads = self.sources[API_PAYLOADS].where(is_any_time("load_ts", loads))
+        strays = staging.stray_responses(payloads)
+        if not rules.keep_passwords:
+            strays = staging.without_passwords(strays)
+
+        def write(table: Table) -> Screened:
+            with steps.timed(table.name):
+                return write_screened(store, table, payloads, rules.keep_passwords)
+
+        # Bodies are parsed once, so they are validated in the very pass that stages them.
+        with steps.timed(VALIDATE), JobPool(store.spark) as pool:
+            written = pool.map(write, STAGING_TABLES)
+            unknown = LoadFolders.write(store, QUARANTINE, strays)
+            staged, rejected, empty = zip(*written)
+            flows = self._flows([*staged, *rejected, *empty, unknown], loads)
+        bodies = {load: flows[load][VALIDATE] for load in loads}
+        accepted = [load for load, (read, sound) in bodies.items() if read == sound]
         rows = {part.table: part.read(accepted) for part in staged}
-        return Batch(rows, staged, rejected, refused)
+        refused = frozenset(loads) - set(accepted)
+        return Batch(rows, lambda: flows, staged, (*rejected, unknown), refused)
 
 
-_SNAPSHOT_STAGING = {
+SNAPSHOT_STAGING = {
     schema.PRODUCT_SNAPSHOTS: (schema.STG_PRODUCTS, staging.snapshot_products),
     schema.USER_SNAPSHOTS: (schema.STG_USERS, staging.snapshot_users),
     schema.CART_SNAPSHOTS: (schema.STG_CARTS, staging.snapshot_lines),
@@ -96,45 +163,62 @@ _SNAPSHOT_STAGING = {
 }
 
 
-@dataclass(frozen=True)
-class SnapshotFeed:
+class SnapshotFeed(Feed):
     """Decoded records, by snapshot table.
 
     Staging them is a mere projection, so it is only written out if ``write_staging`` asks for it.
     """
 
-    snapshots: Mapping[Table, DataFrame]
-    write_staging: bool = False
-
-    def loads(self) -> list[datetime]:
-        return load_times(self.snapshots.values())
-
-    def stage(self, store: Store, loads: Sequence[datetime]) -> Batch:
+    def __init__(self, snapshots: Mapping[Table, DataFrame], write_staging: bool = False):
+        super().__init__(snapshots)
+        self._write_staging = write_staging
+
+    def _flows(self, rows: Mapping[Table, DataFrame], loads: Sequence[datetime]) -> Flows:
+        staged = _rows_per_load(rows, "created_at")
+        names = {source.name: SNAPSHOT_STAGING[source][0].name for source in self.sources}
+        return {
+            load: {
+                step: Flow(self.sizes[load].get(source, 0), staged.get(load, {}).get(step, 0))
+                for source, step in names.items()
+            }
+            for load in loads
+        }
+
+    def stage(
+        self, store: Store, loads: Sequence[datetime], rules: LoadRules, steps: Steps
+    ) -> Batch:
         is_wanted = is_any_time("load_ts", loads)
-        rows = {}
-        for source, records in self.snapshots.items():
-            table, project = _SNAPSHOT_STAGING[source]
+        rows, staged = {}, []
+        for source, records in self.sources.items():
+            table, project = SNAPSHOT_STAGING[source]
             rows[table] = project(records.where(is_wanted))
-        if not self.write_staging:
-            return Batch(rows)
+        if STG_USERS in rows and not rules.keep_passwords:
+            rows[STG_USERS] = staging.without_passwords(rows[STG_USERS])
 
         def write(table: Table) -> LoadFolders:
             layout = table.extended(**dict(rows[table].drop(*table.columns).dtypes))
-            return LoadFolders.write(store, layout, rows[table], "created_at")
+            with steps.timed(table.name):
+                return LoadFolders.write(store, layout, rows[table], "created_at")
 
-        with JobPool(store.spark) as pool:
-            staged = list(pool.map(write, rows))
-        return Batch({table: part.read() for table, part in zip(rows, staged)}, staged)
+        if self._write_staging:
+            with JobPool(store.spark) as pool:
+                staged = list(pool.map(write, rows))
+            rows = {table: part.read() for table, part in zip(rows, staged)}
+        return Batch(rows, lambda: self._flows(rows, loads), staged)
 
 
-def response_feed(spark: SparkSession, data_dir: str) -> ResponseFeed:
-    """The complete loads among the API responses in ``data_dir``."""
-    return ResponseFeed(*read_complete_loads(spark, data_dir, schema.API_PAYLOADS))
+def response_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> ResponseFeed:
+    """The API responses in ``data_dir`` that are ready for the warehouse at ``root``."""
+    return ResponseFeed(*read_tables(spark, data_dir, API_PAYLOADS, root=root))
 
 
 def archive_feed(
-    spark: SparkSession, data_dir: str, sources: Sequence[Table], write_staging: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    sources: Sequence[Table],
+    root: str | None = None,
+    write_staging: bool = False,
 ) -> SnapshotFeed:
-    """The complete loads in the snapshot tables ``sources``."""
-    snapshots = read_complete_loads(spark, data_dir, *sources)
+    """The loads in the snapshot tables ``sources`` that are ready for the warehouse at ``root``."""
+    snapshots = read_tables(spark, data_dir, *sources, root=root)
     return SnapshotFeed(dict(zip(sources, snapshots)), write_staging)

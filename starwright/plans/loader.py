@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 import logging
+from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 
 from starwright.plans.feeds import Feed
+from starwright.plans.filled_carts import refresh_filled_carts
 from starwright.plans.merge import LOADED_TABLES, Merge, change_feed
 from starwright.plans.publication import Publication, Sizes, publications
 from starwright.plans.rules import DEFAULT_RULES, LoadRules
-from starwright.schema import QUARANTINE, RUN_LOG, STAGING_TABLES, Table
+from starwright.plans.steps import VALIDATE, Steps
+from starwright.schema import QUARANTINE, RUN_LOG, STAGING_TABLES, STEP_LOG, TRACED_ITEMS, Table
 from starwright.session import JobPool
+from starwright.sources.arrivals import settled_loads
 from starwright.sources.load_folders import LoadFolders
 from starwright.sources.store import Edit, Mode, Store, read_folders
 from starwright.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
 
+_BOOKKEEPING = (QUARANTINE, RUN_LOG, STEP_LOG)
+_STEP_MESSAGE = "Load %(load_ts)s, step %(step)s: %(status)s, read %(rows_in)d, wrote %(rows_out)d"
+
 
 class LoadOrderError(RuntimeError):
     """A load that was never seen is older than one that is applied already."""
@@ -29,13 +37,31 @@ class IntegrityError(RuntimeError):
     """A load's rows break a key constraint."""
 
 
+def _log_frame(store: Store, entries: Sequence[dict], started_at: datetime) -> DataFrame:
+    times = dict(started_at=started_at, finished_at=datetime.now(timezone.utc))
+    return small_frame(store.spark, RUN_LOG, [entry | times for entry in entries]).coalesce(1)
+
+
+def _mark_with(store: Store, mark: str, load: datetime, value: object) -> dict[str, object]:
+    return store.mark(mark, {}) | {load.isoformat(): value}
+
+
+def give_up(store: Store, load: datetime, reason: str) -> DataFrame:
+    """Refuse a load that keeps failing or never finishes landing, and return its log row."""
+    if load in settled_loads(store):
+        raise ValueError(f"Load {load} is complete already")
+    entry = dict(load_ts=load, status="refused", detail=reason)
+    rows = _log_frame(store, [entry], datetime.now(timezone.utc))
+    return store.save(RUN_LOG, Mode.APPEND, rows, loads=_mark_with(store, "loads", load, "refused"))
+
+
 class Loader:
     """Keeps ``tables`` of a store up to date with a feed.
 
     The store records which loads are complete, so running again after any failure, or over input
     that was loaded before, is safe. A backlog is merged ``loads_per_pass`` at a time, reading the
     stored tables once per pass. Each load is still written, checked and published on its own, and
-    the result, keys included, does not depend on how loads fall into passes.
+    neither the result nor what a failure leaves depends on how loads fall into passes.
 
     ``after_write`` is called with each table once its rows are written, ahead of publication.
     """
@@ -56,45 +82,49 @@ class Loader:
         self._names = [table.name for table in self.tables]
         if store.mark("loaded_tables", self._names) != self._names:
             raise ValueError(f"Loads at {store.root} maintain {store.mark('loaded_tables')}")
+        if store.mark("rules", rules.lasting()) != rules.lasting():
+            raise ValueError(f"Loads at {store.root} follow the rules {store.mark('rules')}")
         self._rules = rules
         self._loads_per_pass = loads_per_pass
         self._after_write = after_write
         self._published: list[Edit] = []
         feeds = map(change_feed, self.tables)
-        store.create([*self.tables, *feeds, *STAGING_TABLES, QUARANTINE, RUN_LOG])
+        store.create([*self.tables, *feeds, *STAGING_TABLES, *_BOOKKEEPING])
 
     def completed(self) -> dict[datetime, str]:
         """The outcome, 'applied' or 'refused', of each load that has been dealt with."""
-        recorded = self.store.mark("loads", {})
-        return {datetime.fromisoformat(load): status for load, status in recorded.items()}
+        return settled_loads(self.store)
 
     def run(self, feed: Feed, through: datetime = datetime.max) -> Loader:
         """Apply the feed's loads that are not complete yet, up to and including ``through``.
 
-        A load that fails publishes nothing but a 'failed' row in the run log. Its error is
-        raised, and later loads wait for the next run.
+        A load that fails publishes nothing but its error in the logs. The error is raised, and
+        later loads wait for the next run. Rows that have landed for a completed load cannot be
+        applied any more; the run log reports them as 'late_rows'.
         """
         completed = self.completed()
+        self._report_late_rows(feed)
         pending = [load for load in feed.loads() if load not in completed and load <= through]
-        for first in range(0, len(pending), self._loads_per_pass):
-            loads = pending[first : first + self._loads_per_pass]
-            started_at = datetime.now(timezone.utc)
+        passes = deque(batched(pending, self._loads_per_pass))
+        while passes:
+            loads, steps = passes.popleft(), Steps()
             try:
-                self._apply(feed, loads, started_at)
+                due = self._prepare(feed, loads, steps)
             except Exception as error:
-                self._report_failure(loads, started_at, error)
-                raise
-            for table in self.tables:
+                if len(loads) == 1:
+                    self._report_failure(loads[0], steps, steps.failed or VALIDATE, error)
+                    raise
+                log.warning("A pass over %d loads failed; taking them one by one", len(loads))
+                passes.extendleft((load,) for load in reversed(loads))
+                continue
+            self._publish(feed, due, steps)
+            for table in (*self.tables, *_BOOKKEEPING):
                 self.store.compact_if_due(table)
         return self
 
     def refuse(self, load: datetime, reason: str) -> None:
-        """Give up on a load that keeps failing, so that later ones can go ahead."""
-        if load in self.completed():
-            raise ValueError(f"Load {load} is complete already")
-        entry = dict(load_ts=load, status="refused", detail=reason)
-        rows = self._log_frame([entry], datetime.now(timezone.utc))
-        self.store.save(RUN_LOG, Mode.APPEND, rows, loads=self._outcomes_with(load, "refused"))
+        """Give up on a load; see ``give_up``."""
+        give_up(self.store, load, reason)
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this loader has published to ``table``, without scanning older ones."""
@@ -102,54 +132,81 @@ class Loader:
         folders = [folder for edit in edits for folder in edit.folders]
         return read_folders(self.store.spark, table, folders)
 
-    def _apply(self, feed: Feed, loads: Sequence[datetime], started_at: datetime) -> None:
+    def _prepare(self, feed: Feed, loads: Sequence[datetime], steps: Steps) -> list[Publication]:
+        """Write and check all that ``loads`` change, without publishing any of it."""
         for load in loads:
             log.info("Load %s started", load)
         applied = [load for load, status in self.completed().items() if status == "applied"]
         if applied and loads[0] < max(applied):
             raise LoadOrderError(f"Load {loads[0]} arrived after load {max(applied)} was applied")
 
-        with JobPool(self.store.spark) as pool:
-            measuring = pool.submit(Sizes.of, self.store, [*STAGING_TABLES, *self.tables])
-            batch = feed.stage(self.store, loads)
+        store, rules = self.store, self._rules
+        with JobPool(store.spark) as pool:
+            measuring = pool.submit(Sizes.of, store, [*STAGING_TABLES, *self.tables])
+            batch = feed.stage(store, loads, rules, steps)
         sizes = measuring.result()
-        merged = Merge(
-            self.store, batch, self.tables, self._rules, sizes.last_keys, self._after_write
-        ).run()
-
-        due = list(publications(merged, loads, sizes))
-        entries = [entry for publication in due for entry in publication.log_entries()]
-        run_log = LoadFolders.write(self.store, RUN_LOG, self._log_frame(entries, started_at))
-        for publication in due:
-            self._publish(publication, run_log)
-
-    def _publish(self, publication: Publication, run_log: LoadFolders) -> None:
-        load, status = publication.load, publication.status
-        if publication.problems:
-            raise IntegrityError(f"Load {load}: {'; '.join(publication.problems)}")
-        self.store.publish(
-            [*publication.edits, Edit(RUN_LOG, Mode.APPEND, run_log.of([load]))],
-            loads=self._outcomes_with(load, status),
-            last_keys=publication.sizes.last_keys,
-            loaded_tables=self._names,
+        keys = sizes.last_keys
+        if rules.new_carts_only and TRACED_ITEMS in self.tables:
+            refresh_filled_carts(store, keys[TRACED_ITEMS.name])
+        merge = Merge(store, batch, loads, self.tables, rules, keys, steps, self._after_write)
+        return list(publications(merge.run(), loads, sizes))
+
+    def _publish(self, feed: Feed, due: Sequence[Publication], steps: Steps) -> None:
+        """Publish the prepared loads one after another, up to the first that breaks a key."""
+        logs = self._log_frames(
+            [entry for publication in due for entry in publication.log_entries()],
+            [entry for publication in due for entry in publication.step_entries(steps)],
+            steps,
         )
-        self._published += publication.edits
-        inserted = {table.name: tally.inserted for table, tally in publication.tallies.items()}
-        level = logging.INFO if status == "applied" else logging.WARNING
-        log.log(level, "Load %s finished: %s, inserted %s", load, status, inserted)
-
-    def _outcomes_with(self, load: datetime, status: str) -> dict[str, str]:
-        return self.store.mark("loads", {}) | {load.isoformat(): status}
-
-    def _report_failure(
-        self, loads: Sequence[datetime], started_at: datetime, error: Exception
-    ) -> None:
-        load = min(set(loads) - set(self.completed()))
-        log.error("Load %s failed and was not published: %s", load, error)
-        entry = dict(load_ts=load, status="failed", detail=f"{type(error).__name__}: {error}")
-        self.store.save(RUN_LOG, Mode.APPEND, self._log_frame([entry], started_at))
-
-    def _log_frame(self, entries: Sequence[dict], started_at: datetime) -> DataFrame:
-        times = dict(started_at=started_at, finished_at=datetime.now(timezone.utc))
-        rows = small_frame(self.store.spark, RUN_LOG, [entry | times for entry in entries])
-        return rows.coalesce(1)
+        with JobPool(self.store.spark) as pool:
+            logs = list(pool.map(lambda each: LoadFolders.write(self.store, *each), logs.items()))
+        for publication in due:
+            load, status, problems = publication.load, publication.status, publication.problems
+            if problems:
+                error = IntegrityError(f"Load {load}: {'; '.join(chain(*problems.values()))}")
+                self._report_failure(load, steps, next(iter(problems)).name, error)
+                raise error
+            logged = [Edit(part.table, Mode.APPEND, part.of([load])) for part in logs]
+            self.store.publish(
+                [*publication.edits, *logged],
+                loads=_mark_with(self.store, "loads", load, status),
+                load_sizes=_mark_with(self.store, "load_sizes", load, feed.sizes[load]),
+                last_keys=publication.sizes.last_keys,
+                loaded_tables=self._names,
+                rules=self._rules.lasting(),
+            )
+            self._published += publication.edits
+            for entry in publication.step_entries(steps):
+                log.info(_STEP_MESSAGE, entry)
+            level = logging.INFO if status == "applied" else logging.WARNING
+            log.log(level, "Load %s finished: %s", load, status)
+
+    def _log_frames(
+        self, run_entries: Sequence[dict], step_entries: Sequence[dict], steps: Steps
+    ) -> dict[Table, DataFrame]:
+        return {
+            RUN_LOG: _log_frame(self.store, run_entries, steps.started_at),
+            STEP_LOG: small_frame(self.store.spark, STEP_LOG, step_entries).coalesce(1),
+        }
+
+    def _report_failure(self, load: datetime, steps: Steps, step: str, error: Exception) -> None:
+        log.error("Load %s failed in %s and was not published: %s", load, step, error)
+        detail = f"{type(error).__name__}: {error}"
+        entry = dict(load_ts=load, status="failed", detail=detail)
+        logs = self._log_frames([entry], steps.stopped(load, step, detail), steps)
+        self.store.save_together([(table, Mode.APPEND, rows) for table, rows in logs.items()])
+
+    def _report_late_rows(self, feed: Feed) -> None:
+        """Log, once, each completed load that has more rows now than it had then."""
+        recorded, entries = dict(self.store.mark("load_sizes", {})), []
+        for load, now in feed.sizes.items():
+            then = recorded.get(load.isoformat(), {})
+            grown = {name: rows for name, rows in now.items() if rows > then.get(name, 0)}
+            if then and grown:
+                late = (f"{rows - then.get(name, 0)} in {name}" for name, rows in grown.items())
+                entries.append(dict(load_ts=load, status="late_rows", detail=", ".join(late)))
+                log.warning("Load %(load_ts)s is complete, but rows came: %(detail)s", entries[-1])
+                recorded[load.isoformat()] = then | grown
+        if entries:
+            rows = _log_frame(self.store, entries, datetime.now(timezone.utc))
+            self.store.save(RUN_LOG, Mode.APPEND, rows, load_sizes=recorded)

@@ -12,10 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.unions import union_all
+from starwright.functions.dates import is_any_time
+from starwright.operators.joins import Measured
 from starwright.plans import checks, dimensions, facts
-from starwright.plans.feeds import Batch
+from starwright.plans.feeds import Batch, Flows
+from starwright.plans.filled_carts import FILLED_CARTS
 from starwright.plans.rules import LoadRules
+from starwright.plans.steps import Flow, Steps
 from starwright.schema import (
     DIM_CATEGORY,
     DIM_CUSTOMER,
@@ -37,7 +40,8 @@ from starwright.sources.store import Store
 # The tables that loads maintain, parents first.
 LOADED_TABLES = (DIM_CATEGORY, DIM_CUSTOMER, DIM_PRODUCT, FACT_CART, TRACED_ITEMS)
 
-_MEMBER_SOURCES = {DIM_PRODUCT: STG_PRODUCTS, DIM_CUSTOMER: STG_USERS}
+# The staging table that each of them is made from.
+_SOURCES = dict(zip(LOADED_TABLES, (STG_PRODUCTS, STG_USERS, STG_PRODUCTS, STG_CARTS, STG_CARTS)))
 
 
 def change_feed(table: Table) -> Table:
@@ -51,6 +55,7 @@ class Tally(NamedTuple):
     inserted: int = 0
     updated: int = 0
     last_key: int | None = None
+    overflowed: int = 0
 
 
 @dataclass(frozen=True)
@@ -72,22 +77,24 @@ class Merged:
     tables: Mapping[Table, Written]
     rejected: Sequence[LoadFolders]
     refused: frozenset[datetime]
+    staging_flows: Flows
 
+    def flows(self, load: datetime) -> dict[str, Flow]:
+        """What each step read and wrote of one load."""
+        flows = dict(self.staging_flows[load])
+        for table in self.tables.keys() & _SOURCES.keys():
+            staged, tally = flows.get(_SOURCES[table].name, Flow()), self.tables[table].tally(load)
+            flows[table.name] = Flow(staged.rows_out, tally.inserted + tally.updated)
+        return flows
 
-def _count_staged(batch: Batch) -> dict[Table, Written]:
-    """Count the rows that were written for each staging table and load."""
-    if not batch.staged:
-        return {}
-    labelled = union_all(
-        part.read().selectExpr(f"'{part.table.name}' AS name", "created_at")
-        for part in batch.staged
-    )
-    counts = labelled.groupBy("name", "created_at").count().collect()
+
+def _staged(batch: Batch, flows: Flows) -> dict[Table, Written]:
+    """The folders and row counts that were written for each staging table."""
     parts = {part.table.name: part for part in batch.staged}
     return {
         table: Written(
             parts[table.name],
-            {load: Tally(count) for name, load, count in counts if name == table.name},
+            {load: Tally(flows[load].get(table.name, Flow()).rows_out) for load in flows},
         )
         for table in STAGING_TABLES
         if table.name in parts
@@ -106,37 +113,48 @@ class Merge:
         self,
         store: Store,
         batch: Batch,
+        loads: Sequence[datetime],
         tables: Sequence[Table],
         rules: LoadRules,
         last_keys: Mapping[str, int],
+        steps: Steps,
         after_write: Callable[[Table], None],
     ):
         self._store = store
         self._batch = batch
+        self._loads = loads
         self._tables = tables
         self._rules = rules
         self._last_keys = last_keys
+        self._steps = steps
         self._after_write = after_write
+        self._carts: Future[Measured] | None = None
         self._stored: dict[Table, Future[DataFrame]] = {}
         self._written: dict[Table, Future[LoadFolders]] = {}
 
     def run(self) -> Merged:
         """Run all steps. If one fails, the others are waited for and its error is raised."""
-        sources = [source for table, source in _MEMBER_SOURCES.items() if table in self._tables]
+        members = [table for table in (DIM_PRODUCT, DIM_CUSTOMER) if table in self._tables]
         with JobPool(self._store.spark) as pool:
+            if FACT_CART in self._tables:
+                self._carts = pool.submit(facts.named_carts, self._batch.rows[STG_CARTS])
             for table in self._tables:
                 self._stored[table] = pool.submit(self._read_stored, table)
-                self._written[table] = pool.submit(self._write, table)
-            unusable = [pool.submit(self._write_unusable, source) for source in sources]
-            staged = pool.submit(_count_staged, self._batch)
-            tallies = {table: pool.submit(self._tally, table) for table in self._tables}
-            problems = {table: pool.submit(self._check, table) for table in self._tables}
-        written = {
-            table: Written(future.result(), tallies[table].result(), problems[table].result())
-            for table, future in self._written.items()
-        }
+                self._written[table] = pool.submit(self._as_step, self._write, table)
+            unusable = [pool.submit(self._as_step, self._write_unusable, each) for each in members]
+            counted = pool.submit(self._batch.count)
+            checked = [pool.submit(self._check, table) for table in self._tables]
+        written = {table: future.result() for table, future in zip(self._tables, checked)}
         rejected = [*self._batch.rejected, *(future.result() for future in unusable)]
-        return Merged(staged.result() | written, rejected, self._batch.refused)
+        if any(tally.overflowed for each in written.values() for tally in each.tallies.values()):
+            overflows = facts.overflow_rejects(self._changes(FACT_CART))
+            rejected.append(LoadFolders.write(self._store, QUARANTINE, overflows))
+        flows = counted.result()
+        return Merged(_staged(self._batch, flows) | written, rejected, self._batch.refused, flows)
+
+    def _as_step(self, write: Callable[[Table], LoadFolders], table: Table) -> LoadFolders:
+        with self._steps.timed(table.name):
+            return write(table)
 
     def _usable(self, source: Table) -> DataFrame:
         return dimensions.usable_records(self._batch.rows[source])
@@ -145,7 +163,7 @@ class Merge:
         """A table's stored rows; of the headers, only the keys of those that the batch names."""
         rows = self._store.read(table)
         if table is FACT_CART:
-            return materialize(facts.stored_headers_of(self._batch.rows[STG_CARTS], rows))
+            return materialize(facts.stored_headers_of(self._carts.result(), rows))
         return rows
 
     def _before(self, table: Table) -> DataFrame:
@@ -182,7 +200,8 @@ class Merge:
     def _plan_items(self, last_key: int) -> DataFrame:
         lines, headers = self._batch.rows[STG_CARTS], self._before(FACT_CART)
         if self._rules.new_carts_only:
-            lines = facts.lines_of_new_carts(lines, headers, self._before(TRACED_ITEMS))
+            filled = self._store.read(FILLED_CARTS)
+            lines = facts.lines_of_new_carts(lines, self._carts.result(), filled)
         keyed = facts.keyed_lines(lines, last_key)
         products = dimensions.product_periods(self._before(DIM_PRODUCT), self._changes(DIM_PRODUCT))
         return facts.item_changes(keyed, headers, self._changes(FACT_CART), products)
@@ -196,29 +215,36 @@ class Merge:
             TRACED_ITEMS: self._plan_items,
         }[table]
         layout = table.extended(**change_feed(table).columns)
+        if table is FACT_CART:
+            layout = layout.extended(excess_items="bigint")
         written = LoadFolders.write(self._store, layout, plan(self._last_keys[table.name]))
         self._after_write(table)
         return written
 
-    def _write_unusable(self, source: Table) -> LoadFolders:
-        rejects = dimensions.unusable_records(self._batch.rows[source], source)
+    def _write_unusable(self, table: Table) -> LoadFolders:
+        rejects = dimensions.unusable_records(self._batch.rows[_SOURCES[table]], _SOURCES[table])
         return LoadFolders.write(self._store, QUARANTINE, rejects)
 
-    def _tally(self, table: Table) -> dict[datetime, Tally]:
-        per_load = self._changes(table).groupBy("load_ts")
-        counted = per_load.agg(
+    def _check(self, table: Table) -> Written:
+        """Tally a table's written rows and count their broken rules, in a single query."""
+        changes, stored = self._changes(table), self._before(table)
+        if table is DIM_CUSTOMER:  # new versions start at these times, so no others can clash
+            stored = stored.where(is_any_time("start_date", self._loads))
+        parents = {parent: self._with_inserts(parent) for parent in table.parents}
+        found = checks.violations(table, changes, stored, parents, self._last_keys[table.name])
+        grouped = changes.unionByName(found, allowMissingColumns=True).groupBy("load_ts", "rule")
+        counted = grouped.agg(
+            F.expr("count(*)"),
             F.expr("count_if(is_new)"),
             F.expr("count_if(NOT is_new)"),
             F.expr(f"max({table.surrogate}) FILTER (WHERE is_new)"),
+            F.expr("count(excess_items)" if table is FACT_CART else "0"),
         )
-        return {load: Tally(*figures) for load, *figures in counted.collect()}
-
-    def _check(self, table: Table) -> dict[datetime, list[str]]:
-        parents = {parent: self._with_inserts(parent) for parent in table.parents}
-        found = checks.violations(
-            table, self._changes(table), self._before(table), parents, self._last_keys[table.name]
-        )
-        problems = defaultdict(list)
-        for load, rule, count in found.collect():
-            problems[load].append(f"{table.name} breaks its {rule} {count} time(s)")
-        return problems
+        tallies, problems = {}, defaultdict(list)
+        with self._steps.timed(table.name):
+            for load, rule, count, *figures in counted.collect():
+                if rule:
+                    problems[load].append(f"{table.name} breaks its {rule} {count} time(s)")
+                else:
+                    tallies[load] = Tally(*figures)
+        return Written(self._written[table].result(), tallies, problems)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from starwright.operators.numbering import highest_key
 from starwright.plans.merge import Merged, Tally, Written, change_feed
+from starwright.plans.steps import VALIDATE, Flow, Steps
 from starwright.schema import QUARANTINE, STAGING_TABLES, Table
 from starwright.session import JobPool
 from starwright.sources.store import Edit, Mode, Store
@@ -59,6 +61,13 @@ class Sizes:
         return Sizes(row_counts, last_keys)
 
 
+def last_keys_before_removal(store: Store, table: Table) -> dict[str, int]:
+    """The mark ``last_keys`` that keeps the keys of removed rows from being handed out again."""
+    last_keys = store.mark("last_keys", {})
+    highest = highest_key(store.read(table), table.surrogate)
+    return last_keys | {table.name: max(highest, last_keys.get(table.name, 0))}
+
+
 @dataclass(frozen=True)
 class Publication:
     """Everything that becomes visible when one load completes, unless it has ``problems``."""
@@ -68,7 +77,16 @@ class Publication:
     tallies: Mapping[Table, Tally]
     sizes: Sizes
     edits: Sequence[Edit]
-    problems: Sequence[str] = ()
+    flows: Mapping[str, Flow]
+    problems: Mapping[Table, Sequence[str]] = field(default_factory=dict)
+
+    def step_entries(self, steps: Steps) -> list[dict]:
+        """The load's rows for the step log."""
+        if self.status == "applied":
+            return steps.passed(self.load, self.flows)
+        bodies = self.flows[VALIDATE]
+        error = f"{bodies.rows_in - bodies.rows_out} response(s) are not JSON arrays"
+        return steps.stopped(self.load, VALIDATE, error, bodies)
 
     def log_entries(self) -> list[dict]:
         """The load's rows for the run log, one per table."""
@@ -99,13 +117,15 @@ def publications(merged: Merged, loads: Sequence[datetime], sizes: Sizes) -> Ite
     """The publication of each of ``loads`` in turn. A refused one only adds to quarantine."""
     for load in loads:
         rejects = [folder for part in merged.rejected for folder in part.of([load])]
-        edits, problems = [Edit(QUARANTINE, Mode.APPEND, rejects)], []
+        edits, flows, problems = [Edit(QUARANTINE, Mode.APPEND, rejects)], merged.flows(load), {}
         if load in merged.refused:
-            yield Publication(load, "refused", dict.fromkeys(merged.tables, Tally()), sizes, edits)
+            nothing = dict.fromkeys(merged.tables, Tally())
+            yield Publication(load, "refused", nothing, sizes, edits, flows)
             continue
         tallies = {table: written.tally(load) for table, written in merged.tables.items()}
         sizes = sizes.after(tallies)
         for table, written in merged.tables.items():
             edits += _edits(table, written, load, sizes.row_counts[table.name])
-            problems += written.problems.get(load, [])
-        yield Publication(load, "applied", tallies, sizes, edits, problems)
+            if load in written.problems:
+                problems[table] = written.problems[load]
+        yield Publication(load, "applied", tallies, sizes, edits, flows, problems)

@@ -37,7 +37,7 @@ class LoadRules:
         new_carts_only: Append items only for carts that have none yet, instead of appending a
             cart's lines each time the source sends it.
         address_suffix: Ends every customer's address, since the source sends no region.
-        keep_passwords: Whether passwords are stored in the customer dimension and tracked.
+        keep_passwords: Whether passwords are staged, quarantined, stored and tracked.
     """
 
     tracked_product_columns: tuple[str, ...] = ("data_hash",)
@@ -46,5 +46,10 @@ class LoadRules:
     address_suffix: str = "Atlanta, USA"
     keep_passwords: bool = True
 
+    def lasting(self) -> dict[str, str | bool]:
+        """The rules that stored customer versions depend on. They are chosen once per warehouse."""
+        names = ("null_safe_customers", "address_suffix", "keep_passwords")
+        return {name: getattr(self, name) for name in names}
+
 
 DEFAULT_RULES = LoadRules()

@@ -8,8 +8,10 @@ reject carries the columns of the quarantine table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starwright.functions.dates import wall_clock
+from starwright.functions.json_syntax import parsed
 from starwright.operators.flatten import flatten
 from starwright.schema import QUARANTINE, STG_CARTS, STG_CATEGORIES, STG_PRODUCTS, STG_USERS, Table
 from starwright.sources.payloads import decode, explode_lines, explode_records, sent_value
@@ -77,7 +79,7 @@ def _shaped(rows: DataFrame, table: Table, **columns: str) -> DataFrame:
 
 
 def _as_screened(rows: DataFrame, table: Table) -> DataFrame:
-    outcome = "if(reason IS NULL, 'staged', 'rejected')"
+    outcome = "if(reason IS NULL, 'staged', if(reason = 'no_lines', 'empty', 'rejected'))"
     return _shaped(rows, screened(table), created_at="load_ts", outcome=outcome)
 
 
@@ -125,7 +127,8 @@ def screen_carts(payloads: DataFrame) -> DataFrame:
     """One row per cart line.
 
     A cart whose ``products`` is no list is rejected as 'malformed_cart'. A line is rejected if
-    one of its integers, or of its cart's, does not convert. An unreadable date is only null.
+    one of its integers, or of its cart's, does not convert. An unreadable date is only null. A
+    cart without lines leaves one row with the outcome 'empty', so that it can still be counted.
     """
     reason = f"CASE {_UNUSABLE_RECORD} WHEN sent.products IS NULL THEN 'malformed_cart' END"
     carts = (
@@ -134,10 +137,9 @@ def screen_carts(payloads: DataFrame) -> DataFrame:
         .selectExpr("*", f"{reason} AS reason")
         .selectExpr("*", _CONTENT)
     )
-    lines = explode_lines(carts).where("line_no IS NOT NULL OR reason IS NOT NULL")
-    rows = _typed(lines, STG_CARTS).selectExpr(
+    rows = _typed(explode_lines(carts), STG_CARTS).selectExpr(
         "* EXCEPT (reason, content)",
-        "coalesce(reason, if(is_bad, 'bad_value', NULL)) AS reason",
+        "coalesce(reason, if(line_no IS NULL, 'no_lines', if(is_bad, 'bad_value', NULL))) reason",
         "coalesce(content, if(is_bad, to_json(sent), NULL)) AS content",
     )
     return _as_screened(rows, STG_CARTS)
@@ -145,11 +147,12 @@ def screen_carts(payloads: DataFrame) -> DataFrame:
 
 def screen_categories(payloads: DataFrame) -> DataFrame:
     """One row per listed category, exactly as sent. Other values give their JSON text."""
+    as_sent = parsed("body", "array<string>")
     names = decode(payloads.where(f"endpoint = '{ENDPOINTS[STG_CATEGORIES]}'")).selectExpr(
         "*",
         "nullif(status, 'ok') AS reason",
         "if(status = 'ok', NULL, body) AS content",
-        "if(status = 'ok', from_json(body, 'array<string>'), NULL) AS names",
+        f"if(status = 'ok', coalesce({as_sent}, cast(records AS array<string>)), NULL) AS names",
     )
     rows = names.selectExpr("*", "posexplode_outer(names) AS (record_no, category_name)")
     return _as_screened(rows.where("record_no IS NOT NULL OR reason IS NOT NULL"), STG_CATEGORIES)
@@ -170,6 +173,12 @@ def stray_responses(payloads: DataFrame) -> DataFrame:
     return as_rejects(strays, reason=reason, content="body")
 
 
+def without_passwords(rows: DataFrame) -> DataFrame:
+    """Blank the password, and the raw content of rejects, in which it could be spelt in any way."""
+    secret = {"password", "content"} & set(rows.columns)
+    return rows.withColumns({name: F.lit(None).cast("string") for name in secret})
+
+
 # Flattening makes a null struct look like a struct of nulls. ``null_structs`` keeps the two
 # apart, so that records which differed in a snapshot still differ once staged.
 

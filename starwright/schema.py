@@ -15,7 +15,8 @@ class Table:
     """A table's name, column types and constraints.
 
     ``key`` is the primary key and ``unique`` the natural one. Each table in ``parents`` lends
-    its key column to this table as a foreign key of the same name.
+    its key column to this table as a foreign key of the same name. A table that gains many small
+    appends names the columns that it is ``sorted_by`` when they are folded together.
     """
 
     name: str
@@ -23,6 +24,7 @@ class Table:
     key: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     parents: tuple[Table, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -86,6 +88,12 @@ CART_SNAPSHOTS = Table(
 CATEGORY_SNAPSHOTS = Table("category_snapshots", dict(category_name="string", load_ts=TIME))
 RECORD_SNAPSHOTS = (PRODUCT_SNAPSHOTS, USER_SNAPSHOTS, CART_SNAPSHOTS)
 ALL_SNAPSHOTS = (*RECORD_SNAPSHOTS, CATEGORY_SNAPSHOTS)
+SOURCE_TABLES = (API_PAYLOADS, *ALL_SNAPSHOTS)
+
+# The source's log of when each decoded load began to land and was complete.
+LOAD_NOTICES = Table(
+    "load_notices", dict(notice_id="bigint", load_ts=TIME, is_complete="boolean", noticed_at=TIME)
+)
 
 # Staging holds the latest accepted load, flat and typed. created_at is the load's time.
 
@@ -243,6 +251,7 @@ QUARANTINE = Table(
         reason="string",
         content="string",
     ),
+    sorted_by=("load_ts", "payload_id"),
 )
 RUN_LOG = Table(
     "run_log",
@@ -257,4 +266,21 @@ RUN_LOG = Table(
         finished_at="timestamp",
         detail="string",
     ),
+    sorted_by=("load_ts",),
+)
+STEP_LOG = Table(
+    "step_log",
+    dict(
+        load_ts=TIME,
+        step="string",
+        step_no="int",
+        status="string",
+        rows_in="bigint",
+        rows_out="bigint",
+        error="string",
+        run_at="timestamp",
+        started_at="timestamp",
+        finished_at="timestamp",
+    ),
+    sorted_by=("load_ts",),
 )

@@ -11,47 +11,42 @@ from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starwright.functions.dates import is_any_time
-from starwright.schema import TIME, Table
+from starwright.schema import API_PAYLOADS, TIME, Table
+from starwright.sources.arrivals import LANDING_MARKS
 from starwright.sources.files import Folder
 from starwright.sources.load_folders import LOAD_COLUMN
 from starwright.sources.store import read_folders
-from starwright.sources.tables import read_tables, small_frame, table_path
+from starwright.sources.tables import small_frame, table_path
 
-# JSON text sequences (RFC 7464) put this control character between documents. JSON cannot hold
-# it unescaped, so many multi-line responses can share one file that Spark is able to split.
-RECORD_SEPARATOR = "\x1e"
-_SUBSTITUTE = "\x1a"
-
-LOAD_NOTICES = Table("load_notices", dict(load_ts=TIME, is_complete="boolean"))
-_LANDED = Table("landed", {"value": "string", "endpoint": "string", LOAD_COLUMN: TIME})
+# The columns that the folders ``endpoint=<name>/load=<time>`` give to the files in them.
+FOLDER_COLUMNS = f"endpoint string, {LOAD_COLUMN} {TIME}"
 
 
 def land_responses(payloads: DataFrame, folder: str) -> None:
-    """Write response bodies as JSON files under ``endpoint=<name>/load=<time>``.
+    """Write responses as JSON Lines files under ``endpoint=<name>/load=<time>``.
 
-    A body that holds the separator is broken already; another control character keeps it so.
+    A line has the ``payload_id`` and the ``body`` as a string, so that broken and multi-line
+    responses can share a file that is standard JSON and that Spark is able to split.
     """
-    bodies = payloads.select(
-        "endpoint",
-        F.col("load_ts").alias(LOAD_COLUMN),
-        F.replace("body", F.lit(RECORD_SEPARATOR), F.lit(_SUBSTITUTE)).alias("body"),
-    )
-    bodies.write.partitionBy("endpoint", LOAD_COLUMN).text(folder, lineSep=RECORD_SEPARATOR)
+    labelled = payloads.withColumnRenamed("load_ts", LOAD_COLUMN)
+    labelled.write.partitionBy("endpoint", LOAD_COLUMN).json(folder)
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Read landed JSON files as ``load_ts``, ``endpoint`` and ``body``.
+    """Read landed JSON files with the columns of ``api_payloads``.
 
-    A file holds one response, on one line or many, or a sequence of them.
+    Files named ``part-*`` come from ``land_responses``. Any other file is one response, on one
+    line or many, and has no id.
     """
-    if any(name.startswith("endpoint=") for name in Folder(spark, folder).names()):
-        files = spark.read.schema(_LANDED.ddl).text(folder, lineSep=RECORD_SEPARATOR)
-    else:
-        files = read_folders(spark, _LANDED, [])
-    return files.selectExpr(f"{LOAD_COLUMN} AS load_ts", "endpoint", "value AS body")
+    if not any(name.startswith("endpoint=") for name in Folder(spark, folder).names()):
+        return read_folders(spark, API_PAYLOADS, [])
+    has_lines = "startswith(_metadata.file_name, 'part-')"
+    reader = spark.read.schema(f"payload_id bigint, body string, {FOLDER_COLUMNS}")
+    lines = reader.option("maxStringLen", 2**31 - 1).json(folder).where(has_lines)
+    files = spark.read.schema(f"body string, {FOLDER_COLUMNS}").text(folder, wholetext=True)
+    responses = lines.unionByName(files.where(f"NOT {has_lines}"), allowMissingColumns=True)
+    return responses.withColumnRenamed(LOAD_COLUMN, "load_ts").select(*API_PAYLOADS.columns)
 
 
 def deliver(rows: DataFrame, data_dir: str, table: Table) -> None:
@@ -64,27 +59,21 @@ def deliver(rows: DataFrame, data_dir: str, table: Table) -> None:
     landing.reveal(f"_{name}", f"delivery={name}")
 
 
+def _mark(spark: SparkSession, data_dir: str, loads: Iterable[datetime], state: str) -> None:
+    marks = [dict(load_ts=load, state=state) for load in loads]
+    deliver(small_frame(spark, LANDING_MARKS, marks).coalesce(1), data_dir, LANDING_MARKS)
+
+
 def announce_loads(
     spark: SparkSession, data_dir: str, loads: Iterable[datetime], complete: bool
 ) -> None:
-    """Give notice that ``loads`` have begun to land in ``data_dir``, or are ``complete``."""
-    notices = [dict(load_ts=load, is_complete=complete) for load in loads]
-    deliver(small_frame(spark, LOAD_NOTICES, notices).coalesce(1), data_dir, LOAD_NOTICES)
-
-
-def announced_loads(spark: SparkSession, data_dir: str) -> dict[datetime, bool]:
-    """The loads that land piece by piece, and whether each is complete yet."""
-    folders = Folder(spark, data_dir).existing(f"{LOAD_NOTICES.name}.parquet")
-    if not folders:
-        return {}
-    notices = read_folders(spark, LOAD_NOTICES, folders)
-    return dict(notices.groupBy("load_ts").agg(F.max("is_complete")).collect())
-
-
-def read_complete_loads(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Read input ``tables`` without the loads that are still landing."""
-    finished = {load for load, complete in announced_loads(spark, data_dir).items() if complete}
-    listed = read_tables(spark, data_dir, *tables)
-    # A load counts as complete only if it was so before its files were listed.
-    unfinished = announced_loads(spark, data_dir).keys() - finished
-    return [rows.where(~is_any_time("load_ts", unfinished)) for rows in listed]
+    """Say that ``loads`` have begun to land in ``data_dir``, or are ``complete``.
+
+    In between, all jobs leave these loads and all later ones alone.
+    """
+    _mark(spark, data_dir, loads, "complete" if complete else "begun")
+
+
+def abandon_loads(spark: SparkSession, data_dir: str, loads: Iterable[datetime]) -> None:
+    """Say that ``loads`` will never be complete, so that jobs skip them and go on."""
+    _mark(spark, data_dir, loads, "abandoned")

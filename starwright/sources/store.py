@@ -27,7 +27,7 @@ from starwright.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-# A table is rewritten once it has more patches than this.
+# A table is rewritten once it has more patches than this; in a sorted one, appends count as well.
 MAX_PATCHES = 16
 
 # The part of a path that the store chose: a write's id, and any partition folders below it.
@@ -138,7 +138,8 @@ class Store:
         if not entry["patches"]:
             return base
         patches = self.spark.read.schema(table.ddl).parquet(*entry["patches"])
-        untouched = base.join(patches, list(table.key), "left_anti")
+        same_key = [base[name].eqNullSafe(patches[name]) for name in table.key]
+        untouched = base.join(patches, same_key, "left_anti")
         if len(entry["patches"]) > 1:
             row, age = f"struct({', '.join(table.columns)})", _patch_number(entry["patches"])
             newest = patches.groupBy(*table.key).agg(F.expr(f"max_by({row}, {age}) AS row"))
@@ -195,9 +196,11 @@ class Store:
         return edits
 
     def compact_if_due(self, table: Table) -> None:
-        """Fold a table's patches into one folder once there are enough to slow its readers."""
-        if len(self._manifest["tables"][table.name]["patches"]) > MAX_PATCHES:
-            folder = self.write(table, self.read(table))
+        """Fold a table into one folder once it has enough of them to slow its readers."""
+        base, patches = self._folders_of(table)
+        if len(base + patches if table.sorted_by else patches) > MAX_PATCHES:
+            rows = self.read(table)
+            folder = self.write(table, rows.orderBy(*table.sorted_by) if table.sorted_by else rows)
             self.publish([Edit(table, Mode.REPLACE, [folder], self.row_count(table))])
 
     def unused_folders(self) -> list[str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Any
 
 import pyarrow as pa
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starwright.schema import Table
+from starwright.schema import SOURCE_TABLES, Table
+from starwright.sources.arrivals import Arrivals, settled_loads
 from starwright.sources.store import Store, read_folders
 
 
@@ -18,24 +20,48 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Read ``tables`` with their declared schemas.
+def read_landed_tables(
+    spark: SparkSession, data_dir: str, *tables: Table, root: str | None = None
+) -> list[DataFrame]:
+    """Read all that ``tables`` hold, with their declared schemas.
 
     ``data_dir`` is the root of a store, all of whose tables are then read from one publication,
-    or a plain folder with a ``<name>.parquet`` file or folder per table.
+    or a plain folder with a ``<name>.parquet`` file or folder per table. The tables that the live
+    warehouse at ``root`` has are read from there instead.
     """
-    store = Store(spark, data_dir)
+    stores = [Store(spark, folder) for folder in (root, data_dir) if folder]
+
+    def read(table: Table) -> DataFrame:
+        for store in stores:
+            if table in store:
+                return store.read(table)
+        return read_folders(spark, table, [table_path(data_dir, table)])
+
+    return list(map(read, tables))
+
+
+def read_tables(
+    spark: SparkSession, data_dir: str, *tables: Table, root: str | None = None
+) -> list[DataFrame]:
+    """Like ``read_landed_tables``, but without the source's loads that are not ready yet."""
+    if set(tables).isdisjoint(SOURCE_TABLES):
+        return read_landed_tables(spark, data_dir, *tables, root=root)
+    # A load counts as complete only if it was so before its files were listed.
+    complete = Arrivals.at(spark, data_dir).complete
+    listed = read_landed_tables(spark, data_dir, *tables, root=root)
+    settled = settled_loads(Store(spark, root)) if root else ()
+    arrivals = replace(Arrivals.at(spark, data_dir, settled), complete=complete)
     return [
-        store.read(table)
-        if table in store
-        else read_folders(spark, table, [table_path(data_dir, table)])
-        for table in tables
+        arrivals.ready_rows(rows) if table in SOURCE_TABLES else rows
+        for table, rows in zip(tables, listed)
     ]
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, table: Table, root: str | None = None
+) -> DataFrame:
     """Read one table; see ``read_tables``."""
-    return read_tables(spark, data_dir, table)[0]
+    return read_tables(spark, data_dir, table, root=root)[0]
 
 
 def small_frame(spark: SparkSession, table: Table, rows: Sequence[dict[str, Any]]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,18 +14,22 @@ from starwright.plans import staging
 from starwright.schema import API_PAYLOADS, CART_SNAPSHOTS, FACT_CART, STG_CARTS, TIME, Table
 from starwright.sources.store import Mode, Store, read_folders
 from starwright.sources.tables import read_table
-from starwright.streaming.runner import drain, for_each_batch, read_stream
+from starwright.streaming.runner import drain, follow_loads, read_stream
 
 NEW_CARTS = Table(
     "new_carts",
     dict(cart_id="bigint", load_ts=TIME, user_id="bigint", line_count="int", units="bigint"),
     key=("cart_id",),
+    sorted_by=("cart_id",),
+)
+COUNTED_CARTS = Table(
+    "counted_carts", dict(id="bigint", load_ts=TIME), key=("id",), sorted_by=("id",)
 )
-COUNTED_CARTS = Table("counted_carts", dict(id="bigint", load_ts=TIME), key=("id",))
 DAILY_DEMAND = Table(
     "daily_demand",
     dict(cart_date="date", product_id="bigint", carts="bigint", units="bigint"),
     key=("cart_date", "product_id"),
+    sorted_by=("cart_date", "product_id"),
 )
 
 _HAS_ID_AND_LINES = "id IS NOT NULL AND size(products) > 0"
@@ -32,8 +38,9 @@ _HAS_ID_AND_LINES = "id IS NOT NULL AND size(products) > 0"
 def stream_stage_carts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stage cart lines as responses land, each response exactly once.
 
-    Lines go to ``streamed_cart_lines/outcome=staged`` and everything unusable to
-    ``outcome=rejected``. One file sink commits both, so a restart loses and repeats nothing.
+    Lines go to ``streamed_cart_lines/outcome=staged``, carts without any to ``outcome=empty`` and
+    everything unusable to ``outcome=rejected``. One file sink commits them all, so a restart loses
+    and repeats nothing.
     """
     store = Store(spark, root)
     folder = f"{store.root}/streamed_cart_lines"
@@ -70,7 +77,8 @@ def pass_on_new_carts(store: Store, carts: DataFrame, headers: DataFrame) -> Non
         )
         .groupBy("cart_id")
         .agg(lowest("load_ts", "user_id", "line_count", "units").alias("first"))
-        .selectExpr("*", "string(cart_id) AS text_id")
+        .selectExpr("*", "string(cart_id) AS text_id"),
+        ranged=["cart_id", "text_id"],
     )
     seen = narrowed(store.read(NEW_CARTS), sightings, ["cart_id"])
     stored = narrowed(headers.selectExpr("cart_id AS text_id"), sightings, ["text_id"])
@@ -82,9 +90,9 @@ def pass_on_new_carts(store: Store, carts: DataFrame, headers: DataFrame) -> Non
 def stream_new_carts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Pass each cart on once, when it is first seen with lines, unless it is stored already."""
     store = Store(spark, root).create([NEW_CARTS])
-    headers = read_table(spark, data_dir, FACT_CART)
-    carts = read_stream(spark, data_dir, CART_SNAPSHOTS)
-    for_each_batch(carts, store, "new_carts", lambda rows: pass_on_new_carts(store, rows, headers))
+    headers = read_table(spark, data_dir, FACT_CART, root)
+    pass_on = partial(pass_on_new_carts, store, headers=headers)
+    follow_loads(store, data_dir, CART_SNAPSHOTS, NEW_CARTS.name, pass_on)
     return store.read(NEW_CARTS)
 
 
@@ -98,7 +106,7 @@ def add_demand(store: Store, carts: DataFrame) -> None:
         .withColumn("cart_date", wall_clock("date").cast("date"))
         .where("cart_date IS NOT NULL")
     )
-    arrivals = measured(dated.groupBy("id").agg(F.expr("min(load_ts) AS load_ts")))
+    arrivals = measured(dated.groupBy("id").agg(F.expr("min(load_ts) AS load_ts")), ranged=["id"])
     counted = narrowed(store.read(COUNTED_CARTS), arrivals, ["id"])
     first_loads = arrivals.rows.join(counted, "id", "left_anti")
     added = measured(
@@ -107,7 +115,8 @@ def add_demand(store: Store, carts: DataFrame) -> None:
         .selectExpr("id", "cart_date", "inline(products)")
         .where("product_id IS NOT NULL")
         .groupBy(*DAILY_DEMAND.key)
-        .agg(F.count_distinct("id").alias("more_carts"), F.sum("quantity").alias("more_units"))
+        .agg(F.count_distinct("id").alias("more_carts"), F.sum("quantity").alias("more_units")),
+        ranged=["cart_date"],
     )
     so_far = narrowed(store.read(DAILY_DEMAND), added, DAILY_DEMAND.key)
     totals = added.rows.join(so_far, list(DAILY_DEMAND.key), "left").selectExpr(
@@ -123,6 +132,5 @@ def add_demand(store: Store, carts: DataFrame) -> None:
 def stream_daily_demand(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep demand per product and cart day; late carts count, and carts sent again count once."""
     store = Store(spark, root).create([COUNTED_CARTS, DAILY_DEMAND])
-    carts = read_stream(spark, data_dir, CART_SNAPSHOTS)
-    for_each_batch(carts, store, "daily_demand", lambda batch: add_demand(store, batch))
+    follow_loads(store, data_dir, CART_SNAPSHOTS, DAILY_DEMAND.name, partial(add_demand, store))
     return store.read(DAILY_DEMAND)

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from starwright.functions.dates import is_any_time
+from starwright.plans.feeds import load_times
 from starwright.schema import Table
-from starwright.sources.store import Store
+from starwright.sources.arrivals import Arrivals, settled_loads
+from starwright.sources.store import Store, read_folders
+from starwright.sources.tables import read_table
 
 # A backlog that may be cut anywhere is worked off, and checkpointed, in steps of this size.
 MAX_BATCH_BYTES = 2**40
@@ -47,3 +52,40 @@ def for_each_batch(
 ) -> None:
     """Drain ``stream`` through ``apply``, which must do no harm when a batch is retried."""
     drain(stream.writeStream.foreachBatch(lambda batch, _: apply(batch)), store, name)
+
+
+def follow_loads(
+    store: Store, data_dir: str, table: Table, name: str, apply: Callable[[DataFrame], object]
+) -> None:
+    """Stream ``table`` through ``apply``, which gets only whole loads and none ahead of its turn.
+
+    A load that was delivered at once lies wholly in one batch. Others are put off: those that land
+    in pieces, that wait behind such a load, or that gain rows after they were applied. The store
+    remembers them, and when they are ready they are read whole and join the batch at hand.
+    """
+    spark, mark = store.spark, f"{name}_put_off"
+
+    def put_off() -> set[datetime]:
+        return set(map(datetime.fromisoformat, store.mark(mark, [])))
+
+    def remember(loads: set[datetime]) -> None:
+        if loads != put_off():
+            store.publish([], **{mark: sorted(load.isoformat() for load in loads)})
+
+    def pass_on(rows: DataFrame) -> None:
+        settled, waiting = settled_loads(store), put_off()
+        arrivals = Arrivals.at(spark, data_dir, settled)
+        if known := arrivals.announced | settled.keys():
+            arrived = load_times([rows])
+            waiting |= {load for load in arrived if load in known or not arrivals.is_ready(load)}
+        remember(waiting)
+        rows = rows.where(~is_any_time("load_ts", waiting))
+        if ready := set(filter(arrivals.is_ready, waiting)):
+            landed = read_table(spark, data_dir, table, store.root)
+            rows = rows.unionByName(landed.where(is_any_time("load_ts", ready)))
+        apply(rows)
+        remember(waiting - ready - arrivals.given_up)
+
+    for_each_batch(read_stream(spark, data_dir, table), store, name, pass_on)
+    if put_off():  # the last announcement may have come without any further rows
+        pass_on(read_folders(spark, table, []))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.functions.dates import is_any_time
-from starwright.plans.feeds import Feed, ResponseFeed, SnapshotFeed, load_times
+from starwright.plans.feeds import ResponseFeed, SnapshotFeed
 from starwright.plans.loader import Loader
 from starwright.plans.merge import LOADED_TABLES, change_feed
 from starwright.plans.rules import DEFAULT_RULES, LoadRules
@@ -15,39 +13,18 @@ from starwright.schema import (
     ALL_SNAPSHOTS,
     API_PAYLOADS,
     DIM_CUSTOMER,
+    LOAD_NOTICES,
     RUN_LOG,
     USER_SNAPSHOTS,
     WAREHOUSE_TABLES,
     Table,
 )
-from starwright.sources.landing import LOAD_NOTICES, announced_loads
-from starwright.sources.store import Store
-from starwright.sources.tables import read_table, read_tables
-from starwright.streaming.runner import for_each_batch, read_stream
-
-
-def _follow_loads(
-    loader: Loader, data_dir: str, table: Table, as_feed: Callable[[DataFrame], Feed]
-) -> None:
-    """Stream ``table`` into the loader, passing on a load only when it is complete.
-
-    A load that was delivered at once lies wholly in one batch. One that was announced lands over
-    many, so its rows are passed over until it is declared complete, and are then read together.
-    """
-    spark = loader.store.spark
+from starwright.sources.arrivals import LANDING_MARKS, Arrivals
+from starwright.sources.store import Mode, Store
+from starwright.sources.tables import read_tables
+from starwright.streaming.runner import follow_loads, for_each_batch, read_stream
 
-    def apply_announced() -> None:
-        complete = {load for load, is_done in announced_loads(spark, data_dir).items() if is_done}
-        if due := complete - loader.completed().keys():
-            landed = read_table(spark, data_dir, table)
-            loader.run(as_feed(landed.where(is_any_time("load_ts", due))))
-
-    def apply(batch: DataFrame) -> None:
-        apply_announced()
-        loader.run(as_feed(batch.where(~is_any_time("load_ts", announced_loads(spark, data_dir)))))
-
-    for_each_batch(read_stream(spark, data_dir, table), loader.store, table.name, apply)
-    apply_announced()  # the last notice may have come without any further rows
+RECEIVED_NOTICES = Table("received_notices", LANDING_MARKS.columns, sorted_by=("load_ts",))
 
 
 def _warehouse_log(store: Store) -> DataFrame:
@@ -61,11 +38,16 @@ def stream_warehouse_refresh(
 ) -> DataFrame:
     """Apply each load of API responses once, as it lands, and return the run log.
 
-    A load that is still landing waits, and one that broke off is refused. An unseen load older
-    than the last applied one stops the stream with an error.
+    A load that is still landing waits, with all later ones, and one that broke off is refused. An
+    unseen load older than the last applied one stops the stream with an error.
     """
     store = Store(spark, root).create(WAREHOUSE_TABLES, adopt_from=data_dir)
-    _follow_loads(Loader(store, rules=rules), data_dir, API_PAYLOADS, ResponseFeed)
+    loader = Loader(store, rules=rules)
+
+    def apply(payloads: DataFrame) -> None:
+        loader.run(ResponseFeed(payloads))
+
+    follow_loads(store, data_dir, API_PAYLOADS, API_PAYLOADS.name, apply)
     return _warehouse_log(store)
 
 
@@ -79,19 +61,33 @@ def refresh_announced_loads(
     """Apply decoded loads as they are announced complete in ``notices_dir`` (or ``data_dir``).
 
     A decoded load is spread over four tables, which cannot appear at the same instant. So the
-    stream follows the notices, and rows of a load that is still being written are left alone.
+    stream follows the source's ``load_notices`` and what ``announce_loads`` wrote. A load that has
+    begun holds back all later ones until it is complete or refused.
     """
     store = Store(spark, root).create(WAREHOUSE_TABLES, adopt_from=data_dir)
-    loader = Loader(store, rules=rules)
-
-    def apply(notices: DataFrame) -> None:
-        is_announced = is_any_time("load_ts", load_times([notices.where("is_complete")]))
-        snapshots = zip(ALL_SNAPSHOTS, read_tables(spark, data_dir, *ALL_SNAPSHOTS))
-        announced = {table: rows.where(is_announced) for table, rows in snapshots}
-        loader.run(SnapshotFeed(announced, write_staging=True))
-
-    stream = read_stream(spark, notices_dir or data_dir, LOAD_NOTICES)
-    for_each_batch(stream, store, LOAD_NOTICES.name, apply)
+    loader = Loader(store.create([RECEIVED_NOTICES]), rules=rules)
+    tried = set()
+
+    def apply_ready_loads() -> None:
+        arrivals = Arrivals.of(store.read(RECEIVED_NOTICES), loader.completed())
+        ready = set(filter(arrivals.is_ready, arrivals.complete))
+        if due := ready - loader.completed().keys() - tried:
+            snapshots = zip(ALL_SNAPSHOTS, read_tables(spark, data_dir, *ALL_SNAPSHOTS, root=root))
+            is_due = is_any_time("load_ts", due)
+            announced = {table: rows.where(is_due) for table, rows in snapshots}
+            loader.run(SnapshotFeed(announced, write_staging=True))
+            tried.update(due)
+
+    def receive(notices: DataFrame) -> None:
+        store.save(RECEIVED_NOTICES, Mode.APPEND, notices)
+        apply_ready_loads()
+
+    logged = read_stream(spark, notices_dir or data_dir, LOAD_NOTICES).selectExpr(
+        "load_ts", "if(is_complete, 'complete', 'begun') AS state"
+    )
+    notices = logged.union(read_stream(spark, notices_dir or data_dir, LANDING_MARKS))
+    for_each_batch(notices, store, RECEIVED_NOTICES.name, receive)
+    apply_ready_loads()  # a refusal frees later loads without any new notice
     return _warehouse_log(store)
 
 
@@ -105,9 +101,11 @@ def stream_scd2_customer(
     """
     store = Store(spark, root).create([DIM_CUSTOMER], adopt_from=data_dir)
     loader = Loader(store, [DIM_CUSTOMER], rules)
-    _follow_loads(
-        loader, data_dir, USER_SNAPSHOTS, lambda users: SnapshotFeed({USER_SNAPSHOTS: users})
-    )
+
+    def apply(users: DataFrame) -> None:
+        loader.run(SnapshotFeed({USER_SNAPSHOTS: users}))
+
+    follow_loads(store, data_dir, USER_SNAPSHOTS, USER_SNAPSHOTS.name, apply)
     # Each load writes the version that it closes just before the one that it opens.
     in_turn = "OVER (PARTITION BY customer_id ORDER BY load_ts, is_new)"
     return (
