@@ -47,6 +47,12 @@ def payload(endpoint: str, body, at=1) -> dict:
     return dict(payload_id=next(_payload_ids), load_ts=load(at), endpoint=endpoint, body=text)
 
 
+def notice(at, is_complete: bool, hours=0) -> dict:
+    """A message about a load, which arrives that many ``hours`` after it."""
+    times = dict(load_ts=load(at), noticed_at=load(at) + timedelta(hours=hours))
+    return dict(notice_id=next(_payload_ids), is_complete=is_complete, **times)
+
+
 def version(customer_sk, customer_id, start: datetime, end=None, **fields) -> dict:
     identity = dict(customer_sk=customer_sk, customer_id=customer_id)
     return identity | dict(start_date=start, end_date=end, is_current=end is None) | fields
@@ -221,6 +227,10 @@ class RoughShop:
                 dict(category_name=self._one("toys", " Toys", "", "unused", "x"), load_ts=load(n))
                 for n in (1, 1, 2, 2, 2, 3, 4, 6)
             ],
+            load_notices=[
+                *(notice(number, False) for number in (1, 2, 2, 5, 6)),
+                *(notice(number, True, hours=14 - number) for number in (1, 1, 2, 3, 6, 8.5)),
+            ],
             dim_date=list(map(calendar_day, days)),
             dim_category=[
                 dict(category_sk=key, category_name=name, created_at=self._past())

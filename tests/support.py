@@ -25,6 +25,7 @@ INPUT_TABLES = {
         schema.USER_SNAPSHOTS,
         schema.CART_SNAPSHOTS,
         schema.CATEGORY_SNAPSHOTS,
+        schema.LOAD_NOTICES,
         *schema.WAREHOUSE_TABLES,
     )
 }
@@ -80,8 +81,8 @@ def values_of(frame: DataFrame, *columns: str) -> list:
 def run_sql(data_dir: str, statement: str) -> list[dict]:
     """Run DuckDB SQL over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.sql(statement)
         columns = result.columns
         return [dict(zip(columns, row)) for row in result.fetchall()]

@@ -246,7 +246,7 @@ def test_checks_find_each_kind_of_violation_in_written_rows_only(spark):
     stored = spark.sql("SELECT explode(array('stored', 'twice', 'twice')) AS cart_id")
     parents = {DIM_CUSTOMER: spark.sql("SELECT 1L AS customer_sk")}
     found = checks.violations(FACT_CART, changes, stored, parents, last_key=10)
-    assert values_of(found, "load_ts", "rule", "violations") == [
+    assert values_of(found.groupBy("load_ts", "rule").count(), "load_ts", "rule", "count") == [
         (2, "primary key", 2),
         (3, "unique key", 2),
         (4, "foreign key customer_sk", 1),

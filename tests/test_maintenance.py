@@ -14,7 +14,7 @@ from starwright.audits.snapshots import CONFLICTING_RECORDS
 from starwright.audits.warehouse import OFFENDING_KEYS
 from starwright.equivalent_sql import equivalent_sql
 from starwright.jobs import history
-from starwright.jobs.marts import STAR_FACT
+from starwright.jobs.exports import STAR_FACT
 from starwright.jobs.migration import import_tables
 from starwright.jobs.repairs import REMOVED_ITEMS
 from starwright.schema import DIM_DATE, FACT_CART_ITEM, USER_SNAPSHOTS, WAREHOUSE_TABLES

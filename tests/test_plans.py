@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from starwright import audits, jobs, reports
-from starwright.plans import staging
-from starwright.schema import API_PAYLOADS
-from starwright.sources.tables import read_table
-from tests.support import plan_of
+from starwright.jobs.marts import added_sales
+from starwright.operators import joins
+from starwright.plans import facts, staging
+from starwright.schema import API_PAYLOADS, DIM_PRODUCT, FACT_CART, FACT_CART_ITEM
+from starwright.sources.tables import read_table, read_tables
+from tests.support import final_plan, plan_of, settings, values_of
 
 
 @pytest.mark.parametrize("screen", staging.SCREENS.values())
@@ -57,3 +61,54 @@ def test_the_star_never_reads_passwords(spark, tiny_dir):
 
 def test_top_products_are_trimmed_before_the_shuffle(spark, tiny_dir):
     assert "10, Partial" in plan_of(reports.top_products_per_category(spark, tiny_dir))
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch) -> list[str]:
+    """The plans of the intermediate results that jobs compute on their way."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(plan_of(df)) or checkpoint(df))
+    return plans
+
+
+def test_drift_runs_no_python_and_parses_each_body_once(spark, tiny_dir, checkpointed_plans):
+    final = plan_of(audits.payload_schema_drift(spark, tiny_dir))
+    (census,) = checkpointed_plans
+    assert census.count("parseJson") == 1 and not re.search("Python|Arrow", census + final)
+
+
+def test_the_export_writes_one_file_per_small_month(cluster, small_dir):
+    files = jobs.star_fact_export(cluster, small_dir).inputFiles()
+    assert len(files) == len({path.rpartition("/")[0] for path in files})
+
+
+def test_the_hot_product_of_the_pair_join_is_split(cluster, small_dir):
+    eager_splitting = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(cluster, eager_splitting):
+        assert "skew=true" in final_plan(reports.product_pairs(cluster, small_dir))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_history_is_filtered_before_any_shuffle(spark, tiny_dir, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    headers = read_table(spark, tiny_dir, FACT_CART)
+    some = headers.where("cart_sk % 50 = 0").dropna(subset="cart_id")
+    carts = facts.named_carts(some.selectExpr("cart_id", "cart_date AS created_at"))
+    narrowed = joins.narrowed(headers, carts, ["cart_id"])
+    assert values_of(narrowed, "cart_sk") == values_of(some, "cart_sk")
+    plan = plan_of(narrowed)
+    assert "GreaterThanOrEqual(cart_id," in plan and "hashpartitioning(cart_id" not in plan
+    assert facts.stored_headers_of(carts, headers).count() == carts.count
+
+
+def test_a_mart_refresh_scans_only_the_range_of_its_carts(spark, tiny_dir):
+    items, headers, products = read_tables(spark, tiny_dir, FACT_CART_ITEM, FACT_CART, DIM_PRODUCT)
+    fresh, old = (items.where(f"created_at {sign} '2024-02-20'") for sign in (">", "<="))
+    plan = plan_of(added_sales(fresh, old, headers, products))
+    assert plan.count("GreaterThanOrEqual(cart_sk,") == 2

@@ -10,7 +10,7 @@ import pytest
 
 from starwright import audits, jobs
 from starwright.audits.payloads import FAILED_RESPONSES
-from starwright.jobs.scans import read_entities
+from starwright.jobs.scans import UNDECODABLE_RESPONSES, read_entities
 from starwright.schema import QUARANTINE, STG_PRODUCTS, STG_USERS
 from starwright.sources.landing import read_responses
 from starwright.sources.store import Store
@@ -288,3 +288,40 @@ def test_plain_json_files_can_be_read(spark, tmp_path):
         dict(product_id=7, quantity=None),
         None,
     ]
+
+
+def test_landed_files_are_json_lines_and_a_broken_response_keeps_its_id(spark, landed, tmp_path):
+    broken, root = payload("users", '[{"id":\n'), tmp_path / "out"
+    jobs.json_entity_scan(spark, landed(broken), str(root))
+    (file,) = root.glob("landed_responses/*/endpoint=users/load=*/*.json")
+    assert json.loads(file.read_text()) == {name: broken[name] for name in ("payload_id", "body")}
+    reported = Store(spark, str(root)).read(UNDECODABLE_RESPONSES)
+    assert values_of(reported, "payload_id", "reason") == [(broken["payload_id"], "not_json")]
+
+
+def test_a_time_without_seconds_is_reported_because_staging_loses_it(spark, landed):
+    dates = ["2024-03-01T10:30Z", "2024-03-01T10:30:00Z"]
+    data_dir = landed(payload("carts", [dict(date=date, products=[{}]) for date in dates]))
+    assert values_of(audits.staging_cast_errors(spark, data_dir), "raw_value") == dates[:1]
+    staged = jobs.stage_carts(spark, data_dir)
+    assert values_of(staged, "date") == [None, datetime(2024, 3, 1, 10, 30)]
+
+
+def test_the_archive_keeps_whole_carts_and_skips_a_broken_load(spark, landed, tmp_path):
+    data_dir = landed(
+        payload("carts", [*CARTS, {"id": 9, "products": []}]),
+        payload("products", [{"id": 1, "rating": {}}, {"id": 2, "rating": {"count": "3"}}]),
+        payload("carts", CARTS, at=2),
+        payload("users", "[", at=2),
+    )
+    archived = jobs.snapshot_archive(spark, data_dir, str(tmp_path))
+    carts = archived.where("table_name = 'cart_snapshots'")
+    assert values_of(carts, "id", "date", "products") == [
+        (None, None, None),
+        ("1", "2024-02-30", [(7, None), (None, None)]),
+        *[(id, None, None) for id in "678"],
+        ("9", None, []),
+    ]
+    assert values_of(archived.where("table_name LIKE 'product%'"), "rating") == [None, (None, 3)]
+    rejects = Store(spark, str(tmp_path)).read(QUARANTINE).where(f"load_ts = '{load(1)}'")
+    assert set(values_of(rejects, "record_no")) == set(range(len(CARTS)))

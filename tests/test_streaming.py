@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starwright import jobs, streaming
+from starwright import audits, jobs, streaming
 from starwright.equivalent_sql import equivalent_sql
 from starwright.plans.merge import LOADED_TABLES
 from starwright.schema import (
@@ -19,13 +19,13 @@ from starwright.schema import (
     USER_SNAPSHOTS,
     WAREHOUSE_TABLES,
 )
-from starwright.sources.landing import announce_loads, deliver
+from starwright.sources.landing import abandon_loads, announce_loads, deliver
 from starwright.sources.store import Store
 from starwright.sources.tables import read_table, table_path
 from starwright.streaming import runner
 from tests.row_by_row import RowByRowWarehouse
 from tests.samples import load
-from tests.support import assert_same_rows, run_sql, values_of
+from tests.support import assert_same_rows, rows_of, run_sql, values_of
 
 IN_LOAD_ORDER = [f"load_ts <= '{load(2)}'", f"load_ts > '{load(2)}'"]
 IN_ANY_ORDER = [f"pmod(hash(*), 3) = {part}" for part in range(3)]
@@ -145,3 +145,64 @@ def test_only_announced_loads_are_applied(spark, rough_tables, rough_dir, tmp_pa
         expected.apply(rough_tables, load(number))
     for table in LOADED_TABLES:
         assert_same_rows(Store(spark, root).read(table), expected.tables[table.name])
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (jobs.scd2_customer, USER_SNAPSHOTS),
+        (jobs.scd2_product_history, PRODUCT_SNAPSHOTS),
+        (audits.product_snapshot_diff, PRODUCT_SNAPSHOTS),
+        (streaming.stream_scd2_customer, USER_SNAPSHOTS),
+        (streaming.stream_new_carts, CART_SNAPSHOTS),
+        (streaming.stream_warehouse_refresh, API_PAYLOADS),
+    ],
+)
+def test_no_load_overtakes_one_that_is_still_landing(spark, rough_dir, tmp_path, job, table):
+    landing = Landing(spark, rough_dir, tmp_path, table)
+    landing.deliver("false")
+    before = rows_of(job(spark, landing.data_dir))
+    options = dict(root=landing.root) if job is not audits.product_snapshot_diff else {}
+    announce_loads(spark, landing.data_dir, [load(1)], complete=False)
+    landing.deliver(f"load_ts > '{load(1)}' OR {IN_ANY_ORDER[0]}")
+    announce_loads(spark, landing.data_dir, [load(3)], complete=True)
+    assert_same_rows(job(spark, landing.data_dir, **options), before)
+
+    landing.deliver(f"load_ts = '{load(1)}' AND NOT {IN_ANY_ORDER[0]}")
+    announce_loads(spark, landing.data_dir, [load(1)], complete=True)
+    expected = run_sql(rough_dir, equivalent_sql(job.__name__))
+    assert_same_rows(job(spark, landing.data_dir, **options), expected)
+
+
+def test_a_whole_load_goes_before_a_later_announced_one(spark, rough_dir, tmp_path):
+    landing = Landing(spark, rough_dir, tmp_path, USER_SNAPSHOTS)
+    landing.deliver("true")
+    announce_loads(spark, landing.data_dir, [load(2)], complete=True)
+    result = streaming.stream_scd2_customer(spark, landing.data_dir, landing.root)
+    assert_same_rows(result, run_sql(rough_dir, equivalent_sql("stream_scd2_customer")))
+
+
+@pytest.mark.parametrize("job", [streaming.stream_scd2_customer, jobs.scd2_customer])
+def test_abandoned_and_refused_loads_hold_nothing_back(spark, rough_dir, tmp_path, job):
+    landing = Landing(spark, rough_dir, tmp_path, USER_SNAPSHOTS)
+    announce_loads(spark, landing.data_dir, [load(2), load(5)], complete=False)
+    landing.deliver("true")
+    abandon_loads(spark, landing.data_dir, [load(2)])
+
+    def applied() -> set:
+        versions = job(spark, landing.data_dir, landing.root).where(f"start_date >= '{load(1)}'")
+        return set(values_of(versions, "start_date"))
+
+    assert applied() == {load(1), load(3)}
+    jobs.refuse(spark, landing.root, load(5), "never finished")
+    assert applied() == {load(1), load(3), load(6)}
+
+
+def test_announced_loads_are_applied_in_order_whenever_they_complete(spark, rough_dir, tmp_path):
+    root, applied = str(tmp_path), []
+    announce_loads(spark, root, [load(1)], complete=False)
+    for number in (2, 1):
+        announce_loads(spark, root, [load(number)], complete=True)
+        run_log = streaming.refresh_announced_loads(spark, rough_dir, root, notices_dir=root)
+        applied.append(set(values_of(run_log, "load_ts")))
+    assert applied == [set(), {load(1), load(2)}]
