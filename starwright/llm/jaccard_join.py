@@ -88,11 +88,12 @@ def _with_ngrams(members: DataFrame, n: int) -> DataFrame:
     return members.select("id", "group", "copies", "text").mapInArrow(shingle, columns)
 
 
-def _with_core(members: DataFrame, threshold: float) -> DataFrame:
-    """Mark as ``is_core`` the sets of a large group that are certainly all similar.
+def _with_core(members: DataFrame, threshold: float, count_links: bool) -> DataFrame:
+    """Mark as ``is_core`` the sets of a large group that need not be compared with each other.
 
     A group's centre has the n-grams that most of its sets have. Jaccard distance is a metric, so
-    sets within half the allowed distance of the centre are within that distance of each other.
+    sets within half the allowed distance of the centre are within that distance of each other. If
+    links are not counted, it is enough that they are similar to the most central set.
     """
     large = measured(members.groupBy("group").count().where(F.col("count") > BLOCK_SETS))
     if not large.count:
@@ -108,7 +109,12 @@ def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     )
     shared = F.size(F.array_intersect("ngrams", "centre"))
     similarity = shared / (F.size("ngrams") + F.size("centre") - shared)
-    is_core = F.when(F.col("centre").isNull(), False).otherwise(similarity > (1 + threshold) / 2)
+    is_close = similarity > (1 + threshold) / 2
+    if not count_links:
+        around = lookup(members, measured(centres), "group", required=True).groupBy("group")
+        centres = around.agg(F.max_by("ngrams", F.struct(similarity, "id")).alias("centre"))
+        is_close = similarity >= threshold
+    is_core = F.when(F.col("centre").isNull(), False).otherwise(is_close)
     marked = lookup(members, measured(centres), "group").withColumn("is_core", is_core)
     return materialize(marked.drop("centre"))
 
@@ -163,7 +169,7 @@ def _exact_links(members: DataFrame, threshold: float) -> DataFrame:
     in_core = members.where("is_core").selectExpr(
         "id", "core_hub AS hub", "core_copies - copies AS links"
     )
-    block = "if(is_core, rim_blocks + pmod(xxhash64(id), core_blocks), pmod(xxhash64(id), rim_blocks))"
+    block = "int(is_core) * rim_blocks + pmod(xxhash64(id), if(is_core, core_blocks, rim_blocks))"
     partners = "sequence(0, rim_blocks - 1 + if(is_core, 0, core_blocks))"
     tiles = (
         members.where("rim_blocks > 0")
@@ -183,6 +189,7 @@ def jaccard_classes(
     threshold: float = 0.8,
     recall: float = 0.999,
     small_bucket: int = 1024,
+    count_links: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -191,7 +198,8 @@ def jaccard_classes(
     Returns one row per document: ``doc_id``; ``class_id``, the lowest id that links connect it to;
     ``n_links``, how many other documents it is similar to; ``copy_of``, the lowest id with the
     same set; and ``n_rows``, how often its id occurs. Every link is exact, and each is found with a
-    probability of at least ``recall``.
+    probability of at least ``recall``. Without ``count_links`` there is no ``n_links``, and a large
+    group of near copies of one text takes only linear work.
 
     Words lie between ASCII white space and are lower-cased. A text of fewer than ``n`` words is one
     n-gram, and a null or blank one is linked to nothing. Rows that share an id are one document,
@@ -214,7 +222,7 @@ def jaccard_classes(
     wanted = measured(grouped.join(sets.select("id", "version", "copies"), "id"))
     named = texts.withColumnRenamed("doc_id", "id")
     members = lookup(named, wanted, ["id", "version"], required=True).dropDuplicates(["id"])
-    members = _with_core(materialize(_with_ngrams(members, n)), threshold)
+    members = _with_core(materialize(_with_ngrams(members, n)), threshold, count_links)
     links = materialize(_exact_links(members, threshold))
 
     classes = connected_components(links, "id", "hub").withColumnRenamed("node", "id")
@@ -224,13 +232,14 @@ def jaccard_classes(
     documents = summaries.selectExpr(
         "doc_id", "n_rows", "coalesce(fingerprint, binary(string(doc_id))) AS fingerprint"
     )
-    return lookup(documents, of_sets, "fingerprint").selectExpr(
+    classified = lookup(documents, of_sets, "fingerprint").selectExpr(
         "doc_id",
         "coalesce(root, id, doc_id) AS class_id",
         "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
         "coalesce(id, doc_id) AS copy_of",
         "n_rows",
     )
+    return classified if count_links else classified.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -240,7 +249,9 @@ def drop_near_duplicates(
 
     Rows without an id or without words are in no class with any other, so they all stay.
     """
-    classes = jaccard_classes(docs, id_column=id_column, text_column=text_column, **options)
+    classes = jaccard_classes(
+        docs, count_links=False, id_column=id_column, text_column=text_column, **options
+    )
     special = classes.where("doc_id != class_id OR n_rows > 1")
     special = measured(special.selectExpr("doc_id", "doc_id = class_id AS stays"))
     rows = docs.select(

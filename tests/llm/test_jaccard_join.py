@@ -46,6 +46,15 @@ def test_deep_recursion_tiles_and_cores_lose_no_link(cluster, monkeypatch):
     assert values_of(found, "doc_id", "class_id", "n_links") == by_all_pairs(dict(enumerate(texts)))
 
 
+def test_classes_are_the_same_when_links_are_not_counted(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 10)
+    copies = [edited(prose(1, 200), seed % 7, seed) for seed in range(40)]
+    texts = [*copies, *(edited(text, 2, 99) for text in copies)]
+    found = jaccard_classes(documents(spark, texts), count_links=False)
+    expected = [row[:2] for row in by_all_pairs(dict(enumerate(texts)))]
+    assert values_of(found, "doc_id", "class_id") == expected
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     long, short = prose(1, 450_000), prose(2, 50)
     texts = [edited(long, 500, 0), long, long[:5000], short, short, short, None, "", short]
