@@ -40,10 +40,12 @@ def slice_bounds(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
         yield from (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(sizes)]))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches with a ``text`` column into non-empty slices of about ``SLICE_BYTES``."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches with a ``text`` column into non-empty slices of about ``limit`` bytes."""
     for batch in batches:
-        for rows in slice_bounds(pc.binary_length(batch["text"])):
+        for rows in slice_bounds(pc.binary_length(batch["text"]), limit):
             yield batch[rows]
 
 

@@ -7,9 +7,8 @@ independently. Documents are cut so that their pieces nearly fill the slots of t
 
 from __future__ import annotations
 
-import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,46 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
-
-from starwright.llm.batches import (
-    WordEncoder,
-    Words,
-    as_lists,
-    id_and_text,
-    offsets_of,
-    places_within,
-    slice_bounds,
-    text_slices,
-)
+
+from starwright.llm.batches import as_lists, id_and_text, offsets_of, places_within, text_slices
+from starwright.llm.token_ids import text_encoder
 from starwright.session import materialize
 
 CAPACITY = 4096
 # Each worker leaves about one sequence partly empty, so this also bounds that kind of padding.
 PIECES_PER_WORKER = 4096
-_SPACING_PROBE = " It's  a\ttest, of 12\nwords . "
-_BYTES_PER_CALL = 2**16
-
-
-def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    """A function from texts to ids. If the tokenizer drops white space, words are cached."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: pa.Array) -> pa.ListArray:
-        parts = []
-        for rows in slice_bounds(pc.binary_length(texts), _BYTES_PER_CALL):
-            strings = texts[rows].to_numpy(zero_copy_only=False).tolist()
-            encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([each.ids for each in encodings], pa.list_(pa.int32())))
-        return pa.concat_arrays(parts)
-
-    by_word, probe = WordEncoder(encode), pa.array([_SPACING_PROBE])
-    if by_word(Words.split(probe)) != encode(probe):
-        return encode
-    return lambda texts: by_word(Words.split(texts))
+# Every slice looks its words up in the cache once, so large slices make that cheap.
+_SLICE_BYTES = 8 * 2**20
 
 
 def piece_lengths(tokens: int, capacity: int, max_waste: float) -> list[int]:
@@ -95,8 +64,8 @@ def cut_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
-        for batch in text_slices(batches):
-            encode = encode or _text_encoder(definition.value)
+        for batch in text_slices(batches, _SLICE_BYTES):
+            encode = encode or text_encoder(definition.value)
             encoded = encode(batch["text"])
             sizes = pc.list_value_length(encoded).to_numpy().astype(np.int64)
             ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(sizes), end_id).astype("<i4")

@@ -20,6 +20,7 @@ ODD_TEXTS = [
     "  Two  spaces,\ttabs\x0b and\r\nlines ",
     "ΣΑΣ İ e\u0301 \u0301x\u00a0y\u2003z \x00 \x1c 😀🦜 漢字かな 𝔘",
     "it's 12345 <|endoftext|> <s> </s>",
+    "Stems. With, marks?! . a.b ,c <|ENDOFTEXT|>",
     "a" * 3000,
 ]
 
