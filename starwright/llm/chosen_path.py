@@ -35,20 +35,29 @@ _ROWS_PER_TASK = 50_000
 _MEMBERS_AT_ONCE = 2**16
 
 
+def _min_hashes(members: np.ndarray, offsets: np.ndarray, hashes: int) -> np.ndarray:
+    """For each set, its lowest member under each of several multiplicative ``hashes``."""
+    highest = np.iinfo(members.dtype).max
+    multipliers = np.random.default_rng(0).integers(highest, size=hashes, dtype=members.dtype) | 1
+    lowest = np.empty((len(offsets) - 1, hashes), members.dtype)
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // _MEMBERS_AT_ONCE, prepend=-1))
+    for first, last in pairwise([*cuts, len(lowest)]):
+        some, starts = members[offsets[first] : offsets[last]], offsets[first:last] - offsets[first]
+        for column, multiplier in enumerate(multipliers):
+            lowest[first:last, column] = np.minimum.reduceat(some * multiplier, starts)
+    return lowest
+
+
 def embed(members: np.ndarray, offsets: np.ndarray) -> dict[str, pa.ListArray]:
     """The ``tokens`` and the ``sketch`` of non-empty sets of 64-bit hashes."""
-    multipliers = np.random.default_rng(0).integers(2**32, size=_SKETCH_BITS, dtype=np.uint32) | 1
-    sets, short = len(offsets) - 1, (members >> 32).astype(np.uint32) | 1
-    lowest = np.empty((_SKETCH_BITS, sets), np.uint32)
-    cuts = np.flatnonzero(np.diff(offsets[:-1] // _MEMBERS_AT_ONCE, prepend=-1))
-    for first, last in pairwise([*cuts, sets]):
-        some, starts = short[offsets[first] : offsets[last]], offsets[first:last] - offsets[first]
-        for row, multiplier in zip(lowest, multipliers):
-            row[first:last] = np.minimum.reduceat(some * multiplier, starts)
-    bits = np.packbits(np.ascontiguousarray(np.bitwise_count(lowest.T) & 1), axis=1)
+    # Minima are small numbers, so only the low half of a long one keeps unrelated sets apart.
+    tokens = _min_hashes(members, offsets, TOKENS).astype(np.uint32)
+    further = _min_hashes(members.astype(np.uint32) | 1, offsets, _SKETCH_BITS - TOKENS)
+    bits = np.packbits(np.bitwise_count(np.hstack([tokens, further])) & 1, axis=1)
+    rows = np.arange(len(offsets))
     return {
-        "tokens": as_lists(np.arange(sets + 1) * TOKENS, lowest[:TOKENS].T.ravel().view(np.int32)),
-        "sketch": as_lists(np.arange(sets + 1) * SKETCH_WORDS, bits.ravel().view(np.int64)),
+        "tokens": as_lists(rows * TOKENS, tokens.ravel().view(np.int32)),
+        "sketch": as_lists(rows * SKETCH_WORDS, bits.ravel().view(np.int64)),
     }
 
 

@@ -32,6 +32,12 @@ def test_higher_recall_and_lower_thresholds_take_more_runs():
     assert runs_for_recall(0.8, 0.9) < runs_for_recall(0.8, 0.999) < runs_for_recall(0.6, 0.999)
 
 
+def test_pairs_exactly_at_the_threshold_reach_the_target_recall(spark):
+    words = [[f"{pair}x{place}" for place in range(54)] for pair in range(3000)]
+    texts = [" ".join(own[:length]) for own in words for length in (54, 44)]
+    assert jaccard_classes(documents(spark, texts)).where("n_links = 1").count() >= 0.998 * 6000
+
+
 def test_deep_recursion_tiles_and_cores_lose_no_link(cluster, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 25)
     popular, passage, chain = prose(1, 300), prose(2, 60), [prose(3, 200)]
