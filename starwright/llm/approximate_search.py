@@ -172,7 +172,7 @@ def _search_tree(
     sizes = np.array(list(map(len, members)))
     leaves = np.full((len(members), sizes.max()), -1)
     leaves[np.arange(sizes.max()) < sizes[:, None]] = np.concatenate(members)
-    gaps = tree.gaps(queries.projected)
+    gaps, projected = tree.gaps(queries.projected), points.projected[leaves]
     best, best_ids = np.full((len(gaps), k), -np.inf), np.zeros((len(gaps), k), np.int64)
     active = np.arange(len(gaps))
     for nearest in np.argsort(gaps, axis=1).T:
@@ -181,13 +181,18 @@ def _search_tree(
         if not len(active):
             break
         met = leaves[nearest[active]]
-        apart = points.projected[met] - queries.projected[active, None]
+        apart = projected[nearest[active]]
+        apart -= queries.projected[active, None]
         is_near = np.einsum("qpd,qpd->qp", apart, apart) <= reach[active, None]
         is_near &= (met >= 0) & (points.ids[met] != queries.ids[active, None])
         asking, found = active[np.nonzero(is_near)[0]], met[is_near]
-        products = np.einsum("pd,pd->p", queries.vectors[asking], points.vectors[found])
+        # Query by query, the gathered vectors stay in the processor's cache.
+        products = [
+            np.vecdot(points.vectors.take(leaf[near], axis=0), vector)
+            for leaf, near, vector in zip(met, is_near, queries.vectors[active])
+        ]
         scores = np.full(met.shape, -np.inf)
-        scores[is_near] = products / (queries.norms[asking] * points.norms[found])
+        scores[is_near] = np.concatenate(products) / (queries.norms[asking] * points.norms[found])
 
         improves = scores.max(axis=1) >= best[active, -1]
         rows = active[improves]
