@@ -66,11 +66,12 @@ class LogFrequencyFilter(NamedTuple):
         """How many levels the filter affirms for each key; 0 for most keys that it lacks."""
         offsets = self.offsets.astype(np.uint64)
         shards = shard_of(keys, len(offsets) - 1)
+        firsts, sizes = offsets[shards], np.diff(offsets)[shards]
         levels, rows = np.zeros(len(keys), np.int8), np.arange(len(keys))
         for level in range(1, len(_LEVEL_COUNTS)):
-            places, masks = _entries(keys, level, np.diff(offsets)[shards])
-            is_member = self.blocks[offsets[shards] + places] & masks == masks
-            rows, keys, shards = rows[is_member], keys[is_member], shards[is_member]
+            places, masks = _entries(keys[rows], level, sizes[rows])
+            blocks = self.blocks[(firsts[rows] + places).view(np.int64)]
+            rows = rows.compress(blocks & masks == masks)
             if not len(rows):
                 break
             levels[rows] = level

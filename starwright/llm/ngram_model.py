@@ -42,6 +42,7 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 MAX_COMMON_WORDS = 2**22
 
 _END = 0x9E3779B97F4A7C14  # the key of the end token; words have even keys, longer n-grams odd ones
+_COUNTED_AT_ONCE = 8 * 2**20  # the more text, the more repeats are summed before the shuffle
 _FETCH_BYTES = 16 * 2**20
 _SHARD = "shard bigint, blocks binary, words array<bigint>, counts array<bigint>, tokens bigint"
 _SCORED = (
@@ -102,7 +103,7 @@ def train_ngram_model(docs: DataFrame, order: int = 2, text_column: str = "text"
     shard_count = ceil(order * size / TEXT_BYTES_PER_SHARD)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _COUNTED_AT_ONCE):
             ngrams = _Ngrams.of(batch["text"], order)
             keys, counts = np.unique(ngrams.keys[ngrams.complete], return_counts=True)
             shards, offsets = shard_runs(keys, shard_count)
@@ -161,12 +162,15 @@ def _scorer(model: NgramModel, context_weight: float) -> Callable[..., pa.Record
     """A function that scores a batch, given a way to read the levels of its sorted keys."""
     order, outcomes = model.order, model.tokens + model.distinct_tokens + 1
     common = model.word_counts().where(F.col("count") >= model.tokens / MAX_COMMON_WORDS).toArrow()
-    common = model.shards.sparkSession.sparkContext.broadcast(common.combine_chunks())
+    # The highest key closes the list, so that a search never runs off its end.
+    words = np.append(common["word"], -1).view(np.uint64)
+    in_order = (np.sort(words), np.append(common["count"], 0)[np.argsort(words)])
+    common = model.shards.sparkSession.sparkContext.broadcast(in_order)
 
     def score(batch: pa.RecordBatch, levels_of: Callable) -> pa.RecordBatch:
         keys, complete, offsets = _Ngrams.of(batch["text"], order)
         distinct, places = np.unique(keys, return_inverse=True)
-        levels = levels_of(distinct)[places].reshape(keys.shape) * complete
+        levels = levels_of(distinct)[places] * complete
         probabilities = np.minimum((expected_counts(levels[0]) + 1) / outcomes, 1)
         for shorter, longer, is_complete in zip(levels, levels[1:], complete[1:]):
             context = np.roll(shorter, 1) * is_complete
@@ -175,16 +179,16 @@ def _scorer(model: NgramModel, context_weight: float) -> Callable[..., pa.Record
             share = expected_counts(longer) / np.maximum(expected_counts(context), 1)
             probabilities += context_weight * (context > 0) * (share - probabilities)
 
-        words = keys[0].view(np.int64)
-        found = pc.index_in(words, common.value["word"])
-        counts = common.value["count"].take(found).fill_null(0).to_numpy()
+        known, known_counts = common.value
+        found = known.searchsorted(distinct)
+        counts = (known_counts[found] * (known[found] == distinct))[places[0]]
         scored = {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(offsets),
             "n_known": np.add.reduceat(counts > 0, offsets[:-1]),
             "log_counts": np.add.reduceat(np.log10(counts + 1), offsets[:-1]),
             "score": np.add.reduceat(np.log10(probabilities), offsets[:-1]),
-            "rare": as_lists(offsets_of(counts == 0)[offsets], words[counts == 0]),
+            "rare": as_lists(offsets_of(counts == 0)[offsets], keys[0, counts == 0].view(np.int64)),
         }
         return pa.record_batch(scored)
 
