@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starwright.functions.dates import is_any_time
 from starwright.functions.json_values import json_number
+from starwright.operators.unions import union_all
 from starwright.plans.feeds import SNAPSHOT_STAGING, ResponseFeed, response_feed
 from starwright.plans.rules import DEFAULT_RULES
 from starwright.plans.staging import FIELD_PATHS, as_rejects
@@ -100,10 +100,10 @@ def snapshot_archive(spark: SparkSession, data_dir: str, root: str | None = None
     """
     store = Store(spark, root).create([*ALL_SNAPSHOTS, QUARANTINE])
     archive_responses(store, response_feed(spark, data_dir, root))
-    listed = spark.sql("SELECT '' AS table_name, timestamp_ntz'1970' AS load_ts LIMIT 0")
-    for table in ALL_SNAPSHOTS:
-        rows = store.read(table).withColumn("table_name", F.lit(table.name))
-        if "id" in table.columns:
-            rows = rows.withColumn("id", F.expr("string(id)"))
-        listed = listed.unionByName(rows, allowMissingColumns=True)
-    return listed
+
+    def listed(table: Table) -> DataFrame:
+        ids = ["string(id) AS id"] if "id" in table.columns else []
+        others = [name for name in table.columns if name not in ("load_ts", "id")]
+        return store.read(table).selectExpr(f"'{table.name}' table_name", "load_ts", *ids, *others)
+
+    return union_all(map(listed, ALL_SNAPSHOTS), allow_missing_columns=True)

@@ -8,6 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames, matched by column name."""
-    return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
+def union_all(frames: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
+    """All rows of ``frames``, matched by column name. Missing columns, if allowed, are null."""
+    return reduce(lambda one, other: one.unionByName(other, allow_missing_columns), frames)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,15 +116,24 @@ def product_records(products: DataFrame) -> DataFrame:
 def product_changes(
     stored: DataFrame,
     products: DataFrame,
-    categories: DataFrame,
+    categories: Callable[[], DataFrame],
     last_key: int,
     rules: LoadRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Insert and overwrite products for usable staged ``products`` that have a category."""
+    """Insert and overwrite products for usable staged ``products`` that have a category.
+
+    ``categories`` may have to wait for this load's new ones. Unless the category key is tracked,
+    it is only called once the changed products are known, and only those are looked up.
+    """
+
+    def categorised(rows: DataFrame) -> DataFrame:
+        return lookup(rows, category_keys(categories()), "category_key").drop("category_key")
+
     records = product_records(products.where("category IS NOT NULL"))
-    categorised = lookup(records, category_keys(categories), "category_key").drop("category_key")
     tracking = Tracking("product_id", "product_sk", rules.tracked_product_columns)
-    return type1_changes(stored, categorised, tracking, last_key)
+    if "category_sk" in tracking.tracked:
+        return type1_changes(stored, categorised(records), tracking, last_key)
+    return categorised(type1_changes(stored, records, tracking, last_key))
 
 
 def _periods(before: DataFrame, changes: DataFrame, member: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -185,7 +186,7 @@ class Merge:
         return dimensions.customer_changes(self._before(DIM_CUSTOMER), users, last_key, self._rules)
 
     def _plan_products(self, last_key: int) -> DataFrame:
-        products, categories = self._usable(STG_PRODUCTS), self._with_inserts(DIM_CATEGORY)
+        products, categories = self._usable(STG_PRODUCTS), partial(self._with_inserts, DIM_CATEGORY)
         stored = self._before(DIM_PRODUCT)
         return dimensions.product_changes(stored, products, categories, last_key, self._rules)
 

@@ -9,10 +9,10 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from starwright.operators.numbering import highest_key
+from starwright.operators.unions import union_all
 from starwright.plans.merge import Merged, Tally, Written, change_feed
 from starwright.plans.steps import VALIDATE, Flow, Steps
 from starwright.schema import QUARANTINE, STAGING_TABLES, Table
-from starwright.session import JobPool
 from starwright.sources.store import Edit, Mode, Store
 
 
@@ -36,18 +36,20 @@ class Sizes:
             rows = row_counts[table.name]
             return rows is None or bool(rows and table.key and table.name not in last_keys)
 
-        def scan(table: Table) -> tuple[int, dict[str, int | None]]:
+        def keys_in(table: Table) -> DataFrame:
             owners = (table, *table.parents) if table.key else ()
-            highest = (F.max(owner.surrogate) for owner in owners)
-            count, *keys = store.read(table).agg(F.expr("count(*)"), *highest).first()
-            return count, {owner.name: key for owner, key in zip(owners, keys)}
-
-        unknown = list(filter(is_unknown, tables))
-        with JobPool(store.spark) as pool:
-            for table, (count, keys) in zip(unknown, pool.map(scan, unknown)):
-                row_counts[table.name] = count
-                for name, key in keys.items():
-                    last_keys[name] = max(last_keys.get(name, 0), key or 0)
+            keys = (f"{owner.surrogate} AS {owner.name}" for owner in owners)
+            return store.read(table).selectExpr(f"'{table.name}' AS name", *keys)
+
+        if unknown := list(filter(is_unknown, tables)):
+            scanned = union_all(map(keys_in, unknown), allow_missing_columns=True)
+            owners = scanned.columns[1:]
+            measures = scanned.groupBy("name").agg(F.expr("count(*)"), *map(F.max, owners))
+            row_counts |= {table.name: 0 for table in unknown}
+            for name, count, *keys in measures.collect():
+                row_counts[name] = count
+                for owner, key in zip(owners, keys):
+                    last_keys[owner] = max(last_keys.get(owner, 0), key or 0)
         return cls(row_counts, {table.name: 0 for table in tables if table.key} | last_keys)
 
     def after(self, tallies: Mapping[Table, Tally]) -> Sizes:

@@ -27,8 +27,9 @@ from starwright.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-# A table is rewritten once it has more patches than this; in a sorted one, appends count as well.
+# A table is rewritten once it has more patches than this or, if it is a sorted one, appends.
 MAX_PATCHES = 16
+MAX_APPENDS = 32
 
 # The part of a path that the store chose: a write's id, and any partition folders below it.
 _WRITTEN_FOLDER = r".*/(write-[0-9a-f]{32}.*)"
@@ -198,7 +199,7 @@ class Store:
     def compact_if_due(self, table: Table) -> None:
         """Fold a table into one folder once it has enough of them to slow its readers."""
         base, patches = self._folders_of(table)
-        if len(base + patches if table.sorted_by else patches) > MAX_PATCHES:
+        if len(patches) > MAX_PATCHES or (table.sorted_by and len(base) > MAX_APPENDS):
             rows = self.read(table)
             folder = self.write(table, rows.orderBy(*table.sorted_by) if table.sorted_by else rows)
             self.publish([Edit(table, Mode.REPLACE, [folder], self.row_count(table))])

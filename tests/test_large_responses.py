@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import json
 
-import pytest
-
 from starwright import audits, jobs
 from starwright.plans.feeds import ResponseFeed
 from starwright.plans.loader import Loader

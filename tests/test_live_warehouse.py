@@ -66,7 +66,7 @@ def test_a_failure_is_blamed_on_its_own_load_and_step(spark, inputs, root, loads
 
 
 def test_late_rows_are_reported_once_and_logs_keep_few_folders(spark, inputs, root, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
+    monkeypatch.setattr(store_module, "MAX_APPENDS", 3)
     users = [user(id, at=number) for number in range(1, 51) for id in (1, None)]
     for late in ([], [user(2, at=7)], [user(2, at=7)]):
         customers = jobs.scd2_customer(spark, inputs(user_snapshots=users + late), root)
