@@ -169,7 +169,7 @@ def candidate_groups(sets: DataFrame, threshold: float, recall: float, small: in
         )
         crowded = lookup(crowded, measured(alike.where("hub IS NOT NULL")), "path")
         links.append(crowded.select("id", "hub"))
-        members = _split(crowded.where("hub IS NULL"), _sampled_places(threshold))
+        members = materialize(_split(crowded.where("hub IS NULL"), _sampled_places(threshold)))
 
     links.append(_brute_force(reduce(DataFrame.unionByName, leaves), int(max_differing_bits)))
     linked = connected_components(reduce(DataFrame.unionByName, links), "id", "hub")
