@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # About how much text a task works on at once. A longer text is still handled whole.
@@ -19,6 +19,17 @@ SLICE_BYTES = 2 * 2**20
 CACHE_BYTES = 48 * 2**20
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Pass text to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Both the JVM and the worker hold copies of a batch outside the heap, and Spark's default size
+    costs an executor hundreds of megabytes. Results do not depend on it.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 2 * SLICE_BYTES)
+
+
 def whole_text(column: Column | str) -> Column:
     """The column as valid UTF-8, with null as the empty text."""
     column = F.col(column) if isinstance(column, str) else column

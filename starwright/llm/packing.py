@@ -107,6 +107,15 @@ def harmonic_bins(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they have that many ``rows``. Only a much repeated row exceeds them."""
+    for first in batches:
+        held = [first]
+        while sum(map(len, held)) < rows and (batch := next(batches, None)):
+            held.append(batch)
+        yield pa.concat_batches(held)
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add a ``sequence_id`` and a gapless ``offset`` to the pieces from ``cut_documents``.
 
@@ -119,7 +128,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     def pack(worker: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = worker[0].as_py() << 32
-        for batch in batches:
+        for batch in _gathered(batches, 2 * PIECES_PER_WORKER):
             own = pa.RecordBatch.from_struct_array(batch.sort_by("draw")["piece"])
             lengths = own["length"].to_numpy()
             if lengths.max() > capacity:
