@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.llm.batches import prefer_small_batches
 from starwright.llm.jaccard_join import drop_near_duplicates
 from starwright.llm.language_id import keep_languages, train_language_model
 from starwright.llm.queries import packing_plan, read_corpus_table
@@ -19,13 +20,19 @@ from starwright.session import scratch_folder
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """A stage's input without extra columns, in a session that is set up for long texts."""
+    prefer_small_batches(spark)
+    return docs.select(*DOCUMENT_COLUMNS)
+
+
 def keep_recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled documents' languages, and drop the documents that are in none of them.
 
     Null, empty and letterless texts go. A document without a label is judged like any other, and
     repeated rows are judged alike. If no document has a label, no language is known and all go.
     """
-    docs = docs.select(*DOCUMENT_COLUMNS)
+    docs = _documents(spark, docs)
     return keep_languages(docs, train_language_model(docs))
 
 
@@ -34,7 +41,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A repeated row stays once. Documents without an id or without words all stay.
     """
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return drop_near_duplicates(_documents(spark, docs))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +49,7 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     No row goes. Clean, empty and null texts stay exactly as they are.
     """
-    redacted = redact_secrets(docs.select(*DOCUMENT_COLUMNS, F.col("text").alias("original")))
+    redacted = redact_secrets(_documents(spark, docs).withColumn("original", F.col("text")))
     is_changed = F.col("text") != F.col("original")
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars).drop("original")
@@ -50,7 +57,7 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay out every row's tokens in sequences of 4096; a null or empty text is one end token."""
-    return packing_plan(docs)
+    return packing_plan(_documents(spark, docs))
 
 
 STAGES = [
