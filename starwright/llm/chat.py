@@ -7,7 +7,7 @@ that conflicts with nothing therefore stays exactly as written. Everything is a
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass
 from functools import reduce
 
@@ -15,8 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.llm.batches import whole_text
+from starwright.operators.joins import lookup, measured
+from starwright.operators.numbering import with_consecutive_keys
+from starwright.operators.unions import union_all
 
 _ESCAPE = "\\"
+_PART = ("conv_id", "part", "n_parts")
 
 
 def _code(character: str) -> str:
@@ -104,58 +108,84 @@ def _escaped_until_identical(role: Column, text: Column, template: ChatTemplate)
     return F.coalesce(*attempts, F.raise_error(f"{template} is ambiguous"))
 
 
-def format_conversations(
-    turns: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    trained_roles: tuple[str, ...] = ("assistant",),
-    turns_per_part: int = 256,
-) -> DataFrame:
-    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
 
-    Returns ``conv_id``, ``part``, the ``formatted`` text and its ``loss_mask``. A part holds a
-    range of ``turns_per_part`` turn numbers, so an endless conversation spreads over many tasks;
-    its parts in order make up its whole text. The mask has a span for the text of each turn in
-    ``trained_roles``: ``start`` and ``length`` in code points, ``byte_start`` and ``byte_length``
-    in UTF-8.
 
-    Turns are ordered by number, nulls last in a null part, and ties by role and text. A null role
-    or text is empty. Repeated rows are repeated turns, rows without ``conv_id`` form one
-    conversation, and no rows give no rows.
+def _in_parts(turns: DataFrame, turns_per_part: int) -> Iterator[DataFrame]:
+    """Add ``part`` and ``n_parts``: first to the conversations that fit in one, then to any others.
+
+    Turn numbers may tie or be null, so the long conversations are cut by a range sort's positions.
     """
-    source = turns.select(
-        "conv_id",
-        F.expr(f"turn DIV {turns_per_part}").alias("part"),
-        "turn",
-        whole_text("role").alias("role"),
-        whole_text("text").alias("text"),
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))  # lets a null id match itself
+    long = measured(keyed.groupBy("conversation").count().where(F.col("count") > turns_per_part))
+    whole = {"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")}
+    if not long.count:
+        yield turns.withColumns(whole)
+        return
+    yield lookup(keyed, long, "conversation").where("count IS NULL").withColumns(whole)
+    of_long = lookup(keyed, long, "conversation", required=True)
+    numbered = with_consecutive_keys(of_long, "position", ["conv_id", *_turn_order()])
+    firsts = numbered.groupBy("conversation").agg(F.min("position").alias("first"))
+    yield lookup(numbered, measured(firsts), "conversation").selectExpr(
+        "*",
+        f"(position - first) DIV {turns_per_part} AS part",
+        f"(count - 1) DIV {turns_per_part} + 1 AS n_parts",
     )
-    order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = source.withColumn("place", F.row_number().over(order))
-    escaped = numbered.select(
-        "conv_id",
-        "part",
+
+
+def _rendered_parts(
+    turns: DataFrame, template: ChatTemplate, trained_roles: tuple[str, ...]
+) -> DataFrame:
+    order = Window.partitionBy(*_PART).orderBy(*_turn_order())
+    escaped = turns.withColumn("place", F.row_number().over(order)).select(
+        *_PART,
         "place",
         F.col("role").isin(list(trained_roles)).alias("is_trained"),
         _escaped_until_identical(F.col("role"), F.col("text"), template).alias("safe"),
     )
     rendered, text = template.render(F.col("safe")), F.col("safe.text")
-    so_far = Window.partitionBy("conv_id", "part").orderBy("place")
+    so_far = Window.partitionBy(*_PART).orderBy("place")
     span = []
     for prefix, size in (("", F.length), ("byte_", F.octet_length)):
         end = F.sum(size(rendered)).over(so_far) - size(F.lit(template.closing + "\n"))
         span += [(end - size(text)).alias(f"{prefix}start"), size(text).alias(f"{prefix}length")]
     masked = F.when(F.col("is_trained"), F.struct(*span))
     turn = F.struct("place", rendered.alias("text"), masked.alias("span"))
-    placed = escaped.withColumn("turn", turn).groupBy("conv_id", "part")
+    placed = escaped.withColumn("turn", turn).groupBy(*_PART)
     parts = placed.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     return parts.select(
-        "conv_id",
-        "part",
+        *_PART,
         F.array_join("turns.text", "").alias("formatted"),
         F.array_compact("turns.span").alias("loss_mask"),
     )
 
 
+def format_conversations(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    trained_roles: tuple[str, ...] = ("assistant",),
+    turns_per_part: int = 256,
+) -> DataFrame:
+    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
+
+    Returns ``conv_id``, ``part`` from 0, ``n_parts``, the ``formatted`` text and its ``loss_mask``.
+    A part holds at most ``turns_per_part`` turns, so an endless conversation spreads over many
+    tasks; its parts in order make up its whole text. The mask has a span for the text of each turn
+    in ``trained_roles``: ``start`` and ``length`` in code points, ``byte_start`` and
+    ``byte_length`` in UTF-8.
+
+    Turns are ordered by number, nulls last, and ties by role and text. A null role or text is
+    empty. Repeated rows are repeated turns, rows without ``conv_id`` form one conversation, and no
+    rows give no rows.
+    """
+    source = turns.select(
+        "conv_id", "turn", whole_text("role").alias("role"), whole_text("text").alias("text")
+    )
+    kinds = _in_parts(source, turns_per_part)
+    return union_all(_rendered_parts(rows, template, trained_roles) for rows in kinds)
+
+
 def masked_texts(formatted: Column, mask: Column, template: ChatTemplate) -> Column:
     """The unescaped text under each span of a loss mask."""
 

@@ -71,28 +71,33 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the masked text that the output gives back.
 
     A SHA-256 digest cannot be put together from pieces, so unlike the formatting itself this
-    needs all of a conversation in one row.
+    needs all of a conversation in one row. Only those of several parts are shuffled again for it.
     """
     template, formatted = ChatTemplate(), F.col("formatted")
-    parts = format_conversations(turns, template).withColumn("turns", template.parse(formatted))
+    parsed = format_conversations(turns, template).withColumn("turns", template.parse(formatted))
     lines = F.expr(r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))")
-    read_back = F.struct(
-        F.isnull("part").alias("is_last"),
+    parts = parsed.select(
+        "conv_id",
         "part",
-        F.array_join(lines, "").alias("turns"),
+        "n_parts",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.length(formatted).cast("bigint").alias("formatted_chars"),
+        F.array_join(lines, "").alias("lines"),
         F.array_join(masked_texts(formatted, F.col("loss_mask"), template), "").alias("loss"),
     )
-    conversations = parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
+    in_order = F.sort_array(F.collect_list(F.struct("part", "lines", "loss")))
+    several = parts.where("n_parts > 1").groupBy("conv_id")
+    joined = several.agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        *(F.array_join(in_order[name], "").alias(name) for name in ("lines", "loss")),
     )
+    conversations = parts.where("n_parts = 1").drop("part", "n_parts").unionByName(joined)
     return conversations.selectExpr(
         "conv_id",
         "n_turns",
-        "sha2(array_join(parts.turns, ''), 256) AS turns_sha256",
-        "bigint(length(array_join(parts.loss, ''))) AS loss_chars",
-        "sha2(array_join(parts.loss, ''), 256) AS loss_sha256",
+        "sha2(lines, 256) AS turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
         "formatted_chars",
     )
 

@@ -6,12 +6,13 @@ import hashlib
 import random
 import re
 from dataclasses import astuple
+from itertools import batched
 
 import pytest
 from pyspark.sql import functions as F
 
 from starwright.llm.chat import ChatTemplate, format_conversations, masked_texts
-from starwright.llm.queries import chat_digests
+from starwright.llm.queries import chat_digests, read_corpus_table
 from starwright.session import materialize
 from tests.llm.samples import with_clashing_columns
 from tests.support import plan_of, values_of
@@ -66,7 +67,7 @@ def test_digests_cover_nulls_ties_repeats_and_many_parts(spark):
     ordered += [(1000, None, "b"), *[(1000, "assistant", None)] * 2, (1001, "user", "x" * 10**6)]
     ordered += [(None, "assistant", "last")]
     turns = turns_of(spark, [(None, *row) for row in reversed(ordered)])
-    assert values_of(format_conversations(turns), "part") == [None, 0, 1, 2, 3]
+    assert values_of(format_conversations(turns), "part", "n_parts") == [(n, 4) for n in range(4)]
     (row,) = chat_digests(turns).collect()
     lines = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in ordered)
     trained = "".join(text or "" for _, role, text in ordered if role == "assistant")
@@ -75,3 +76,23 @@ def test_digests_cover_nulls_ties_repeats_and_many_parts(spark):
     assert row.loss_sha256 == hashlib.sha256(trained.encode()).hexdigest()
     assert not re.search("Python|Pandas|Arrow", plan_of(chat_digests(materialize(turns))))
     assert chat_digests(turns.limit(0)).count() == 0
+
+
+def test_parts_are_bounded_whatever_the_turn_numbers(cluster):
+    numbers = {None: [0, 1] * 5, 1: [7] * 9, 2: [None] * 8, 3: [-(2**62), 0, 10**6, 2**62]}
+    rows = [
+        (conv, turn, "assistant", f"text {place // 2}")
+        for conv, turns in numbers.items()
+        for place, turn in enumerate(turns)
+    ]
+    parts = format_conversations(turns_of(cluster, rows), turns_per_part=4)
+    parts = parts.withColumn("turns", ChatTemplate().parse(F.col("formatted"))).collect()
+    for conv in numbers:
+        expected = list(batched((row[2:] for row in sorted(r for r in rows if r[0] == conv)), 4))
+        found = sorted((p.part, p.n_parts, tuple(p.turns)) for p in parts if p.conv_id == conv)
+        assert found == [(part, len(expected), turns) for part, turns in enumerate(expected)]
+
+
+def test_short_conversations_are_shuffled_once(cluster, tiny_dir):
+    plan = plan_of(chat_digests(read_corpus_table(cluster, tiny_dir, "conversations")))
+    assert plan.count(") Exchange") == 1
