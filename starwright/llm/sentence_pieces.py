@@ -3,14 +3,14 @@
 A task concatenates the words of a batch that it has not met yet, builds their suffix array, and
 finds every piece's occurrences by binary search. These edges are sorted by position and relaxed.
 
-The scores of a byte-pair model are merge ranks, so the path with the best sum is not its encoding.
-Its encoding is the one path whose neighbouring pieces all stay apart when encoded as a pair, and
-that is what relaxing an edge tests. The ids equal those of the ``sentencepiece`` library.
+A unigram model's encoding is the path with the best sum of scores. The scores of a byte-pair model
+are merge ranks instead. Its encoding is the one path whose neighbouring pieces all stay apart when
+encoded as a pair, so that is what relaxing an edge tests there. The ids equal those of the
+``sentencepiece`` library, unless its 32-bit rounding of a unigram sum decides between two paths.
 """
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 from functools import cache
@@ -37,61 +37,12 @@ from starwright.llm.batches import (
     slice_bounds,
     text_slices,
 )
+from starwright.llm.piece_model import SPACE, PieceModel, read_model
 
-_SPACE = "▁"
 _SEPARATOR = "\ud800"  # a lone surrogate, which no text and no piece holds
 _MEMO_SLOTS = 1_000_003
 
 
-class PieceModel(NamedTuple):
-    """A byte-pair model as arrays that are indexed by id.
-
-    Column i of the last three describes a piece's own text after i merges: its first symbol, its
-    last symbol, and the rank of the next merge, which is infinite once the piece is whole.
-    """
-
-    serialized: bytes
-    surfaces: pa.Array
-    opens_word: np.ndarray
-    byte_ids: np.ndarray
-    spellings: np.ndarray
-    lengths: np.ndarray
-    pairs: np.ndarray
-    pair_ranks: np.ndarray
-    first_symbols: np.ndarray
-    last_symbols: np.ndarray
-    next_ranks: np.ndarray
-
-    def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether both pieces become whole before any merge crosses the border between them."""
-        width = self.next_ranks.shape[1]
-        verdicts, undecided = np.ones(len(left), bool), np.arange(len(left))
-        left, right = left * width, right * width
-        while len(undecided):
-            border = self.last_symbols.take(left).astype(np.int64) * len(self.lengths)
-            border += self.first_symbols.take(right)
-            found = np.minimum(self.pairs.searchsorted(border), len(self.pairs) - 1)
-            across = np.where(self.pairs[found] == border, self.pair_ranks[found], np.inf)
-            in_left, in_right = self.next_ranks.take(left), self.next_ranks.take(right)
-            crosses = (across < in_left) & (across <= in_right)  # the leftmost merge wins a tie
-            verdicts[undecided[crosses]] = False
-            goes_on = ~crosses & np.isfinite(np.minimum(in_left, in_right))
-            left, right = left + (in_left <= in_right), right + (in_left > in_right)
-            left, right, undecided = left[goes_on], right[goes_on], undecided[goes_on]
-        return verdicts
-
-    def decode(self, lists: pa.ListArray) -> pa.Array:
-        """The texts of non-null lists of valid ids."""
-        ids = lists.flatten().to_numpy()
-        data, places = flat_bytes(self.surfaces.take(ids))
-        bounds = places[offsets_of(pc.list_value_length(lists).to_numpy())]
-        # Encoding puts a space before the text. It is in the first piece that shows anything.
-        firsts = places.searchsorted(bounds[:-1], "right") - 1
-        starts = bounds[:-1] + np.append(self.opens_word[ids], False)[firsts]
-        content, spans = data.tobytes(), zip(starts.tolist(), bounds[1:].tolist())
-        return pa.array([content[a:b].decode(errors="replace") for a, b in spans], pa.string())
-
-
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """The places of ``text`` in the order of their next ``depth`` symbols, by prefix doubling."""
     keys, sorted_to = np.cumsum(np.bincount(text) > 0)[text], 1
@@ -137,8 +88,11 @@ class _Encoder:
 
     def _best_path(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The end and the id of each piece of the encoding; -1 for a character that has none."""
-        lengths = self._model.lengths
-        starts, ids = self._edges(text)
+        model, (starts, ids) = self._model, self._edges(text)
+        lengths = np.append(model.lengths, np.int32(1))
+        if model.is_unigram:
+            unknown = np.setdiff1d(np.arange(len(text)), starts[lengths[ids] == 1])
+            starts, ids = np.append(starts, unknown), np.append(ids, np.full(len(unknown), -1))
         ends = starts + lengths[ids]
         # Places that no edge spans cut the text into stretches, which are relaxed side by side.
         places = np.arange(len(text) + 1, dtype=np.int32)
@@ -149,15 +103,21 @@ class _Encoder:
         positions = positions.astype(np.min_scalar_type(positions.max(initial=0)))
         order = np.argsort(positions, kind="stable")
 
-        last_piece = np.full(len(places), -1, np.int32)
+        last_piece, sums = np.full(len(places), -1, np.int32), np.zeros(len(places))
         for first, last in pairwise(offsets_of(np.bincount(positions))[1:].tolist()):
             edges = order[first:last]
-            holds = is_cut[starts[edges]]
-            inner = edges[~holds]
-            holds[~holds] = self._may_follow(last_piece[starts[inner]], ids[inner])
-            last_piece[ends[edges[holds]]] = ids[edges[holds]]
-
-        is_end, cursors = is_cut.copy(), np.flatnonzero(is_cut & (last_piece >= 0))
+            start, end, piece = starts[edges], ends[edges], ids[edges]
+            if model.is_unigram:
+                reached = sums[start] + model.scores[piece]
+                best_first = np.lexsort([start, -reached, end])  # the longest piece wins a tie
+                wins = best_first[np.diff(end[best_first], prepend=0) > 0]
+                sums[end[wins]] = reached[wins] * ~is_cut[end[wins]]
+            else:
+                wins = is_cut[start]
+                wins[~wins] = self._may_follow(last_piece[start[~wins]], piece[~wins])
+            last_piece[end[wins]] = piece[wins]
+
+        is_end, cursors = is_cut.copy(), np.flatnonzero(is_cut[1:] & ~is_cut[:-1]) + 1
         while len(cursors):
             cursors = cursors - lengths[last_piece[cursors]]
             cursors = cursors[~is_cut[cursors]]
@@ -165,24 +125,29 @@ class _Encoder:
         return places[is_end][1:], last_piece[is_end][1:]
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word."""
+        """The ids of each word. Unknown characters become bytes, or one unknown id per run."""
         joined = _SEPARATOR.join([*words.to_numpy(zero_copy_only=False), ""])
         text = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
         ends, ids = self._best_path(text)
         finals = text[ends - 1]
         is_separator = finals == ord(_SEPARATOR)
-        falls_back = (ids < 0) & ~is_separator
+        unknown = (ids < 0) & ~is_separator
         counts = (~is_separator).astype(np.int64)
-        counts[falls_back] += np.searchsorted([0x80, 0x800, 0x10000], finals[falls_back], "right")
-        spelled_out = finals[falls_back].tobytes().decode("utf-32-le").encode()
+        if len(self._model.byte_ids):
+            counts[unknown] += np.searchsorted([0x80, 0x800, 0x10000], finals[unknown], "right")
+            spelled_out = finals[unknown].tobytes().decode("utf-32-le").encode()
+            stand_ins = self._model.byte_ids[np.frombuffer(spelled_out, np.uint8)]
+        else:
+            counts[1:] -= unknown[1:] & unknown[:-1]
+            stand_ins = self._model.unknown_id
         ids = np.repeat(ids, counts)
-        ids[ids < 0] = self._model.byte_ids[np.frombuffer(spelled_out, np.uint8)]
+        ids[ids < 0] = stand_ins
         return as_lists(np.append(0, np.cumsum(counts)[is_separator]), ids)
 
     def split(self, texts: pa.Array) -> Words:
         """Normalise the texts and cut them before each run of spaces, which no piece spans."""
         data, offsets = flat_bytes(pa.array(map(self._normalize, texts.to_pylist()), pa.string()))
-        one, two, three = _SPACE.encode()
+        one, two, three = SPACE.encode()
         spaces = np.flatnonzero((data[:-2] == one) & (data[1:-1] == two) & (data[2:] == three))
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[offsets] = is_bound[spaces[np.diff(spaces, prepend=-4) > 3]] = True
@@ -192,63 +157,17 @@ class _Encoder:
         return Words.of(words, bounds.searchsorted(offsets))
 
 
-def _merges(piece: str, ranks: dict[str, float]) -> Iterator[tuple[list[str], float]]:
-    """The symbols of a piece's own text before each merge, with that merge's rank."""
-    symbols = list(piece)
-    while True:
-        choices = [ranks.get(one + other, np.inf) for one, other in pairwise(symbols)]
-        best = min(choices, default=np.inf)
-        yield symbols, best
-        if best == np.inf:
-            return
-        place = choices.index(best)
-        symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-
-
 @cache
 def _compiled(serialized: bytes) -> PieceModel:
-    source = SentencePieceProcessor(model_proto=serialized)
-    names = source.id_to_piece(list(range(len(source))))
-    byte_ids = np.array(source.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)]), np.int32)
-    special = {index: b"" for index in range(len(names)) if source.is_control(index)}
-    special |= {int(index): bytes([byte]) for byte, index in enumerate(byte_ids)}
-    special[source.unk_id()] = source.decode([source.unk_id()]).encode()
-    ids = {name: index for index, name in enumerate(names) if index not in special}
-    ranks = {name: -source.get_score(index) for name, index in ids.items()}
-
-    shape = (len(names), max(map(len, ids)))
-    firsts, lasts = np.zeros(shape, np.int32), np.zeros(shape, np.int32)
-    next_ranks, lengths = np.full(shape, np.inf, np.float32), np.zeros(len(names), np.int32)
-    pairs = {}
-    for name, index in ids.items():
-        for done, (symbols, rank) in enumerate(_merges(name, ranks)):
-            firsts[index, done], lasts[index, done] = ids[symbols[0]], ids[symbols[-1]]
-            next_ranks[index, done] = rank
-        if len(symbols) == 1:  # otherwise no text can ever be merged into this piece
-            lengths[index] = len(name)
-        for cut in range(1, len(name)):
-            if name[:cut] in ids and name[cut:] in ids:
-                pairs[ids[name[:cut]] * len(names) + ids[name[cut:]]] = ranks[name]
-
-    surfaces = [special.get(i, name.replace(_SPACE, " ").encode()) for i, name in enumerate(names)]
-    model = PieceModel(
-        serialized=serialized,
-        surfaces=pa.array(surfaces, pa.large_binary()),
-        opens_word=np.array([name.startswith(_SPACE) for name in names]),
-        byte_ids=byte_ids,
-        spellings=np.array(names, f"U{shape[1]}").view(np.uint32).reshape(shape),
-        lengths=lengths,
-        pairs=np.array(sorted(pairs)),
-        pair_ranks=np.array([pairs[pair] for pair in sorted(pairs)], np.float32),
-        first_symbols=firsts,
-        last_symbols=lasts,
-        next_ranks=next_ranks,
-    )
-    encoder, probe = _Encoder(model), "".join(list(ids)[::20]) + chr(sys.maxunicode)
-    encoded = WordEncoder(encoder.encode_words)(encoder.split(pa.array([probe])))
-    spans_words = any(map(re.compile(f"[^{_SPACE}]{_SPACE}").search, ids))
-    if spans_words or encoded.to_pylist() != [source.encode(probe)]:
-        raise ValueError("Only byte-pair models with byte fallback and one-word pieces will do")
+    """Read a model, and make sure that the text of every piece is encoded as by the library."""
+    model, source = read_model(serialized), SentencePieceProcessor(model_proto=serialized)
+    probes = [surface.decode(errors="replace") for surface in model.surfaces.to_pylist()]
+    probes += [one + other + chr(sys.maxunicode) for one, other in pairwise(probes[::20])]
+    encoder = _Encoder(model)
+    encoded = WordEncoder(encoder.encode_words)(encoder.split(pa.array(probes))).to_pylist()
+    # The same pieces in another order tie, and the library's rounding decides between them.
+    if list(map(sorted, encoded)) != list(map(sorted, source.encode(probes, num_threads=1))):
+        raise ValueError("Only unigram and byte-pair models without user-defined symbols will do")
     return model
 
 
@@ -262,9 +181,10 @@ def encode_pieces(
 ) -> DataFrame:
     """Encode each whole text. Returns ``doc_id``, its ``ids`` and ``round_trip``.
 
-    ``round_trip`` says whether decoding the ids gives the text back; SentencePiece turns its own
-    space symbol U+2581 into a space. A null or empty text has no ids. Each row is encoded on its
-    own, whether its id is null or repeated; other columns are ignored. Nothing is shuffled.
+    ``round_trip`` says whether decoding the ids gives the text back. It does not if the model
+    normalises the text, lacks a character and byte fallback, or meets its own space symbol U+2581.
+    A null or empty text has no ids. Each row is encoded on its own, whether its id is null or
+    repeated; other columns are ignored, and no rows give no rows. Nothing is shuffled.
     """
     arrays = _broadcast_arrays(docs.sparkSession, model_path)
 

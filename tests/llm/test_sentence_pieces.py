@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import struct
+from itertools import product
 
 import numpy as np
 import pytest
@@ -14,6 +16,32 @@ from starwright.llm.sentence_pieces import decode_pieces, encode_pieces, suffix_
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from tests.support import read_rows, settings, values_of
 
+# The numbers by which a model file names the types of models and of pieces.
+UNIGRAM, BYTE_PAIR = 1, 2
+NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
+
+
+def made_up_model(folder, model_type: int, byte_fallback: bool, extra=()) -> str:
+    """Write a model file whose scores often tie. In a unigram one, "c" is only in longer pieces."""
+    chance, letters = random.Random(0), "abcé" if model_type == UNIGRAM else "abé"
+    words = ["".join(word) for size in (2, 3) for word in product(letters, repeat=size)]
+    names = [*"▁abé", "▁▁", *chance.sample([*words, *(f"▁{word[1:]}" for word in words[:8])], 40)]
+    pieces = [("<unk>", 0, UNKNOWN), *extra]
+    pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)]
+    pieces += [(name, -chance.randint(2, 12) / 2, NORMAL) for name in dict.fromkeys(names)]
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    fields = [
+        field(1, field(1, name.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        for name, score, kind in pieces
+    ]
+    trainer = field(2, bytes([0x18, model_type, 0x98, 0x02, byte_fallback]))
+    keeps_spaces = field(3, bytes([0x20, 0]))
+    (folder / "pieces.model").write_bytes(b"".join([*fields, trainer, keeps_spaces]))
+    return str(folder / "pieces.model")
+
 
 @pytest.fixture(scope="module")
 def model_path() -> str:
@@ -44,6 +72,24 @@ def test_odd_texts_get_the_librarys_ids_and_come_back(spark, model_path, library
         assert (row.ids, row.text, row.round_trip) == (library.encode(text), text, True)
 
 
+@pytest.mark.parametrize("byte_fallback", [True, False])
+@pytest.mark.parametrize("model_type", [UNIGRAM, BYTE_PAIR])
+def test_each_kind_of_model_agrees_with_the_library(spark, tmp_path, model_type, byte_fallback):
+    path, chance = made_up_model(tmp_path, model_type, byte_fallback), random.Random(1)
+    library = SentencePieceProcessor(model_file=path)
+    texts = [*ODD_TEXTS, *("".join(chance.choices("aabbccé 漢", k=size)) for size in range(300))]
+    for row in decode_pieces(encode_pieces(documents(spark, texts), path), path).collect():
+        expected = library.encode(texts[row.doc_id] or "")
+        assert (row.ids, row.text) == (expected, library.decode(expected))
+
+
+@pytest.mark.parametrize("piece", [("<sep>", 0, USER_DEFINED), ("a▁b", -1, NORMAL)])
+def test_a_model_that_would_be_encoded_wrongly_is_refused(spark, tmp_path, piece):
+    path = made_up_model(tmp_path, BYTE_PAIR, byte_fallback=True, extra=[piece])
+    with pytest.raises(ValueError, match="user-defined|two words"):
+        encode_pieces(documents(spark, ["a"]), path)
+
+
 def test_a_full_cache_and_repeated_rows_change_nothing(spark, model_path, library, monkeypatch):
     monkeypatch.setattr(batches, "CACHE_BYTES", 2000)
     texts = [prose(seed % 7, 60) for seed in range(30)]
