@@ -61,14 +61,18 @@ class LanguageModel(NamedTuple):
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
 
-def _training_sample(labelled: DataFrame, max_rows: int, excerpt_chars: int) -> list[tuple]:
+def has_letter(text_column: str) -> Column:
+    """Whether a text could be in any language at all; never null."""
+    return whole_text(text_column).rlike(_LETTER)
+
+
+def _training_sample(
+    labelled: DataFrame, counts: dict[str, int], max_rows: int, excerpt_chars: int
+) -> list[tuple]:
     """At most ``max_rows`` distinct pairs of language and excerpt, about as many per language."""
-    counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"A model tells at most {MAX_LANGUAGES} languages apart")
     if not counts:
         return []
-    rows_of = F.create_map(*(F.lit(value) for pair in counts for value in pair))
+    rows_of = F.create_map(*(F.lit(value) for pair in counts.items() for value in pair))
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**52))
     start = 1 + draw % F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
     drawn = labelled.select(
@@ -90,6 +94,7 @@ def train_language_model(
     units: int = 16,
     steps: int = 160,
     seed: int = 0,
+    max_lift: float = 4,
 ) -> LanguageModel:
     """Fit a network of ``units`` per direction by backpropagation through time.
 
@@ -97,24 +102,33 @@ def train_language_model(
     from at most ``excerpt_chars`` at a random place in each. Ids only serve to draw the sample.
     Rows without a label or without a letter teach nothing; if there are no others, the model
     calls every text undetermined. Many or similar languages need more ``units`` and ``steps``.
+
+    A language's share of the training follows the square root of its rows in all of ``docs``, which
+    lifts the rare ones. No row weighs more than ``max_lift`` rows of the commonest language, so a
+    few mislabelled rows cannot rival their true language. Raise it for very rare, sound labels.
     """
     labelled = docs.select(
         F.col(id_column).alias("doc_id"),
         whole_text(text_column).alias("text"),
         F.col(label_column).cast("string").alias("lang"),
-    ).where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sample = _training_sample(labelled, max_rows, excerpt_chars)
+    ).where(F.col("lang").isNotNull() & has_letter("text"))
+    counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"A model tells at most {MAX_LANGUAGES} languages apart")
+    sample = _training_sample(labelled, counts, max_rows, excerpt_chars)
     if not sample:
         return LanguageModel((), None)
     names, excerpts = zip(*sample)
     languages = tuple(dict.fromkeys(names))
     first_rows = offsets_of(np.array([names.count(name) for name in languages]))
     data, offsets = flat_bytes(pa.array(excerpts))
+    sizes = np.array([counts[name] for name in languages], float)
+    shares = sizes * np.minimum(np.sqrt(sizes.max() / sizes), max_lift)
     random = np.random.default_rng(seed)
 
     def batches() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         while True:
-            labels = random.integers(len(languages), size=_WINDOWS_PER_STEP)
+            labels = random.choice(len(languages), _WINDOWS_PER_STEP, p=shares / shares.sum())
             rows = random.integers(first_rows[labels], first_rows[labels + 1])
             starts = random.integers(offsets[rows], offsets[rows + 1])
             # Some windows are cut short, like short texts and the last window of any text.
@@ -141,6 +155,7 @@ def identify_languages(
 
     A null text or one without a letter is ``und`` with score 0. Ties go to the language that
     sorts first. Every row is kept, repeated ones too; earlier columns of these names are replaced.
+    No rows give no rows.
     """
     prediction = _prediction(model, text_column)
     return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})

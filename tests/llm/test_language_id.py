@@ -13,7 +13,7 @@ from starwright.llm.language_id import (
     label_language_spans,
     train_language_model,
 )
-from starwright.llm.queries import document_languages
+from starwright.llm.queries import document_languages, read_corpus_table
 from starwright.llm.recurrent import PADDING, Network
 from tests.llm.samples import SYLLABLES, documents, prose
 from tests.support import plan_of, read_rows, values_of
@@ -77,6 +77,15 @@ def test_without_training_rows_everything_is_undetermined(spark):
     assert identify_languages(docs.limit(0), model).count() == 0
 
 
+def test_a_few_stray_labels_cost_no_clean_documents(spark, small_dir):
+    docs = read_corpus_table(spark, small_dir, "documents")
+    strays = values_of(docs.where("lang = 'en' AND n_chars > 1000"), "doc_id")[:3]
+    tagged = docs.selectExpr("*", f"if(doc_id IN {tuple(strays)}, 'en' || doc_id, lang) AS tag")
+    model = train_language_model(tagged, label_column="tag")
+    kept = identify_languages(keep_languages(docs, model), model)
+    assert kept.where("lang_pred = lang").count() > 0.99 * docs.count()
+
+
 def test_query_is_accurate_on_held_out_documents(spark, small_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in read_rows(small_dir, "documents")}
     rows = document_languages(spark, small_dir).collect()
