@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its
 result is written as Parquet to shared storage and read again, so a lost executor never costs more
-than part of one stage. All stages but the last return the columns of ``documents``.
+than part of one stage. All stages but the last return the columns of ``documents``. Every stage
+reads texts whole, however long, ignores extra columns, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm.batches import prefer_small_batches
 from starwright.llm.jaccard_join import drop_near_duplicates
-from starwright.llm.language_id import keep_languages, train_language_model
+from starwright.llm.language_id import has_letter, keep_languages, train_language_model
 from starwright.llm.queries import packing_plan, read_corpus_table
 from starwright.llm.secret_scan import redact_secrets
 from starwright.session import scratch_folder
@@ -30,10 +31,12 @@ def keep_recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Learn the labelled documents' languages, and drop the documents that are in none of them.
 
     Null, empty and letterless texts go. A document without a label is judged like any other, and
-    repeated rows are judged alike. If no document has a label, no language is known and all go.
+    repeated rows are judged alike. If no document has a label, nothing speaks against any text
+    with a letter, so those all stay.
     """
     docs = _documents(spark, docs)
-    return keep_languages(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    return keep_languages(docs, model) if model.languages else docs.where(has_letter("text"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
