@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from tests.llm.samples import SYLLABLES, edited, prose, with_clashing_columns
+from tests.llm.samples import SYLLABLES, documents, edited, prose, with_clashing_columns
 from tests.support import values_of
 
 
@@ -32,5 +32,12 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     assert values_of(packed.where("start = 0"), "doc_id") == [*range(25), 30]
 
 
+def test_a_corpus_without_labels_loses_only_letterless_texts(spark):
+    docs = documents(spark, [None, "", "1 2 3", prose(0, 20)]).selectExpr(
+        "*", "string(NULL) AS lang", "'web' AS source", "bigint(length(text)) AS n_chars"
+    )
+    assert values_of(corpus_pipeline.keep_recognised_languages(spark, docs, ""), "doc_id") == [3]
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert run_on(spark, tmp_path, []).count() == 0
