@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pytest
 
-from starwright import audits, jobs, reports
+from starwright import audits, jobs, models, reports
 from starwright.jobs.marts import added_sales
 from starwright.operators import joins
 from starwright.plans import facts, staging
 from starwright.schema import API_PAYLOADS, DIM_PRODUCT, FACT_CART, FACT_CART_ITEM
 from starwright.sources.tables import read_table, read_tables
-from tests.support import final_plan, plan_of, settings, values_of
+from tests.support import final_plan, plan_of, settings, values_of, write_tables
 
 
 @pytest.mark.parametrize("screen", staging.SCREENS.values())
@@ -112,3 +113,16 @@ def test_a_mart_refresh_scans_only_the_range_of_its_carts(spark, tiny_dir):
     fresh, old = (items.where(f"created_at {sign} '2024-02-20'") for sign in (">", "<="))
     plan = plan_of(added_sales(fresh, old, headers, products))
     assert plan.count("GreaterThanOrEqual(cart_sk,") == 2
+
+
+def test_category_prediction_collects_nothing_per_label(spark, tmp_path, monkeypatch):
+    products = [
+        dict(load_ts=datetime(2024, 3, 1), id=str(n), title=f"w{n % 2000}", category=f"c{n % 2000}")
+        for n in range(20_000)
+    ]
+    data_dir, frame = write_tables(tmp_path, product_snapshots=products), type(spark.range(0))
+    results, collect = [], frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: results.append(collect(df)) or results[-1])
+    predicted = models.category_prediction(spark, data_dir)
+    assert results and len(repr(results)) < 2000
+    assert predicted.where("predicted = label").count() == len(products)
