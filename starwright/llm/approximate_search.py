@@ -300,7 +300,8 @@ def nearest_neighbours(
 
     Every true neighbour is found with a probability of at least ``confidence``, and scores are
     exact. A query never finds its own id, ties go to the smaller id, and with fewer than ``k``
-    candidates all are returned. Queries are cleaned like the rows of ``build_index``.
+    candidates all are returned. Queries are cleaned like the rows of ``build_index``. Without
+    queries or with an empty index there are no rows.
     """
     quantile = chi_square_quantile(confidence, index.layout.projection.dimensions)
     queries = _directed_vectors(queries, id_column, vector_column)

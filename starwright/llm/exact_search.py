@@ -124,7 +124,8 @@ def exact_top_k(
     Both inputs come from ``quantised``. A query never finds its own id, ties go to the smaller
     id, and with fewer than ``k`` candidates all are returned. Shorter vectors count as filled up
     with zeros. A task holds about ``block_rows`` vectors of each side. Raises ``OverflowError`` if
-    the vectors are so long that a score might need over 60 bits.
+    the vectors are so long that a score might need over 60 bits. Without queries or without
+    candidates there are no rows.
     """
     queries = materialize(queries.selectExpr("vec_id AS query_id", "vector"))
     candidates = materialize(candidates.select("vec_id", "vector"))

@@ -203,7 +203,8 @@ def jaccard_classes(
 
     Words lie between ASCII white space and are lower-cased. A text of fewer than ``n`` words is one
     n-gram, and a null or blank one is linked to nothing. Rows that share an id are one document,
-    with the text of the lowest hash. Rows without an id, and other columns, are ignored.
+    with the text of the lowest hash. Rows without an id, and other columns, are ignored. Texts of
+    any length are compared whole, and no rows give no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1)")

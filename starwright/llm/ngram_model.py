@@ -273,7 +273,7 @@ def score_texts(
     and ``n_known`` counts the tokens that training has seen.
 
     A null or empty text is one end token. Each row is scored on its own, whether its id is null
-    or repeated; other columns are ignored.
+    or repeated, and whole, however long. Other columns are ignored, and no rows give no rows.
     """
     fits = model.filter_bytes <= MAX_BROADCAST_BYTES
     texts, score = id_and_text(docs, id_column, text_column), _scorer(model, context_weight)

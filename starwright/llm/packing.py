@@ -57,7 +57,7 @@ def cut_documents(
     Returns ``doc_id``, ``start``, ``length``, ``ids_crc32`` (of little-endian 32-bit ids),
     ``doc_tokens`` and, if kept, the ``ids``. With ``max_waste`` 1, only documents beyond
     ``capacity`` are cut. A null or empty text is just ``end_id``. Each row is a document, whether
-    its id is null or repeated; other columns are ignored.
+    its id is null or repeated. Other columns are ignored, and no rows give no pieces.
     """
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))

@@ -108,7 +108,7 @@ def scan_secrets(
 
     Places count code points, the end excluded. Spans are ordered by start, then by rule; those of
     different rules may overlap. A null or empty text has none. Every row is kept, repeated ones
-    too, with all its columns; an earlier ``secrets`` column is replaced.
+    too, with all its columns; an earlier ``secrets`` column is replaced. No rows give no rows.
     """
     scanner = _Scanner(rules)
     span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
