@@ -16,6 +16,8 @@ from starwright.llm.batches import mixed
 
 BITS_PER_ENTRY = 10
 _HASHES = 5
+_LEVEL_STRIDE = 0x9E3779B97F4A7C15  # a key's entry for level i is hashed from key + i * stride
+_PROBED_AT_ONCE = 2**15  # few enough keys for their working arrays to stay in the CPU's cache
 # Level i stands for the counts from _LEVEL_FLOORS[i] up to the next floor.
 _LEVEL_FLOORS = np.unique(np.append(0, np.ceil(1.5 ** np.arange(100)).astype(np.int64)))
 _LEVEL_COUNTS = (_LEVEL_FLOORS[:-1] + _LEVEL_FLOORS[1:] - 1) / 2
@@ -32,6 +34,11 @@ def shard_runs(sorted_keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.nda
     return touched, np.append(firsts, len(sorted_keys))
 
 
+def quantised_counts(counts: np.ndarray) -> np.ndarray:
+    """The level that stands for each count."""
+    return _LEVEL_FLOORS.searchsorted(counts, "right") - 1
+
+
 def expected_counts(levels: np.ndarray) -> np.ndarray:
     """The middle of the counts that each level stands for."""
     return _LEVEL_COUNTS[levels]
@@ -39,7 +46,7 @@ def expected_counts(levels: np.ndarray) -> np.ndarray:
 
 def _entries(keys: np.ndarray, level: int, blocks: np.ndarray | int) -> tuple[np.ndarray, ...]:
     """The block, among that many ``blocks``, and the bits that stand for each key's level."""
-    hashes = mixed(keys + level * 0x9E3779B97F4A7C15 % 2**64)
+    hashes = mixed(keys + level * _LEVEL_STRIDE % 2**64)
     masks = np.zeros_like(hashes)
     for index in range(_HASHES):
         masks |= 1 << (hashes >> 6 * index & 63)
@@ -48,7 +55,7 @@ def _entries(keys: np.ndarray, level: int, blocks: np.ndarray | int) -> tuple[np
 
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The blocks of a shard that holds these counts."""
-    levels = _LEVEL_FLOORS.searchsorted(counts, "right") - 1
+    levels = quantised_counts(counts)
     blocks = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 8, np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
@@ -62,17 +69,31 @@ class LogFrequencyFilter(NamedTuple):
     blocks: np.ndarray
     offsets: np.ndarray
 
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """How many levels the filter affirms for each key; 0 for most keys that it lacks."""
+    def levels(self, keys: np.ndarray, at_least: np.ndarray | None = None) -> np.ndarray:
+        """How many levels the filter affirms for each key; 0 for most keys that it lacks.
+
+        ``at_least`` is how many levels each key is known to be inserted for. The filter never
+        denies those, so probing starts above them, with the same result.
+        """
+        levels = np.zeros(len(keys), np.int8) if at_least is None else at_least.astype(np.int8)
+        for start in range(0, len(keys), _PROBED_AT_ONCE):
+            some = slice(start, start + _PROBED_AT_ONCE)
+            levels[some] += self._levels_above(keys[some], levels[some])
+        return levels
+
+    def _levels_above(self, keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """How many levels in a row the filter affirms above each key's ``known`` ones."""
         offsets = self.offsets.astype(np.uint64)
         shards = shard_of(keys, len(offsets) - 1)
         firsts, sizes = offsets[shards], np.diff(offsets)[shards]
-        levels, rows = np.zeros(len(keys), np.int8), np.arange(len(keys))
+        keys = keys + known.astype(np.uint64) * _LEVEL_STRIDE
+        above, rows = np.zeros(len(keys), np.int8), np.arange(len(keys))
         for level in range(1, len(_LEVEL_COUNTS)):
-            places, masks = _entries(keys[rows], level, sizes[rows])
-            blocks = self.blocks[(firsts[rows] + places).view(np.int64)]
-            rows = rows.compress(blocks & masks == masks)
-            if not len(rows):
+            places, masks = _entries(keys, level, sizes)
+            blocks = self.blocks[(firsts + places).view(np.int64)]
+            affirmed = np.flatnonzero(blocks & masks == masks)
+            if not len(affirmed):
                 break
-            levels[rows] = level
-        return levels
+            rows, keys, firsts, sizes = (each[affirmed] for each in (rows, keys, firsts, sizes))
+            above[rows] = level
+        return above

@@ -30,7 +30,13 @@ from starwright.llm.batches import (
     text_slices,
     whole_text,
 )
-from starwright.llm.bloom import LogFrequencyFilter, build_shard, expected_counts, shard_runs
+from starwright.llm.bloom import (
+    LogFrequencyFilter,
+    build_shard,
+    expected_counts,
+    quantised_counts,
+    shard_runs,
+)
 from starwright.operators.joins import lookup
 from starwright.session import materialize
 
@@ -69,22 +75,35 @@ class _Ngrams(NamedTuple):
     """``keys[n - 1]`` has the n-gram that ends at each token of some texts.
 
     The end token before a text is the context of its first word. N-grams that would reach back
-    further are not ``complete``.
+    further are not ``complete``. The tokens' own keys, ``keys[0]``, are ``vocabulary[codes]``.
     """
 
     keys: np.ndarray
     complete: np.ndarray
     offsets: np.ndarray
+    vocabulary: np.ndarray
+    codes: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, order: int) -> _Ngrams:
         words = Words.split(texts)
-        keys = [np.insert(words.hashes(pc.ascii_lower) << 1, words.offsets[1:], _END)]
+        each_once = words._replace(codes=np.arange(len(words.distinct)))
+        vocabulary = np.append(each_once.hashes(pc.ascii_lower) << 1, np.uint64(_END))
+        # Splitting may list the empty word, which no token has. It gets no key of its own.
+        vocabulary[np.flatnonzero(pc.equal(words.distinct, ""))] = _END
+        codes = np.insert(words.codes, words.offsets[1:], len(vocabulary) - 1)
+        keys = [vocabulary[codes]]
         for _ in range(1, order):
             keys.append(mixed(mixed(np.roll(keys[-1], 1)) + keys[0]) | 1)
         lengths = np.diff(words.offsets) + 1
         complete = places_within(lengths) >= np.arange(order)[:, None] - 1
-        return cls(np.stack(keys), complete, offsets_of(lengths))
+        return cls(np.stack(keys), complete, offsets_of(lengths), vocabulary, codes)
+
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted distinct keys, and the place among them of each of ``keys``."""
+        distinct, places = np.unique(np.append(self.vocabulary, self.keys[1:]), return_inverse=True)
+        of_words, of_longer = np.split(places, [len(self.vocabulary)])
+        return distinct, np.append(of_words[self.codes], of_longer).reshape(self.keys.shape)
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,8 +123,8 @@ def train_ngram_model(docs: DataFrame, order: int = 2, text_column: str = "text"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _COUNTED_AT_ONCE):
-            ngrams = _Ngrams.of(batch["text"], order)
-            keys, counts = np.unique(ngrams.keys[ngrams.complete], return_counts=True)
+            keys, complete = _Ngrams.of(batch["text"], order)[:2]
+            keys, counts = np.unique(keys[complete], return_counts=True)
             shards, offsets = shard_runs(keys, shard_count)
             # Most n-grams occur once in a slice, and those travel without a count.
             once = counts == 1
@@ -158,8 +177,21 @@ def _whole_filter(model: NgramModel) -> LogFrequencyFilter:
     return LogFrequencyFilter(blocks, offsets)
 
 
+def _listed_counts(keys: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each key that is among the sorted ``words``, and 0 for any other."""
+    rows = np.flatnonzero(keys & 1 == 0)
+    found = words.searchsorted(keys[rows])
+    listed = np.zeros(len(keys), np.int64)
+    listed[rows] = counts[found] * (words[found] == keys[rows])
+    return listed
+
+
 def _scorer(model: NgramModel, context_weight: float) -> Callable[..., pa.RecordBatch]:
-    """A function that scores a batch, given a way to read the levels of its sorted keys."""
+    """A function that scores a batch, given a way to read the levels of its sorted keys.
+
+    Common words have the most levels and come in every batch. Their exact counts are at hand, so
+    the reader is also told which levels it need not probe.
+    """
     order, outcomes = model.order, model.tokens + model.distinct_tokens + 1
     common = model.word_counts().where(F.col("count") >= model.tokens / MAX_COMMON_WORDS).toArrow()
     # The highest key closes the list, so that a search never runs off its end.
@@ -168,9 +200,11 @@ def _scorer(model: NgramModel, context_weight: float) -> Callable[..., pa.Record
     common = model.shards.sparkSession.sparkContext.broadcast(in_order)
 
     def score(batch: pa.RecordBatch, levels_of: Callable) -> pa.RecordBatch:
-        keys, complete, offsets = _Ngrams.of(batch["text"], order)
-        distinct, places = np.unique(keys, return_inverse=True)
-        levels = levels_of(distinct)[places] * complete
+        ngrams = _Ngrams.of(batch["text"], order)
+        keys, complete, offsets = ngrams.keys, ngrams.complete, ngrams.offsets
+        distinct, places = ngrams.distinct()
+        exact = _listed_counts(distinct, *common.value)
+        levels = levels_of(distinct, quantised_counts(exact))[places] * complete
         probabilities = np.minimum((expected_counts(levels[0]) + 1) / outcomes, 1)
         for shorter, longer, is_complete in zip(levels, levels[1:], complete[1:]):
             context = np.roll(shorter, 1) * is_complete
@@ -179,9 +213,7 @@ def _scorer(model: NgramModel, context_weight: float) -> Callable[..., pa.Record
             share = expected_counts(longer) / np.maximum(expected_counts(context), 1)
             probabilities += context_weight * (context > 0) * (share - probabilities)
 
-        known, known_counts = common.value
-        found = known.searchsorted(distinct)
-        counts = (known_counts[found] * (known[found] == distinct))[places[0]]
+        counts = exact[places[0]]
         scored = {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(offsets),
@@ -242,7 +274,7 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel, score: Callable) -> D
         for batch in batches:
             for docs, levels in zip(batch["docs"], batch["levels"]):
                 rows, replied = pa.RecordBatch.from_struct_array(docs.values), levels.values
-                yield score(rows, lambda _, replied=replied: replied.to_numpy())
+                yield score(rows, lambda *_, replied=replied: replied.to_numpy())
 
     bundles = texts.mapInArrow(bundle, "docs array<struct<doc_id: bigint, text: string>>")
     bundles = materialize(bundles.withColumn("bundle", F.monotonically_increasing_id()))

@@ -9,9 +9,10 @@ from itertools import chain, pairwise
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starwright.llm import ngram_model
+from starwright.llm import bloom, ngram_model
 from starwright.llm.bloom import LogFrequencyFilter, build_shard, expected_counts
 from starwright.llm.ngram_model import score_texts, train_ngram_model
 from starwright.llm.queries import document_likelihoods
@@ -43,6 +44,41 @@ def test_filter_never_undercounts_and_rarely_invents():
     assert (whole.levels(absent) > 0).mean() < 0.03
 
 
+def test_levels_do_not_depend_on_what_is_known_or_on_how_keys_are_grouped(monkeypatch):
+    chance = np.random.default_rng(0)
+    keys = chance.integers(2**64, size=20_000, dtype=np.uint64)
+    counts = chance.zipf(1.5, len(keys)) - 1
+    blocks = build_shard(keys, counts)
+    whole = LogFrequencyFilter(blocks, np.array([0, len(blocks)]))
+    probed, inserted = whole.levels(keys), bloom.quantised_counts(counts)
+    assert (probed > inserted).any()
+    monkeypatch.setattr(bloom, "_PROBED_AT_ONCE", 999)
+    for known in (None, inserted // 2, inserted):
+        assert (whole.levels(keys, known) == probed).all()
+    assert len(whole.levels(keys[:0])) == 0
+
+
+def test_a_common_word_is_not_probed_level_by_level(spark, monkeypatch):
+    text = " ".join(f"w{number}" for number in range(200))
+    model = train_ngram_model(documents(spark, [text] * 500), order=1)
+    score, whole = ngram_model._scorer(model, 0.4), ngram_model._whole_filter(model)
+    probes, entries = [], bloom._entries
+    monkeypatch.setattr(
+        bloom, "_entries", lambda keys, *rest: probes.append(len(keys)) or entries(keys, *rest)
+    )
+    score(pa.record_batch({"doc_id": [1], "text": [text]}), whole.levels)
+    assert model.distinct_tokens <= sum(probes) < 2 * model.distinct_tokens
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+@pytest.mark.parametrize("texts", [[""], [" ", "", "\t\n"], ["a A  b", "", " b a", "a A  b"]])
+def test_distinct_keys_cover_empty_repeated_and_mixed_case_texts(texts, order):
+    ngrams = ngram_model._Ngrams.of(pa.array(texts), order)
+    distinct, places = ngrams.distinct()
+    assert distinct.tolist() == np.unique(ngrams.keys).tolist()
+    assert distinct[places].tolist() == ngrams.keys.tolist()
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_broadcast_and_shuffle_agree_with_each_other_and_with_counting(spark, monkeypatch, order):
     monkeypatch.setattr(ngram_model, "TEXT_BYTES_PER_SHARD", 2000)
