unpaged_response_split: hold fewer fragments in each task

Symptom: Cutting unpaged responses kept every comma-separated fragment of a whole file split in one task, which spills once splits are large.
Evidence: On 0.02 GB, with 16 MB splits, a scan task held 164 MB to sort its fragments, each beside its file's path. Chunks then went through three shuffles as lists of fragments, 75 MB each.
Fix: Scan at most 4 MB per task while gathering chunks, and carry each chunk as one text from there on. The session's split size is restored afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1058 -> 1176 s, shuffle 4.73 -> 3.82 GB, spill 1.34 -> 0.00 GB, read 1.99 -> 2.01 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 4544 -> 4341 s, shuffle 28.47 -> 22.86 GB, spill 13.12 -> 4.13 GB, read 12.08 -> 12.22 GB, longest task 76 -> 75 s, peak JVM execution memory of a task 914 -> 1116 MB; with hot keys, at 1 GB of input CPU 994 -> 950 s, shuffle 4.73 -> 3.82 GB, spill 1.34 -> 0.00 GB, read 1.99 -> 2.01 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -14,11 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.json_syntax import depth_change, flips_quoting
-from starwright.session import materialize
+from starwright.session import materialize, splits_of_at_most
+
+# A scan task holds all its fragments until it has gathered them into chunks. Beyond 128 chunks
+# Spark sorts them, each beside two copies of its file's path, which takes many times their text.
+SCAN_BYTES_PER_TASK = 4 * 2**20
 
 
 def _chunks(fragments: DataFrame, by: Sequence[str], commas: int) -> DataFrame:
-    """Runs of ``fragments`` in the order of ``place``, and what each does to quoting and depth."""
+    """Runs of ``fragments`` in the order of ``place``, and what each does to quoting and depth.
+
+    A run is kept as one ``text``, which is far smaller than a list of its short fragments.
+    """
     numbered = fragments.selectExpr(
         *by,
         "_metadata.file_path AS file",
@@ -30,10 +37,11 @@ def _chunks(fragments: DataFrame, by: Sequence[str], commas: int) -> DataFrame:
     # Identifiers only rise within a task, and a block of a file is always read by one task.
     place = F.expr(f"struct(block, row DIV {commas} AS run) AS place")
     runs = numbered.groupBy(*by, "file", "file_size", place).agg(
-        F.expr("sort_array(collect_list(struct(row, value))).value AS fragments")
+        F.expr("array_join(sort_array(collect_list(struct(row, value))).value, ',') AS text"),
+        F.expr("int(count(*)) AS fragment_count"),
     )
-    return runs.selectExpr("*", "array_join(fragments, ',') AS text").selectExpr(
-        "* EXCEPT (text)",
+    return runs.selectExpr(
+        "*",
         "octet_length(text) + 1 AS bytes",
         f"int({flips_quoting('text')}) AS flips",
         f"array({depth_change('text', 'false')}, {depth_change('text', 'true')}) AS depth_changes",
@@ -47,8 +55,8 @@ def _first_cut() -> str:
         'depth', at.depth + {depth_change("fragment", "at.in_string")},
         'in_string', at.in_string != {flips_quoting("fragment")})"""
     step = f"(at, fragment) -> if(at.depth = 1 AND NOT at.in_string, at, {advanced})"
-    stop = f"aggregate(fragments, struct(0 AS index, depth, in_string), {step}).index"
-    return f"array_remove(array({stop}), size(fragments))"
+    stop = f"aggregate(split(text, ','), struct(0 AS index, depth, in_string), {step}).index"
+    return f"array_remove(array({stop}), fragment_count)"
 
 
 def split_json_arrays(fragments: DataFrame, by: Sequence[str], commas_per_page: int) -> DataFrame:
@@ -57,10 +65,11 @@ def split_json_arrays(fragments: DataFrame, by: Sequence[str], commas_per_page:
     Returns each ``file`` with ``page_no`` from 0, the page's ``body``, and the file's number of
     ``pages``. A page is never cut inside an element, so it may hold more commas than asked for.
     """
-    chunks = materialize(_chunks(fragments, by, commas_per_page))
+    with splits_of_at_most(fragments.sparkSession, SCAN_BYTES_PER_TASK):
+        chunks = materialize(_chunks(fragments, by, commas_per_page))
     so_far, in_file = "OVER (PARTITION BY file ORDER BY place)", "OVER (PARTITION BY file)"
     starts = chunks.selectExpr(
-        "* EXCEPT (fragments)", f"(sum(flips) {so_far} - flips) % 2 = 1 AS in_string"
+        "* EXCEPT (text)", f"(sum(flips) {so_far} - flips) % 2 = 1 AS in_string"
     ).selectExpr(
         "file",
         "place",
@@ -77,15 +86,15 @@ def split_json_arrays(fragments: DataFrame, by: Sequence[str], commas_per_page:
         f"sum(size(cuts)) {so_far} AS last_page",
         f"1 + sum(size(cuts)) {in_file} AS pages",
     )
-    head = "slice(fragments, 1, coalesce(get(cuts, 0), 0))"
-    tail = "slice(fragments, 1 + coalesce(get(cuts, 0), 0), size(fragments))"
+    head = "if(get(cuts, 0) > 0, substring_index(text, ',', cuts[0]), NULL)"
+    tail = "if(get(cuts, 0) > 0, substring_index(text, ',', cuts[0] - fragment_count), text)"
     parts = cut.join(numbers, ["file", "place"]).selectExpr(
         "*", f"stack(2, last_page - 1, {head}, last_page, {tail}) AS (page_no, part)"
     )
-    text = "array_join(flatten(sort_array(collect_list(struct(place, part))).part), ',')"
+    text = "array_join(sort_array(collect_list(struct(place, part))).part, ',')"
     closing = "if(page_no < pages - 1, ']', if(ends_in_comma, ',', ''))"
     return (
-        parts.where("size(part) > 0")
+        parts.where("part IS NOT NULL")
         .groupBy(*by, "file", "page_no", "pages", "ends_in_comma")
         .agg(F.expr(f"concat(if(page_no > 0, '[', ''), {text}, {closing}) AS body"))
         .drop("ends_in_comma")

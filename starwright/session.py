@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+SPLIT_SIZE_SETTING = "spark.sql.files.maxPartitionBytes"
 
 # Results do not depend on these settings; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
@@ -42,6 +44,20 @@ def allow_duplicate_json_keys(spark: SparkSession) -> None:
         spark.conf.set(DUPLICATE_KEYS_SETTING, "true")
 
 
+@contextmanager
+def splits_of_at_most(spark: SparkSession, size: int) -> Iterator[None]:
+    """Give no task more than ``size`` bytes of the session's file scans that run in this block."""
+    chosen = spark.conf.get(SPLIT_SIZE_SETTING, None)
+    spark.conf.set(SPLIT_SIZE_SETTING, min(size, spark._jconf.filesMaxPartitionBytes()))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(SPLIT_SIZE_SETTING)
+        else:
+            spark.conf.set(SPLIT_SIZE_SETTING, chosen)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from starwright import audits, jobs
+from starwright.operators import json_pages
 from starwright.plans.feeds import ResponseFeed
 from starwright.plans.loader import Loader
 from starwright.schema import STG_PRODUCTS
+from starwright.session import materialize
 from starwright.sources import payloads
 from starwright.sources.store import Store
 from tests.samples import load, payload
@@ -68,3 +72,40 @@ def test_unpaged_files_are_cut_between_elements_only(cluster, tmp_path):
     judged = audits.payload_validation(cluster, root)
     assert max(values_of(judged.where("status = 'ok'"), "record_count")) <= 3
     assert set(values_of(judged.where("load_accepted"), "day(load_ts)")) == {1, 2, 3}
+
+
+@pytest.mark.parametrize("chosen", [None, "64m"])
+def test_a_task_gathers_only_a_few_megabytes_of_an_unpaged_file(spark, tmp_path, chosen):
+    session, split_size = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    if chosen:
+        session.conf.set(split_size, chosen)
+    text = json.dumps(["x" * 1000] * 10_000)
+    (tmp_path / "response.json").write_text(text)
+    fragments = session.read.text(str(tmp_path), lineSep=",")
+    sized = fragments.selectExpr("*", "_metadata", "_metadata.file_block_length AS scanned")
+    pages = json_pages.split_json_arrays(sized, ["scanned"], 100)
+    assert max(values_of(pages, "scanned")) < len(text) / 2
+    assert session.conf.get(split_size, None) == chosen
+
+
+def test_chunks_are_stored_and_joined_as_plain_text(spark, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(json_pages, "materialize", lambda df: stored.append(df) or materialize(df))
+    (tmp_path / "response.json").write_text("[1,2,3]")
+    json_pages.split_json_arrays(spark.read.text(str(tmp_path), lineSep=","), [], 2)
+    assert stored and "array<string>" not in {kind for df in stored for _, kind in df.dtypes}
+
+
+@pytest.mark.parametrize("commas", [1, 2, 3])
+def test_pages_keep_every_byte_of_empty_repeated_and_odd_fragments(cluster, tmp_path, commas):
+    # The last four are corrupted on purpose.
+    files = ['[",,,é,",null,[],{"id":1},{"id":1},",",[1,[2,3],4]]'.encode(), b"[]"]
+    files += [b'["\xe2,\xff",1,"\xf0,",2]', b"[[1,2],,,3,[4,5],]", b",[1,2]", b"[1,[2,3],"]
+    for number, content in enumerate(files):
+        (tmp_path / f"{number}.json").write_bytes(content)
+    pages = json_pages.split_json_arrays(cluster.read.text(str(tmp_path), lineSep=","), [], commas)
+    rejoined = {}
+    for file, page_no, body in values_of(pages, "file", "page_no", "binary(body)"):
+        rejoined[file] = rejoined[file][:-1] + b"," + body[1:] if page_no else body
+    assert list(rejoined.values()) == files
