warehouse_restart: read once what several steps use

Symptom: warehouse_restart read 3,955,208 rows in 185 file scans on 0.01 GB.
Evidence: Each step of a one-load pass picked its rows out of the whole archive again, 15 scans a pass, and each lookup laid a dimension's patches over it anew. The control totals read both facts twice, 1.2 million rows in all.
Fix: Copy a batch out once if it is a small share of its archive, patch a dimension's lookup columns once per pass, and total the files that two phases share only once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1855 -> 1855 s, shuffle 5.16 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 3.47 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 5516 -> 5059 s, shuffle 33.67 -> 32.34 GB, spill 0.67 -> 0.67 GB, read 31.58 -> 19.90 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2298 -> 2099 s, shuffle 6.68 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 3.96 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import suppress
 from datetime import datetime
 
@@ -42,15 +43,24 @@ def _stop_after_headers(table: Table) -> None:
         raise DrillStop("stopped on purpose between headers and items")
 
 
-def control_totals(store: Store) -> DataFrame:
-    """Each loaded table's ``row_count`` and, where it holds money, its ``amount``."""
+def _totals(table: Table, parts: Iterable[DataFrame]) -> DataFrame:
+    amount = f"sum({_AMOUNT_COLUMNS.get(table, 'NULL')}) AS amount"
+    subtotals = union_all(rows.selectExpr("count(*) AS row_count", amount) for rows in parts)
+    return subtotals.selectExpr(
+        f"'{table.name}' AS table_name",
+        "sum(row_count) AS row_count",
+        f"cast(sum(amount) AS {AMOUNT}) AS amount",
+    )
+
+
+def control_totals(store: Store, earlier: Store | None = None) -> DataFrame:
+    """Each loaded table's ``row_count`` and, where it holds money, its ``amount``.
+
+    Files that an ``earlier`` reader sees too are totalled apart from newer ones, so a query over
+    the totals of both readers scans them once.
+    """
     return union_all(
-        store.read(table).selectExpr(
-            f"'{table.name}' AS table_name",
-            "count(*) AS row_count",
-            f"cast(sum({_AMOUNT_COLUMNS.get(table, 'NULL')}) AS {AMOUNT}) AS amount",
-        )
-        for table in LOADED_TABLES
+        _totals(table, store.read_in_parts(table, earlier or store)) for table in LOADED_TABLES
     )
 
 
@@ -64,15 +74,15 @@ def warehouse_restart(spark: SparkSession, data_dir: str, root: str | None = Non
     feed = archive_feed(spark, data_dir, RECORD_SNAPSHOTS, root)
     loads = feed.loads()
 
-    def seen_when(phase: str) -> DataFrame:
-        return control_totals(Store(spark, root)).selectExpr(f"'{phase}' AS phase", "*")
+    def seen_when(phase: str, earlier: Store | None = None) -> DataFrame:
+        return control_totals(Store(spark, root), earlier).selectExpr(f"'{phase}' AS phase", "*")
 
     if len(loads) > 1:
         Loader(Store(spark, root)).run(feed, through=loads[-2])
     with suppress(DrillStop):
         Loader(Store(spark, root), after_write=_stop_after_headers).run(feed)
-    phases = [seen_when("stopped")]
+    phases, stopped = [seen_when("stopped")], Store(spark, root)
     for phase in ("resumed", "rerun"):
         Loader(Store(spark, root)).run(feed)
-        phases.append(seen_when(phase))
+        phases.append(seen_when(phase, stopped))
     return union_all(phases)

@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,16 +33,17 @@ Flows = Mapping[datetime, Mapping[str, Flow]]
 class Batch:
     """Loads that are staged but not yet published.
 
-    ``rows`` holds the accepted loads per staging table, and ``count`` finds what each step so far
-    read and wrote of each load. ``staged`` and ``rejected`` are the folders that were written for
-    staging and quarantine.
+    ``rows`` holds the accepted loads per staging table, and ``count`` finds from them what each
+    step so far read and wrote of each load. ``staged`` and ``rejected`` are the folders that were
+    written for staging and quarantine. ``rows`` keep this ``share`` of the records that they scan.
     """
 
     rows: Mapping[Table, DataFrame]
-    count: Callable[[], Flows]
+    count: Callable[[Mapping[Table, DataFrame]], Flows]
     staged: Sequence[LoadFolders] = ()
     rejected: Sequence[LoadFolders] = ()
     refused: frozenset[datetime] = frozenset()
+    share: float = 1
 
 
 def _rows_per_load(tables: Mapping[Table, DataFrame], time: str) -> dict[datetime, dict[str, int]]:
@@ -152,7 +153,7 @@ class ResponseFeed(Feed):
         accepted = [load for load, (read, sound) in bodies.items() if read == sound]
         rows = {part.table: part.read(accepted) for part in staged}
         refused = frozenset(loads) - set(accepted)
-        return Batch(rows, lambda: flows, staged, (*rejected, unknown), refused)
+        return Batch(rows, lambda _: flows, staged, (*rejected, unknown), refused)
 
 
 SNAPSHOT_STAGING = {
@@ -184,6 +185,10 @@ class SnapshotFeed(Feed):
             for load in loads
         }
 
+    def _share(self, loads: Sequence[datetime]) -> float:
+        records = {load: sum(counts.values()) for load, counts in self.sizes.items()}
+        return sum(records.get(load, 0) for load in loads) / max(sum(records.values()), 1)
+
     def stage(
         self, store: Store, loads: Sequence[datetime], rules: LoadRules, steps: Steps
     ) -> Batch:
@@ -204,7 +209,8 @@ class SnapshotFeed(Feed):
             with JobPool(store.spark) as pool:
                 staged = list(pool.map(write, rows))
             rows = {table: part.read() for table, part in zip(rows, staged)}
-        return Batch(rows, lambda: self._flows(rows, loads), staged)
+        share = 1 if self._write_staging else self._share(loads)
+        return Batch(rows, partial(self._flows, loads=loads), staged, share=share)
 
 
 def response_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> ResponseFeed:

@@ -44,6 +44,16 @@ LOADED_TABLES = (DIM_CATEGORY, DIM_CUSTOMER, DIM_PRODUCT, FACT_CART, TRACED_ITEM
 # The staging table that each of them is made from.
 _SOURCES = dict(zip(LOADED_TABLES, (STG_PRODUCTS, STG_USERS, STG_PRODUCTS, STG_CARTS, STG_CARTS)))
 
+# A batch that is at most this share of its archive is copied out once, instead of being picked out
+# again by every step. For a larger one, the copy would cost more than scans of a few columns.
+MAX_COPIED_SHARE = 0.25
+
+# All that checks and the facts' lookups need of the dimensions that loads patch.
+_LOOKED_UP = {
+    DIM_CUSTOMER: (*DIM_CUSTOMER.key, *DIM_CUSTOMER.unique, "is_current"),
+    DIM_PRODUCT: (*DIM_PRODUCT.key, *DIM_PRODUCT.unique, "price"),
+}
+
 
 def change_feed(table: Table) -> Table:
     """Every row that a load wrote to ``table``, as it stood right after that load."""
@@ -129,6 +139,7 @@ class Merge:
         self._last_keys = last_keys
         self._steps = steps
         self._after_write = after_write
+        self._copies: dict[Table, Future[DataFrame]] = {}
         self._carts: Future[Measured] | None = None
         self._stored: dict[Table, Future[DataFrame]] = {}
         self._written: dict[Table, Future[LoadFolders]] = {}
@@ -137,13 +148,16 @@ class Merge:
         """Run all steps. If one fails, the others are waited for and its error is raised."""
         members = [table for table in (DIM_PRODUCT, DIM_CUSTOMER) if table in self._tables]
         with JobPool(self._store.spark) as pool:
+            if self._batch.share <= MAX_COPIED_SHARE:
+                for source in {_SOURCES[each] for each in self._tables if each is not DIM_CATEGORY}:
+                    self._copies[source] = pool.submit(materialize, self._batch.rows[source])
             if FACT_CART in self._tables:
-                self._carts = pool.submit(facts.named_carts, self._batch.rows[STG_CARTS])
+                self._carts = pool.submit(lambda: facts.named_carts(self._rows(STG_CARTS)))
             for table in self._tables:
                 self._stored[table] = pool.submit(self._read_stored, table)
                 self._written[table] = pool.submit(self._as_step, self._write, table)
             unusable = [pool.submit(self._as_step, self._write_unusable, each) for each in members]
-            counted = pool.submit(self._batch.count)
+            counted = pool.submit(self._count)
             checked = [pool.submit(self._check, table) for table in self._tables]
         written = {table: future.result() for table, future in zip(self._tables, checked)}
         rejected = [*self._batch.rejected, *(future.result() for future in unusable)]
@@ -157,14 +171,27 @@ class Merge:
         with self._steps.timed(table.name):
             return write(table)
 
+    def _rows(self, source: Table) -> DataFrame:
+        return self._copies[source].result() if source in self._copies else self._batch.rows[source]
+
+    def _count(self) -> Flows:
+        return self._batch.count({source: self._rows(source) for source in self._batch.rows})
+
     def _usable(self, source: Table) -> DataFrame:
-        return dimensions.usable_records(self._batch.rows[source])
+        return dimensions.usable_records(self._rows(source))
 
     def _read_stored(self, table: Table) -> DataFrame:
-        """A table's stored rows; of the headers, only the keys of those that the batch names."""
+        """What checks and lookups need of a table's stored rows.
+
+        Of the headers, that is only the keys of those that the batch names. A dimension's patches
+        are laid over it once for all of them.
+        """
         rows = self._store.read(table)
         if table is FACT_CART:
             return materialize(facts.stored_headers_of(self._carts.result(), rows))
+        if table in _LOOKED_UP and self._store.is_patched(table):
+            if any(table in child.parents for child in self._tables):
+                return materialize(rows.select(*_LOOKED_UP[table]))
         return rows
 
     def _before(self, table: Table) -> DataFrame:
@@ -178,20 +205,20 @@ class Merge:
         return stored.union(self._changes(table).where("is_new").select(*stored.columns))
 
     def _plan_categories(self, last_key: int) -> DataFrame:
-        products = self._batch.rows[STG_PRODUCTS]
+        products = self._rows(STG_PRODUCTS)
         return dimensions.category_changes(self._before(DIM_CATEGORY), products, last_key)
 
     def _plan_customers(self, last_key: int) -> DataFrame:
-        users = self._usable(STG_USERS)
-        return dimensions.customer_changes(self._before(DIM_CUSTOMER), users, last_key, self._rules)
+        stored, users = self._store.read(DIM_CUSTOMER), self._usable(STG_USERS)
+        return dimensions.customer_changes(stored, users, last_key, self._rules)
 
     def _plan_products(self, last_key: int) -> DataFrame:
         products, categories = self._usable(STG_PRODUCTS), partial(self._with_inserts, DIM_CATEGORY)
-        stored = self._before(DIM_PRODUCT)
+        stored = self._store.read(DIM_PRODUCT)
         return dimensions.product_changes(stored, products, categories, last_key, self._rules)
 
     def _plan_headers(self, last_key: int) -> DataFrame:
-        totals = facts.total_carts(self._batch.rows[STG_CARTS], self._batch.rows[STG_PRODUCTS])
+        totals = facts.total_carts(self._rows(STG_CARTS), self._rows(STG_PRODUCTS))
         carts = facts.new_carts(totals, self._before(FACT_CART), last_key)
         customers = dimensions.customer_periods(
             self._before(DIM_CUSTOMER), self._changes(DIM_CUSTOMER)
@@ -199,7 +226,7 @@ class Merge:
         return facts.header_changes(carts, customers)
 
     def _plan_items(self, last_key: int) -> DataFrame:
-        lines, headers = self._batch.rows[STG_CARTS], self._before(FACT_CART)
+        lines, headers = self._rows(STG_CARTS), self._before(FACT_CART)
         if self._rules.new_carts_only:
             filled = self._store.read(FILLED_CARTS)
             lines = facts.lines_of_new_carts(lines, self._carts.result(), filled)
@@ -223,7 +250,7 @@ class Merge:
         return written
 
     def _write_unusable(self, table: Table) -> LoadFolders:
-        rejects = dimensions.unusable_records(self._batch.rows[_SOURCES[table]], _SOURCES[table])
+        rejects = dimensions.unusable_records(self._rows(_SOURCES[table]), _SOURCES[table])
         return LoadFolders.write(self._store, QUARANTINE, rejects)
 
     def _check(self, table: Table) -> Written:

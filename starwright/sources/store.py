@@ -147,6 +147,21 @@ class Store:
             patches = newest.select("row.*")
         return patches.unionByName(untouched)
 
+    def is_patched(self, table: Table) -> bool:
+        """Whether every read of the table has to lay changed rows over the stored ones."""
+        return bool(self._manifest["tables"][table.name]["patches"])
+
+    def read_in_parts(self, table: Table, earlier: Store) -> list[DataFrame]:
+        """The table's published rows, as those that ``earlier`` sees and those appended since.
+
+        A table that has changed in any other way, or not at all, comes as one part.
+        """
+        (seen, old_patches), (base, patches) = earlier._folders_of(table), self._folders_of(table)
+        kept, appended = base[: len(seen)], base[len(seen) :]
+        if old_patches or patches or kept != seen or not appended:
+            return [self.read(table)]
+        return [read_folders(self.spark, table, folders) for folders in (kept, appended)]
+
     def new_folder(self, name: str) -> str:
         """Name a folder that no other write uses."""
         return f"{self.root}/{name}/write-{uuid.uuid4().hex}"

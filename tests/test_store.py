@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from starwright.operators.unions import union_all
 from starwright.schema import Table
 from starwright.session import shared_folder
 from starwright.sources import store as store_module
@@ -28,6 +29,17 @@ def published(store: Store, table: Table = NOTES) -> list:
     return values_of(Store(store.spark, store.root).read(table), "id", "note")
 
 
+@pytest.mark.parametrize("mode", Mode)
+def test_parts_hold_the_table_however_it_has_changed(spark, store, mode):
+    store.save(NOTES, Mode.APPEND, notes(spark, a=1, b=2))
+    earlier = Store(spark, store.root)
+    store.save(NOTES, mode, notes(spark, z=2))
+    store.save(NOTES, Mode.APPEND, notes(spark, c=3))
+    parts = store.read_in_parts(NOTES, earlier)
+    assert len(parts) == (2 if mode is Mode.APPEND else 1)
+    assert values_of(union_all(parts), "id", "note") == published(store)
+
+
 def test_appends_patches_and_replacements(spark, store):
     assert published(store) == []
     store.save(NOTES, Mode.APPEND, notes(spark, a=1, b=2))
